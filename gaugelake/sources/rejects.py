@@ -1,0 +1,22 @@
+"""Tables of the rows that a job leaves out, so that nothing is dropped silently."""
+
+import logging
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from gaugelake.sources.location import PathLike
+from gaugelake.workspace import new_folder
+
+log = logging.getLogger(__name__)
+
+
+def set_aside(rows: DataFrame, description: str, table_dir: PathLike | None = None) -> DataFrame:
+    """Make ``rows`` the Parquet table in ``table_dir``, or in the shared folder; log their number and read them back."""
+    spark = rows.sparkSession
+    path = str(table_dir or new_folder(spark, "rejects"))
+    written = Observation()
+    rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path, "overwrite")
+    if n_rows := written.get["n_rows"]:
+        log.warning("Set aside %d %s in %s", n_rows, description, path)
+    return spark.read.schema(rows.schema).parquet(path)
