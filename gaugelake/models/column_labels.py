@@ -1,8 +1,8 @@
 """Which stored item a column really is, when a short or shifted header left it nameless or misnamed.
 
 A value's *token* says how it is written and roughly how large it is, and an item's profile is how often it has each
-token. An export is first traced to its logger, from its header and its tokens. Its columns are then compared with that
-logger's items only, so the work grows with a logger's width and not with the number of items in the store.
+token. An export is first traced to its logger, by its header or else by its tokens. Its columns are then compared with
+that logger's items only, so the work grows with a logger's width and not with the number of items in the store.
 """
 
 import math
@@ -33,24 +33,22 @@ def suggest_items(
     ``problem`` is ``unnamed`` for a column with values but no name, ``unknown`` if the store has no values under its
     name, and ``misnamed`` if most of its values have never occurred under its name. Named columns are only listed if
     another item fits. ``fit`` is the share of the column's values whose token the suggested item has had, and
-    ``confidence`` that item's share of the likelihood among the logger's items. There is no suggestion below
-    ``min_fit``.
+    ``confidence`` that item's share of the likelihood among the logger's items. An item is not suggested below
+    ``min_fit``, nor if another column of the export rightly bears its name.
     """
     cells = unpivot(parse_blocks(scan_exports(files, settings)).withColumn("items", F.col("body_items")))
     columns = materialize(_token_shares(cells, COLUMN))
     named = readings.where(_is_named())
     profiles = materialize(_token_shares(named, ["item"]).join(_loggers(named), "item"))
 
-    candidates = profiles.select("logger", "token", F.col("item").alias("suggested_item"), F.col("share").alias("usual"))
-    matches = columns.join(_export_loggers(columns, profiles), list(EXPORT)).join(candidates, ["logger", "token"])
-    scores = matches.groupBy(*COLUMN, "suggested_item").agg(
-        F.least(F.sum("share"), F.lit(1.0)).alias("fit"),
-        F.exp(F.sum(F.col("share") * F.log1p(F.col("usual") / UNSEEN_SHARE))).alias("likelihood"),
-    )
-    rivals = Window.partitionBy(*COLUMN)
-    own_fit = F.sum(F.when(F.col("suggested_item") == F.col("item"), F.col("fit")).otherwise(0)).over(rivals)
-    weighed = scores.withColumns({"confidence": F.col("likelihood") / F.sum("likelihood").over(rivals), "own_fit": own_fit})
-    fitting = weighed.where((F.col("fit") >= min_fit) & (F.col("own_fit") < 1 - min_fit))
+    own_fit = F.when(F.col("suggested_item") == F.col("item"), F.col("fit")).otherwise(0)
+    standing = {
+        "confidence": F.col("likelihood") / F.sum("likelihood").over(Window.partitionBy(*COLUMN)),
+        "is_doubtful": F.max(own_fit).over(Window.partitionBy(*COLUMN)) < 1 - min_fit,
+        "is_taken": F.max(own_fit).over(Window.partitionBy(*EXPORT, "suggested_item")) >= min_fit,
+    }
+    scores = _score(columns, profiles).withColumns(standing)
+    fitting = scores.where((F.col("fit") >= min_fit) & F.col("is_doubtful") & ~F.col("is_taken"))
     best = best_per_key(fitting, [F.desc("likelihood"), F.asc("suggested_item")], COLUMN)
 
     known = profiles.select("item", F.lit("misnamed").alias("problem")).distinct()
@@ -64,20 +62,27 @@ def _is_named() -> Column:
     return F.col("item").contains(ITEM_SEPARATOR) & ~is_spacer(F.col("item"))
 
 
+def _token(value: Column, number: Column) -> Column:
+    notation = (F.length(F.split_part(value, F.lit("."), F.lit(2))), value.contains("E"))
+    magnitude = (F.signum(number), F.floor(F.log(F.abs(number)) / math.log(MAGNITUDE_STEP)))
+    return F.when(number.isNull(), F.xxhash64(value)).otherwise(F.xxhash64(*notation, *magnitude))
+
+
 def _token_shares(rows: DataFrame, owner: list[str]) -> DataFrame:
-    """Each owner's number of values, and the share of each token among them."""
-    value, number = F.col("reading_value"), F.col("number")
-    notation = F.concat(F.length(F.split_part(value, F.lit("."), F.lit(2))), F.when(value.contains("E"), "E").otherwise("F"))
-    magnitude = F.floor(F.log(F.abs(number)) / math.log(MAGNITUDE_STEP))
-    token = F.when(number.isNull(), F.xxhash64(value)).otherwise(F.xxhash64(notation, F.signum(number), magnitude))
+    """Each owner's number of values, their first and last date, and the share of each token among them."""
+    value, date = F.col("reading_value"), F.to_date("reading_time")
     numbers = rows.where(value.isNotNull()).withColumn("number", to_number(value))
-    counts = numbers.groupBy(*owner, token.alias("token")).count()
-    totals = counts.groupBy(*owner).agg(F.sum("count").alias("n_values"))
-    return counts.join(totals, owner).select(*owner, "token", "n_values", (F.col("count") / F.col("n_values")).alias("share"))
+    counts = numbers.groupBy(*owner, _token(value, F.col("number")).alias("token")).agg(
+        F.count("*").alias("n"), F.min(date).alias("first"), F.max(date).alias("last")
+    )
+    totals = counts.groupBy(*owner).agg(
+        F.sum("n").alias("n_values"), F.min("first").alias("first_date"), F.max("last").alias("last_date")
+    )
+    return counts.join(totals, owner).withColumn("share", F.col("n") / F.col("n_values")).drop("n", "first", "last")
 
 
 def _loggers(readings: DataFrame) -> DataFrame:
-    """Each item's logger: the items that were exported together, directly or through others, under the least of them."""
+    """Each item's logger: the least of the items that it was exported with, directly or through others."""
     export = ["source_file", "created_at"]
     members = materialize(readings.select(*export, F.col("item").alias("a")).distinct())
     edges = members.join(members.groupBy(*export).agg(F.min("a").alias("b")), export).select("a", "b").distinct()
@@ -86,12 +91,37 @@ def _loggers(readings: DataFrame) -> DataFrame:
 
 
 def _export_loggers(columns: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each export's logger. A known item votes for its own, and a token for the one that it is most typical of."""
+    """Each export's logger: that of most of its items, or else the one that its tokens are most typical of."""
     usage = profiles.groupBy("token", "logger").agg(F.sum("share").alias("usage"))
     typical = usage.groupBy("token").agg(
-        F.max(F.struct("usage", "logger"))["logger"].alias("logger"), (F.max("usage") / F.sum("usage")).alias("weight")
+        F.max(F.struct("usage", "logger"))["logger"].alias("logger"),
+        (F.max("usage") / F.sum("usage")).alias("weight"),
+    )
+    by_token = columns.join(typical, "token").withColumn("by_token", F.col("share") * F.col("weight"))
+    by_name = columns.join(profiles.select("item", "logger").distinct(), "item").withColumn("by_name", F.col("share"))
+    ballots = by_token.unionByName(by_name, allowMissingColumns=True)
+    votes = ballots.groupBy(*EXPORT, "logger").agg(*(F.sum(name).alias(name) for name in ("by_name", "by_token")))
+    winners = best_per_key(votes, [F.desc("by_name"), F.desc("by_token"), F.asc("logger")], EXPORT)
+    return winners.select(*EXPORT, "logger")
+
+
+def _score(columns: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Fit and likelihood of each column under the items of its logger.
+
+    A renamed sensor has the same values under all its names, so names that were in use nearer in time count for more.
+    """
+    candidates = profiles.select(
+        "logger",
+        "token",
+        F.col("item").alias("suggested_item"),
+        F.col("share").alias("usual_share"),
+        F.col("first_date").alias("used_from"),
+        F.col("last_date").alias("used_to"),
+    )
+    matches = columns.join(_export_loggers(columns, profiles), list(EXPORT)).join(candidates, ["logger", "token"])
+    days_apart = F.greatest(F.datediff("first_date", "used_to"), F.datediff("used_from", "last_date"), F.lit(0))
+    evidence = F.sum(F.col("share") * F.log1p(F.col("usual_share") / UNSEEN_SHARE))
+    return matches.groupBy(*COLUMN, "suggested_item").agg(
+        F.least(F.sum("share"), F.lit(1.0)).alias("fit"),
+        (F.exp(evidence) / F.sqrt(1 + F.min(days_apart))).alias("likelihood"),
     )
-    by_token = columns.join(typical, "token").withColumn("share", F.col("share") * F.col("weight"))
-    by_name = columns.join(profiles.select("item", "logger").distinct(), "item")
-    votes = by_token.unionByName(by_name, allowMissingColumns=True).groupBy(*EXPORT, "logger").agg(F.sum("share").alias("votes"))
-    return best_per_key(votes, [F.desc("votes"), F.asc("logger")], EXPORT).drop("votes")

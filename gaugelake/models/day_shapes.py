@@ -33,7 +33,7 @@ def day_shapes(points: DataFrame, min_points: int = 20) -> DataFrame:
 def cluster_item_days(points: DataFrame, n_clusters: int = 5, seed: int = 0) -> DataFrame:
     """``day_shapes`` with the ``cluster_no`` that k-means gives each."""
     shapes = checkpoint(day_shapes(points))
-    if shapes.isEmpty():
+    if len(shapes.select(*FEATURES).distinct().take(2)) < 2:
         return shapes.withColumn("cluster_no", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector(F.array(*FEATURES)))
     model = KMeans(k=n_clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster_no").fit(vectors)

@@ -21,6 +21,7 @@ from gaugelake.workspace import materialize
 MOMENT = ["source_file", "reading_time"]
 MIN_SHARED_POINTS = 20
 MIN_CORRELATION = 0.5
+MIN_USUAL_ERROR = 0.01
 
 # Nine in ten absolute errors of a normal distribution are below this many standard deviations.
 NORMAL_P90 = 1.645
@@ -51,20 +52,25 @@ class PartnerModel:
     def estimate(self, rows: DataFrame) -> DataFrame:
         """``actual`` and ``estimate`` for current rows with a ``reading_number``, from the other rows of their moment.
 
-        The estimate is null where no predictor has a plausible point.
+        ``uncertainty`` is the typical error of the fits that took part. Both are null if no predictor has a plausible point.
         """
         vote = F.col("intercept") + F.col("slope") * F.col("reading_number")
         voters = self.lines.join(rows, day()).where(_is_plausible())
-        votes = voters.select(F.col("target").alias("item"), *MOMENT, "weight", vote.alias("vote"))
+        votes = voters.select(F.col("target").alias("item"), *MOMENT, "weight", "uncertainty", vote.alias("estimate"))
         asked = rows.select("item", *MOMENT, "reading_number", F.lit(True).alias("is_asked"))
         tallied = asked.unionByName(votes, allowMissingColumns=True).groupBy("item", *MOMENT).agg(
             F.max("reading_number").alias("actual"),
-            F.try_divide(F.sum(F.col("weight") * F.col("vote")), F.sum("weight")).alias("estimate"),
+            _weighted_mean("estimate"),
+            _weighted_mean("uncertainty"),
             F.bool_or("is_asked").alias("is_asked"),
         )
         return tallied.where("is_asked").drop("is_asked")
 
 
+def _weighted_mean(name: str) -> Column:
+    return F.try_divide(F.sum(F.col("weight") * F.col(name)), F.sum("weight")).alias(name)
+
+
 def _is_plausible() -> Column:
     return F.col("reading_number").between(F.col("low"), F.col("high"))
 
@@ -79,6 +85,7 @@ def _line(target: str, predictor: str) -> Column:
         slope.alias("slope"),
         (F.col(f"mean_{target}") - slope * F.col(f"mean_{predictor}")).alias("intercept"),
         (unexplained**-2).alias("weight"),
+        F.sqrt(unexplained * F.col(f"squares_{target}") / F.col("n_pairs")).alias("uncertainty"),
     )
 
 
@@ -98,17 +105,18 @@ def impute(readings: DataFrame, start: datetime, min_points: int = 50) -> DataFr
 def score_moments(points: DataFrame, limit: float = 8.0) -> DataFrame:
     """Score each moment of each source file by how far its items are from what the others say they should be.
 
-    An item's deviation is its error in units of its usual error. ``score`` is the root mean square of a moment's
+    An item's deviation is its error in units of what is usual with the predictors at hand.
+    ``score`` is the root mean square of a moment's
     deviations; ``top_item`` has the largest, and the moment is an anomaly if that is beyond ``limit``. Items that move
     with no other take no part.
     """
     points = materialize(points)
     estimated = PartnerModel.fit(points).estimate(points).where(F.col("estimate").isNotNull())
-    errors = materialize(estimated.withColumn("error", F.col("actual") - F.col("estimate")))
-    usual = F.greatest(F.percentile_approx(F.abs("error"), 0.9, 1000) / NORMAL_P90, 1e-9 * F.avg(F.abs("estimate")))
+    errors = materialize(estimated.withColumn("error", (F.col("actual") - F.col("estimate")) / F.col("uncertainty")))
+    usual = F.greatest(F.percentile_approx(F.abs("error"), 0.9, 1000) / NORMAL_P90, F.lit(MIN_USUAL_ERROR))
     scaled = Lookup(errors.groupBy("item").agg(usual.alias("usual_error")), ["item"]).join(errors, day())
 
-    deviation = F.coalesce(F.try_divide(F.col("error"), F.col("usual_error")), F.lit(0.0))
+    deviation = F.col("error") / F.col("usual_error")
     top = F.max(F.struct(F.abs(deviation).alias("size"), "item", "actual", "estimate", deviation.alias("deviation")))
     return scaled.groupBy(*MOMENT).agg(
         F.count("*").alias("n_items"),
