@@ -53,7 +53,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _add_load_options(command: argparse.ArgumentParser, defaults: LoadSettings) -> None:
-    command.add_argument("--patterns", nargs="+", default=DEFAULT_NAME_PATTERNS, help="take names that hold one of these")
+    command.add_argument("--patterns", nargs="+", default=DEFAULT_NAME_PATTERNS, help="texts to find in names")
     command.add_argument("--encodings", nargs="+", default=DEFAULT_ENCODINGS, help="encodings, in the order to try")
     command.add_argument("--recursive", action="store_true", help="read subfolders too")
     for name, choices in CHOICES.items():
@@ -82,7 +82,8 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep running and look for new files at this interval, such as '1 minute'")
 
     add("compact", _compact, "store_dir")
-    add("expire", _expire, "store_dir", "archive_dir").add_argument("--before", type=datetime.fromisoformat, required=True)
+    expiry = add("expire", _expire, "store_dir", "archive_dir")
+    expiry.add_argument("--before", type=datetime.fromisoformat, required=True, help="the first time to keep")
     add("export", _export, "store_dir", "output_dir")
     return parser
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.items import is_spacer
 from gaugelake.functions.values import to_number
 from gaugelake.operators.components import label_components
+from gaugelake.operators.lookup import Lookup, salt
 from gaugelake.operators.merge import best_per_key
 from gaugelake.operators.reshape import parse_blocks, unpivot
 from gaugelake.schema import EXPORT, ITEM_SEPARATOR
@@ -37,7 +38,7 @@ def suggest_items(
     ``min_fit``, nor if another column of the export rightly bears its name.
     """
     cells = unpivot(parse_blocks(scan_exports(files, settings)).withColumn("items", F.col("body_items")))
-    columns = materialize(_token_shares(cells, COLUMN))
+    columns = _token_shares(cells, COLUMN)
     named = readings.where(_is_named())
     profiles = materialize(_token_shares(named, ["item"]).join(_loggers(named), "item"))
 
@@ -72,20 +73,21 @@ def _token_shares(rows: DataFrame, owner: list[str]) -> DataFrame:
     """Each owner's number of values, their first and last date, and the share of each token among them."""
     value, date = F.col("reading_value"), F.to_date("reading_time")
     numbers = rows.where(value.isNotNull()).withColumn("number", to_number(value))
-    counts = numbers.groupBy(*owner, _token(value, F.col("number")).alias("token")).agg(
-        F.count("*").alias("n"), F.min(date).alias("first"), F.max(date).alias("last")
-    )
+    tokens = numbers.groupBy(*owner, _token(value, F.col("number")).alias("token"))
+    counts = materialize(tokens.agg(F.count("*").alias("n"), F.min(date).alias("first"), F.max(date).alias("last")))
     totals = counts.groupBy(*owner).agg(
         F.sum("n").alias("n_values"), F.min("first").alias("first_date"), F.max("last").alias("last_date")
     )
-    return counts.join(totals, owner).withColumn("share", F.col("n") / F.col("n_values")).drop("n", "first", "last")
+    joined = Lookup(totals, owner).join(counts.drop("first", "last"), salt("token"))
+    return joined.withColumn("share", F.col("n") / F.col("n_values")).drop("n")
 
 
 def _loggers(readings: DataFrame) -> DataFrame:
     """Each item's logger: the least of the items that it was exported with, directly or through others."""
     export = ["source_file", "created_at"]
     members = materialize(readings.select(*export, F.col("item").alias("a")).distinct())
-    edges = members.join(members.groupBy(*export).agg(F.min("a").alias("b")), export).select("a", "b").distinct()
+    hubs = Lookup(members.groupBy(*export).agg(F.min("a").alias("b")), export)
+    edges = hubs.join(members, salt("a")).select("a", "b").distinct()
     labels = label_components(members.select(F.col("a").alias("node")).distinct(), edges)
     return labels.select(F.col("node").alias("item"), F.col("component").alias("logger"))
 

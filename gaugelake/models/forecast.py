@@ -54,7 +54,8 @@ def _level() -> Column:
 
 def _fit(examples: DataFrame, min_points: int) -> DataFrame:
     terms = [*LAGS, "reading_number"]
-    centred = examples.withColumn("level", _level()).select("item", *((F.col(t) - F.col("level")).alias(t) for t in terms))
+    levelled = examples.withColumn("level", _level())
+    centred = levelled.withColumns({term: F.col(term) - F.col("level") for term in terms})
     scaled = centred.withColumn("weight", F.try_divide(F.lit(FIXED_POINT), sum(F.col(t) * F.col(t) for t in terms)))
     products = (F.col(a) * F.col(b) * F.col("weight") for a, b in combinations_with_replacement(terms, 2))
     gram = F.array(*(F.coalesce(F.sum(product.try_cast("long")), F.lit(0)) for product in products))

@@ -39,8 +39,13 @@ class PartnerModel:
         """Measure every pair of items that are recorded together, and keep each item's ``n_predictors`` best."""
         quantiles = F.percentile_approx("reading_number", [0.05, 0.5, 0.95], 1000)
         reach = 1.5 * (quantiles[2] - quantiles[0])
-        limits = {"n_points": F.count("*"), "median": quantiles[1], "low": quantiles[0] - reach, "high": quantiles[2] + reach}
-        ranges = Lookup(points.groupBy("item").agg(*(limit.alias(name) for name, limit in limits.items())), ["item"])
+        limits = points.groupBy("item").agg(
+            F.count("*").alias("n_points"),
+            quantiles[1].alias("median"),
+            (quantiles[0] - reach).alias("low"),
+            (quantiles[2] + reach).alias("high"),
+        )
+        ranges = Lookup(limits, ["item"])
 
         pairs = pair_moments(ranges.join(points, day()).where(_is_plausible()), MIN_SHARED_POINTS)
         related = pairs.where(F.abs("correlation") >= MIN_CORRELATION)
@@ -52,13 +57,15 @@ class PartnerModel:
     def estimate(self, rows: DataFrame) -> DataFrame:
         """``actual`` and ``estimate`` for current rows with a ``reading_number``, from the other rows of their moment.
 
-        ``uncertainty`` is the typical error of the fits that took part. Both are null if no predictor has a plausible point.
+        ``uncertainty`` is the typical error of the fits that took part. It is null, like the estimate, where no
+        predictor has a plausible point.
         """
         vote = F.col("intercept") + F.col("slope") * F.col("reading_number")
         voters = self.lines.join(rows, day()).where(_is_plausible())
         votes = voters.select(F.col("target").alias("item"), *MOMENT, "weight", "uncertainty", vote.alias("estimate"))
         asked = rows.select("item", *MOMENT, "reading_number", F.lit(True).alias("is_asked"))
-        tallied = asked.unionByName(votes, allowMissingColumns=True).groupBy("item", *MOMENT).agg(
+        ballots = asked.unionByName(votes, allowMissingColumns=True)
+        tallied = ballots.groupBy("item", *MOMENT).agg(
             F.max("reading_number").alias("actual"),
             _weighted_mean("estimate"),
             _weighted_mean("uncertainty"),
@@ -98,17 +105,17 @@ def impute(readings: DataFrame, start: datetime, min_points: int = 50) -> DataFr
     rows = materialize(timed_current_rows(readings).select("item", *MOMENT, number))
     is_training = F.col("reading_time") < time_literal(start)
     model = PartnerModel.fit(rows.where(is_training & F.col("reading_number").isNotNull()))
-    estimated = model.ranges.join(model.estimate(rows.where(~is_training)), day()).where(F.col("n_points") >= min_points)
-    return estimated.select("item", "reading_time", "actual", F.coalesce("estimate", "median").alias("estimate"))
+    estimated = model.ranges.join(model.estimate(rows.where(~is_training)), day())
+    learned = estimated.where(F.col("n_points") >= min_points)
+    return learned.select("item", "reading_time", "actual", F.coalesce("estimate", "median").alias("estimate"))
 
 
 def score_moments(points: DataFrame, limit: float = 8.0) -> DataFrame:
     """Score each moment of each source file by how far its items are from what the others say they should be.
 
-    An item's deviation is its error in units of what is usual with the predictors at hand.
-    ``score`` is the root mean square of a moment's
-    deviations; ``top_item`` has the largest, and the moment is an anomaly if that is beyond ``limit``. Items that move
-    with no other take no part.
+    An item's deviation is its error in units of what is usual with the predictors at hand. ``score`` is the root mean
+    square of a moment's deviations; ``top_item`` has the largest, and the moment is an anomaly if that is beyond
+    ``limit``. Items that move with no other take no part.
     """
     points = materialize(points)
     estimated = PartnerModel.fit(points).estimate(points).where(F.col("estimate").isNotNull())

@@ -11,6 +11,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.operators.lookup import Lookup, salt
 from gaugelake.operators.tasks import map_records
 from gaugelake.workspace import checkpoint
 
@@ -26,24 +27,25 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     sizes = links.groupBy(F.col("parent").alias("component")).agg((F.count("*") + 1).alias("component_size"))
     labelled = nodes.join(links, "node", "left").withColumn("component", F.coalesce("parent", "node"))
-    sized = labelled.join(sizes, "component", "left")
+    sized = Lookup(sizes, ["component"]).join(labelled, salt("node"), "left")
     return sized.select(*nodes.columns, "component", F.coalesce("component_size", F.lit(1)).alias("component_size"))
 
 
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
+def _with_least_parent(links: DataFrame, end: str) -> DataFrame:
+    """Add ``least``: the least parent of the given end of each link, or null if it has none."""
+    least = links.groupBy(F.col("node").alias(end)).agg(F.min("parent").alias("least"))
+    return Lookup(least, [end]).join(links, salt("node", "parent"), "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every node on the least neighbour of its parent."""
-    grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(grandparents, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    return _with_least_parent(links, "parent").select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node its least parent, and hang its other parents on that one."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(_least_parents(links), "node").select(child.alias("node"), F.col("least").alias("parent")).distinct()
+    return _with_least_parent(links, "node").select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

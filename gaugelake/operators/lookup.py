@@ -1,17 +1,24 @@
-"""Joining facts about an item or a file onto its rows, where one item or file may own a large share of them."""
+"""Joining facts about a group onto its rows, where one item, file or other group may own a large share of them.
+
+Adaptive execution can't be relied on here: it doesn't split a skewed join whose other side comes straight from an
+aggregation, nor one that is followed by an aggregation on the same key.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.workspace import Scratch, materialize
+from gaugelake.workspace import PLAIN, Scratch, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.gaugelake.lookup.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
+SALTS = 1024
+
 
-# Without compression and dictionaries, a table's size on disk is close to its size in memory.
-PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
+def salt(*columns: str) -> Column:
+    """A ``spread_by`` for rows that differ in ``columns`` and have no natural bucket."""
+    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
 
 
 class Lookup:
@@ -25,14 +32,16 @@ class Lookup:
         spark = facts.sparkSession
         folder = (scratch or Scratch.shared(spark)).new_folder()
         self.on = list(on)
-        self.facts = materialize(facts, folder, **PLAIN_PARQUET)
+        self.facts = materialize(facts, folder, **PLAIN)
         n_bytes = sum(info.size for _, info in folder.entries() if info.is_file)
         self.is_small = n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
-    def join(self, rows: DataFrame, spread_by: Column, how: str = "inner") -> DataFrame:
-        """An ``inner`` or ``left`` join of ``rows`` with the facts. ``spread_by`` must not be null."""
+    def join(self, rows: DataFrame, spread_by: Column | None = None, how: str = "inner") -> DataFrame:
+        """Join ``rows``, on the left, with the facts. ``spread_by`` is never null; keys with few rows need none."""
         if self.is_small:
             return rows.join(F.broadcast(self.facts), self.on, how)
+        if spread_by is None:
+            return rows.join(self.facts, self.on, how)
         salted, salted_key = rows.withColumn("_salt", spread_by), [*self.on, "_salt"]
         copies = salted.select(*salted_key).distinct().join(self.facts, self.on)
         return salted.join(copies, salted_key, how).drop("_salt")

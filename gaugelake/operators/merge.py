@@ -61,7 +61,8 @@ def change_feed(stored: DataFrame, rows: DataFrame) -> DataFrame:
     change and ``update`` otherwise. One aggregation picks the row of both sides, so there is no join.
     """
     is_new = F.col("is_new")
-    sides = pool(stored, rows).groupBy(*KEY).agg(
+    keys = pool(stored, rows).groupBy(*KEY)
+    sides = keys.agg(
         F.max(F.when(~is_new, F.struct("created_at", "source_file", "reading_value"))).alias("old"),
         F.min(F.when(is_new, F.struct("seq_no", "created_at", "reading_value"))).alias("new"),
     )

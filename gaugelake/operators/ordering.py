@@ -33,19 +33,10 @@ def carry_forward(rows: DataFrame, series: str, bucket: str, order: str, value:
         earlier = Window.partitionBy(*partition).orderBy(ordering).rowsBetween(Window.unboundedPreceding, -1)
         return F.last(column, ignorenulls=True).over(earlier)
 
-    pieces = rows.repartition(series, bucket)
+    # With this filter stated, the join infers none for just one of its sides, and both can share the shuffle.
+    pieces = rows.where(F.col(series).isNotNull() & F.col(bucket).isNotNull()).repartition(series, bucket)
     ends = pieces.groupBy(series, bucket).agg(F.max_by(value, F.when(value.isNotNull(), F.col(order))).alias("_end"))
     inherited = ends.select(series, bucket, last_before(F.col("_end"), [series], bucket).alias("_inherited"))
     local = pieces.withColumn(name, last_before(value, [series, bucket], order))
     joined = local.join(inherited, [series, bucket], "left")
     return joined.select(*rows.columns, F.coalesce(name, "_inherited").alias(name))
-
-
-def number_in_groups(rows: DataFrame, group: Sequence[str], bucket: str, order: str, name: str) -> DataFrame:
-    """Number each group's rows from 1 by ``order``. ``bucket`` cuts up large groups, as in ``carry_forward``."""
-    piece = [*group, bucket]
-    pieces = rows.repartition(*piece)
-    before = F.sum("count").over(Window.partitionBy(*group).orderBy(bucket)) - F.col("count")
-    offsets = pieces.groupBy(*piece).count().select(*piece, before.alias("_before"))
-    local = pieces.withColumn(name, F.row_number().over(Window.partitionBy(*piece).orderBy(order)))
-    return local.join(offsets, piece, "left").select(*rows.columns, (F.col(name) + F.col("_before")).alias(name))

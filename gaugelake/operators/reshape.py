@@ -8,6 +8,8 @@ from gaugelake.functions.items import column_items, header_items, header_pieces
 from gaugelake.functions.times import parse_time
 from gaugelake.schema import CORRUPT_ARCHIVE, DECODED, EXPORT, HEADER_LINES, UNDECODABLE
 
+READ_ORDER_TYPE = "struct<is_zipped: boolean, file_path: string, member_no: int, line_no: bigint, column_no: int>"
+
 
 def with_layout(blocks: DataFrame, last_column: str = "drop") -> DataFrame:
     """Work out each decoded export's columns, once per block.
@@ -35,7 +37,8 @@ def is_body_line() -> Column:
 def body_lines(blocks: DataFrame) -> DataFrame:
     """One row per non-empty line below the header, with ``line_no`` and ``line_text``."""
     lines = blocks.select("*", F.posexplode(F.split("text", "\n", -1)).alias("offset", "line_text"))
-    return lines.withColumn("line_no", F.col("first_line_no") + F.col("offset")).drop("text", "offset").where(is_body_line())
+    numbered = lines.withColumn("line_no", F.col("first_line_no") + F.col("offset"))
+    return numbered.drop("text", "offset").where(is_body_line())
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -80,9 +83,6 @@ def export_order() -> list[Column]:
     return [(F.col("member_no") > 0).alias("is_zipped"), *map(F.col, EXPORT)]
 
 
-READ_ORDER_TYPE = "struct<is_zipped: boolean, file_path: string, member_no: int, line_no: bigint, column_no: int>"
-
-
 def read_order() -> Column:
     """A cell's place in the order in which a load reads, as one sortable value."""
     return F.struct(*export_order(), "line_no", "column_no")
@@ -99,4 +99,6 @@ def file_faults(blocks: DataFrame) -> DataFrame:
 
 
 def line_faults(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("fault").isNotNull()).select(*EXPORT, "line_no", "fault", "line_text")
+    """The faulty lines with their place. As in ``unpivot``, exploding takes the place of a filter."""
+    fault = F.explode(F.when(F.col("fault").isNotNull(), F.array("fault"))).alias("fault")
+    return lines.select(*EXPORT, "line_no", fault, "line_text")

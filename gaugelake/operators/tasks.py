@@ -1,14 +1,18 @@
 """Python steps over coarse rows, such as a file, a block of text or a day of one series."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 8 << 20
+BATCH_RECORDS = 10_000
+
+Step = Callable[[Iterator[dict]], Iterable[dict]]
 
 
 def _values(column: pa.Array) -> list:
@@ -25,21 +29,25 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield dict(zip(names, values))
 
 
+def _rough_size(value: object) -> int:
+    if isinstance(value, list):
+        return sum(map(_rough_size, value))
+    return len(value) if isinstance(value, str) else getattr(value, "nbytes", 8)
+
+
 def _batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     held, n_bytes = [], 0
     for record in records:
         held.append(record)
-        n_bytes += sum(len(value) if isinstance(value, str) else getattr(value, "nbytes", 64) for value in record.values())
-        if n_bytes >= BATCH_BYTES:
+        n_bytes += sum(map(_rough_size, record.values()))
+        if n_bytes >= BATCH_BYTES or len(held) >= BATCH_RECORDS:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, n_bytes = [], 0
     if held:
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def map_records(
-    rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: StructType | str
-) -> DataFrame:
+def map_records(rows: DataFrame, function: Step, schema: StructType | str) -> DataFrame:
     """Stream each partition through ``function`` as dicts, in Arrow batches of bounded size.
 
     Array columns arrive as NumPy arrays. Fields that a returned dict leaves out are null.
@@ -47,3 +55,13 @@ def map_records(
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
     return rows.mapInArrow(lambda batches: _batches(function(_records(batches)), arrow_schema), schema)
+
+
+def map_to_rows(rows: DataFrame, function: Step, columns: Mapping[str, str], shared: str = "") -> DataFrame:
+    """``map_records`` for a function that gives many rows at a time, as one array for each of ``columns``.
+
+    ``columns`` maps names to element types. ``shared`` is the DDL of fields that hold one value for all those rows.
+    """
+    arrays = [f"{name} array<{kind}>" for name, kind in columns.items()]
+    packed = map_records(rows, function, ", ".join(filter(None, [shared, *arrays])))
+    return packed.select(*packed.drop(*columns).columns, F.inline(F.arrays_zip(*columns)))

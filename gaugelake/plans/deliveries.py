@@ -1,7 +1,5 @@
 """Many input folders at once. Each folder is a delivery, which is loaded whole or not at all."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,7 @@ from gaugelake.plans.intake import Intake, readings_of
 from gaugelake.plans.load import Stamp, load_stamp
 from gaugelake.schema import EXPORT, UNDECODABLE
 from gaugelake.settings import ALL_FOLDERS, LoadSettings
-from gaugelake.sources.location import PathLike
-from gaugelake.sources.rejects import set_aside
+from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.store import ReadingStore
 from gaugelake.workspace import Scratch
 
@@ -27,7 +24,7 @@ def load_deliveries(
     store: ReadingStore,
     settings: LoadSettings = ALL_FOLDERS,
     created_at: Stamp = None,
-    refusals_dir: PathLike | None = None,
+    refusals: SideTable = SideTable(),
 ) -> DataFrame:
     """Load every sound delivery, and return the refused ones with their number of faults and the first of them.
 
@@ -42,7 +39,7 @@ def load_deliveries(
             .groupBy(_delivery().alias("delivery"))
             .agg(F.count("*").alias("n_faults"), F.min(F.struct(*EXPORT, "line_no", "fault")).alias("first"))
         )
-        refused = set_aside(causes.select("delivery", "n_faults", "first.*"), "refused deliveries", refusals_dir)
+        refused = refusals.add(causes.select("delivery", "n_faults", "first.*"), "refused deliveries")
         accepted = intake.blocks.withColumn("delivery", _delivery()).join(refused, "delivery", "left_anti")
         readings = readings_of(parse_blocks(accepted, settings.last_column), load_stamp(created_at))
         last_delivery = _delivery("read_order.file_path").desc_nulls_last()

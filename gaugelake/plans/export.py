@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from gaugelake.functions.cells import collect_placed, join_placed, write_cell
 from gaugelake.functions.items import split_item
 from gaugelake.functions.paths import output_name
-from gaugelake.functions.times import format_time
-from gaugelake.operators.lookup import Lookup
+from gaugelake.functions.times import HOUR, epoch_seconds, format_time, period_number
+from gaugelake.operators.lookup import Lookup, salt
 from gaugelake.operators.merge import current_rows
-from gaugelake.operators.ordering import number_in_groups
 from gaugelake.operators.reshape import export_order
 from gaugelake.operators.tasks import map_records
 from gaugelake.plans.intake import Intake
@@ -38,9 +37,10 @@ def export_wide(readings: DataFrame, output_dir: PathLike) -> DataFrame:
         column_no = F.row_number().over(Window.partitionBy(*LOAD).orderBy("item"))
         n_columns = F.count("*").over(Window.partitionBy(*LOAD))
         layout = rows.select(*LOAD, "item").distinct().withColumns({"column_no": column_no, "n_columns": n_columns})
-        columns = Lookup(layout, [*LOAD, "item"])
-        body = _body_lines(columns.join(rows, spread_by=F.to_date("reading_time")))
-        lines = materialize(_header_lines(columns.facts).unionByName(body))
+        columns = Lookup(layout, [*LOAD, "item"], scratch)
+        hour = period_number(epoch_seconds(F.col("reading_time")), HOUR)
+        body = scratch.table(_hourly_lines(columns.join(rows, hour).withColumn("hour", hour)))
+        lines = materialize(_header_lines(columns.facts).unionByName(_number_across_hours(body, scratch)))
     name = output_name(F.col("source_file"), F.sha2(F.to_json(F.struct(*LOAD)), 256))
     write_lines(lines.withColumn("file_path", name), output_dir)
     return lines
@@ -56,8 +56,11 @@ def _header_lines(columns: DataFrame) -> DataFrame:
     return lines.select(*LOAD, (F.col("offset") + 1).cast("long").alias("line_no"), "line_text")
 
 
-def _body_lines(cells: DataFrame) -> DataFrame:
-    moments = cells.groupBy(*LOAD, "reading_time").agg(
+def _hourly_lines(cells: DataFrame) -> DataFrame:
+    """Body lines, numbered within their hour, so that a long export is shared among tasks."""
+    hour = [*LOAD, "hour"]
+    grouped = cells.repartition(*hour).groupBy("reading_time", *hour)
+    moments = grouped.agg(
         collect_placed(F.col("column_no"), write_cell(F.col("reading_value"))).alias("cells"),
         F.min(F.col("n_columns") - F.col("column_no") + 1).cast("int").alias("n_closing_commas"),
     )
@@ -66,9 +69,15 @@ def _body_lines(cells: DataFrame) -> DataFrame:
         join_placed(F.col("cells"), ",", origin=F.lit(0)),
         F.repeat(F.lit(","), F.col("n_closing_commas")),
     )
-    lines = moments.select(*LOAD, "reading_time", F.to_date("reading_time").alias("day"), text.alias("line_text"))
-    numbered = number_in_groups(lines, LOAD, "day", "reading_time", "body_no")
-    return numbered.select(*LOAD, (F.col("body_no") + HEADER_LINES).alias("line_no"), "line_text")
+    place = F.row_number().over(Window.partitionBy("hour", *LOAD).orderBy("reading_time"))
+    return moments.withColumn("line_text", text).select(*hour, place.alias("place"), "line_text")
+
+
+def _number_across_hours(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    earlier = F.sum("count").over(Window.partitionBy(*LOAD).orderBy("hour")) - F.col("count")
+    offsets = lines.groupBy(*LOAD, "hour").count().select(*LOAD, "hour", (earlier + HEADER_LINES).alias("offset"))
+    numbered = Lookup(offsets, [*LOAD, "hour"], scratch).join(lines)
+    return numbered.select(*LOAD, (F.col("offset") + F.col("place")).alias("line_no"), "line_text")
 
 
 def transcode(files: DataFrame, output_dir: PathLike, settings: LoadSettings = EVERY_EXPORT) -> DataFrame:
@@ -84,7 +93,8 @@ def transcode(files: DataFrame, output_dir: PathLike, settings: LoadSettings = E
         forms = scratch.table(_clean_forms(chunks)).withColumn("place", F.struct(*export_order()))
         copies = forms.groupBy("sha256").agg(F.count("*").alias("n_copies"), F.min("place").alias("first"))
         is_kept = (F.col("place") == F.col("first")).alias("is_kept")
-        exports = materialize(forms.join(copies, "sha256").select(*EXPORT, "n_lines", "n_bytes", "sha256", "n_copies", is_kept))
+        counted = Lookup(copies, ["sha256"], scratch).join(forms, salt(*EXPORT))
+        exports = materialize(counted.select(*EXPORT, "n_lines", "n_bytes", "sha256", "n_copies", is_kept))
         kept = chunks.join(exports.where("is_kept").select(*EXPORT, "sha256"), list(EXPORT))
         write_files(kept.withColumn("file_path", output_name(F.col("source_file"), F.col("sha256"))), output_dir)
     return exports

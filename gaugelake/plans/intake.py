@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.times import month_columns
 from gaugelake.operators.reshape import file_faults, line_faults, parse_blocks, read_order, unpivot
-from gaugelake.schema import DECODED, EXPORT, KEY, UNDECODABLE, UNMATCHED, Month
+from gaugelake.schema import CORRUPT_ARCHIVE, DECODED, EXPORT, KEY, UNDECODABLE, Month
 from gaugelake.settings import LoadSettings
-from gaugelake.sources.exports import scan_exports
-from gaugelake.sources.location import Location, PathLike
-from gaugelake.workspace import LONG_ROWS, Scratch, new_folder
+from gaugelake.sources.exports import is_opening, scan_exports
+from gaugelake.sources.side_table import SideTable
+from gaugelake.workspace import LONG_ROWS, Scratch
 
 log = logging.getLogger(__name__)
 
+SOUND = "sound"
+
 
 @dataclass(frozen=True)
 class FaultCount:
@@ -35,17 +37,16 @@ class FaultCount:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load read and skipped. ``faults_table`` is a Parquet table of every fault, if one was written."""
+    """What a load read and what it skipped. ``quarantined`` lists every fault; it is ``None`` if there was none."""
 
     n_exports: int
     n_sound_lines: int
     faults: dict[str, FaultCount]
-    faults_table: Location | None
+    quarantined: DataFrame | None
 
     def __str__(self) -> str:
         faults = "".join(f"; {kind}: {count}" for kind, count in sorted(self.faults.items()))
-        listed = f"; all faults are listed in {self.faults_table}" if self.faults else ""
-        return f"{self.n_exports} exports with {self.n_sound_lines} sound lines{faults}{listed}"
+        return f"{self.n_exports} exports with {self.n_sound_lines} sound lines{faults}"
 
 
 class LoadRefused(Exception):
@@ -63,9 +64,9 @@ class Intake:
     """
 
     def __init__(self, files: DataFrame, settings: LoadSettings, scratch: Scratch | None = None):
-        self.spark = files.sparkSession
+        scratch = scratch or Scratch.shared(files.sparkSession)
         self.settings = settings
-        self.blocks = (scratch or Scratch.shared(self.spark)).table(scan_exports(files, settings), **LONG_ROWS)
+        self.blocks = scratch.table(scan_exports(files, settings), **LONG_ROWS)
         self.lines = parse_blocks(self.blocks, settings.last_column)
 
     def faults(self) -> DataFrame:
@@ -73,35 +74,34 @@ class Intake:
 
     def months(self) -> set[Month]:
         """The months in which the sound lines fall."""
-        return set(map(tuple, self._tally[None].months)) if None in self._tally else set()
-
-    def check(self, quarantine_dir: PathLike | None = None) -> LoadReport:
-        """Report what is skipped, and raise ``LoadRefused`` if the settings don't allow skipping it.
-
-        The faults replace the table in ``quarantine_dir``. Without one, any faults go to the shared folder.
-        """
-        tally = self._tally
-        faults = {kind: FaultCount(row.n, *row.first) for kind, row in tally.items() if kind not in (None, DECODED)}
-        table = None
-        if faults or quarantine_dir:
-            table = Location.of(self.spark, quarantine_dir or new_folder(self.spark, "faults"))
+        return set(map(tuple, self._tally[SOUND].months)) if SOUND in self._tally else set()
+
+    def check(self, quarantine: SideTable = SideTable()) -> LoadReport:
+        """Add all faults to ``quarantine``, and raise ``LoadRefused`` if the settings don't allow skipping them."""
+        tally = dict(self._tally)
+        n_exports, n_sound_lines = (tally.pop(kind).n if kind in tally else 0 for kind in (DECODED, SOUND))
+        faults = {kind: FaultCount(row.n, *row.first) for kind, row in tally.items()}
+
+        quarantined = None
+        if faults:
             has_faulty_lines = any(fault.line_no for fault in faults.values())
-            (self.faults() if has_faulty_lines else file_faults(self.blocks)).write.parquet(str(table), "overwrite")
-        report = LoadReport(*(tally[kind].n if kind in tally else 0 for kind in (DECODED, None)), faults, table)
+            quarantined = quarantine.add(self.faults() if has_faulty_lines else file_faults(self.blocks), "faults")
+        report = LoadReport(n_exports, n_sound_lines, faults, quarantined)
         if self.settings.on_fault == "refuse" and faults.keys() - {UNDECODABLE}:
             raise LoadRefused(report)
         log.log(logging.WARNING if faults else logging.INFO, "Read %s", report)
         return report
 
     @cached_property
-    def _tally(self) -> dict[str | None, Row]:
-        """One row per status of a file and per fault of a line, from a single pass. Sound lines go by ``None``."""
-        files = self.blocks.where((F.col("first_line_no") == 1) & (F.col("status") != UNMATCHED))
+    def _tally(self) -> dict[str, Row]:
+        """One row for each status of a file and each verdict on a line, so seven at most, from a single pass."""
+        files = self.blocks.where(is_opening(DECODED, UNDECODABLE, CORRUPT_ARCHIVE))
         opened = files.select(F.col("status").alias("kind"), *EXPORT, F.lit(0).alias("line_no"))
-        checked = self.lines.select(F.col("fault").alias("kind"), *EXPORT, "line_no", "reading_time")
-        tally = opened.unionByName(checked, allowMissingColumns=True).groupBy("kind").agg(
+        checked = self.lines.select(F.coalesce("fault", F.lit(SOUND)).alias("kind"), *EXPORT, "line_no", "reading_time")
+        kinds = opened.unionByName(checked, allowMissingColumns=True).groupBy("kind")
+        tally = kinds.agg(
             F.count("*").alias("n"),
-            F.min(F.when(F.col("kind").isNotNull(), F.struct(*EXPORT, "line_no"))).alias("first"),
+            F.min(F.when(F.col("kind") != SOUND, F.struct(*EXPORT, "line_no"))).alias("first"),
             F.collect_set(F.struct(*month_columns())).alias("months"),
         )
         return {row.kind: row for row in tally.collect()}

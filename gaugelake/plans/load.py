@@ -13,6 +13,7 @@ from gaugelake.schema import EXPORT, KEY, READING
 from gaugelake.settings import SKIP_FAULTS, LoadSettings
 from gaugelake.sources.files import list_files
 from gaugelake.sources.location import PathLike
+from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.store import ReadingStore
 from gaugelake.workspace import Scratch
 
@@ -43,7 +44,8 @@ def load_folder(
     null value, unless that row has a greater ``created_at``. A load that is refused or stopped can simply be run again.
     """
     files = list_files(spark, input_dir, settings.recursive)
-    return load_files(files, ReadingStore(spark, store_dir, value_type), settings, created_at, quarantine_dir)
+    store = ReadingStore(spark, store_dir, value_type)
+    return load_files(files, store, settings, created_at, SideTable(quarantine_dir))
 
 
 def load_files(
@@ -51,12 +53,12 @@ def load_files(
     store: ReadingStore,
     settings: LoadSettings = LoadSettings(),
     created_at: Stamp = None,
-    quarantine_dir: PathLike | None = None,
+    quarantine: SideTable = SideTable(),
 ) -> LoadReport:
     """``load_folder`` for any DataFrame of files. ``created_at`` may be an expression over ``modified_at``."""
     with Scratch.shared(store.spark) as scratch:
         intake = Intake(files, settings, scratch)
-        report = intake.check(quarantine_dir)
+        report = intake.check(quarantine)
         readings = readings_of(intake.lines, load_stamp(created_at))
         store.upsert(readings, input_order("read_order", settings.keep), intake.months())
     return report

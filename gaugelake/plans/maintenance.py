@@ -11,7 +11,7 @@ from gaugelake.operators.merge import current_rows
 from gaugelake.schema import KEY, MONTH, READING
 from gaugelake.sources.location import PathLike
 from gaugelake.sources.monthly_table import MonthlyTable, in_months, months_of
-from gaugelake.sources.rejects import set_aside
+from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.store import ReadingStore
 from gaugelake.workspace import Scratch
 
@@ -27,8 +27,8 @@ def expire(store: ReadingStore, archive: ReadingStore, cutoff: datetime) -> None
     Months that expire whole move as files, without being read; only the month of the cutoff is rewritten. If the job
     is stopped, run it again with the same cutoff: no row is lost or archived twice.
     """
-    if archive.folder == store.folder:
-        raise ValueError("A store can't be its own archive")
+    if archive.folder == store.folder or not archive.folder.is_beside(store.folder):
+        raise ValueError("The archive must be another folder on the store's file system")
     store.recover()
     archive.recover()
     last_month = (cutoff.year, cutoff.month)
@@ -37,8 +37,9 @@ def expire(store: ReadingStore, archive: ReadingStore, cutoff: datetime) -> None
     rows, is_old = store.read([last_month]), F.col("reading_time") < time_literal(cutoff)
     n_old, n_kept = rows.agg(F.count_if(is_old), F.count_if(~is_old)).first()
     if n_old and n_kept:
-        old = rows.where(is_old)
-        archive.append(old.exceptAll(archive.read([last_month])) if last_month in archive.months() else old)
+        archived = archive.read([last_month])
+        missing = rows.where(is_old).exceptAll(archived) if last_month in archive.months() else rows.where(is_old)
+        archive.rewrite_months(archived.unionByName(missing))
         store.rewrite_months(rows.where(~is_old))
     elif n_old:
         expired.append(last_month)
@@ -48,15 +49,15 @@ def expire(store: ReadingStore, archive: ReadingStore, cutoff: datetime) -> None
         folders[month].move_files_into(archive.month_folder(*month))
 
 
-def convert_to_numbers(readings: DataFrame, store_dir: PathLike, side_table_dir: PathLike) -> ReadingStore:
-    """Write the current rows as a store of doubles. Rows whose value isn't a number go to the side table unchanged."""
+def convert_to_numbers(readings: DataFrame, store_dir: PathLike, texts: SideTable = SideTable()) -> ReadingStore:
+    """Write the current rows as a new store of doubles. Rows whose value isn't a number go to ``texts`` unchanged."""
     store = ReadingStore(readings.sparkSession, store_dir, value_type="double")
     value, number = F.col("reading_value"), F.col("reading_number")
     with Scratch.shared(store.spark) as scratch:
         rows = scratch.table(current_rows(readings.select(*READING)).withColumn("reading_number", to_number(value)))
         is_text = value.isNotNull() & number.isNull()
-        set_aside(rows.where(is_text).select(*READING, *month_columns()), "values that aren't numbers", side_table_dir)
-        store.replace(rows.where(~is_text).withColumn("reading_value", number))
+        texts.add(rows.where(is_text).select(*READING, *month_columns()), "values that aren't numbers")
+        store.create(rows.where(~is_text).withColumn("reading_value", number))
     return store
 
 
@@ -66,9 +67,9 @@ class DailySummary(MonthlyTable):
     def __init__(self, spark: SparkSession, path: PathLike):
         super().__init__(spark, path, SUMMARY_COLUMNS, sort_by=("reading_date", "item"))
 
-    def rebuild(self, readings: DataFrame) -> None:
-        """Summarize readings that have one row per key."""
-        self.replace(_summarize(_dated(readings)))
+    def build(self, readings: DataFrame) -> None:
+        """Create the summary of readings that have one row per key."""
+        self.create(_summarize(_dated(readings)))
 
     def refresh(self, readings: DataFrame, batch: DataFrame) -> None:
         """Summarize anew the item days that ``batch`` touched, from the store's ``readings`` after the load.

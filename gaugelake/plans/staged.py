@@ -7,9 +7,8 @@ from gaugelake.functions.times import month_columns, parse_time
 from gaugelake.operators.merge import change_feed, deduplicate, input_order, merge_latest
 from gaugelake.operators.tally import count_flags
 from gaugelake.schema import MONTH, READING
-from gaugelake.sources.location import PathLike
 from gaugelake.sources.monthly_table import months_of
-from gaugelake.sources.rejects import set_aside
+from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.store import ReadingStore
 from gaugelake.workspace import checkpoint
 
@@ -29,9 +28,9 @@ def timed_rows(staged: DataFrame) -> DataFrame:
     return parsed.where(F.col("reading_time").isNotNull())
 
 
-def accept_staged(staged: DataFrame, rejects_dir: PathLike | None = None) -> DataFrame:
-    """``parse_staged``, after writing the rows with an invalid time to a table of their own."""
-    set_aside(staged.where(_is_rejected()), "rows with an invalid time", rejects_dir)
+def accept_staged(staged: DataFrame, rejects: SideTable = SideTable()) -> DataFrame:
+    """``parse_staged``, after adding the rows with an invalid time to ``rejects``."""
+    rejects.add(staged.where(_is_rejected()), "rows with an invalid time")
     return parse_staged(staged)
 
 

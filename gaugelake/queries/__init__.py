@@ -1,5 +1,5 @@
 """Every job as a function of ``(spark, sf_dir)``, run against the snapshot of a site in the folder ``sf_dir``.
 
 Jobs that work on real folders get the snapshot restored into the shared folder first, and write their output there.
-Where SQL can state a result, a ``_SQL`` constant next to the function does so for DuckDB, and the tests compare the two.
+Where SQL can state a result, a ``_SQL`` constant next to the function does so for DuckDB; tests compare the two.
 """

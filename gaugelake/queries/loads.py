@@ -27,10 +27,10 @@ STAMP = "2025-07-01T00:00:00.000000"
 EARLIER_RUN = datetime(2025, 5, 1)
 
 
-def _load(folder: Location, store: ReadingStore, settings: LoadSettings, quarantine: Location | None = None) -> DataFrame:
+def _load(folder: Location, store: ReadingStore, settings: LoadSettings) -> DataFrame:
     """The store as read back after a load, or unchanged if the load was refused."""
     try:
-        load_folder(store.spark, folder, store.folder, settings, STAMP, quarantine)
+        load_folder(store.spark, folder, store.folder, settings, STAMP, new_folder(store.spark, "quarantine"))
     except LoadRefused as refusal:
         log.error("%s", refusal)
     return store.read()
@@ -62,7 +62,7 @@ def tolerant_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all deliveries as one batch, quarantining bad archives, exports and lines instead of refusing them."""
     site = Snapshot(spark, sf_dir)
     store = restore_store(current_rows(site.stored()))
-    return _load(restore_folder(site.deliveries()), store, ALL_FOLDERS, new_folder(spark, "quarantine"))
+    return _load(restore_folder(site.deliveries()), store, ALL_FOLDERS)
 
 
 def monthly_item_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def monthly_item_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rerun_grown_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the folder as it stood earlier and again as it stands now, and show per month what the second run changed."""
+    """Load the folder as it stood earlier and again as it stands now, and show per month what that changed."""
     inbox, store = Snapshot(spark, sf_dir).inbox(), new_store(spark)
     had_arrived = F.col("modified_at") < time_literal(EARLIER_RUN)
     folder = restore_folder(inbox.where(had_arrived))
@@ -116,4 +116,5 @@ def exports_to_long(spark: SparkSession, sf_dir: str) -> DataFrame:
 def zipped_exports_to_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The matching exports inside the folder's archives as one long table, with the place of every cell."""
     files = list_files(spark, restore_folder(Snapshot(spark, sf_dir).inbox()))
-    return cells_of(files.where(F.col("file_path").endswith(ARCHIVE_SUFFIX)), SKIP_FAULTS).drop("time_text", "created_at")
+    cells = cells_of(files.where(F.col("file_path").endswith(ARCHIVE_SUFFIX)), SKIP_FAULTS)
+    return cells.drop("time_text", "created_at")

@@ -112,7 +112,8 @@ WITH outcomes AS (
     UNION ALL SELECT reading_time, 'before' FROM (SELECT DISTINCT reading_time, item FROM stored_readings)
 )
 SELECT {MONTH_SQL}, bool_or(change <> 'before') AS touched, count(*) FILTER (change = 'before') AS n_before,
-       count(*) FILTER (change = 'insert') AS n_inserted, count(*) FILTER (change IN ('update', 'refresh')) AS n_replaced,
+       count(*) FILTER (change = 'insert') AS n_inserted,
+       count(*) FILTER (change IN ('update', 'refresh')) AS n_replaced,
        count(*) FILTER (change = 'stale') AS n_stale, n_before + n_inserted AS n_after
 FROM outcomes GROUP BY 1, 2
 """
@@ -155,7 +156,7 @@ FROM starts WINDOW by_load AS (PARTITION BY reading_time, item ORDER BY created_
 def refresh_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the daily summary, merge the staged batch, and update the summary for the days that it touched."""
     site, summary = Snapshot(spark, sf_dir), DailySummary(spark, new_folder(spark, "summary"))
-    summary.rebuild(current_rows(site.stored()))
+    summary.build(current_rows(site.stored()))
     batch = staged.timed_rows(site.staged())
     merged = merge_latest(site.stored(), deduplicate(batch)).select(*READING, *month_columns())
     summary.refresh(merged, batch)

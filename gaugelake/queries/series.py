@@ -46,7 +46,8 @@ def interpolate_minute_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 MINUTE_GRID_SQL = f"""{TERMS_SQL},
 spans AS (
-    SELECT item, reading_time AS t0, reading_number AS v0, lead(reading_time) OVER w AS t1, lead(reading_number) OVER w AS v1
+    SELECT item, reading_time AS t0, reading_number AS v0,
+           lead(reading_time) OVER w AS t1, lead(reading_number) OVER w AS v1
     FROM points WINDOW w AS (PARTITION BY item ORDER BY reading_time) QUALIFY epoch(t1 - t0) <= 600
 )
 SELECT item, reading_time AS grid_time, reading_number AS grid_value, false AS is_interpolated
@@ -80,13 +81,15 @@ SAMPLING_GAPS_SQL = """
 WITH steps AS (
     SELECT item, lag(reading_time) OVER (PARTITION BY item ORDER BY reading_time) AS gap_start, reading_time AS gap_end,
            date_diff('second', gap_start, gap_end) AS gap_seconds
-    FROM (SELECT DISTINCT item, reading_time FROM stored_readings WHERE reading_time IS NOT NULL) QUALIFY gap_start IS NOT NULL
+    FROM (SELECT DISTINCT item, reading_time FROM stored_readings WHERE reading_time IS NOT NULL)
+    QUALIFY gap_start IS NOT NULL
 ),
 usual AS (
     SELECT item, gap_seconds AS usual_step FROM steps GROUP BY 1, 2
     QUALIFY row_number() OVER (PARTITION BY item ORDER BY count(*) DESC, gap_seconds) = 1
 )
-SELECT *, (gap_seconds - 1) // usual_step AS n_missing FROM steps JOIN usual USING (item) WHERE gap_seconds > 3 * usual_step
+SELECT *, (gap_seconds - 1) // usual_step AS n_missing
+FROM steps JOIN usual USING (item) WHERE gap_seconds > 3 * usual_step
 """
 
 
@@ -125,7 +128,10 @@ def robust_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 ROBUST_OUTLIERS_SQL = f"""{TERMS_SQL},
-centred AS (SELECT item, reading_time, reading_number, median(reading_number) OVER (PARTITION BY item) AS median_value FROM points),
+centred AS (
+    SELECT item, reading_time, reading_number, median(reading_number) OVER (PARTITION BY item) AS median_value
+    FROM points
+),
 scaled AS (SELECT *, median(abs(reading_number - median_value)) OVER (PARTITION BY item) AS mad FROM centred)
 SELECT *, 0.6745 * (reading_number - median_value) / mad AS score FROM scaled WHERE mad > 0 AND abs(score) > 3.5
 """

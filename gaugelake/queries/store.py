@@ -25,7 +25,9 @@ CASE WHEN item LIKE '%<|>%<|>%' THEN array_to_string(string_split(item, '<|>')[3
 
 def write_partitioned_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all stored rows into year and month folders, read them back, and describe each month."""
-    return reports.month_overview(restore_store(Snapshot(spark, sf_dir).stored()).read())
+    store = new_store(spark)
+    store.replace(Snapshot(spark, sf_dir).stored())
+    return reports.month_overview(store.read())
 
 
 MONTH_OVERVIEW_SQL = f"""
@@ -42,7 +44,8 @@ def read_time_range(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 TIME_RANGE_SQL = f"""
-SELECT {READING_SQL}, {MONTH_SQL} FROM stored_readings WHERE reading_time >= '{RANGE_START}' AND reading_time < '{RANGE_END}'
+SELECT {READING_SQL}, {MONTH_SQL} FROM stored_readings
+WHERE reading_time >= '{RANGE_START}' AND reading_time < '{RANGE_END}'
 """
 
 
@@ -56,14 +59,14 @@ def expire_old_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
 RETENTION_OVERVIEW_SQL = f"""
 SELECT {MONTH_SQL}, count(*) FILTER (NOT is_old) AS n_kept, count(*) FILTER (is_old) AS n_archived,
        min(reading_time) FILTER (NOT is_old) AS first_kept
-FROM (SELECT reading_time, coalesce(reading_time < '{RETAINED_FROM}', false) AS is_old FROM stored_readings) GROUP BY 1, 2
+FROM (SELECT reading_time, coalesce(reading_time < '{RETAINED_FROM}', false) AS is_old FROM stored_readings)
+GROUP BY 1, 2
 """
 
 
 def numeric_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the store into one of doubles, setting aside the cells that aren't numbers."""
-    stored = Snapshot(spark, sf_dir).stored()
-    numbers = maintenance.convert_to_numbers(stored, new_folder(spark, "store"), new_folder(spark, "non-numeric"))
+    numbers = maintenance.convert_to_numbers(Snapshot(spark, sf_dir).stored(), new_folder(spark, "store"))
     return numbers.read().withColumnRenamed("reading_value", "reading_number")
 
 
@@ -83,18 +86,20 @@ cells AS (
     SELECT *, regexp_replace(reading_value, '[\r\n]', ' ', 'g') AS text FROM current_rows WHERE reading_time IS NOT NULL
 ),
 columns AS (
-    SELECT DISTINCT source_file, created_at, item, string_split(regexp_replace(item, '[,\r\n]', ' ', 'g'), '<|>') AS p FROM cells
+    SELECT DISTINCT source_file, created_at, item, string_split(regexp_replace(item, '[,\r\n]', ' ', 'g'), '<|>') AS p
+    FROM cells
 ),
 pieces AS (
     SELECT *, unnest([1, 2, 3]) AS line_no, unnest([p[1], p[2], array_to_string(p[3:], '<|>')]) AS piece FROM columns
 )
-SELECT source_file, created_at, line_no::BIGINT AS line_no, ',' || string_agg(coalesce(piece, ''), ',' ORDER BY item) AS line_text
+SELECT source_file, created_at, line_no::BIGINT AS line_no,
+       ',' || string_agg(coalesce(piece, ''), ',' ORDER BY item) AS line_text
 FROM pieces GROUP BY 1, 2, 3
 UNION ALL
 SELECT source_file, created_at, 3 + row_number() OVER (PARTITION BY source_file, created_at ORDER BY reading_time),
        strftime(reading_time, '%Y/%m/%d %H:%M:%S,') || string_agg(
-           CASE WHEN regexp_matches(text, '[,"]') THEN '"' || replace(text, '"', '""') || '"' ELSE coalesce(text, '') END,
-           ',' ORDER BY item) || ','
+           CASE WHEN regexp_matches(text, '[,"]') THEN '"' || replace(text, '"', '""') || '"'
+                ELSE coalesce(text, '') END, ',' ORDER BY item) || ','
 FROM (SELECT DISTINCT source_file, created_at, reading_time FROM cells)
 JOIN columns USING (source_file, created_at) LEFT JOIN cells USING (source_file, created_at, reading_time, item)
 GROUP BY source_file, created_at, reading_time
@@ -114,7 +119,8 @@ keys AS (
 )
 SELECT {MONTH_SQL}, sum(n)::BIGINT AS n_rows, count(*) AS n_keys, count(*) FILTER (n > 1) AS n_repeated_keys,
        count(*) FILTER (n_distinct > 1) AS n_conflicting_keys, sum(n - n_values)::BIGINT AS n_null_values,
-       sum(n_values - n_numbers)::BIGINT AS n_non_numeric, sum(if(starts_with(item, '<|><|>'), n, 0))::BIGINT AS n_spacer_rows
+       sum(n_values - n_numbers)::BIGINT AS n_non_numeric,
+       sum(if(starts_with(item, '<|><|>'), n, 0))::BIGINT AS n_spacer_rows
 FROM keys GROUP BY 1, 2
 """
 
@@ -126,8 +132,10 @@ def load_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 LOAD_LATENESS_SQL = """
 SELECT source_file, created_at, count(*) AS n_rows, count(DISTINCT date_trunc('month', reading_time)) AS n_months,
-       min(lag) AS min_lag, max(lag) AS max_lag, count(*) FILTER (lag > 86400) AS n_late, count(*) FILTER (lag < 0) AS n_future
-FROM (SELECT *, date_diff('second', reading_time, try_strptime(created_at[:19], '%Y-%m-%dT%H:%M:%S')) AS lag FROM stored_readings)
+       min(lag) AS min_lag, max(lag) AS max_lag,
+       count(*) FILTER (lag > 86400) AS n_late, count(*) FILTER (lag < 0) AS n_future
+FROM (SELECT *, date_diff('second', reading_time, try_strptime(created_at[:19], '%Y-%m-%dT%H:%M:%S')) AS lag
+      FROM stored_readings)
 GROUP BY 1, 2
 """
 
@@ -138,7 +146,8 @@ def item_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 ITEM_CATALOG_SQL = f"""{TERMS_SQL}
-SELECT item, {ITEM_PIECES_SQL}, count(*) AS n_rows, count(reading_value) AS n_values, count(reading_number) AS n_numeric,
+SELECT item, {ITEM_PIECES_SQL},
+       count(*) AS n_rows, count(reading_value) AS n_values, count(reading_number) AS n_numeric,
        count(DISTINCT reading_value) AS n_distinct, count(DISTINCT source_file) AS n_files,
        min(reading_time) AS first_time, max(reading_time) AS last_time
 FROM current_rows GROUP BY item

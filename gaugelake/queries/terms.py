@@ -8,7 +8,8 @@ WITH RECURSIVE
 spellings AS (
     SELECT reading_value, reading_value::DOUBLE AS reading_number
     FROM (SELECT reading_value FROM stored_readings UNION SELECT reading_value FROM staged_readings)
-    WHERE length(reading_value) <= 40 AND regexp_full_match(reading_value, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{{1,2}})?')
+    WHERE length(reading_value) <= 40
+      AND regexp_full_match(reading_value, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{{1,2}})?')
 ),
 stored AS (
     SELECT {READING_SQL}, reading_number FROM stored_readings LEFT JOIN spellings USING (reading_value)
@@ -22,7 +23,7 @@ points AS (
     SELECT * FROM current_rows WHERE reading_time IS NOT NULL AND reading_number IS NOT NULL
 ),
 staged AS (
-    SELECT CASE WHEN regexp_full_match(time_text, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-5]?[0-9]')
+    SELECT CASE WHEN regexp_full_match(time_text, '\d{{4}}/\d\d?/\d\d? \d\d?:\d\d?:[0-5]?\d')
                      AND time_text NOT LIKE '0000%'
                 THEN try_strptime(time_text, '%Y/%m/%d %H:%M:%S') END AS reading_time,
            item, reading_value, source_file, created_at, reading_number, seq_no

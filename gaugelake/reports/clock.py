@@ -23,7 +23,8 @@ def clock_jumps(lines: DataFrame, max_step: int = DAY, lines_per_bucket: int = L
 
     time = F.col("reading_time")
     checked = check_lines(widths.join(body, spread_by=F.col("bucket")))
-    times = checked.select("file_path", "bucket", "line_no", F.when(F.col("fault").isNull(), time).alias("reading_time"))
+    sound_time = F.when(F.col("fault").isNull(), time).alias("reading_time")
+    times = checked.select("file_path", "bucket", "line_no", sound_time)
     paired = carry_forward(times, "file_path", "bucket", "line_no", time, "previous_time").drop("bucket")
 
     step = epoch_seconds(time) - epoch_seconds(F.col("previous_time"))

@@ -41,9 +41,10 @@ def overlapping_file_groups(source_files: DataFrame, rows: DataFrame, small_set:
     """
     members = materialize(_file_sets(rows))
     edges = members.select(F.col("source_file").alias("a"), F.col("least_file").alias("b"))
-    groups = label_components(source_files.select(F.col("source_file").alias("node")).distinct(), edges.distinct())
-    counted = groups.toDF("source_file", "group_file", "group_size").join(_neighbours(members, small_set), "source_file", "left")
-    return counted.select("source_file", F.coalesce("n_neighbours", F.lit(0)).alias("n_neighbours"), "group_file", "group_size")
+    nodes = source_files.select(F.col("source_file").alias("node")).distinct()
+    groups = label_components(nodes, edges.distinct()).toDF("source_file", "group_file", "group_size")
+    counted = groups.join(_neighbours(members, small_set), "source_file", "left").fillna({"n_neighbours": 0})
+    return counted.select("source_file", "n_neighbours", "group_file", "group_size")
 
 
 def _fingerprint(member: str) -> Column:

@@ -18,8 +18,8 @@ def _heads(files: DataFrame, settings: LoadSettings, *statuses: str) -> DataFram
 
 def detect_encodings(files: DataFrame, settings: LoadSettings = EVERY_EXPORT) -> DataFrame:
     """Each export's encoding, null if none fits, with its line of names as a sample of the decoded text."""
-    names_line = F.get("head", 1).alias("names_line")
-    return _heads(files, settings, DECODED, UNDECODABLE).select(*EXPORT, "source_file", "encoding", "has_bom", names_line)
+    exports = _heads(files, settings, DECODED, UNDECODABLE)
+    return exports.select(*EXPORT, "source_file", "encoding", "has_bom", F.get("head", 1).alias("names_line"))
 
 
 def header_catalog(files: DataFrame, settings: LoadSettings = EVERY_EXPORT) -> DataFrame:
@@ -62,7 +62,8 @@ def infer_column_types(files: DataFrame, settings: LoadSettings = LoadSettings()
         .agg(F.count(value).alias("n_values"), column_type.alias("column_type"))
     )
     types = F.sort_array(F.collect_set("column_type").over(Window.partitionBy(*EXPORT)))
-    widest = F.when(F.size(types) == 1, types[0]).when(types == F.lit(["float", "integer"]), "float").otherwise("string")
+    are_numbers = types == F.lit(["float", "integer"])
+    widest = F.when(F.size(types) == 1, types[0]).when(are_numbers, "float").otherwise("string")
     return columns.withColumn("value_type", widest)
 
 

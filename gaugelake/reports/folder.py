@@ -4,30 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.paths import base_name, folder_name, matches_any
+from gaugelake.operators.lookup import Lookup, salt
 from gaugelake.operators.merge import current_rows, same_key
 from gaugelake.operators.ordering import number_rows
 from gaugelake.operators.reshape import body_lines, export_order, unpivot
 from gaugelake.operators.tally import count_flags
 from gaugelake.plans.intake import Intake
-from gaugelake.schema import ARCHIVE_SUFFIX, CORRUPT_ARCHIVE, DECODED, EXPORT, EXPORT_SUFFIX, KEY, UNDECODABLE, UNMATCHED
+from gaugelake.schema import (
+    ARCHIVE_SUFFIX,
+    CORRUPT_ARCHIVE,
+    DECODED,
+    EXPORT,
+    EXPORT_SUFFIX,
+    KEY,
+    UNDECODABLE,
+    UNMATCHED,
+)
 from gaugelake.settings import ALL_FOLDERS, EVERY_EXPORT, LoadSettings
 from gaugelake.sources.archives import corrupt_archives, scan_archives
 from gaugelake.sources.exports import is_in_reach, is_opening
-from gaugelake.sources.location import PathLike
 from gaugelake.sources.monthly_table import in_months
-from gaugelake.sources.rejects import set_aside
+from gaugelake.sources.side_table import SideTable
 from gaugelake.workspace import materialize
 
 LOOSE_FILES = ""
 
 
-def archive_inventory(files: DataFrame, corrupt_dir: PathLike | None = None) -> DataFrame:
+def archive_inventory(files: DataFrame, quarantine: SideTable = SideTable()) -> DataFrame:
     """Every ``.csv`` member of every archive, with its unpacked length and SHA-256. Corrupt archives are set aside."""
     entries = materialize(scan_archives(files))
-    corrupt = set_aside(corrupt_archives(entries), "corrupt archives", corrupt_dir)
+    corrupt = quarantine.add(corrupt_archives(entries), "corrupt archives")
     members = entries.where(F.col("sha256").isNotNull())
     counts = members.groupBy("file_path").agg(F.count("*").alias("n_csv_members"))
-    return members.join(counts.join(corrupt, "file_path", "left_anti"), "file_path")
+    return Lookup(counts.join(corrupt, "file_path", "left_anti"), ["file_path"]).join(members, salt("member_no"))
 
 
 def load_manifest(files: DataFrame, settings: LoadSettings = LoadSettings()) -> DataFrame:

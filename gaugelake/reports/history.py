@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugelake.operators.lookup import Lookup, salt
 from gaugelake.operators.merge import best_per_key, input_order, pool, stored_order
 from gaugelake.operators.ordering import number_rows
 from gaugelake.schema import KEY, READING
@@ -70,5 +71,5 @@ def _versions_by_numbering(pooled: DataFrame) -> DataFrame:
     loads = with_neighbour(best_per_key(pooled, _within_load(), [*KEY, "created_at"]), step=-1)
     starts = loads.where(neighbour.isNull() | ~neighbour["reading_value"].eqNullSafe(F.col("reading_value")))
     versions = with_neighbour(starts, step=1)
-    placed = versions.join(versions.groupBy("key").agg(F.min("n").alias("first_n")), "key")
+    placed = Lookup(versions.groupBy("key").agg(F.min("n").alias("first_n")), ["key"]).join(versions, salt("n"))
     return placed.select(*_version_columns(F.col("n") - F.col("first_n") + 1, neighbour["created_at"]))

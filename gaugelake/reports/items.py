@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.items import item_pieces
 from gaugelake.functions.values import is_numeric
 from gaugelake.operators.components import label_components
+from gaugelake.operators.lookup import Lookup, salt
 from gaugelake.operators.merge import current_rows
 from gaugelake.reports.store import time_span
 from gaugelake.workspace import materialize
@@ -60,5 +61,6 @@ def item_families(rows: DataFrame) -> DataFrame:
     labels = pieces.select("node", F.posexplode(F.array("item_id", "item_name")).alias("kind", "label"))
     labels = labels.where(F.col("label") != "")
     hubs = labels.groupBy("kind", "label").agg(F.min("node").alias("b"), F.count("*").alias("n_items"))
-    edges = labels.join(hubs.where(F.col("n_items") > 1), ["kind", "label"]).select(F.col("node").alias("a"), "b")
-    return label_components(items, edges).toDF("item", "family", "family_size")
+    edges = Lookup(hubs.where(F.col("n_items") > 1), ["kind", "label"]).join(labels, salt("node"))
+    families = label_components(items, edges.select(F.col("node").alias("a"), "b").distinct())
+    return families.toDF("item", "family", "family_size")

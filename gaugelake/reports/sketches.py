@@ -35,7 +35,8 @@ def distinct_keys(rows: DataFrame, log2_registers: int = 14) -> DataFrame:
     months = timed.groupBy(*month_columns()).agg(F.count("*").alias("n_rows"), *sketches)
     periods = F.array(F.format_string("%04d-%02d", *MONTH), F.format_string("%04d", MONTH[0]), F.lit("all"))
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in DISTINCT_COUNTS)
-    return months.withColumn("period", F.explode(periods)).groupBy("period").agg(F.sum("n_rows").alias("n_rows"), *estimates)
+    grouped = months.withColumn("period", F.explode(periods)).groupBy("period")
+    return grouped.agg(F.sum("n_rows").alias("n_rows"), *estimates)
 
 
 def frequent_values(readings: DataFrame, share: float = 0.001) -> DataFrame:
@@ -70,4 +71,5 @@ def _merge_counters(tables: list[pa.Table], n_counters: int) -> pa.Table:
     totals = pa.concat_tables(tables).group_by("reading_value", use_threads=False).aggregate([("n", "sum")])
     counts = totals["n_sum"]
     cut = counts.sort("descending")[n_counters] if len(counts) > n_counters else 0
-    return pa.table({"reading_value": totals["reading_value"], "n": pc.subtract(counts, cut)}).filter(pc.greater(counts, cut))
+    lowered = pa.table({"reading_value": totals["reading_value"], "n": pc.subtract(counts, cut)})
+    return lowered.filter(pc.greater(counts, cut))

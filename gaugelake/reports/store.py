@@ -64,8 +64,8 @@ def store_audit(readings: DataFrame) -> DataFrame:
 
 def load_lateness(readings: DataFrame, late_after: int = DAY) -> DataFrame:
     """Per source file and stamp, the seconds from measurement to load, and the rows that came late or too early."""
-    lag = F.col("lag")
-    lags = readings.withColumn("lag", epoch_seconds(parse_stamp(F.col("created_at"))) - epoch_seconds(F.col("reading_time")))
+    lag, load_time = F.col("lag"), parse_stamp(F.col("created_at"))
+    lags = readings.withColumn("lag", epoch_seconds(load_time) - epoch_seconds(F.col("reading_time")))
     return lags.groupBy("source_file", "created_at").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(*month_columns()).alias("n_months"),

@@ -1,6 +1,6 @@
 """Time series work on a store's readings.
 
-One item may hold a large share of all rows, so no step here gives a task an item's whole series. Tasks work on an item's
-day, which has at most 86,400 current rows because times are whole seconds. What crosses midnight is handled by a short
-overlap between days, or by a second step over one summary row per day.
+One item may hold a large share of all rows, so no step here gives a task an item's whole series. Tasks work on an
+item's day, which has at most 86,400 current rows because times are whole seconds. What crosses midnight is handled by
+a short overlap between days, or by a second step over one summary row per day.
 """

@@ -1,77 +1,93 @@
 """Gaps, empty cells and standstills."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import DAY, MINUTE, from_epoch_seconds, period_number
 from gaugelake.operators.lookup import Lookup
 from gaugelake.operators.ordering import carry_forward
 from gaugelake.series.points import day, second, timed_current_rows
-from gaugelake.workspace import materialize
+from gaugelake.workspace import LONG_ROWS, materialize
 
 
 def sampling_gaps(readings: DataFrame, tolerance: int = 3) -> DataFrame:
     """The steps between an item's times that are longer than ``tolerance`` times its most frequent step."""
-    end, step, usual = F.col("second"), F.col("gap_seconds"), F.col("usual_step")
-    times = readings.where(F.col("reading_time").isNotNull()).select("item", second().alias("second")).distinct()
-    paired = carry_forward(times.withColumn("day", period_number(end, DAY)), "item", "day", "second", end, "previous")
-    steps = materialize(paired.select("item", end, (end - F.col("previous")).alias("gap_seconds")).where(step.isNotNull()))
-
+    steps, step, usual = _steps(readings), F.col("gap_seconds"), F.col("usual_step")
     frequencies = steps.groupBy("item", step).count()
     usual_steps = frequencies.groupBy("item").agg(F.min_by(step, F.struct(-F.col("count"), step)).alias("usual_step"))
-    gaps = Lookup(usual_steps, ["item"]).join(steps, spread_by=period_number(end, DAY)).where(step > tolerance * usual)
+    gaps = Lookup(usual_steps, ["item"]).join(steps, spread_by=F.col("day")).where(step > tolerance * usual)
     return gaps.select(
         "item",
-        from_epoch_seconds(end - step).alias("gap_start"),
-        from_epoch_seconds(end).alias("gap_end"),
+        from_epoch_seconds(F.col("start")).alias("gap_start"),
+        from_epoch_seconds(F.col("end")).alias("gap_end"),
         step,
         usual,
         (F.ceil(step / usual) - 1).alias("n_missing"),
     )
 
 
+def _steps(readings: DataFrame) -> DataFrame:
+    """One row per pair of an item's neighbouring times. They unfold from one row per day, so a second pass is cheap."""
+    grouped = readings.where(F.col("reading_time").isNotNull()).groupBy(day().alias("day"), "item")
+    packed = grouped.agg(F.sort_array(F.collect_set(second())).alias("seconds"))
+    ends = {"first": F.array_min("seconds"), "last": F.array_max("seconds")}
+    days = materialize(packed.withColumns(ends), **LONG_ROWS)
+
+    unfolded = days.select("*", F.posexplode("seconds").alias("place", "start"))
+    within_days = unfolded.select("item", "day", "start", F.get("seconds", F.col("place") + 1).alias("end"))
+    across_days = days.select("item", "day", "last", F.lead("first").over(Window.partitionBy("item").orderBy("day")))
+    steps = within_days.union(across_days).where(F.col("end").isNotNull())
+    return steps.withColumn("gap_seconds", F.col("end") - F.col("start"))
+
+
 def forward_fill(readings: DataFrame) -> DataFrame:
     """Every timed current row with its item's last known value, however old, and the time of that value."""
     rows = timed_current_rows(readings).select("item", day().alias("day"), "reading_time", "reading_value")
     known = F.when(F.col("reading_value").isNotNull(), F.struct("reading_value", "reading_time"))
     source = F.coalesce(known, F.col("last_known"))
     return carry_forward(rows, "item", "day", "reading_time", known, "last_known").select(
-        "item", "reading_time", source["reading_value"].alias("filled_value"), source["reading_time"].alias("value_time")
+        "item",
+        "reading_time",
+        source["reading_value"].alias("filled_value"),
+        source["reading_time"].alias("value_time"),
     )
 
 
 def constant_stretches(readings: DataFrame, min_rows: int = 10, max_step: int = 10 * MINUTE) -> DataFrame:
-    """The longest sequences of an item's rows with one value and no pause above ``max_step``, if they have ``min_rows``.
+    """Stretches of ``min_rows`` rows or more in which an item keeps one value and never pauses beyond ``max_step``.
 
-    Stretches are first found within each day. Only a day's first and last can go on across midnight, so only those
-    two meet the other days of their item.
+    They are first found within each day. Only a day's first and last stretch can go on across midnight, so only those
+    two meet the other days of their item; the rest each form a group of their own.
     """
+    start, previous_end = F.col("start"), F.col("previous_end")
+    is_near = start - previous_end <= max_step
+    is_long = F.col("n_rows") >= min_rows
+
     rows = timed_current_rows(readings).select("item", day().alias("day"), second().alias("start"), "reading_value")
     in_day = Window.partitionBy("item", "day").orderBy("start")
-    is_edge = F.lag("start").over(in_day).isNull() | F.lead("start").over(in_day).isNull()
-    singles = rows.withColumns({"end": F.col("start"), "n_rows": F.lit(1), "is_edge": is_edge})
-    pieces = _join_neighbours(singles, "day", max_step).where(F.col("is_edge") | (F.col("n_rows") >= min_rows))
+    is_edge = F.lag(start).over(in_day).isNull() | F.lead(start).over(in_day).isNull()
+    singles = rows.withColumns({"end": start, "n_rows": F.lit(1), "is_edge": is_edge})
+    pieces = _join_neighbours(singles, "day", is_near).where(F.col("is_edge") | is_long)
 
-    stretches = _join_neighbours(pieces.withColumn("apart", F.when(~F.col("is_edge"), F.col("start"))), "apart", max_step)
-    return stretches.where(F.col("reading_value").isNotNull() & (F.col("n_rows") >= min_rows)).select(
+    crosses_midnight = period_number(previous_end, DAY) < period_number(start, DAY)
+    grouped = pieces.withColumn("group", F.when(~F.col("is_edge"), start))
+    stretches = _join_neighbours(grouped, "group", is_near & crosses_midnight)
+    return stretches.where(F.col("reading_value").isNotNull() & is_long).select(
         "item",
-        from_epoch_seconds(F.col("start")).alias("stretch_start"),
+        from_epoch_seconds(start).alias("stretch_start"),
         from_epoch_seconds(F.col("end")).alias("stretch_end"),
         "reading_value",
         "n_rows",
     )
 
 
-def _join_neighbours(pieces: DataFrame, scope: str, max_step: int) -> DataFrame:
-    """Join the adjoining pieces of equal value within each item and ``scope``."""
+def _join_neighbours(pieces: DataFrame, scope: str, adjoins: Column) -> DataFrame:
+    """Within each item and ``scope``, join every piece to the one before if it ``adjoins`` it and has its value."""
     in_order = Window.partitionBy("item", scope).orderBy("start")
-    previous_end = F.lag("end").over(in_order)
-    continues = (F.col("reading_value") == F.lag("reading_value").over(in_order)) & (F.col("start") - previous_end <= max_step)
-    if scope != "day":
-        continues &= period_number(previous_end, DAY) < period_number(F.col("start"), DAY)
-    starts = pieces.withColumn("is_start", ~F.coalesce(continues, F.lit(False)))
+    previous = {"previous_end": F.lag("end").over(in_order), "previous_value": F.lag("reading_value").over(in_order)}
+    is_start = ~F.coalesce(adjoins & (F.col("reading_value") == F.col("previous_value")), F.lit(False))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = starts.withColumn("stretch", F.count_if("is_start").over(so_far))
+    numbered = pieces.withColumns(previous).withColumn("stretch", F.count_if(is_start).over(so_far))
     return numbered.groupBy("item", scope, "stretch", "reading_value").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),

@@ -1,7 +1,8 @@
 """How items that are recorded together move with each other.
 
-Points are never paired row by row. A few hours of one source file form a matrix of times by items, and matrix products
-give the sums for all its item pairs at once. A wide file is cut into tiles of items, so a task's matrix stays bounded.
+Points are never paired row by row. A *sheet*, a few hours of one source file, forms a matrix of items by times, and
+matrix products give the sums for all its item pairs at once. A wide sheet is cut into *tiles* of items, and each task
+takes one pair of tiles, so its matrix stays bounded.
 """
 
 from collections.abc import Iterator
@@ -13,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import HOUR, period_number
-from gaugelake.operators.tasks import map_records
+from gaugelake.operators.lookup import Lookup, salt
+from gaugelake.operators.tasks import map_to_rows
 from gaugelake.series.points import second
 from gaugelake.workspace import LONG_ROWS, materialize
 
-SHEET = ["source_file", "period"]
+SHEET = ["period", "source_file"]
 SHEET_SECONDS = 6 * HOUR
 TILE_ITEMS = 128
+TILE_PAIR = [*SHEET, "low_tile", "high_tile"]
 PAIR = ["item_a", "item_b"]
 MOMENTS = ["mean_a", "mean_b", "squares_a", "squares_b", "products"]
 
@@ -28,45 +31,51 @@ CANCELLATION = 1e-4
 
 
 def item_correlations(points: DataFrame, min_pairs: int = 30, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """Pearson's correlation of the items with ``min_pairs`` points of the same time and source file; null if constant."""
+    """Pearson's correlation of the items that share time and source file for ``min_pairs`` points or more.
+
+    It is null if either item is constant over those points.
+    """
     return pair_moments(points, min_pairs, tile_items).select(*PAIR, "n_pairs", "correlation")
 
 
 def pair_moments(points: DataFrame, min_pairs: int, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """For each such pair, the means, the centred sums of squares and of products, and the correlation."""
-    tile_pair = [*SHEET, "low_tile", "high_tile"]
-    tiles = _tiles(points, min_pairs, tile_items).repartition(*tile_pair).sortWithinPartitions(*tile_pair, "item")
+    """``item_correlations`` with each pair's means and its centred sums of squares and of products."""
 
     def measure(traces: Iterator[dict]) -> Iterator[dict]:
-        return (_tile_moments(list(tile)) for _, tile in groupby(traces, itemgetter(*tile_pair)))
+        return (_tile_moments(list(tile)) for _, tile in groupby(traces, itemgetter(*TILE_PAIR)))
+
+    tiles = _tiles(_traces(points), min_pairs, tile_items)
+    in_order = tiles.repartition(*TILE_PAIR).sortWithinPartitions(*TILE_PAIR, "item")
+    parts = map_to_rows(in_order, measure, dict.fromkeys(PAIR, "string") | dict.fromkeys(["n", *MOMENTS], "double"))
+    ratio = F.try_divide(F.col("products"), F.sqrt("squares_a") * F.sqrt("squares_b"))
+    correlation = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+    return _combine(parts).where(F.col("n_pairs") >= min_pairs).withColumn("correlation", correlation)
+
 
-    types = dict.fromkeys(PAIR, "string") | dict.fromkeys(["n", *MOMENTS], "double")
-    measured = map_records(tiles, measure, ", ".join(f"{name} array<{kind}>" for name, kind in types.items()))
-    moments = _combine(measured.select(F.inline(F.arrays_zip(*types)))).where(F.col("n_pairs") >= min_pairs)
-    correlation = F.try_divide(F.col("products"), F.sqrt("squares_a") * F.sqrt("squares_b"))
-    return moments.withColumn("correlation", F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation))
+def _traces(points: DataFrame) -> DataFrame:
+    """One row per sheet and item, with the item's ``n`` points as arrays."""
+    timed = points.withColumns({"second": second(), "period": period_number(second(), SHEET_SECONDS)})
+    grouped = timed.repartition(*SHEET, "item").groupBy(*SHEET, "item")
+    packed = grouped.agg(F.collect_list(F.struct("second", "reading_number")).alias("points"))
+    arrays = {"seconds": F.col("points.second"), "numbers": F.col("points.reading_number"), "n": F.size("points")}
+    return materialize(packed.withColumns(arrays).drop("points"), **LONG_ROWS)
 
 
-def _tiles(points: DataFrame, min_points: int, tile_items: int) -> DataFrame:
-    """One row per sheet, item and pair of tiles that includes the item's own, with the item's points as arrays."""
-    sheets = points.withColumn("period", period_number(second(), SHEET_SECONDS)).repartition(*SHEET, "item")
-    packed = sheets.groupBy(*SHEET, "item").agg(F.collect_list(F.struct(second().alias("second"), "reading_number")).alias("p"))
-    arrays = {"seconds": F.col("p.second"), "numbers": F.col("p.reading_number"), "n": F.size("p")}
-    traces = materialize(packed.withColumns(arrays).drop("p"), **LONG_ROWS)
+def _tiles(traces: DataFrame, min_points: int, tile_items: int) -> DataFrame:
+    """Each trace once for every pair of tiles that includes its own. Items too rare for any pair are left out first."""
+    rare_items = traces.groupBy("item").agg(F.sum("n").alias("n_points")).where(F.col("n_points") < min_points)
+    common = Lookup(rare_items, ["item"]).join(traces, F.col("period"), "left_anti")
+    widths = common.groupBy(*SHEET).agg(F.ceil(F.count("*") / tile_items).alias("n_tiles"))
+    measured = Lookup(widths.where(F.col("n_tiles") > 1), SHEET).join(common, salt("item"), "left")
 
-    rare_items = traces.groupBy("item").agg(F.sum("n").alias("n")).where(F.col("n") < min_points)
-    wide_sheets = traces.groupBy(*SHEET).agg(F.ceil(F.count("*") / tile_items).alias("n_tiles")).where(F.col("n_tiles") > 1)
     n_tiles = F.coalesce("n_tiles", F.lit(1))
-    tiled = (
-        traces.join(rare_items, "item", "left_anti")
-        .join(wide_sheets, SHEET, "left")
-        .withColumn("tile", F.pmod(F.xxhash64("item"), n_tiles))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-    )
-    return tiled.withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
+    tiled = measured.withColumn("tile", F.pmod(F.xxhash64("item"), n_tiles))
+    paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    return paired.withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
 
 
 def _tile_moments(traces: list[dict]) -> dict:
+    """The moments of the item pairs that span one pair of tiles. ``sums[a, b]`` adds up a wherever b has a point."""
     seconds = np.unique(np.concatenate([trace["seconds"] for trace in traces]))
     numbers = np.full((len(traces), len(seconds)), np.nan)
     for row, trace in zip(numbers, traces):
@@ -76,13 +85,15 @@ def _tile_moments(traces: list[dict]) -> dict:
     counts, sums, squares = present @ present.T, shifted @ present.T, shifted**2 @ present.T
 
     tiles = np.array([trace["tile"] for trace in traces])
-    is_ours = np.add.outer(tiles, tiles) == traces[0]["low_tile"] + traces[0]["high_tile"]
-    a, b = np.nonzero(np.triu(is_ours & (counts > 0), 1))
+    spans_tiles = np.add.outer(tiles, tiles) == traces[0]["low_tile"] + traces[0]["high_tile"]
+    a, b = np.nonzero(np.triu(spans_tiles & (counts > 0), 1))
     n, sum_a, sum_b = counts[a, b], sums[a, b], sums[b, a]
-    means = [centres[a] + sum_a / n, centres[b] + sum_b / n]
-    spreads = [squares[a, b] - sum_a**2 / n, squares[b, a] - sum_b**2 / n]
-    moments = np.array([*means, *spreads, (shifted @ shifted.T)[a, b] - sum_a * sum_b / n])
-    for pair in np.flatnonzero((spreads[0] < CANCELLATION * squares[a, b]) | (spreads[1] < CANCELLATION * squares[b, a])):
+    squares_a, squares_b = squares[a, b] - sum_a**2 / n, squares[b, a] - sum_b**2 / n
+    products = (shifted @ shifted.T)[a, b] - sum_a * sum_b / n
+    moments = np.array([centres[a] + sum_a / n, centres[b] + sum_b / n, squares_a, squares_b, products])
+
+    has_cancelled = (squares_a < CANCELLATION * squares[a, b]) | (squares_b < CANCELLATION * squares[b, a])
+    for pair in np.flatnonzero(has_cancelled):
         moments[:, pair] = _direct_moments(numbers[[a[pair], b[pair]]])
 
     items = np.array([trace["item"] for trace in traces], dtype=object)
@@ -99,7 +110,7 @@ def _direct_moments(pair: np.ndarray) -> tuple[float, ...]:
 
 
 def _combine(parts: DataFrame) -> DataFrame:
-    """Add up each pair's moments. Means are taken relative to the largest part's, so the sums barely cancel."""
+    """Add up each pair's one row per sheet. Means are taken relative to the largest part's, so sums barely cancel."""
     largest = F.max_by(F.struct("mean_a", "mean_b"), "n").over(Window.partitionBy(*PAIR))
     n, origin = F.col("n"), F.col("origin")
     a, b = F.col("mean_a") - origin["mean_a"], F.col("mean_b") - origin["mean_b"]

@@ -8,6 +8,8 @@ from gaugelake.functions.values import is_numeric
 from gaugelake.operators.merge import current_rows
 from gaugelake.schema import READING
 
+DAY_SERIES = ("item", "day", "seconds", "numbers")
+
 
 def second() -> Column:
     return epoch_seconds(F.col("reading_time"))
@@ -34,13 +36,17 @@ def overlapping_days(points: DataFrame, look_back: int = 0, look_ahead: int = 0)
     ``is_own`` is false on the copies. A window over item and day then gives own rows the same result as one over the
     whole item, as long as it reaches no further than the given numbers of seconds.
     """
-    timed = points.withColumn("second", second())
-    days = F.sequence(period_number(F.col("second") - look_ahead, DAY), period_number(F.col("second") + look_back, DAY))
-    return timed.withColumn("day", F.explode(days)).withColumn("is_own", F.col("day") == period_number(F.col("second"), DAY))
+    now = F.col("second")
+    days = F.explode(F.sequence(period_number(now - look_ahead, DAY), period_number(now + look_back, DAY)))
+    copies = points.withColumn("second", second()).withColumn("day", days)
+    return copies.withColumn("is_own", F.col("day") == period_number(now, DAY))
+
 
+def day_series(points: DataFrame, look_back: int = 0) -> DataFrame:
+    """One row per item and day, with its ``seconds`` and ``numbers`` as arrays in time order.
 
-def day_series(points: DataFrame) -> DataFrame:
-    """One row per item and day, with its ``seconds`` and ``numbers`` as arrays in time order."""
-    ordered = F.sort_array(F.collect_list(F.struct(second().alias("second"), "reading_number")))
-    days = points.withColumn("day", day()).repartition("item", "day").groupBy("item", "day").agg(ordered.alias("points"))
-    return days.select("item", "day", F.col("points.second").alias("seconds"), F.col("points.reading_number").alias("numbers"))
+    The arrays start ``look_back`` seconds before the day does.
+    """
+    grouped = overlapping_days(points, look_back).repartition("day", "item").groupBy("day", "item")
+    days = grouped.agg(F.sort_array(F.collect_list(F.struct("second", "reading_number"))).alias("points"))
+    return days.select("item", "day", "points.second", "points.reading_number").toDF(*DAY_SERIES)

@@ -1,10 +1,16 @@
 """Putting points on other time grids: hours, minutes, a trailing window, or another item's clock."""
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import HOUR, MINUTE, from_epoch_seconds, period_number, period_start
-from gaugelake.series.points import overlapping_days, second
+from gaugelake.functions.times import DAY, HOUR, MINUTE, from_epoch_seconds, period_number, period_start
+from gaugelake.operators.tasks import map_to_rows
+from gaugelake.series.points import day_series, overlapping_days, second
+
+ROLLING = {"second": "long", "n_points": "long", "mean_value": "double", "min_value": "double", "max_value": "double"}
 
 
 def resample_hourly(points: DataFrame) -> DataFrame:
@@ -20,22 +26,32 @@ def resample_hourly(points: DataFrame) -> DataFrame:
 
 
 def rolling_stats(points: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
-    """For each point, statistics of its item's points in the last ``seconds``: after that moment, up to itself."""
-    trailing = Window.partitionBy("item", "day").orderBy("second").rangeBetween(1 - seconds, Window.currentRow)
-    statistics = {
-        "n_points": F.count("*").over(trailing),
-        "mean_value": F.avg("reading_number").over(trailing),
-        "min_value": F.min("reading_number").over(trailing),
-        "max_value": F.max("reading_number").over(trailing),
-    }
-    smoothed = overlapping_days(points, look_back=seconds - 1).withColumns(statistics)
-    return smoothed.where("is_own").select("item", "reading_time", *statistics)
+    """For each point, statistics of its item's points in the last ``seconds``: after that moment, up to itself.
+
+    Spark's sliding frames add up every window row by row, which takes many times longer at one point per second.
+    """
+
+    def smooth(days: Iterator[dict]) -> Iterator[dict]:
+        for day in days:
+            ends = np.flatnonzero(day["seconds"] >= day["day"] * DAY) + 1
+            own_seconds = day["seconds"][ends - 1]
+            starts = np.searchsorted(day["seconds"], own_seconds - seconds, side="right")
+            numbers, bounds = np.append(day["numbers"], 0), np.column_stack([starts, ends]).ravel()
+            sums, lows, highs = (fold.reduceat(numbers, bounds)[::2] for fold in (np.add, np.minimum, np.maximum))
+            counts = ends - starts
+            yield dict(zip(ROLLING, [own_seconds, counts, sums / counts, lows, highs]), item=day["item"])
+
+    smoothed = map_to_rows(day_series(points, look_back=seconds - 1), smooth, ROLLING, shared="item string")
+    return smoothed.select("item", from_epoch_seconds(F.col("second")).alias("reading_time"), *list(ROLLING)[1:])
 
 
 def _with_next(points: DataFrame, within: int) -> DataFrame:
     """Add ``second`` and, if the item's next point comes ``within`` that many seconds, its ``step`` and number."""
     in_order = Window.partitionBy("item", "day").orderBy("second")
-    following = {"step": F.lead("second").over(in_order) - F.col("second"), "next_number": F.lead("reading_number").over(in_order)}
+    following = {
+        "step": F.lead("second").over(in_order) - F.col("second"),
+        "next_number": F.lead("reading_number").over(in_order),
+    }
     paired = overlapping_days(points, look_ahead=within).withColumns(following).where("is_own")
     return paired.withColumn("step", F.when(F.col("step") <= within, F.col("step")))
 
@@ -43,7 +59,8 @@ def _with_next(points: DataFrame, within: int) -> DataFrame:
 def interpolate_grid(points: DataFrame, grid_step: int = MINUTE, max_gap: int = 10 * MINUTE) -> DataFrame:
     """Each item's value at every grid time that has a point, or lies between two at most ``max_gap`` seconds apart."""
     start, step, number = F.col("second"), F.col("step"), F.col("reading_number")
-    first, last = period_number(start - 1, grid_step) + 1, period_number(start + F.coalesce(step - 1, F.lit(0)), grid_step)
+    first = period_number(start - 1, grid_step) + 1
+    last = period_number(start + F.coalesce(step - 1, F.lit(0)), grid_step)
     ticks = _with_next(points, max_gap).withColumn("tick", F.explode(F.when(first <= last, F.sequence(first, last))))
     elapsed = F.col("tick") * grid_step - start
     between = number + (F.col("next_number") - number) * elapsed / step

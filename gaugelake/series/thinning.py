@@ -18,27 +18,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import from_epoch_seconds
-from gaugelake.operators.tasks import map_records
+from gaugelake.operators.tasks import map_records, map_to_rows
 from gaugelake.series.points import day_series
 from gaugelake.workspace import LONG_ROWS, materialize
 
-SERIES = "seconds array<long>, numbers array<double>, successors array<long>"
+SERIES = "item string, day long, seconds array<long>, numbers array<double>, successors array<long>"
 ENTRIES = "n_points long, entries array<long>, entry_numbers array<double>, exit_numbers array<double>"
-KEPT = "item string, second array<long>, reading_number array<double>, n_covered array<long>"
+KEPT = {"second": "long", "reading_number": "double", "n_covered": "long"}
 
 
 def deadband_thinning(points: DataFrame, band: float = 0.02) -> DataFrame:
-    """The points that differ from the last kept number by more than ``band`` of it, with how many points each covers."""
+    """The points that differ from the last kept number by more than ``band`` of it, and how many each covers."""
     if not 0 <= band < 1:
         raise ValueError("band must be at least 0 and below 1")
-    summarized = map_records(day_series(points), partial(_list_entries, band), f"item string, day long, {SERIES}, {ENTRIES}")
+    summarized = map_records(day_series(points), partial(_list_entries, band), f"{SERIES}, {ENTRIES}")
     days = materialize(summarized, **LONG_ROWS)
 
     summaries = days.drop("seconds", "numbers", "successors").repartition("item").sortWithinPartitions("item", "day")
     taken = map_records(summaries, partial(_take_entries, band), "item string, day long, entry long, n_later long")
 
     entered = days.select("item", "day", "seconds", "numbers", "successors").join(taken, ["item", "day"])
-    kept = map_records(entered, _thin, KEPT).select("item", F.inline(F.arrays_zip("second", "reading_number", "n_covered")))
+    kept = map_to_rows(entered, _thin, KEPT, shared="item string")
     return kept.select("item", from_epoch_seconds(F.col("second")).alias("reading_time"), "reading_number", "n_covered")
 
 
@@ -96,4 +96,4 @@ def _thin(days: Iterator[dict]) -> Iterator[dict]:
         while successors[kept[-1]] < len(successors):
             kept.append(successors[kept[-1]])
         n_covered = np.diff([*kept, len(successors) + day["n_later"]])
-        yield dict(item=day["item"], second=day["seconds"][kept], reading_number=day["numbers"][kept], n_covered=n_covered)
+        yield dict(zip(KEPT, [day["seconds"][kept], day["numbers"][kept], n_covered]), item=day["item"])

@@ -30,7 +30,9 @@ BLOCKS = """
 FINDINGS_OF_PART = "is_damaged boolean, fits long, n_lines long"
 
 
-def scan_exports(files: DataFrame, settings: LoadSettings, bodies: bool = True, part_bytes: int = PART_BYTES) -> DataFrame:
+def scan_exports(
+    files: DataFrame, settings: LoadSettings, bodies: bool = True, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Open the files that ``settings`` select and give their blocks.
 
     Every selected loose export, every ``.csv`` member and every corrupt archive has exactly one row with
@@ -44,8 +46,8 @@ def scan_exports(files: DataFrame, settings: LoadSettings, bodies: bool = True,
             with open_part(part) as stream:
                 if "lines_before" not in part:
                     part.update(_probe_part(stream, part, settings), lines_before=0)
-                for block in _read_part(stream, part, settings, bodies):
-                    yield {"file_path": part["file_path"], "modified_at": part["modified_at"], "first_line_no": 1} | block
+                file = {"file_path": part["file_path"], "modified_at": part["modified_at"], "first_line_no": 1}
+                yield from (file | block for block in _read_part(stream, part, settings, bodies))
 
     def spread(blocks: DataFrame) -> DataFrame:
         """One task must unpack a whole member or inline file, but all can share the parsing of its blocks."""

@@ -106,12 +106,13 @@ class Location:
         with self.create() as stream:
             stream.write(text.encode())
 
+    def is_beside(self, other: "Location") -> bool:
+        """Whether both are on one file system, so that files can move between them."""
+        return self.resolve()[0].equals(other.resolve()[0])
+
     def rename(self, target: "Location") -> None:
         filesystem, target_path = target._resolve_with_parent()
-        source_filesystem, path = self.resolve()
-        if not filesystem.equals(source_filesystem):
-            raise ValueError(f"{self} and {target} are on different file systems")
-        filesystem.move(path, target_path)
+        filesystem.move(self.resolve()[1], target_path)
 
     def move_files_into(self, target: "Location") -> None:
         """Move this folder's files next to those of ``target``, in one rename where that is possible."""

@@ -81,15 +81,17 @@ class MonthlyTable:
         rows = files.toDF(*types)
         return rows if months is None else rows.where(in_months(months))
 
+    def create(self, rows: DataFrame) -> None:
+        """Write the first rows of a table that doesn't exist yet."""
+        if self.months():
+            raise FileExistsError(f"{self.folder} already holds a table")
+        self._write(rows)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` all that the folder holds. They must not come from the folder itself."""
         if self.folder.exists() and any(map(self.folder.holds, rows.inputFiles())):
             raise ValueError(f"Replacing {self.folder} would destroy the rows being read from it")
-        self._write(rows, "overwrite", "static")
-
-    def append(self, rows: DataFrame) -> None:
-        self.recover()
-        self._write(rows, "append", "static")
+        self._write(rows, keep_other_months=False)
 
     def rewrite_months(self, rows: DataFrame) -> None:
         """Replace each month in which ``rows`` fall with those rows, which may come from this table.
@@ -117,16 +119,20 @@ class MonthlyTable:
         return [journal for journal in journals if (journal / "state").read_text() == COMPLETE]
 
     def _publish(self, journal: Location) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(str(journal / "rows")), "overwrite", "dynamic")
+        self._write(self.spark.read.schema(self.schema).parquet(str(journal / "rows")))
         (journal / "state").write_text(PUBLISHED)
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
+    def _write(self, rows: DataFrame, keep_other_months: bool = True) -> None:
         """Rebalancing gives a small month one file, and spreads a large one over as many tasks as its size needs."""
-        dated = rows.select(*self.schema.names, *month_columns(self.sort_by[0])).toDF(*self._on_disk.values())
-        folders = list(FOLDER_COLUMNS.values())
-        laid_out = dated.hint("rebalance", *folders).sortWithinPartitions(*folders, *map(self._on_disk.get, self.sort_by))
-        writer = laid_out.write.mode(mode).option("partitionOverwriteMode", overwrite_scope)
-        writer.partitionBy(*folders).parquet(str(self.folder))
+        folders, order = list(FOLDER_COLUMNS.values()), [self._on_disk[name] for name in self.sort_by]
+        (
+            rows.select(*self.schema.names, *month_columns(self.sort_by[0]))
+            .toDF(*self._on_disk.values())
+            .hint("rebalance", *folders)
+            .sortWithinPartitions(*folders, *order)
+            .write.option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
+            .parquet(str(self.folder), "overwrite", partitionBy=folders)
+        )
 
     @staticmethod
     def _numbered(folder: Location, level: str) -> list[tuple[int | None, Location]]:

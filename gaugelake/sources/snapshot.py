@@ -71,5 +71,5 @@ def new_store(spark: SparkSession) -> ReadingStore:
 def restore_store(readings: DataFrame) -> ReadingStore:
     """Write captured readings out as a new store."""
     store = new_store(readings.sparkSession)
-    store.replace(readings)
+    store.create(readings)
     return store

@@ -13,7 +13,9 @@ from gaugelake.schema import KEY, MONTH, Month
 from gaugelake.sources.location import PathLike
 from gaugelake.sources.monthly_table import MonthlyTable, months_of
 
-# The store's columns are Time, Item, Value, source_file, created_at, year and month on disk.
+COLUMNS = "reading_time timestamp_ntz, item string, reading_value {}, source_file string, created_at string"
+
+# On disk, the store's columns are Time, Item, Value, source_file, created_at, year and month.
 FILE_NAMES = {"reading_time": "Time", "item": "Item", "reading_value": "Value"}
 
 
@@ -28,8 +30,8 @@ class ReadingStore(MonthlyTable):
     def __init__(
         self, spark: SparkSession, path: PathLike, value_type: str = "string", extra_columns: Sequence[str] = ()
     ):
-        usual = f"reading_time timestamp_ntz, item string, reading_value {value_type}, source_file string, created_at string"
-        super().__init__(spark, path, ", ".join([usual, *extra_columns]), KEY, FILE_NAMES)
+        columns = ", ".join([COLUMNS.format(value_type), *extra_columns])
+        super().__init__(spark, path, columns, sort_by=KEY, file_names=FILE_NAMES)
         self.value_type = value_type
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
@@ -40,7 +42,9 @@ class ReadingStore(MonthlyTable):
         time = F.col("reading_time")
         return self.read(covered).where((time >= time_literal(start)) & (time < time_literal(end)))
 
-    def upsert(self, rows: DataFrame, precedence: Sequence[Column] = (), months: Collection[Month] | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, precedence: Sequence[Column] = (), months: Collection[Month] | None = None
+    ) -> None:
         """Merge ``rows`` in, so that the newest load wins per key. Repeating an upsert changes nothing.
 
         Args:
@@ -56,7 +60,7 @@ class ReadingStore(MonthlyTable):
         if touched:
             self.rewrite_months(merged)
         else:
-            self._write(merged, "overwrite", "dynamic")
+            self._write(merged)
 
     def compact(self, months: Collection[Month] | None = None) -> None:
         """Rewrite all months, or the given ones, as few sorted files with one row per key."""

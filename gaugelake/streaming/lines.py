@@ -48,5 +48,6 @@ class ShippedReadings(BatchLog):
 
 def _complete_headers(header_lines: DataFrame) -> DataFrame:
     head = F.array(*(F.max(F.when(F.col("line_no") == n + 1, F.col("line_text"))) for n in range(HEADER_LINES)))
-    heads = header_lines.groupBy("file_path").agg(head.alias("head")).where(F.forall("head", lambda line: line.isNotNull()))
-    return heads.select("file_path", header_items(header_pieces(F.col("head"))).alias("items"))
+    heads = header_lines.groupBy("file_path").agg(head.alias("head"))
+    complete = heads.where(F.forall("head", lambda line: line.isNotNull()))
+    return complete.select("file_path", header_items(header_pieces(F.col("head"))).alias("items"))

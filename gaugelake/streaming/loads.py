@@ -15,8 +15,8 @@ from gaugelake.plans.load import load_files
 from gaugelake.plans.staged import accept_staged
 from gaugelake.settings import SKIP_FAULTS, LoadSettings
 from gaugelake.sources.location import Location, PathLike
+from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.store import ReadingStore
-from gaugelake.streaming.tables import batch_folder
 
 
 def watch_folder(spark: SparkSession, input_dir: PathLike, max_files_per_batch: int = 10_000) -> DataFrame:
@@ -46,10 +46,10 @@ def load_arriving_files(
 ) -> DataStreamWriter:
     """Load a stream of files, each stamped with its time of arrival. Faults are kept in one folder per batch."""
     store = ReadingStore(files.sparkSession, store_dir, extra_columns=[f"read_order {READ_ORDER_TYPE}"])
-    quarantine = Location.of(files.sparkSession, quarantine_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_files(batch, store, settings, format_stamp(F.col("modified_at")), batch_folder(quarantine, batch_id))
+        quarantine = SideTable(quarantine_dir, f"batch-{batch_id}")
+        load_files(batch, store, settings, format_stamp(F.col("modified_at")), quarantine)
 
     return files.writeStream.foreachBatch(load)
 
@@ -57,9 +57,8 @@ def load_arriving_files(
 def upsert_arriving_rows(staged: DataFrame, store_dir: PathLike, rejects_dir: PathLike) -> DataStreamWriter:
     """Upsert a stream of staged rows. Among equal stamps the lowest ``seq_no`` wins, and beats rows of other loads."""
     store = ReadingStore(staged.sparkSession, store_dir, extra_columns=["seq_no long"])
-    rejects = Location.of(staged.sparkSession, rejects_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(accept_staged(batch, batch_folder(rejects, batch_id)), input_order("seq_no"))
+        store.upsert(accept_staged(batch, SideTable(rejects_dir, f"batch-{batch_id}")), input_order("seq_no"))
 
     return staged.writeStream.foreachBatch(upsert)

@@ -1,4 +1,4 @@
-"""Tables that follow a stream of staged rows. ``follow`` gives the job that feeds one, and ``read`` its present rows."""
+"""Tables that follow a stream of staged rows. ``follow`` gives the job that feeds one, and ``read`` its rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,13 @@ class DistinctReadings(BatchLog):
         super().__init__(spark, path, "reading_time timestamp_ntz, item string, reading_value string")
 
     def follow(self, staged: DataFrame) -> DataStreamWriter:
-        return timed_rows(staged).select(*KEY, "reading_value").dropDuplicates().writeStream.foreachBatch(self.write)
+        """Unlike ``dropDuplicates`` on a stream, an aggregation collapses a reading's copies before the shuffle.
+
+        Every batch has one timestamp, so a reading is new if it has been seen under just one.
+        """
+        seen = timed_rows(staged).withColumn("seen_at", F.current_timestamp()).groupBy(*KEY, "reading_value")
+        new = seen.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
+        return new.writeStream.outputMode("update").foreachBatch(self.write)
 
     def read(self) -> DataFrame:
         return super().read().drop("batch_id")
@@ -68,7 +74,8 @@ class RecordingRuns(LiveTable):
     """Each item's runs of continuous recording. A late row may extend a run or join two."""
 
     def __init__(self, spark: SparkSession, path: PathLike):
-        super().__init__(spark, path, "item string, run_start timestamp_ntz, run_end timestamp_ntz, n_rows long, n_values long")
+        span = "run_start timestamp_ntz, run_end timestamp_ntz"
+        super().__init__(spark, path, f"item string, {span}, n_rows long, n_values long")
 
     def follow(self, staged: DataFrame, pause: int = 15 * MINUTE) -> DataStreamWriter:
         """A time that is ``pause`` seconds or more after the one before starts a new run."""

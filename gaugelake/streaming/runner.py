@@ -19,7 +19,9 @@ STATE_SETTINGS = {
 }
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: PathLike, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: PathLike, every: str | None = None
+) -> StreamingQuery:
     """Start or resume a stream. It runs a batch ``every`` interval, or without one ends when it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     defaults = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
@@ -35,7 +37,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: PathLik
 def replay(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], n_batches: int = 3) -> None:
     """Feed a whole table to a streaming ``job`` in ``n_batches`` instalments that ignore all order.
 
-    The stream is stopped after each instalment and resumed from its checkpoint for the next, as a scheduler would run it.
+    The stream stops after each instalment and resumes from its checkpoint for the next, as it would under a scheduler.
     """
     spark = table.sparkSession
     with Scratch.shared(spark) as scratch:

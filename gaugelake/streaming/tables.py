@@ -14,7 +14,7 @@ class BatchLog:
         self.columns = columns
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(str(batch_folder(self.folder, batch_id)), "overwrite")
+        rows.write.parquet(str(self.folder / f"batch_id={batch_id}"), "overwrite")
 
     def read(self) -> DataFrame:
         paths = [str(self.folder)] if self.folder.exists() else []
@@ -47,7 +47,3 @@ class LiveTable:
 
     def _version(self, batch_id: int) -> str:
         return str(self.folder / ("even", "odd")[batch_id % 2])
-
-
-def batch_folder(folder: Location, batch_id: int) -> Location:
-    return folder / f"batch_id={batch_id}"

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.sources.location import Location
 
-# Parquet options for rows of up to a megabyte. Readers take thousands of rows at a time, but never more than a row group.
-LONG_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "4"}
+# Parquet options under which a table's size on disk is close to its size in memory.
+PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
+
+# Parquet options for rows of up to a megabyte. Readers take thousands of rows at a time but never more than a row
+# group, and tasks of equal size on disk should get equal work.
+LONG_ROWS = {**PLAIN, "parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "2"}
 
 
 def shared_folder(spark: SparkSession) -> Location:

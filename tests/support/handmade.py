@@ -27,7 +27,8 @@ LATER_STAMP = "2025-07-01T08:00:00"
 # The first of these doesn't exist on the clocks of the tests' session zone.
 ODD_TIMES = [
     *(datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 3, 30), datetime(2024, 12, 15), datetime(2025, 2, 10), None),
-    *(datetime(2023, 7, 15), datetime(2023, 7, 14, 23, 59, 59), datetime(1969, 12, 31, 23, 59, 30), datetime(2038, 2, 1)),
+    *(datetime(2023, 7, 15), datetime(2023, 7, 14, 23, 59, 59)),
+    *(datetime(1969, 12, 31, 23, 59, 30), datetime(2038, 2, 1)),
 ]
 
 
@@ -46,7 +47,8 @@ def archive(*members, compression=zipfile.ZIP_DEFLATED):
 
 def archive_with_bad_member(*sound_members):
     """Its directory is intact, but its last member, which no load selects, fails the checksum."""
-    return archive(*sound_members, ("other.csv", b"intact"), compression=zipfile.ZIP_STORED).replace(b"intact", b"broken")
+    sound = archive(*sound_members, ("other.csv", b"intact"), compression=zipfile.ZIP_STORED)
+    return sound.replace(b"intact", b"broken")
 
 
 def write_folder(folder, files):
@@ -149,9 +151,11 @@ def _deliveries():
 
 
 def _lines():
-    clock = [f"2025/03/{day} 00:00:{second},{second}," for day, second in [(1, 5), (1, 5), (1, 4), (2, 4), (3, 5), (3, 6)]]
+    ticks = [(1, 5), (1, 5), (1, 4), (2, 4), (3, 5), (3, 6)]
+    clock = [f"2025/03/{day} 00:00:{second},{second}," for day, second in ticks]
+    marked_header = ["\ufeff" + HEADER[0], *HEADER[1:]]
     exports = {
-        "long/a.csv": ["﻿" + HEADER[0], *HEADER[1:], *_body(30), *FAULTY_BODY, *clock, "2025/08/01 00:00:00,ends in\r"],
+        "long/a.csv": [*marked_header, *_body(30), *FAULTY_BODY, *clock, "2025/08/01 00:00:00,ends in\r"],
         "a.csv": [*HEADER, None, *_body(31), *[None] * 2500, *clock],
         "no_names.csv": [HEADER[0], None, HEADER[2], *clock],
         "no_header.csv": [*[None] * 1500, *_body(32)],
@@ -178,13 +182,15 @@ def _runs(chance):
             }
             rows += [(time, item, value, f"run{step}.csv", STAMPS[0]) for item, value in values.items()]
             if n % 3 == 0:
-                rows.append((time + timedelta(seconds=chance.choice([0, 1, -1, 59])), METER, str(n), "main.csv", STAMPS[0]))
+                meter_time = time + timedelta(seconds=chance.choice([0, 1, -1, 59]))
+                rows.append((meter_time, METER, str(n), "main.csv", STAMPS[0]))
     return rows
 
 
 def _odd_rows(chance, n_rows):
     sources = ["a.csv", "b.csv", "記録.csv", "../up.csv", "長" * 100]
-    choices = (ODD_TIMES, ITEMS + ODD_ITEMS, ODD_VALUES, sources, [*STAMPS, LATER_STAMP, "2025-02-30T00:00:00", "unknown"])
+    stamps = [*STAMPS, LATER_STAMP, "2025-02-30T00:00:00", "unknown"]
+    choices = (ODD_TIMES, ITEMS + ODD_ITEMS, ODD_VALUES, sources, stamps)
     return [tuple(map(chance.choice, choices)) for _ in range(n_rows)]
 
 
@@ -194,8 +200,10 @@ def _staged(chance):
         return time and chance.choice([unpadded, f"{time:%Y/%m/%d %H:%M:%S}"])
 
     corrections = [(t, item, "1", "fix.csv", chance.choice(["2020", *STAMPS])) for t, item, *_ in _runs(chance)[::17]]
-    pauses = [(datetime(2025, 6, 1) + timedelta(seconds=s), "new", None, "alone.csv", STAMPS[0]) for s in (0, 899, 1799)]
-    chain = [(datetime(2025, 6, 2, n + k), "new", "1", f"link{n * 7 % 20}.csv", STAMPS[0]) for n in range(20) for k in (0, 1)]
+    moments = [datetime(2025, 6, 1) + timedelta(seconds=second) for second in (0, 899, 1799)]
+    pauses = [(time, "new", None, "alone.csv", STAMPS[0]) for time in moments]
+    links = [(hour, f"link{n * 7 % 20}.csv") for n in range(20) for hour in (n, n + 1)]
+    chain = [(datetime(2025, 6, 2, hour), "new", "1", file, STAMPS[0]) for hour, file in links]
     rows = [(spell(time), *rest) for time, *rest in _odd_rows(chance, 300) + corrections + pauses + chain]
     rows += [(text, "9<|>温度<|>", "1", "rejected.csv", STAMPS[0]) for text in [*BAD_TIMES, "", "2025/01/01 00:00:00\n"]]
     return [(seq_no, *row) for seq_no, row in zip(chance.sample(range(-50, 5000), len(rows)), rows)]
@@ -203,7 +211,8 @@ def _staged(chance):
 
 def write_site(folder):
     chance = random.Random(7)
-    arrivals = [datetime(2025, 4, 30, 23, 59, 59), datetime(2025, 5, 1), datetime(2025, 5, 1, 0, 0, 0, 120), ODD_TIMES[0]]
+    may = datetime(2025, 5, 1)
+    arrivals = [may - timedelta(seconds=1), may, may + timedelta(microseconds=120), ODD_TIMES[0]]
     stored = _runs(chance) + _odd_rows(chance, 400)
     stored += stored[::11]
     text, time, number = pa.string(), pa.timestamp("us"), pa.int64()

@@ -143,7 +143,7 @@ def exports_of(files, patterns=("USER",), recursive=False):
             loose.append(Export(path, 0, path.rpartition("/")[2], modified_at, data))
         if path.endswith(".zip"):
             entries = enumerate(unzip(data) or [], start=1)
-            zipped += [Export(path, n, name, modified_at, content) for n, (name, content) in entries if content is not None]
+            zipped += [Export(path, n, name, modified_at, text) for n, (name, text) in entries if text is not None]
     return [export for export in loose + zipped if any(pattern in export.name for pattern in patterns)]
 
 

@@ -61,7 +61,8 @@ def test_large_exports_load(spark, site, long_exports):
 
 
 def test_tolerant_load(spark, site, deliveries, current):
-    assert_same_rows(loads.tolerant_load(spark, site), plain.load(plain.exports_of(deliveries, recursive=True), current))
+    wanted = plain.load(plain.exports_of(deliveries, recursive=True), current)
+    assert_same_rows(loads.tolerant_load(spark, site), wanted)
 
 
 def test_folder_to_batch_is_sorted(spark, site, inbox):
@@ -175,7 +176,8 @@ def test_ingest_counts(spark, site, inbox):
         matched = [export for export in found[path] if "USER" in export.name]
         n_loaded = sum(export.encoding is not None for export in matched)
         n_lines = sum(len(export.body) for export in matched)
-        wanted.append((path, path in corrupt, len(found[path]), len(matched), n_loaded, len(matched) - n_loaded, n_lines))
+        counts = (len(found[path]), len(matched), n_loaded, len(matched) - n_loaded, n_lines)
+        wanted.append((path, path in corrupt, *counts))
     assert_same_rows(inputs.ingest_counts(spark, site), wanted)
 
 
@@ -186,7 +188,8 @@ def test_reconcile_folder_with_store(spark, site, inbox, current):
             readings = [((line.time, item), value) for line, _, item, value in export.cells() if value is not None]
             n_missing = sum(key not in stored for key, _ in readings)
             n_same = sum(stored.get(key) == value for key, value in readings)
-            wanted.append((*export.place, n_missing, n_same, len(readings) - n_missing - n_same, n_same == len(readings)))
+            n_different = len(readings) - n_missing - n_same
+            wanted.append((*export.place, n_missing, n_same, n_different, n_same == len(readings)))
     assert_same_rows(inputs.reconcile_folder_with_store(spark, site), wanted)
 
 
@@ -212,7 +215,7 @@ def test_fault_report(spark, site, deliveries):
 
 def test_detect_encodings(spark, site, inbox):
     wanted = [
-        (*e.place, e.base_name, e.encoding, e.data.startswith(b"\xef\xbb\xbf"), e.lines[1] if len(e.lines) > 1 else None)
+        (*e.place, e.base_name, e.encoding, e.data.startswith(b"\xef\xbb\xbf"), next(iter(e.lines[1:]), None))
         for e in plain.every_export(inbox)
     ]
     assert_same_rows(inputs.detect_encodings(spark, site), wanted)
@@ -225,7 +228,8 @@ def test_header_catalog(spark, site, inbox):
 
 def test_header_layouts(spark, site, inbox):
     wanted = []
-    for items, exports in grouped(plain.every_export(inbox), lambda e: tuple(column[-1] for column in e.header)).items():
+    layouts = grouped(plain.every_export(inbox), lambda e: tuple(column[-1] for column in e.header))
+    for items, exports in layouts.items():
         arrivals, n_zipped = [e.modified_at for e in exports], sum(e.member_no > 0 for e in exports)
         wanted += [(",".join(items), len(items), len(exports), n_zipped, min(arrivals), max(arrivals))] * bool(items)
     assert_same_rows(inputs.header_layouts(spark, site), wanted)
@@ -262,9 +266,9 @@ def test_dropped_column_audit(spark, site, inbox):
 def test_transcode_exports(spark, site, inbox):
     forms = grouped(plain.every_export(inbox), lambda export: "".join(f"{line}\n" for line in export.lines).encode())
     wanted = [
-        (*export.place, len(export.lines), len(form), hashlib.sha256(form).hexdigest(), len(copies), export is copies[0])
+        (*e.place, len(e.lines), len(form), hashlib.sha256(form).hexdigest(), len(copies), e is copies[0])
         for form, copies in forms.items()
-        for export in copies
+        for e in copies
         if form
     ]
     assert_same_rows(inputs.transcode_exports(spark, site), wanted)

@@ -20,6 +20,7 @@ from gaugelake.sources.archives import unpack_part
 from gaugelake.sources.exports import scan_exports
 from gaugelake.sources.files import list_files
 from gaugelake.sources.location import Location
+from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.snapshot import Snapshot, restore_folder
 from tests.support import plain
 from tests.support.handmade import ITEMS, archive, export, write_folder
@@ -74,9 +75,9 @@ def test_lines_meet_their_header_without_a_join(spark, tmp_path):
 
 
 def test_corrupt_archives_are_set_aside(spark, handmade_site, tmp_path):
-    archive_inventory(Snapshot(spark, handmade_site).inbox(), tmp_path / "corrupt")
+    archive_inventory(Snapshot(spark, handmade_site).inbox(), SideTable(tmp_path))
     wanted = [("old/checksum.zip",), ("old/junk.zip",), ("old/nothing.zip",)]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "corrupt")), wanted)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("run"), wanted)
 
 
 @pytest.mark.parametrize("path", ["../up", "/root", "a//b", "a/.", ""])

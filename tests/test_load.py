@@ -52,10 +52,13 @@ def test_the_store_has_seven_columns_in_year_and_month_folders(load, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("ending", "rule", "n_items"), [("", "drop", 5), (",", "drop", 6), ("", "auto", 6), (",", "auto", 6)])
+@pytest.mark.parametrize(
+    ("ending", "rule", "n_items"), [("", "drop", 5), (",", "drop", 6), ("", "auto", 6), (",", "auto", 6)]
+)
 def test_the_last_column_is_lost_only_without_a_trailing_comma(spark, tmp_path, ending, rule, n_items):
     body = [f"2025/03/22 13:00:{second},0.1,0.2,,0.3,,0.4{ending}" for second in range(20)]
-    batch = rows_of(read_batch(spark, write_folder(tmp_path, {"a_USER.csv": export(*body)}), LoadSettings(last_column=rule)))
+    folder = write_folder(tmp_path, {"a_USER.csv": export(*body)})
+    batch = rows_of(read_batch(spark, folder, LoadSettings(last_column=rule)))
     assert {row[1] for row in batch} == set(ITEMS[:n_items])
     assert (len(batch), sum(row[2] is None for row in batch)) == (20 * n_items, 40)
 
@@ -92,7 +95,7 @@ def test_a_second_run_with_the_same_stamp_changes_no_row(load, store):
         ("card.zip", archive_with_bad_member(), r"corrupt_archive: 1 \(first in card.zip\)"),
         ("b_USER.csv", reading('"cut'), r"open_quote: 1 \(first in b_USER.csv, line 4\)"),
         ("b_USER.csv", reading("1") + b"2025/03/22 13:00:02,1,2,3", "too_wide"),
-        ("card.zip", archive(("USER.csv", reading("1", "2025/02/30 00:00:00"))), "bad_time.*card.zip, member 1, line 4"),
+        ("b.zip", archive(("USER.csv", reading("1", "2025/02/30 00:00:00"))), "bad_time.*b.zip, member 1, line 4"),
     ],
     ids=["corrupt_archive", "open_quote", "too_wide", "bad_time"],
 )
@@ -102,17 +105,18 @@ def test_a_fault_refuses_the_load_before_anything_is_written(load, store, name,
     assert not store.folder.exists()
 
 
-def test_an_undecodable_export_is_reported_and_skipped(spark, load, store):
+def test_an_undecodable_export_is_reported_and_skipped(load, store):
     report = load({"a_USER.csv": reading("1"), "empty_USER.csv": b"", "bad_USER.csv": b"\x81\x20"})
     assert (report.n_exports, report.n_sound_lines, values(store)) == (2, 1, ["1"])
-    assert rows_of(spark.read.parquet(str(report.faults_table))) == [("bad_USER.csv", 0, 0, "undecodable", None)]
+    assert rows_of(report.quarantined) == [("bad_USER.csv", 0, 0, "undecodable", None)]
 
 
-def test_skipped_faults_go_to_the_quarantine(spark, load, store, tmp_path):
-    load({"a_USER.csv": reading("1") + b"soon,2,", "card.zip": b"junk"}, SKIP_FAULTS, quarantine_dir=tmp_path / "faults")
+def test_every_run_adds_its_skipped_faults_to_the_quarantine(spark, load, store, tmp_path):
+    load({"a_USER.csv": reading("1") + b"soon,2,"}, SKIP_FAULTS, quarantine_dir=tmp_path / "faults")
+    load({"card.zip": b"junk"}, SKIP_FAULTS, quarantine_dir=tmp_path / "faults")
     assert values(store) == ["1"]
     wanted = [("a_USER.csv", 0, 5, "bad_time", "soon,2,"), ("card.zip", 0, 0, "corrupt_archive", None)]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "faults")), wanted)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "faults")).drop("run"), wanted)
 
 
 def test_encodings_are_a_setting(load, store):
@@ -134,14 +138,20 @@ def test_an_empty_folder_loads_nothing_and_a_missing_one_is_an_error(spark, load
         load_folder(spark, tmp_path / "missing", store.folder)
 
 
-@pytest.mark.parametrize("options", [{"name_patterns": "USER"}, {"encodings": ()}, {"encodings": ("utf-16",)}, {"keep": "new"}])
+@pytest.mark.parametrize(
+    "options", [{"name_patterns": "USER"}, {"encodings": ()}, {"encodings": ("utf-16",)}, {"keep": "new"}]
+)
 def test_unusable_settings_are_rejected(options):
     with pytest.raises(ValueError):
         LoadSettings(**options)
 
 
 def test_the_command_line_runs_a_store_through_its_life(spark, store, tmp_path, capsys):
-    files = {"a_Cond.csv": reading("1"), "b_Cond.csv": reading("2", "2020/01/01 00:00:00"), "c_USER.csv": reading("3", "x")}
+    files = {
+        "a_Cond.csv": reading("1"),
+        "b_Cond.csv": reading("2", "2020/01/01 00:00:00"),
+        "c_USER.csv": reading("3", "soon"),
+    }
     folder, store_dir = write_folder(tmp_path / "input", files), str(store.folder)
     assert main(["load", folder, store_dir]) == 1
     assert "bad_time" in capsys.readouterr().err

@@ -23,6 +23,7 @@ from tests.support.handmade import export
 from tests.support.rows import assert_same_rows, frame, readings_frame, rows_of, table_rows
 
 TIMES = [TRAINING_END + timedelta(minutes=10 * n) for n in range(-300, 100)]
+CHANNELS = {"a": (50, 1), "b": (900, -20), "c": (3, 0.1), "d": (0, 5), "noise": (7, 0)}
 
 
 def logger_rows(changes=None):
@@ -30,7 +31,7 @@ def logger_rows(changes=None):
     chance, level, cells = random.Random(11), 0.0, {}
     for time in TIMES:
         level = 0.97 * level + chance.gauss(0, 1)
-        for item, (offset, slope) in {"a": (50, 1), "b": (900, -20), "c": (3, 0.1), "d": (0, 5), "noise": (7, 0)}.items():
+        for item, (offset, slope) in CHANNELS.items():
             cells[time, item] = f"{offset + slope * level + chance.gauss(0, 0.2 * abs(slope) or 1):.4f}"
     return [(*key, value) for key, value in (cells | (changes or {})).items()]
 
@@ -101,7 +102,8 @@ def test_an_item_that_parts_from_the_others_is_found_even_within_its_usual_range
 
 
 def test_anomalies_are_rare_and_every_score_is_finite(spark, site):
-    rows = rows_of(models.multivariate_anomalies(spark, site).select("source_file", "reading_time", "score", "is_anomaly"))
+    scores = models.multivariate_anomalies(spark, site)
+    rows = rows_of(scores.select("source_file", "reading_time", "score", "is_anomaly"))
     assert len({row[:2] for row in rows}) == len(rows) > 0
     assert all(math.isfinite(row[2]) for row in rows)
     assert np.mean([row[3] for row in rows]) < 0.06
@@ -137,7 +139,8 @@ def test_items_cut_from_real_headers_are_recovered(spark, sample_site):
     for n, source in enumerate(plain.exports_of(table_rows(sample_site, "inbox_files"))):
         header = [",".join(line.split(",")[:2]) for line in source.lines[:3]]
         files.append((f"{n}_USER.csv", TRAINING_END, export(*source.lines[3:], header=header)))
-        truth |= {(files[-1][0], c): item for _, c, item, value in source.cells() if c > 2 and value and item in history}
+        cut_off = {(files[-1][0], c): item for _, c, item, value in source.cells() if c > 2 and value}
+        truth |= {column: item for column, item in cut_off.items() if item in history}
     found = suggest_items(frame(spark, files, FILES), Snapshot(spark, sample_site).stored())
     suggested = {(path, c): item for path, c, item in rows_of(found.select("file_path", "column_no", "suggested_item"))}
     hits = [suggested[column] == item for column, item in truth.items() if suggested[column]]
@@ -146,12 +149,14 @@ def test_items_cut_from_real_headers_are_recovered(spark, sample_site):
 
 def test_a_shifted_header_is_noticed_and_a_right_one_is_not(spark):
     rows = [(time, f"{item}<|>{item}<|>", value) for time, item, value in logger_rows() if item in "abc"]
-    body = [f"{time:%Y/%m/%d %H:%M:%S},{','.join(row[2] for row in line)}," for time, line in groupby(rows[900:], lambda r: r[0])]
+    moments = groupby(rows[900:], lambda row: row[0])
+    body = [f"{time:%Y/%m/%d %H:%M:%S},{','.join(row[2] for row in line)}," for time, line in moments]
     headers = {"right_USER.csv": ",a,b,c", "shifted_USER.csv": ",b,c"}
     files = [(name, TRAINING_END, export(*body, header=[line, line, ",,,"])) for name, line in headers.items()]
     found = suggest_items(frame(spark, files, FILES), readings_frame(spark, rows[:900]))
     wanted = [(2, "misnamed", "a<|>a<|>"), (3, "misnamed", "b<|>b<|>"), (4, "unnamed", "c<|>c<|>")]
-    assert_same_rows(found.select("file_path", "column_no", "problem", "suggested_item"), [("shifted_USER.csv", *w) for w in wanted])
+    suggestions = found.select("file_path", "column_no", "problem", "suggested_item")
+    assert_same_rows(suggestions, [("shifted_USER.csv", *column) for column in wanted])
 
 
 def test_every_nameless_column_with_values_is_listed_once(spark, site):

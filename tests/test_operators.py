@@ -43,7 +43,8 @@ def test_rows_are_numbered_in_order_when_most_share_their_first_column(spark):
 def test_facts_are_broadcast_only_within_the_limit(spark, configure, limit, is_broadcast):
     configure({BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(9).select((F.col("id") % 3).alias("key"), "id")
-    joined = Lookup(frame(spark, [(0, "a"), (1, "b")], "key long, fact string"), ["key"]).join(rows, F.col("id"), "left")
+    facts = Lookup(frame(spark, [(0, "a"), (1, "b")], "key long, fact string"), ["key"])
+    joined = facts.join(rows, F.col("id"), "left")
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
     assert_same_rows(joined, [(n % 3, n, ["a", "b", None][n % 3]) for n in range(9)])
 
@@ -53,7 +54,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     random.Random(5).shuffle(names)
     chain, star, alone = names[:900], names[900:1490], names[1490:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star)]
-    labels = label_components(frame(spark, list(zip(names)), "node string"), frame(spark, edges * 2, "a string, b string").repartition(8))
+    scattered = frame(spark, edges * 2, "a string, b string").repartition(8)
+    labels = label_components(frame(spark, list(zip(names)), "node string"), scattered)
     groups = [chain, star, *zip(alone)]
     assert_same_rows(labels, [(name, min(group), len(group)) for group in groups for name in group])
 
@@ -62,8 +64,9 @@ def test_components_follow_long_chains_and_large_stars(spark):
 def test_neighbour_counts_are_exact_however_sets_are_counted(spark, small_set):
     chance, files = random.Random(2), [f"{n}.csv" for n in range(60)]
     sets = [files[:40], files[:40], files[30:50], *(chance.sample(files[:58], chance.randint(1, 6)) for _ in range(25))]
-    rows = [(datetime(2025, 1, 1) + timedelta(n), "a", "1", file, "") for n, shared in enumerate(sets) for file in shared]
-    groups = overlapping_file_groups(frame(spark, list(zip(files)), "source_file string"), readings_frame(spark, rows), small_set)
+    rows = [(datetime(2025, 1, 1) + timedelta(n), "a", "1", f, "") for n, shared in enumerate(sets) for f in shared]
+    source_files = frame(spark, list(zip(files)), "source_file string")
+    groups = overlapping_file_groups(source_files, readings_frame(spark, rows), small_set)
     neighbours = Counter(a for a, _ in {(a, b) for shared in sets for a in shared for b in shared if a != b})
     assert_same_rows(groups.select("source_file", "n_neighbours"), [(file, neighbours[file]) for file in files])
 

@@ -138,10 +138,10 @@ def test_stretches_join_across_midnight_but_never_across_another_value(spark):
     values = {
         "three days": ["A"] * 450,
         "interrupted": ["A"] * 60 + ["B"] + ["A"] * 90,
-        "short on both sides": [None] * 139 + ["A"] * 10 + ["B"],
+        "two halves": [None] * 139 + ["A"] * 10 + ["B"],
     }
     rows = [(at(600 * n), item, value) for item, texts in values.items() for n, value in enumerate(texts)]
-    spans = [("three days", 0, 449), ("interrupted", 0, 59), ("interrupted", 61, 150), ("short on both sides", 139, 148)]
+    spans = [("three days", 0, 449), ("interrupted", 0, 59), ("interrupted", 61, 150), ("two halves", 139, 148)]
     wanted = [(item, at(600 * first), at(600 * last), "A", last - first + 1) for item, first, last in spans]
     assert_same_rows(constant_stretches(readings_frame(spark, rows)), wanted)
 

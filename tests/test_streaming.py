@@ -2,6 +2,7 @@
 
 import os
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,13 +71,19 @@ def test_a_repeated_batch_does_not_double_a_monitor(spark, tmp_path, feed, monit
 
 def test_the_lowest_sequence_number_wins_across_repeated_batches(spark, tmp_path, feed):
     store = ReadingStore(spark, tmp_path / "store")
-    feed(ARRIVALS, STAGED, lambda rows: upsert_arriving_rows(rows, store.folder, tmp_path / "rejects"), ReadingStore, "upsert")
-    assert_same_rows(store.read().select("reading_time", "source_file"), [(at(0), "5.csv"), (at(9), "8.csv"), (at(20), "1.csv")])
+    job = partial(upsert_arriving_rows, store_dir=store.folder, rejects_dir=tmp_path / "rejects")
+    feed(ARRIVALS, STAGED, job, ReadingStore, "upsert")
+    wanted = [(at(0), "5.csv"), (at(9), "8.csv"), (at(20), "1.csv")]
+    assert_same_rows(store.read().select("reading_time", "source_file"), wanted)
 
 
 def test_a_line_waits_for_its_header_and_is_then_let_go(spark, tmp_path, feed):
     table = ShippedReadings(spark, tmp_path / "table")
-    batches = [[("f", 5, "2025/3/9 2:0:0,early"), ("f", 1, ",1")], [("f", 2, ",a"), ("f", 3, ",u")], [("f", 4, ",late")]]
+    batches = [
+        [("f", 5, "2025/3/9 2:0:0,early"), ("f", 1, ",1")],
+        [("f", 2, ",a"), ("f", 3, ",u")],
+        [("f", 4, ",late")],
+    ]
     feed(batches, LINES, table.follow, LiveTable, "write")
     assert_same_rows(table.read(), [("f", 4, 2, None, "1<|>a<|>u", "late"), ("f", 5, 2, at(0), "1<|>a<|>u", "early")])
     assert sorted(row[1] for row in rows_of(table.held.read())) == [1, 2, 3]
@@ -95,5 +102,7 @@ def test_a_watched_folder_goes_on_with_the_files_not_yet_loaded(spark, tmp_path)
     first = [("1", "a+ 100%_USER.csv", "2025-04-20T00:00:00.250000")]
     assert deliver(20, {"a+ 100%_USER.csv": export(",1,"), "0/below_USER.csv": export(",0,")}) == first
     assert deliver(1, {"older_USER.csv": export(",2,"), "broken.zip": b"made-up junk"}) == first
-    assert deliver(21, {"card.zip": archive(("USER/b.csv", export(",3,")))}) == [("3", "b.csv", "2025-04-21T00:00:00.250000")]
-    assert rows_of(spark.read.parquet(str(tmp_path / "faults")).select("file_path", "batch_id")) == [("broken.zip", 1)]
+    newest = [("3", "b.csv", "2025-04-21T00:00:00.250000")]
+    assert deliver(21, {"card.zip": archive(("USER/b.csv", export(",3,")))}) == newest
+    faults = spark.read.parquet(str(tmp_path / "faults"))
+    assert rows_of(faults.select("file_path", "run")) == [("broken.zip", "batch-1")]
