@@ -18,6 +18,7 @@ STATEMENTS = {
     merges.reading_history: merges.READING_HISTORY_SQL,
     merges.refresh_daily_summary: merges.DAILY_SUMMARY_SQL,
     store.write_partitioned_store: store.MONTH_OVERVIEW_SQL,
+    store.current_readings: store.CURRENT_READINGS_SQL,
     store.read_time_range: store.TIME_RANGE_SQL,
     store.expire_old_readings: store.RETENTION_OVERVIEW_SQL,
     store.numeric_store: store.NUMERIC_STORE_SQL,
