@@ -25,6 +25,9 @@ COLUMN = [*EXPORT, "column_no", "item"]
 MAGNITUDE_STEP = 1.1
 UNSEEN_SHARE = 1e-4
 
+# Like a stop word, a token that more items of one logger have than this says nothing about which of them a column is.
+STOP_TOKEN_ITEMS = 256
+
 
 def suggest_items(
     files: DataFrame, readings: DataFrame, settings: LoadSettings = LoadSettings(), min_fit: float = 0.7
@@ -112,7 +115,8 @@ def _score(columns: DataFrame, profiles: DataFrame) -> DataFrame:
 
     A renamed sensor has the same values under all its names, so names that were in use nearer in time count for more.
     """
-    candidates = profiles.select(
+    stop_tokens = profiles.groupBy("logger", "token").count().where(F.col("count") > STOP_TOKEN_ITEMS)
+    candidates = profiles.join(stop_tokens, ["logger", "token"], "left_anti").select(
         "logger",
         "token",
         F.col("item").alias("suggested_item"),

@@ -30,11 +30,10 @@ class Lookup:
 
     def __init__(self, facts: DataFrame, on: Sequence[str], scratch: Scratch | None = None):
         spark = facts.sparkSession
-        folder = (scratch or Scratch.shared(spark)).new_folder()
+        folder = (scratch or Scratch(spark)).new_folder()
         self.on = list(on)
         self.facts = materialize(facts, folder, **PLAIN)
-        n_bytes = sum(info.size for _, info in folder.entries() if info.is_file)
-        self.is_small = n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        self.is_small = folder.n_bytes() <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
     def join(self, rows: DataFrame, spread_by: Column | None = None, how: str = "inner") -> DataFrame:
         """Join ``rows``, on the left, with the facts. ``spread_by`` is never null; keys with few rows need none."""

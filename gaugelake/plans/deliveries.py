@@ -24,6 +24,7 @@ def load_deliveries(
     store: ReadingStore,
     settings: LoadSettings = ALL_FOLDERS,
     created_at: Stamp = None,
+    quarantine: SideTable = SideTable(),
     refusals: SideTable = SideTable(),
 ) -> DataFrame:
     """Load every sound delivery, and return the refused ones with their number of faults and the first of them.
@@ -31,10 +32,10 @@ def load_deliveries(
     Loading the deliveries in name order would let the greatest name win each key. Ranking by that name gives the same
     store in one job, however many deliveries there are.
     """
-    with Scratch.shared(store.spark) as scratch:
+    with Scratch(store.spark) as scratch:
         intake = Intake(files, settings, scratch)
         causes = (
-            intake.faults()
+            quarantine.add(intake.faults(), "faults")
             .where(F.col("fault") != UNDECODABLE)
             .groupBy(_delivery().alias("delivery"))
             .agg(F.count("*").alias("n_faults"), F.min(F.struct(*EXPORT, "line_no", "fault")).alias("first"))

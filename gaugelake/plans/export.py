@@ -32,7 +32,7 @@ def export_wide(readings: DataFrame, output_dir: PathLike) -> DataFrame:
     Returns the lines written. Each file's name starts with a digest of its source file and stamp, which keeps exports
     of the same name apart. Body lines end in a comma, so dropping the last column loses nothing.
     """
-    with Scratch.shared(readings.sparkSession) as scratch:
+    with Scratch(readings.sparkSession) as scratch:
         rows = scratch.table(current_rows(readings.select(*READING).where(F.col("reading_time").isNotNull())))
         column_no = F.row_number().over(Window.partitionBy(*LOAD).orderBy("item"))
         n_columns = F.count("*").over(Window.partitionBy(*LOAD))
@@ -86,7 +86,7 @@ def transcode(files: DataFrame, output_dir: PathLike, settings: LoadSettings = E
     Returns one row per export with the size and SHA-256 of its clean form, its number of copies and whether it was
     kept. A kept export's file name starts with that digest.
     """
-    with Scratch.shared(files.sparkSession) as scratch:
+    with Scratch(files.sparkSession) as scratch:
         blocks = Intake(files, settings, scratch).blocks.where(F.col("text").isNotNull())
         data = F.concat("text", F.lit("\n")).cast("binary")
         chunks = blocks.select(*EXPORT, "source_file", F.col("first_line_no").alias("chunk_no"), data.alias("data"))

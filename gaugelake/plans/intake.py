@@ -64,7 +64,7 @@ class Intake:
     """
 
     def __init__(self, files: DataFrame, settings: LoadSettings, scratch: Scratch | None = None):
-        scratch = scratch or Scratch.shared(files.sparkSession)
+        scratch = scratch or Scratch(files.sparkSession)
         self.settings = settings
         self.blocks = scratch.table(scan_exports(files, settings), **LONG_ROWS)
         self.lines = parse_blocks(self.blocks, settings.last_column)

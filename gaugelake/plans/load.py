@@ -56,7 +56,7 @@ def load_files(
     quarantine: SideTable = SideTable(),
 ) -> LoadReport:
     """``load_folder`` for any DataFrame of files. ``created_at`` may be an expression over ``modified_at``."""
-    with Scratch.shared(store.spark) as scratch:
+    with Scratch(store.spark) as scratch:
         intake = Intake(files, settings, scratch)
         report = intake.check(quarantine)
         readings = readings_of(intake.lines, load_stamp(created_at))

@@ -27,7 +27,7 @@ def expire(store: ReadingStore, archive: ReadingStore, cutoff: datetime) -> None
     Months that expire whole move as files, without being read; only the month of the cutoff is rewritten. If the job
     is stopped, run it again with the same cutoff: no row is lost or archived twice.
     """
-    if archive.folder == store.folder or not archive.folder.is_beside(store.folder):
+    if archive.folder == store.folder or not archive.folder.shares_file_system(store.folder):
         raise ValueError("The archive must be another folder on the store's file system")
     store.recover()
     archive.recover()
@@ -53,7 +53,7 @@ def convert_to_numbers(readings: DataFrame, store_dir: PathLike, texts: SideTabl
     """Write the current rows as a new store of doubles. Rows whose value isn't a number go to ``texts`` unchanged."""
     store = ReadingStore(readings.sparkSession, store_dir, value_type="double")
     value, number = F.col("reading_value"), F.col("reading_number")
-    with Scratch.shared(store.spark) as scratch:
+    with Scratch(store.spark) as scratch:
         rows = scratch.table(current_rows(readings.select(*READING)).withColumn("reading_number", to_number(value)))
         is_text = value.isNotNull() & number.isNull()
         texts.add(rows.where(is_text).select(*READING, *month_columns()), "values that aren't numbers")
@@ -78,7 +78,7 @@ class DailySummary(MonthlyTable):
         months are read and rewritten.
         """
         self.recover()
-        with Scratch.shared(self.spark) as scratch:
+        with Scratch(self.spark) as scratch:
             days = scratch.table(_dated(batch.select(*KEY)).select(*ITEM_DAY).distinct())
             months = months_of(days, "reading_date")
             fresh = _summarize(_dated(readings.where(in_months(months))).join(days, ITEM_DAY, "left_semi"))

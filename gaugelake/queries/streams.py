@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugelake.operators.merge import current_rows
 from gaugelake.queries.terms import TERMS_SQL
 from gaugelake.sources.snapshot import Snapshot, new_store, restore_store
+from gaugelake.streaming.distinct import DistinctReadings
 from gaugelake.streaming.lines import ShippedReadings
 from gaugelake.streaming.loads import load_arriving_files, upsert_arriving_rows
-from gaugelake.streaming.monitors import DistinctReadings, LatestValues, RecordingRuns, WindowStatistics
+from gaugelake.streaming.monitors import LatestValues, RecordingRuns, WindowStatistics
 from gaugelake.streaming.runner import replay
 from gaugelake.workspace import new_folder
 

@@ -5,7 +5,6 @@ A DataFrame of files has ``file_path`` (within the folder) and ``modified_at``.
 """
 
 import math
-import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -17,60 +16,58 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.cells import collect_placed, join_placed
 from gaugelake.operators.tasks import map_records
+from gaugelake.sources import raw
 from gaugelake.sources.location import Location, PathLike
 from gaugelake.workspace import checkpoint
 
-LISTING = pa.schema(
-    {"file_path": pa.string(), "modified_at": pa.timestamp("us"), "location": pa.string(), "size": pa.int64()}
-)
 FOLDERS_PER_TASK = 32
 LINES_PER_CHUNK = 1024
 
 
-def _file_records(folder: Location, entries: Iterable[tuple[str, FileInfo]]) -> Iterator[dict]:
-    for path, info in entries:
-        if info.is_file:
-            modified_at = info.mtime_ns // 1000
-            yield {"file_path": path, "modified_at": modified_at, "location": str(folder / path), "size": info.size}
+def _listing(entries: Iterable[tuple[str, FileInfo]], prefix: str = "") -> pa.Table:
+    files = [(path, info) for path, info in entries if info.is_file]
+    return pa.table(
+        {
+            "file_path": pa.array((prefix + path for path, _ in files), pa.string()),
+            "modified_at": pa.array((info.mtime_ns // 1000 for _, info in files), pa.timestamp("us")),
+            "size": pa.array((info.size for _, info in files), pa.int64()),
+        }
+    )
 
 
 def list_files(spark: SparkSession, input_dir: PathLike, recursive: bool = False) -> DataFrame:
-    """The files now in a folder, without their content. ``modified_at`` is in UTC. Tasks list the subfolders."""
-    folder = Location.of(spark, input_dir)
-    entries = list(folder.entries())
-    files = spark.createDataFrame(pa.Table.from_pylist(list(_file_records(folder, entries)), LISTING))
-    subfolders = [name for name, info in entries if recursive and info.type == FileType.Directory]
-    if not subfolders:
-        return files
+    """The files now in a folder, without their content. ``modified_at`` is in UTC.
+
+    No file system can split the listing of one folder, so the top level is listed here. Tasks list the subfolders.
+    """
+    folder = Location.of(input_dir)
+    top_level = list(raw.entries(folder))
+    files = spark.createDataFrame(_listing(top_level))
 
-    def walk(records: Iterator[dict]) -> Iterator[dict]:
-        for name in map(itemgetter("name"), records):
-            below = (folder / name).entries(recursive=True)
-            yield from _file_records(folder, ((f"{name}/{path}", info) for path, info in below))
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                yield from _listing(raw.entries(folder / name, recursive=True), f"{name}/").to_batches()
 
-    names = spark.createDataFrame(pa.table({"name": subfolders}))
-    nested = map_records(names.repartition(math.ceil(len(subfolders) / FOLDERS_PER_TASK)), walk, files.schema)
-    return files.unionByName(checkpoint(nested))
+    if subfolders := [name for name, info in top_level if recursive and info.type == FileType.Directory]:
+        n_tasks = math.ceil(len(subfolders) / FOLDERS_PER_TASK)
+        names = spark.createDataFrame(pa.table({"name": subfolders})).repartition(n_tasks)
+        files = files.unionByName(checkpoint(names.mapInArrow(walk, files.schema)))
+    return files.withColumn("location", F.concat(F.lit(f"{folder}/"), "file_path"))
 
 
 def write_files(chunks: DataFrame, output_dir: PathLike) -> int:
     """Write the ``data`` of each ``file_path``, in ``chunk_no`` order, as one file, and count the files.
 
-    A task holds only a few chunks at a time. A file gets its name once it is complete, so a lost or repeated task
-    never leaves half a file under it.
+    A task holds only a few chunks at a time, however long the file.
     """
-    folder = Location.of(chunks.sparkSession, output_dir)
-    filesystem, path = folder.resolve()
-    filesystem.create_dir(path)
+    folder = Location.of(output_dir)
+    raw.make_folder(folder)
 
     def write(records: Iterator[dict]) -> Iterator[dict]:
         n_files = 0
         for file_path, parts in groupby(records, itemgetter("file_path")):
-            target, partial = folder / file_path, folder / f".{uuid.uuid4().hex}.partial"
-            with partial.create() as stream:
-                for part in parts:
-                    stream.write(part["data"])
-            partial.rename(target)
+            raw.write_file(folder / file_path, map(itemgetter("data"), parts))
             n_files += 1
         yield {"n_files": n_files}
 

@@ -1,52 +1,38 @@
-"""Paths that tasks can open directly, on a local or mounted disk, HDFS or an object store.
+"""Paths on any file system that Spark can reach, and the few folder operations that DataFrames don't offer."""
 
-Spark's own file sources can't serve an input folder: they hide empty files and names that start with ``_`` or ``.``,
-and they can neither seek in an archive nor read one above 2 GiB.
-"""
-
-import errno
-import io
-import re
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+import os
+import uuid
 from dataclasses import dataclass
-from typing import BinaryIO
+from typing import Self
 from urllib.parse import unquote
 
-from pyarrow import fs
-from pyspark.sql import SparkSession
-
-URL_PATTERN = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
-SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
-RENAMES_FOLDERS = ("local", "hdfs")
-READ_BUFFER_BYTES = 1 << 20
-PARALLEL_MOVES = 32
-
-_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 
 
-class _Reader(io.BufferedReader):
-    """Reports a seek before the start as a plain file does, which is how ``zipfile`` recognizes a short archive."""
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        if whence == io.SEEK_END and offset < -self.raw.size():
-            raise OSError(errno.EINVAL, "Seek before the start of the file")
-        return super().seek(offset, whence)
+def _hadoop(path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and its ``Path``."""
+    context = SparkContext.getOrCreate()
+    hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
 @dataclass(frozen=True)
 class Location:
-    """A fully qualified path as Spark spells it, such as ``file:/data/in`` or ``hdfs://name-node/data/in``."""
+    """A fully qualified path, such as ``file:/data/in`` or ``hdfs://name-node/data/in``.
+
+    The methods that look at the file system need the session. Tasks use ``sources.raw`` instead.
+    """
 
     url: str
 
     @classmethod
-    def of(cls, spark: SparkSession, path: "str | Location") -> "Location":
-        """Qualify ``path`` against the session's default file system, as ``spark.read`` would."""
-        if isinstance(path, Location):
+    def of(cls, path: "PathLike") -> Self:
+        """Qualify ``path`` against the default file system, as ``spark.read`` would."""
+        if isinstance(path, cls):
             return path
-        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        return cls(hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString())
+        filesystem, hadoop_path = _hadoop(str(path))
+        return cls(filesystem.makeQualified(hadoop_path).toString())
 
     def __str__(self) -> str:
         return self.url
@@ -62,70 +48,53 @@ class Location:
 
     def holds(self, uri: str) -> bool:
         """Whether a percent-encoded URI, as Spark reports its input files, lies below this folder."""
-        return Location(unquote(uri)).resolve()[1].startswith(f"{self.resolve()[1]}/")
+        return unquote(uri).replace(":///", ":/", 1).startswith(f"{self}/")
 
-    def resolve(self) -> tuple[fs.FileSystem, str]:
-        """The file system that holds this location, and the path within it."""
-        scheme, authority, path = URL_PATTERN.fullmatch(self.url).groups("")
-        root = f"{SCHEME_ALIASES.get(scheme, scheme)}://{authority}/"
-        if root not in _connections:
-            _connections[root] = fs.FileSystem.from_uri(root)
-        filesystem, prefix = _connections[root]
-        return filesystem, prefix.rstrip("/") + path
+    def shares_file_system(self, other: "Location") -> bool:
+        return _hadoop(self.url)[0].getUri() == _hadoop(other.url)[0].getUri()
 
     def exists(self) -> bool:
-        filesystem, path = self.resolve()
-        return filesystem.get_file_info(path).type != fs.FileType.NotFound
+        filesystem, path = _hadoop(self.url)
+        return filesystem.exists(path)
 
-    def entries(self, recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
-        """The files and folders in this folder, each with its relative path. A missing folder is an error."""
-        filesystem, path = self.resolve()
-        for info in filesystem.get_file_info(fs.FileSelector(path, recursive=recursive)):
-            yield info.path.removeprefix(path).lstrip("/"), info
+    def n_bytes(self) -> int:
+        filesystem, path = _hadoop(self.url)
+        return filesystem.getContentSummary(path).getLength()
 
     def children(self) -> list["Location"]:
         """What this folder holds directly, in name order; nothing if the folder is missing."""
-        return [self / name for name in sorted(name for name, _ in self.entries())] if self.exists() else []
-
-    def open(self) -> BinaryIO:
-        filesystem, path = self.resolve()
-        return _Reader(filesystem.open_input_file(path), READ_BUFFER_BYTES)
+        filesystem, path = _hadoop(self.url)
+        entries = filesystem.listStatus(path) if filesystem.exists(path) else []
+        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
-    def create(self) -> BinaryIO:
-        filesystem, path = self._resolve_with_parent()
-        return filesystem.open_output_stream(path, compression=None)
-
-    def read_text(self) -> str | None:
-        """The content of a small marker file; ``None`` if there is none."""
-        if not self.exists():
-            return None
-        with self.open() as stream:
-            return stream.read().decode()
-
-    def write_text(self, text: str) -> None:
-        with self.create() as stream:
-            stream.write(text.encode())
-
-    def is_beside(self, other: "Location") -> bool:
-        """Whether both are on one file system, so that files can move between them."""
-        return self.resolve()[0].equals(other.resolve()[0])
+    def touch(self) -> None:
+        filesystem, path = _hadoop(self.url)
+        filesystem.create(path).close()
 
     def rename(self, target: "Location") -> None:
-        filesystem, target_path = target._resolve_with_parent()
-        filesystem.move(self.resolve()[1], target_path)
+        filesystem, target_path = _hadoop(target.url)
+        filesystem.mkdirs(target_path.getParent())
+        if not filesystem.rename(_hadoop(self.url)[1], target_path):
+            raise OSError(f"Could not move {self} to {target}")
 
     def move_files_into(self, target: "Location") -> None:
-        """Move this folder's files next to those of ``target``, in one rename where that is possible."""
-        if self.resolve()[0].type_name in RENAMES_FOLDERS and not target.exists():
+        """Move this folder's files next to those of ``target``, in one rename if there is no ``target`` yet."""
+        if not target.exists():
             self.rename(target)
             return
-        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-            list(pool.map(lambda file: file.rename(target / file.name), self.children()))
+        for file in self.children():
+            file.rename(target / file.name)
+
+
+class OwnFolder:
+    """A folder with a new, unique name. Only such a folder can be removed, and only by the job that made it."""
+
+    def __init__(self, parent: Location, label: str):
+        self.folder = parent / f"{label}-{uuid.uuid4().hex}"
 
-    def _resolve_with_parent(self) -> tuple[fs.FileSystem, str]:
-        filesystem, path = self.resolve()
-        filesystem.create_dir(path.rpartition("/")[0] or "/")
-        return filesystem, path
+    def remove(self) -> None:
+        filesystem, path = _hadoop(self.folder.url)
+        filesystem.delete(path, True)
 
 
-PathLike = str | Location
+PathLike = str | os.PathLike | Location

@@ -14,8 +14,7 @@ from pyspark.sql.types import StructType
 
 from gaugelake.functions.times import month_columns
 from gaugelake.schema import MONTH, Month
-from gaugelake.sources.location import Location, PathLike
-from gaugelake.workspace import Scratch
+from gaugelake.sources.location import Location, OwnFolder, PathLike
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +53,7 @@ class MonthlyTable:
         file_names: Mapping[str, str] | None = None,
     ):
         self.spark = spark
-        self.folder = Location.of(spark, path)
+        self.folder = Location.of(path)
         self.schema = StructType.fromDDL(columns)
         self.sort_by = tuple(sort_by)
         self._on_disk = {name: (file_names or {}).get(name, name) for name in self.schema.names} | FOLDER_COLUMNS
@@ -98,15 +97,15 @@ class MonthlyTable:
 
         Call ``recover`` before reading the rows, or they may lack a month that a stopped job was replacing.
         """
-        journal = Scratch(self.folder, JOURNAL)
+        journal = OwnFolder(self.folder, JOURNAL)
         try:
             rows.select(*self.schema.names).write.parquet(str(journal.folder / "rows"))
         except Exception:
-            journal.release()
+            journal.remove()
             raise
-        (journal.folder / "state").write_text(COMPLETE)
+        (journal.folder / COMPLETE).touch()
         self._publish(journal.folder)
-        journal.release()
+        journal.remove()
 
     def recover(self) -> None:
         """Finish the rewrite of a job that was stopped while it was publishing."""
@@ -116,11 +115,11 @@ class MonthlyTable:
 
     def _unpublished(self) -> list[Location]:
         journals = (entry for entry in self.folder.children() if entry.name.startswith(JOURNAL))
-        return [journal for journal in journals if (journal / "state").read_text() == COMPLETE]
+        return [journal for journal in journals if (journal / COMPLETE).exists()]
 
     def _publish(self, journal: Location) -> None:
         self._write(self.spark.read.schema(self.schema).parquet(str(journal / "rows")))
-        (journal / "state").write_text(PUBLISHED)
+        (journal / COMPLETE).rename(journal / PUBLISHED)
 
     def _write(self, rows: DataFrame, keep_other_months: bool = True) -> None:
         """Rebalancing gives a small month one file, and spreads a large one over as many tasks as its size needs."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.sources.location import Location
+from gaugelake.sources.raw import open_file
 
 PART_BYTES = 32 << 20
 OPEN_COST_BYTES = 16 << 10
@@ -41,4 +42,4 @@ def cut_into_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> Parts:
 
 def open_part(part: dict) -> BinaryIO:
     """The whole file behind a part, open for seeking."""
-    return io.BytesIO(part["file_bytes"]) if "file_bytes" in part else Location(part["location"]).open()
+    return io.BytesIO(part["file_bytes"]) if "file_bytes" in part else open_file(Location(part["location"]))

@@ -30,7 +30,7 @@ class SideTable:
         """Write ``rows``, log how many they are and where, and return them as read back."""
         spark = rows.sparkSession
         run = self.run or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        folder = str(Location.of(spark, self.path or new_folder(spark, "side-table")) / f"run={run}")
+        folder = str(Location.of(self.path or new_folder(spark, "side-table")) / f"run={run}")
         written = Observation()
         rows.observe(written, F.count("*").alias("n_rows")).write.parquet(folder, "overwrite" if self.run else "error")
         if n_rows := written.get["n_rows"]:

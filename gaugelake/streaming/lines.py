@@ -34,7 +34,7 @@ class ShippedReadings(BatchLog):
     def add_lines(self, arrived: DataFrame, batch_id: int) -> None:
         lines = arrived.unionByName(self.held.left_by(batch_id - 1))
         header_lines = lines.where(F.col("line_no") <= HEADER_LINES)
-        with Scratch.shared(self.spark) as scratch:
+        with Scratch(self.spark) as scratch:
             headers = Lookup(_complete_headers(header_lines), ["file_path"], scratch)
             body = headers.join(lines.where(is_body_line()), F.floor(F.col("line_no") / LINES_PER_BUCKET), "left")
             cells = unpivot(check_lines(body.where(F.col("items").isNotNull())))

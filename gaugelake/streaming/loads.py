@@ -25,7 +25,7 @@ def watch_folder(spark: SparkSession, input_dir: PathLike, max_files_per_batch:
     Spark reports each path once, and passes over names that start with ``_`` or ``.``. So move files in when they are
     complete, and deliver corrections under new names.
     """
-    folder = Location.of(spark, input_dir)
+    folder = Location.of(input_dir)
     listing = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")

@@ -8,30 +8,10 @@ from gaugelake.functions.times import MINUTE, period_start
 from gaugelake.functions.values import number_statistics, to_number
 from gaugelake.operators.merge import best_per_key
 from gaugelake.plans.staged import timed_rows
-from gaugelake.schema import KEY
 from gaugelake.sources.location import PathLike
 from gaugelake.streaming.tables import BatchLog, LiveTable
 
 
-class DistinctReadings(BatchLog):
-    """Each time, item and value once: repeated deliveries are suppressed, and corrected values pass."""
-
-    def __init__(self, spark: SparkSession, path: PathLike):
-        super().__init__(spark, path, "reading_time timestamp_ntz, item string, reading_value string")
-
-    def follow(self, staged: DataFrame) -> DataStreamWriter:
-        """Unlike ``dropDuplicates`` on a stream, an aggregation collapses a reading's copies before the shuffle.
-
-        Every batch has one timestamp, so a reading is new if it has been seen under just one.
-        """
-        seen = timed_rows(staged).withColumn("seen_at", F.current_timestamp()).groupBy(*KEY, "reading_value")
-        new = seen.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
-        return new.writeStream.outputMode("update").foreachBatch(self.write)
-
-    def read(self) -> DataFrame:
-        return super().read().drop("batch_id")
-
-
 class WindowStatistics(BatchLog):
     """Counts and value statistics per item and window of measurement time. A batch logs only the windows it changed."""
 

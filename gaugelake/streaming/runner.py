@@ -15,6 +15,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -40,14 +41,13 @@ def replay(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], n_bat
     The stream stops after each instalment and resumes from its checkpoint for the next, as it would under a scheduler.
     """
     spark = table.sparkSession
-    with Scratch.shared(spark) as scratch:
+    with Scratch(spark) as scratch:
         waiting, arrived = scratch.folder / "waiting", scratch.folder / "arrived"
         instalment = F.pmod(F.xxhash64(*table.columns), F.lit(n_batches))
         table.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(str(waiting))
-        for folder in waiting.children():
-            if folder.name.startswith("instalment="):
-                for file in folder.children():
-                    if not file.name.startswith("."):
-                        file.rename(arrived / f"{folder.name.partition('=')[2]}-{file.name}")
+        for number in range(n_batches):
+            for file in (waiting / f"instalment={number}").children():
+                file.rename(arrived / f"{number}-{file.name}")
+            if arrived.exists():
                 stream = spark.readStream.schema(table.schema).parquet(str(arrived))
                 start(spark, job(stream), scratch.folder / "checkpoint").awaitTermination()

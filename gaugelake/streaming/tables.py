@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.sources.location import Location, PathLike
 
+MARKER = "_batch-"
+
 
 class BatchLog:
     """A table that grows by one ``batch_id=N`` folder per batch."""
 
     def __init__(self, spark: SparkSession, path: PathLike, columns: str):
         self.spark = spark
-        self.folder = Location.of(spark, path)
+        self.folder = Location.of(path)
         self.columns = columns
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -24,26 +26,28 @@ class BatchLog:
 class LiveTable:
     """A table that each batch replaces whole.
 
-    Batches take turns between two folders, and a marker names the one that is complete. Readers never see half a table,
-    and a repeated batch still finds what its predecessor left.
+    Batches take turns between two folders, and mark theirs once it is complete. Readers never see half a table, and a
+    repeated batch still finds what its predecessor left.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike, columns: str):
         self.spark = spark
-        self.folder = Location.of(spark, path)
+        self.folder = Location.of(path)
         self.columns = columns
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(self._version(batch_id), "overwrite")
-        (self.folder / "_latest.next").write_text(str(batch_id))
-        (self.folder / "_latest.next").rename(self.folder / "_latest")
+        rows.write.parquet(str(self._version(batch_id)), "overwrite")
+        (self._version(batch_id) / f"{MARKER}{batch_id}").touch()
 
     def read(self) -> DataFrame:
-        return self.left_by(int((self.folder / "_latest").read_text() or -1))
+        names = [file.name for turn in (0, 1) for file in self._version(turn).children()]
+        complete = [int(name.removeprefix(MARKER)) for name in names if name.startswith(MARKER)]
+        return self.left_by(max(complete, default=-1))
 
     def left_by(self, batch_id: int) -> DataFrame:
         """The table after the latest batch or the one before it. It is empty before batch 0."""
-        return self.spark.read.schema(self.columns).parquet(*([self._version(batch_id)] if batch_id >= 0 else []))
+        paths = [str(self._version(batch_id))] if batch_id >= 0 else []
+        return self.spark.read.schema(self.columns).parquet(*paths)
 
-    def _version(self, batch_id: int) -> str:
-        return str(self.folder / ("even", "odd")[batch_id % 2])
+    def _version(self, batch_id: int) -> Location:
+        return self.folder / ("even", "odd")[batch_id % 2]

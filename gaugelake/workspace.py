@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugelake.sources.location import Location
+from gaugelake.sources.location import Location, OwnFolder
 
 # Parquet options under which a table's size on disk is close to its size in memory.
 PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
@@ -19,12 +19,14 @@ LONG_ROWS = {**PLAIN, "parquet.block.size": str(4 << 20), "parquet.page.size.row
 def shared_folder(spark: SparkSession) -> Location:
     """This application's folder below ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gaugelake-"))
-    return Location(context.getCheckpointDir())
+        folder = tempfile.mkdtemp(prefix="gaugelake-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return Location.of(folder) / f"gaugelake-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, label: str) -> Location:
@@ -45,15 +47,11 @@ def materialize(rows: DataFrame, folder: Location | None = None, **parquet_optio
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class Scratch:
-    """A new folder for one job's intermediate tables. As a context manager, it removes that folder at the end."""
+class Scratch(OwnFolder):
+    """A folder for one job's intermediate tables. As a context manager, it is removed at the end."""
 
-    def __init__(self, parent: Location, label: str = "scratch"):
-        self.folder = parent / f"{label}-{uuid.uuid4().hex}"
-
-    @classmethod
-    def shared(cls, spark: SparkSession) -> Self:
-        return cls(shared_folder(spark))
+    def __init__(self, spark: SparkSession):
+        super().__init__(shared_folder(spark), "scratch")
 
     def new_folder(self) -> Location:
         return self.folder / uuid.uuid4().hex
@@ -61,13 +59,8 @@ class Scratch:
     def table(self, rows: DataFrame, **parquet_options: str) -> DataFrame:
         return materialize(rows, self.new_folder(), **parquet_options)
 
-    def release(self) -> None:
-        if self.folder.exists():
-            filesystem, path = self.folder.resolve()
-            filesystem.delete_dir(path)
-
     def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *error) -> None:
-        self.release()
+    def __exit__(self, *error: object) -> None:
+        self.remove()

@@ -20,6 +20,7 @@ from gaugelake.sources.archives import unpack_part
 from gaugelake.sources.exports import scan_exports
 from gaugelake.sources.files import list_files
 from gaugelake.sources.location import Location
+from gaugelake.sources.raw import open_file
 from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.snapshot import Snapshot, restore_folder
 from tests.support import plain
@@ -42,7 +43,7 @@ def test_no_damage_to_an_archive_fails_a_task(tmp_path, compression):
     for data in damaged + [sound[:n] for n in range(len(sound))]:
         (tmp_path / "card.zip").write_bytes(data)
         whole = {"start": 0, "end": len(data)}
-        with Location(f"file:{tmp_path}/card.zip").open() as stream:
+        with open_file(Location(f"file:{tmp_path}/card.zip")) as stream:
             assert unpack_part(stream, whole) == unpack_part(io.BytesIO(data), whole)
 
 

@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from gaugelake import ReadingStore
 from gaugelake.cli import main
 from gaugelake.sources.snapshot import LINES, STAGED
+from gaugelake.streaming.distinct import DistinctReadings
 from gaugelake.streaming.lines import ShippedReadings
 from gaugelake.streaming.loads import upsert_arriving_rows
-from gaugelake.streaming.monitors import DistinctReadings, LatestValues, RecordingRuns, WindowStatistics
+from gaugelake.streaming.monitors import LatestValues, RecordingRuns, WindowStatistics
 from gaugelake.streaming.runner import start
 from gaugelake.streaming.tables import LiveTable
 from tests.support.handmade import archive, export, write_folder
