@@ -16,6 +16,7 @@ from gaugelake.functions.values import to_number
 from gaugelake.operators.lookup import Lookup
 from gaugelake.series.correlation import pair_moments
 from gaugelake.series.points import day, timed_current_rows
+from gaugelake.series.quantiles import exact_quantiles
 from gaugelake.workspace import materialize
 
 MOMENT = ["source_file", "reading_time"]
@@ -23,6 +24,9 @@ MIN_SHARED_POINTS = 20
 MIN_CORRELATION = 0.5
 MIN_USUAL_ERROR = 0.01
 
+# A number is plausible within this many widths of the range that holds the middle nine tenths of its item's numbers.
+PLAUSIBLE_REACH = 1.5
+
 # Nine in ten absolute errors of a normal distribution are below this many standard deviations.
 NORMAL_P90 = 1.645
 
@@ -37,15 +41,10 @@ class PartnerModel:
     @classmethod
     def fit(cls, points: DataFrame, n_predictors: int = 6) -> Self:
         """Measure every pair of items that are recorded together, and keep each item's ``n_predictors`` best."""
-        quantiles = F.percentile_approx("reading_number", [0.05, 0.5, 0.95], 1000)
-        reach = 1.5 * (quantiles[2] - quantiles[0])
-        limits = points.groupBy("item").agg(
-            F.count("*").alias("n_points"),
-            quantiles[1].alias("median"),
-            (quantiles[0] - reach).alias("low"),
-            (quantiles[2] + reach).alias("high"),
-        )
-        ranges = Lookup(limits, ["item"])
+        quantiles = exact_quantiles(points, F.col("reading_number"), {"low": 0.05, "median": 0.5, "high": 0.95})
+        low, high = F.col("low"), F.col("high")
+        reach = PLAUSIBLE_REACH * (high - low)
+        ranges = Lookup(quantiles.withColumns({"low": low - reach, "high": high + reach}), ["item"])
 
         pairs = pair_moments(ranges.join(points, day()).where(_is_plausible()), MIN_SHARED_POINTS)
         related = pairs.where(F.abs("correlation") >= MIN_CORRELATION)
@@ -120,10 +119,10 @@ def score_moments(points: DataFrame, limit: float = 8.0) -> DataFrame:
     points = materialize(points)
     estimated = PartnerModel.fit(points).estimate(points).where(F.col("estimate").isNotNull())
     errors = materialize(estimated.withColumn("error", (F.col("actual") - F.col("estimate")) / F.col("uncertainty")))
-    usual = F.greatest(F.percentile_approx(F.abs("error"), 0.9, 1000) / NORMAL_P90, F.lit(MIN_USUAL_ERROR))
-    scaled = Lookup(errors.groupBy("item").agg(usual.alias("usual_error")), ["item"]).join(errors, day())
+    usual_errors = exact_quantiles(errors, F.abs("error"), {"p90": 0.9})
+    scaled = Lookup(usual_errors, ["item"]).join(errors, day())
 
-    deviation = F.col("error") / F.col("usual_error")
+    deviation = F.col("error") / F.greatest(F.col("p90") / NORMAL_P90, F.lit(MIN_USUAL_ERROR))
     top = F.max(F.struct(F.abs(deviation).alias("size"), "item", "actual", "estimate", deviation.alias("deviation")))
     return scaled.groupBy(*MOMENT).agg(
         F.count("*").alias("n_items"),

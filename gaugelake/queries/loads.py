@@ -55,7 +55,8 @@ def lossless_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def large_exports_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Create a store from a few very long exports, which many tasks read in parts."""
-    return _load(restore_exports(Snapshot(spark, sf_dir).lines()), new_store(spark), EVERY_EXPORT)
+    settings = replace(EVERY_EXPORT, any_suffix=True)
+    return _load(restore_exports(Snapshot(spark, sf_dir).lines()), new_store(spark), settings)
 
 
 def tolerant_load(spark: SparkSession, sf_dir: str) -> DataFrame:

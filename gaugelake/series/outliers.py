@@ -5,34 +5,24 @@ from pyspark.sql import functions as F
 
 from gaugelake.operators.lookup import Lookup
 from gaugelake.series.points import day
+from gaugelake.series.quantiles import exact_quantiles
 from gaugelake.workspace import materialize
 
 # The modified z-score of Iglewicz and Hoaglin, and their limit for outliers.
 SCORE_FACTOR = 0.6745
 SCORE_LIMIT = 3.5
 
-SKETCH_ACCURACY = 2000
-
-
-def exact_medians(points: DataFrame, number: Column, name: str) -> Lookup:
-    """Each item's exact median of ``number``, without any task holding all of an item's numbers.
-
-    A quantile sketch brackets the median with a guaranteed rank error. Numbers outside the bracket are then moved to
-    its ends, which leaves the median as it is and the exact aggregate with a few thousandths of the distinct numbers.
-    """
-    margin = 3 / SKETCH_ACCURACY
-    sketched = F.percentile_approx(number, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
-    bracket = F.when(F.count("*") > 2 * SKETCH_ACCURACY, sketched)
-    brackets = Lookup(points.groupBy("item").agg(bracket[0].alias("low"), bracket[1].alias("high")), ["item"])
-    clamped = F.least(F.greatest(number, F.col("low")), F.col("high"))
-    return Lookup(brackets.join(points, day()).groupBy("item").agg(F.median(clamped).alias(name)), ["item"])
-
 
 def robust_outliers(points: DataFrame, limit: float = SCORE_LIMIT) -> DataFrame:
     """The points whose modified z-score is beyond ``limit``. Items that mostly hold one number have no score."""
     points = materialize(points.select("item", "reading_time", "reading_number").sortWithinPartitions("item"))
-    centred = exact_medians(points, F.col("reading_number"), "median_value").join(points, day())
+    centred = _with_median(points, F.col("reading_number"), "median_value")
     difference = F.col("reading_number") - F.col("median_value")
-    scaled = exact_medians(centred, F.abs(difference), "mad").join(centred, day())
+    scaled = _with_median(centred, F.abs(difference), "mad")
     scored = scaled.withColumn("score", F.try_divide(SCORE_FACTOR * difference, F.col("mad")))
     return scored.where(F.abs("score") > limit)
+
+
+def _with_median(points: DataFrame, number: Column, name: str) -> DataFrame:
+    medians = exact_quantiles(points, number, {name: 0.5}).select("item", name)
+    return Lookup(medians, ["item"]).join(points, day())

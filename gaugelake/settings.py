@@ -20,6 +20,7 @@ class LoadSettings:
             whole member path. Case matters. The empty pattern takes every export.
         encodings: Python codec names. The first under which all of an export's bytes are valid is used.
         recursive: Whether files in subfolders are read too.
+        any_suffix: Read every file as a loose export, rather than telling exports and archives by their suffixes.
         last_column: ``drop`` always drops an export's last column, which suits lines that end in a comma and loses
             an item where they don't. ``auto`` drops it only if the header doesn't name it.
         keep: Which of a batch's readings for one time and item survives, in reading order.
@@ -30,6 +31,7 @@ class LoadSettings:
     name_patterns: tuple[str, ...] = DEFAULT_NAME_PATTERNS
     encodings: tuple[str, ...] = DEFAULT_ENCODINGS
     recursive: bool = False
+    any_suffix: bool = False
     last_column: Literal["drop", "auto"] = "drop"
     keep: Literal["first", "last"] = "first"
     on_fault: Literal["refuse", "skip"] = "refuse"

@@ -33,9 +33,7 @@ def open_archive(stream: BinaryIO) -> ZipFile:
 def entries_of(archive: ZipFile, part: dict) -> Iterator[tuple[int, ZipInfo]]:
     """The entries that belong to a part, numbered from 1 across the whole archive."""
     for member_no, info in enumerate(archive.infolist(), start=1):
-        if not 0 <= info.header_offset < archive.start_dir:
-            raise BadZipFile(f"Entry {member_no} lies outside the archive")
-        if part["start"] <= info.header_offset < part["end"]:
+        if part["start"] <= min(max(info.header_offset, 0), archive.start_dir) < part["end"]:
             yield member_no, info
 
 
@@ -45,11 +43,8 @@ def unpack_part(stream: BinaryIO, part: dict) -> list[dict] | None:
     try:
         with open_archive(stream) as archive:
             for member_no, info in entries_of(archive, part):
-                entries.append({"member_no": member_no, "member_path": info.filename})
-                if info.filename.endswith(EXPORT_SUFFIX):
-                    with archive.open(info) as member:
-                        digest = hashlib.file_digest(member, "sha256").hexdigest()
-                        entries[-1].update(sha256=digest, n_bytes=member.tell())
+                content = _measure(archive, info) if info.filename.endswith(EXPORT_SUFFIX) else {}
+                entries.append({"member_no": member_no, "member_path": info.filename, **content})
     except DAMAGE:
         return None
     except OSError as error:
@@ -59,6 +54,13 @@ def unpack_part(stream: BinaryIO, part: dict) -> list[dict] | None:
     return entries
 
 
+def _measure(archive: ZipFile, info: ZipInfo) -> dict:
+    if not 0 <= info.header_offset < archive.start_dir:
+        raise BadZipFile(f"{info.filename} lies outside the archive")
+    with archive.open(info) as member:
+        return {"sha256": hashlib.file_digest(member, "sha256").hexdigest(), "n_bytes": member.tell()}
+
+
 def scan_archives(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """One row per entry of every archive, folders included, and one with ``member_no`` 0 per damaged part."""
 

@@ -10,6 +10,7 @@ per part are shuffled.
 
 from collections.abc import Iterator
 from typing import BinaryIO
+from zipfile import ZipFile, ZipInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,14 +40,15 @@ def scan_exports(
     ``first_line_no`` 1, whose ``status`` says what became of it. Only decoded exports have text and further rows, and
     only if ``bodies`` is set.
     """
-    whole, split = cut_into_parts(files.where(is_opened(settings)), part_bytes)
+    whole, split = cut_into_parts(_select(files, settings), part_bytes)
 
     def read(parts: Iterator[dict]) -> Iterator[dict]:
         for part in parts:
+            path = part["file_path"]
+            file = dict(file_path=path, modified_at=part["modified_at"], member_no=0, name=path, first_line_no=1)
             with open_part(part) as stream:
                 if "lines_before" not in part:
                     part.update(_probe_part(stream, part, settings), lines_before=0)
-                file = {"file_path": part["file_path"], "modified_at": part["modified_at"], "first_line_no": 1}
                 yield from (file | block for block in _read_part(stream, part, settings, bodies))
 
     def spread(blocks: DataFrame) -> DataFrame:
@@ -61,13 +63,6 @@ def scan_exports(
     return blocks.withColumn("source_file", base_name(F.col("name"))).drop("name")
 
 
-def is_opened(settings: LoadSettings) -> Column:
-    """Whether a load opens a file: an archive whatever its name, a loose export only if its base name matches."""
-    path = F.col("file_path")
-    is_wanted = path.endswith(EXPORT_SUFFIX) & matches_any(base_name(path), settings.name_patterns)
-    return (is_wanted | path.endswith(ARCHIVE_SUFFIX)) & is_in_reach(settings)
-
-
 def is_in_reach(settings: LoadSettings) -> Column:
     return F.lit(True) if settings.recursive else is_top_level(F.col("file_path"))
 
@@ -77,6 +72,14 @@ def is_opening(*statuses: str) -> Column:
     return (F.col("first_line_no") == 1) & F.col("status").isin(*statuses)
 
 
+def _select(files: DataFrame, settings: LoadSettings) -> DataFrame:
+    """The files that a load opens: archives whatever their name, loose exports only if their base name matches."""
+    path, any_suffix = F.col("file_path"), F.lit(settings.any_suffix)
+    is_wanted = (any_suffix | path.endswith(EXPORT_SUFFIX)) & matches_any(base_name(path), settings.name_patterns)
+    marked = files.where(is_in_reach(settings)).withColumn("is_archive", ~any_suffix & path.endswith(ARCHIVE_SUFFIX))
+    return marked.where(F.col("is_archive") | is_wanted)
+
+
 def _with_file_facts(parts: DataFrame, settings: LoadSettings) -> DataFrame:
     """Probe the parts of split files, and tell each what all the parts of its file found."""
 
@@ -97,38 +100,43 @@ def _with_file_facts(parts: DataFrame, settings: LoadSettings) -> DataFrame:
 
 
 def _probe_part(stream: BinaryIO, part: dict, settings: LoadSettings) -> dict:
-    if part["file_path"].endswith(ARCHIVE_SUFFIX):
+    if part["is_archive"]:
         return {"is_damaged": unpack_part(stream, part) is None}
     n_lines, fits = decoding.probe(stream, (part["start"], part["end"]), settings.encodings)
     return {"n_lines": n_lines, "fits": fits}
 
 
 def _read_part(stream: BinaryIO, part: dict, settings: LoadSettings, bodies: bool) -> Iterator[dict]:
-    def read_export(export: BinaryIO, place: dict, span: tuple[int, int], fits: int, line_no: int) -> Iterator[dict]:
-        encoding = decoding.first_fit(fits, settings.encodings)
-        opening = place | decoding.read_head(export, encoding) | {"status": DECODED if encoding else UNDECODABLE}
-        is_announced = span[0] > 0
-        if encoding and bodies:
-            for block in decoding.read_text(export, span, encoding, line_no):
-                is_announced = True
-                yield opening | block
-        if not is_announced:
-            yield opening
-
-    file = {"member_no": 0, "name": part["file_path"]}
-    if not part["file_path"].endswith(ARCHIVE_SUFFIX):
-        yield from read_export(stream, file, (part["start"], part["end"]), part["fits"], part["lines_before"] + 1)
+    """The blocks of a probed part. Those of archive members bring their own ``member_no`` and ``name``."""
+    if not part["is_archive"]:
+        encoding = decoding.first_fit(part["fits"], settings.encodings)
+        yield from _read_export(stream, encoding, bodies, (part["start"], part["end"]), part["lines_before"])
     elif not part["is_damaged"]:
         with open_archive(stream) as archive:
             for member_no, info in entries_of(archive, part):
-                place = {"member_no": member_no, "name": info.filename}
-                if not info.filename.endswith(EXPORT_SUFFIX):
-                    continue
-                if not any(pattern in info.filename for pattern in settings.name_patterns):
-                    yield place | {"status": UNMATCHED}
-                    continue
-                with archive.open(info) as member:
-                    _, fits = decoding.probe(member, decoding.WHOLE, settings.encodings)
-                    yield from read_export(member, place, decoding.WHOLE, fits, 1)
+                member = {"member_no": member_no, "name": info.filename}
+                yield from (member | block for block in _read_member(archive, info, settings, bodies))
     elif part["start"] == 0:
-        yield file | {"status": CORRUPT_ARCHIVE}
+        yield {"status": CORRUPT_ARCHIVE}
+
+
+def _read_member(archive: ZipFile, info: ZipInfo, settings: LoadSettings, bodies: bool) -> Iterator[dict]:
+    if not info.filename.endswith(EXPORT_SUFFIX):
+        return
+    if not any(pattern in info.filename for pattern in settings.name_patterns):
+        yield {"status": UNMATCHED}
+        return
+    with archive.open(info) as stream:
+        _, fits = decoding.probe(stream, decoding.WHOLE, settings.encodings)
+        yield from _read_export(stream, decoding.first_fit(fits, settings.encodings), bodies, decoding.WHOLE, 0)
+
+
+def _read_export(
+    stream: BinaryIO, encoding: str | None, bodies: bool, span: tuple[int, int], lines_before: int
+) -> Iterator[dict]:
+    """The blocks of a range of an export. Its first range gives a row even if there is no text to read."""
+    head = decoding.read_head(stream, encoding) | {"status": DECODED if encoding else UNDECODABLE}
+    blocks = decoding.read_text(stream, span, encoding, lines_before + 1) if encoding and bodies else iter(())
+    if span[0] == 0:
+        yield head | next(blocks, {})
+    yield from (head | block for block in blocks)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugelake.session import configured
 from gaugelake.sources.location import PathLike
 from gaugelake.workspace import Scratch
 
@@ -18,21 +19,26 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+BYTES_PER_PARTITION = 32 << 20
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: PathLike, every: str | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint_dir: PathLike,
+    every: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume a stream. It runs a batch ``every`` interval, or without one ends when it has caught up."""
+    """Start or resume a stream. It runs a batch ``every`` interval, or without one ends when it has caught up.
+
+    State keeps the number of ``partitions`` of its first start; by default that is the session's for shuffles.
+    """
+    settings = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    try:
-        for name, value in defaults.items():
-            spark.conf.set(name, value)
+    with configured(spark, settings):
         return writer.option("checkpointLocation", str(checkpoint_dir)).trigger(**trigger).start()
-    finally:
-        for name in defaults:
-            spark.conf.unset(name)
 
 
 def replay(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], n_batches: int = 3) -> None:
@@ -45,9 +51,10 @@ def replay(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], n_bat
         waiting, arrived = scratch.folder / "waiting", scratch.folder / "arrived"
         instalment = F.pmod(F.xxhash64(*table.columns), F.lit(n_batches))
         table.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(str(waiting))
+        partitions = max(waiting.n_bytes() // BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
         for number in range(n_batches):
             for file in (waiting / f"instalment={number}").children():
                 file.rename(arrived / f"{number}-{file.name}")
             if arrived.exists():
                 stream = spark.readStream.schema(table.schema).parquet(str(arrived))
-                start(spark, job(stream), scratch.folder / "checkpoint").awaitTermination()
+                start(spark, job(stream), scratch.folder / "checkpoint", partitions=partitions).awaitTermination()

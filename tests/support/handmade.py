@@ -157,8 +157,8 @@ def _lines():
     exports = {
         "long/a.csv": [*marked_header, *_body(30), *FAULTY_BODY, *clock, "2025/08/01 00:00:00,ends in\r"],
         "a.csv": [*HEADER, None, *_body(31), *[None] * 2500, *clock],
-        "no_names.csv": [HEADER[0], None, HEADER[2], *clock],
-        "no_header.csv": [*[None] * 1500, *_body(32)],
+        "no_names.txt": [HEADER[0], None, HEADER[2], *clock],
+        "no_header.zip": [*[None] * 1500, *_body(32)],
         "header_only.csv": HEADER,
     }
     return [(path, n, text) for path, lines in exports.items() for n, text in enumerate(lines, 1) if text is not None]

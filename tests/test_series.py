@@ -8,12 +8,14 @@ from itertools import combinations, groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gaugelake.queries import series
 from gaugelake.series.continuity import constant_stretches, forward_fill
 from gaugelake.series.correlation import item_correlations
 from gaugelake.series.outliers import robust_outliers
 from gaugelake.series.points import points_of
+from gaugelake.series.quantiles import exact_quantiles
 from gaugelake.series.resample import align_to_meter, interpolate_grid, rolling_stats
 from gaugelake.series.segments import level_segments
 from gaugelake.series.thinning import deadband_thinning
@@ -111,6 +113,13 @@ def test_outlier_medians_stay_exact_when_they_are_bracketed(spark, n_points):
     assert_same_rows(robust_outliers(points), wanted)
 
 
+def test_quantiles_at_any_share_are_exact(spark):
+    numbers = np.random.default_rng(4).lognormal(size=30_000)
+    shares = {"least": 0.0, "low": 0.05, "high": 0.9, "greatest": 1.0}
+    found = exact_quantiles(points_frame(spark, {"a": every(7, numbers)}), F.col("reading_number"), shares)
+    assert_same_rows(found, [("a", len(numbers), *np.quantile(numbers, list(shares.values())))])
+
+
 @pytest.mark.parametrize("tile_items", [2, 128])
 def test_correlations_are_exact_across_tiles_and_for_badly_scaled_numbers(spark, tile_items):
     chance = random.Random(3)
