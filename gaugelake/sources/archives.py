@@ -71,7 +71,7 @@ def scan_archives(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
             for entry in [{"member_no": 0}] if entries is None else entries:
                 yield {"file_path": part["file_path"], **entry}
 
-    whole, split = cut_into_parts(files.where(F.col("file_path").endswith(ARCHIVE_SUFFIX)), part_bytes)
+    whole, split, _ = cut_into_parts(files.where(F.col("file_path").endswith(ARCHIVE_SUFFIX)), part_bytes)
     return map_records(whole if split is None else whole.unionByName(split), scan, ENTRIES)
 
 

@@ -40,7 +40,7 @@ def scan_exports(
     ``first_line_no`` 1, whose ``status`` says what became of it. Only decoded exports have text and further rows, and
     only if ``bodies`` is set.
     """
-    whole, split = cut_into_parts(_select(files, settings), part_bytes)
+    whole, split, n_split_tasks = cut_into_parts(_select(files, settings), part_bytes)
 
     def read(parts: Iterator[dict]) -> Iterator[dict]:
         for part in parts:
@@ -59,7 +59,8 @@ def scan_exports(
     if "file_bytes" in files.columns:
         blocks = spread(blocks)
     if split is not None:
-        blocks = blocks.unionByName(spread(map_records(_with_file_facts(split, settings), read, BLOCKS)))
+        informed = _with_file_facts(split, settings).repartition(n_split_tasks)
+        blocks = blocks.unionByName(spread(map_records(informed, read, BLOCKS)))
     return blocks.withColumn("source_file", base_name(F.col("name"))).drop("name")
 
 
@@ -96,7 +97,7 @@ def _with_file_facts(parts: DataFrame, settings: LoadSettings) -> DataFrame:
         "fits": F.bit_and("fits").over(file),
         "lines_before": F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)),
     }
-    return probed.withColumns(facts).repartition(parts.rdd.getNumPartitions())
+    return probed.withColumns(facts)
 
 
 def _probe_part(stream: BinaryIO, part: dict, settings: LoadSettings) -> dict:

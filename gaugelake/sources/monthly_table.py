@@ -70,18 +70,25 @@ class MonthlyTable:
         return self.folder / f"year={year}/month={month}"
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
-        """All rows, or those of ``months``. Unreadable files fail the job, whatever the session's settings."""
+        """All rows, or those of ``months``, in which case no other month's files are even listed.
+
+        Unreadable files fail the job, whatever the session's settings.
+        """
         if self._unpublished():
             log.warning("A write to %s has not finished; run recover() if its job has stopped", self.folder)
+        present = self.months()
+        wanted = [folder for month, folder in present.items() if months is None or month in months]
+        paths = [self.folder] if wanted and len(wanted) == len(present) else wanted
+
         types = {field.name: field.dataType.simpleString() for field in self.schema} | dict.fromkeys(MONTH, "int")
         reader = self.spark.read.schema(", ".join(f"{self._on_disk[name]} {kind}" for name, kind in types.items()))
-        paths = [str(self.folder)] if self.months() else []
-        files = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).parquet(*paths)
-        rows = files.toDF(*types)
-        return rows if months is None else rows.where(in_months(months))
+        if paths:
+            reader = reader.options(basePath=str(self.folder), ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return reader.parquet(*map(str, paths)).toDF(*types)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows of a table that doesn't exist yet."""
+        self.recover()
         if self.months():
             raise FileExistsError(f"{self.folder} already holds a table")
         self._write(rows)

@@ -15,29 +15,32 @@ OPEN_COST_BYTES = 16 << 10
 
 
 class Parts(NamedTuple):
-    """Files with a ``start`` and an ``end``. ``split`` holds the parts of files that need several, if there are any."""
+    """Files with a ``start`` and an ``end``.
+
+    ``split`` holds the parts of the files that need several, dealt out to ``n_split_tasks``; often there are none.
+    """
 
     whole: DataFrame
-    split: DataFrame | None
+    split: DataFrame | None = None
+    n_split_tasks: int = 0
 
 
 def cut_into_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> Parts:
     """Cut files on disk into parts and deal them out evenly. Inline files stay whole, in the task that holds them."""
     if "file_bytes" in files.columns:
-        return Parts(files.withColumns({"start": F.lit(0), "end": F.length("file_bytes")}), None)
+        return Parts(files.withColumns({"start": F.lit(0), "end": F.length("file_bytes")}))
 
     size, is_split = F.col("size"), F.col("size") > part_bytes
-    costs = (F.sum(F.when(side, size + OPEN_COST_BYTES)) for side in (~is_split, is_split))
-    whole_cost, split_cost = files.agg(*costs).first()
+    costs = files.agg(*(F.sum(F.when(side, size + OPEN_COST_BYTES)) for side in (~is_split, is_split))).first()
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    n_whole_tasks, n_split_tasks = (max(math.ceil((cost or 0) / PART_BYTES), n_cores) for cost in costs)
+
     starts = F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(part_bytes)))
     parts = files.withColumn("start", starts).withColumn("end", F.least(F.col("start") + part_bytes, size))
-
-    def dealt(some: DataFrame, cost: int) -> DataFrame:
-        n_tasks = max(math.ceil(cost / PART_BYTES), files.sparkSession.sparkContext.defaultParallelism)
-        return some.repartition(n_tasks)
-
-    whole = dealt(parts.where(~is_split), whole_cost or 0)
-    return Parts(whole, dealt(parts.where(is_split), split_cost) if split_cost else None)
+    whole = parts.where(~is_split).repartition(n_whole_tasks)
+    if costs[1] is None:
+        return Parts(whole)
+    return Parts(whole, parts.where(is_split).repartition(n_split_tasks), n_split_tasks)
 
 
 def open_part(part: dict) -> BinaryIO:

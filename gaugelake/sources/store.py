@@ -49,7 +49,8 @@ class ReadingStore(MonthlyTable):
 
         Args:
             precedence: Settles equal stamps; see ``merge_latest``.
-            months: The months to rewrite, which must include those of ``rows``. Giving them saves a pass over the rows.
+            months: The months to rewrite. They must include every stored month in which ``rows`` fall; by default
+                a pass over the rows finds just those.
         """
         self.recover()
         new = rows.withColumn("reading_value", cast_value(F.col("reading_value"), self.value_type))
