@@ -44,14 +44,19 @@ def pool(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.withColumn("is_new", F.lit(False)).unionByName(marked_new, allowMissingColumns=True)
 
 
+def newest(pooled: DataFrame, precedence: Sequence[Column] = (), key: Sequence[str] = KEY) -> DataFrame:
+    """``merge_latest`` for rows that are pooled already."""
+    order = [F.desc("created_at"), *precedence, F.desc("is_new"), *stored_order()]
+    return best_per_key(pooled, order, key).drop("is_new")
+
+
 def merge_latest(stored: DataFrame, new: DataFrame, precedence: Sequence[Column] = ()) -> DataFrame:
     """One row per key of either side: the one with the greatest ``created_at``, even if its value is null.
 
     Equal stamps are settled by ``precedence``, and then in favour of the new row. A batch with one stamp therefore
     needs no deduplication of its own: pass its input order and one shuffle does both.
     """
-    order = [F.desc("created_at"), *precedence, F.desc("is_new"), *stored_order()]
-    return best_per_key(pool(stored, new), order).drop("is_new")
+    return newest(pool(stored, new), precedence)
 
 
 def change_feed(stored: DataFrame, rows: DataFrame) -> DataFrame:

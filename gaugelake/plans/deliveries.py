@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.paths import folder_name
-from gaugelake.operators.merge import input_order
 from gaugelake.operators.reshape import parse_blocks
-from gaugelake.plans.intake import Intake, readings_of
-from gaugelake.plans.load import Stamp, load_stamp
+from gaugelake.plans.intake import Intake
+from gaugelake.plans.load import Stamp, upsert_lines
 from gaugelake.schema import EXPORT, UNDECODABLE
 from gaugelake.settings import ALL_FOLDERS, LoadSettings
 from gaugelake.sources.side_table import SideTable
@@ -42,7 +41,6 @@ def load_deliveries(
         )
         refused = refusals.add(causes.select("delivery", "n_faults", "first.*"), "refused deliveries")
         accepted = intake.blocks.withColumn("delivery", _delivery()).join(refused, "delivery", "left_anti")
-        readings = readings_of(parse_blocks(accepted, settings.last_column), load_stamp(created_at))
         last_delivery = _delivery("read_order.file_path").desc_nulls_last()
-        store.upsert(readings, [last_delivery, *input_order("read_order", settings.keep)])
+        upsert_lines(parse_blocks(accepted, settings.last_column), intake, store, created_at, [last_delivery])
     return refused

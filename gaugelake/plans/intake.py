@@ -1,15 +1,16 @@
 """The first half of every load: read the files once, check every line, and say what was found."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import month_columns
-from gaugelake.operators.reshape import file_faults, line_faults, parse_blocks, read_order, unpivot
-from gaugelake.schema import CORRUPT_ARCHIVE, DECODED, EXPORT, KEY, UNDECODABLE, Month
+from gaugelake.operators.reshape import file_faults, line_faults, parse_blocks
+from gaugelake.schema import CORRUPT_ARCHIVE, DECODED, EXPORT, UNDECODABLE, Month
 from gaugelake.settings import LoadSettings
 from gaugelake.sources.exports import is_opening, scan_exports
 from gaugelake.sources.side_table import SideTable
@@ -18,6 +19,7 @@ from gaugelake.workspace import LONG_ROWS, Scratch
 log = logging.getLogger(__name__)
 
 SOUND = "sound"
+CROWDED_CELLS = 200_000
 
 
 @dataclass(frozen=True)
@@ -74,40 +76,46 @@ class Intake:
 
     def months(self) -> set[Month]:
         """The months in which the sound lines fall."""
-        return set(map(tuple, self._tally[SOUND].months)) if SOUND in self._tally else set()
+        return {tuple(row.month) for row in self._tally if row.kind == SOUND}
+
+    def crowded_months(self) -> set[Month]:
+        """The months in which some one time has more cells than a single task should get."""
+        return {tuple(row.month) for row in self._tally if row.most_cells > CROWDED_CELLS}
 
     def check(self, quarantine: SideTable = SideTable()) -> LoadReport:
         """Add all faults to ``quarantine``, and raise ``LoadRefused`` if the settings don't allow skipping them."""
-        tally = dict(self._tally)
-        n_exports, n_sound_lines = (tally.pop(kind).n if kind in tally else 0 for kind in (DECODED, SOUND))
-        faults = {kind: FaultCount(row.n, *row.first) for kind, row in tally.items()}
+        counts, firsts = Counter(), {}
+        for row in sorted(self._tally, key=lambda row: row.first or ()):
+            counts[row.kind] += row.n
+            firsts.setdefault(row.kind, row.first)
+        faults = {kind: FaultCount(counts[kind], *firsts[kind]) for kind in counts.keys() - {DECODED, SOUND}}
 
         quarantined = None
         if faults:
             has_faulty_lines = any(fault.line_no for fault in faults.values())
             quarantined = quarantine.add(self.faults() if has_faulty_lines else file_faults(self.blocks), "faults")
-        report = LoadReport(n_exports, n_sound_lines, faults, quarantined)
+        report = LoadReport(counts[DECODED], counts[SOUND], faults, quarantined)
         if self.settings.on_fault == "refuse" and faults.keys() - {UNDECODABLE}:
             raise LoadRefused(report)
         log.log(logging.WARNING if faults else logging.INFO, "Read %s", report)
         return report
 
     @cached_property
-    def _tally(self) -> dict[str, Row]:
-        """One row for each status of a file and each verdict on a line, so seven at most, from a single pass."""
+    def _tally(self) -> list[Row]:
+        """One row per status of a file, and per verdict on a line and month, from a single pass."""
         files = self.blocks.where(is_opening(DECODED, UNDECODABLE, CORRUPT_ARCHIVE))
         opened = files.select(F.col("status").alias("kind"), *EXPORT, F.lit(0).alias("line_no"))
-        checked = self.lines.select(F.coalesce("fault", F.lit(SOUND)).alias("kind"), *EXPORT, "line_no", "reading_time")
-        kinds = opened.unionByName(checked, allowMissingColumns=True).groupBy("kind")
-        tally = kinds.agg(
-            F.count("*").alias("n"),
-            F.min(F.when(F.col("kind") != SOUND, F.struct(*EXPORT, "line_no"))).alias("first"),
-            F.collect_set(F.struct(*month_columns())).alias("months"),
+        verdict = F.coalesce("fault", F.lit(SOUND)).alias("kind")
+        checked = self.lines.select(verdict, *EXPORT, "line_no", "reading_time", "width")
+        return (
+            opened.unionByName(checked, allowMissingColumns=True)
+            .groupBy("reading_time", "kind")
+            .agg(
+                F.count("*").alias("n"),
+                F.coalesce(F.sum("width"), F.lit(0)).alias("n_cells"),
+                F.min(F.when(F.col("kind") != SOUND, F.struct(*EXPORT, "line_no"))).alias("first"),
+            )
+            .groupBy("kind", F.struct(*month_columns()).alias("month"))
+            .agg(F.sum("n").alias("n"), F.max("n_cells").alias("most_cells"), F.min("first").alias("first"))
+            .collect()
         )
-        return {row.kind: row for row in tally.collect()}
-
-
-def readings_of(lines: DataFrame, created_at: Column) -> DataFrame:
-    """The readings in checked lines, before deduplication, each with its ``read_order``."""
-    stamped = (created_at.alias("created_at"), read_order().alias("read_order"))
-    return unpivot(lines).select(*KEY, "reading_value", "source_file", *stamped)

@@ -1,15 +1,16 @@
 """The load: a folder of wide exports becomes readings, which are upserted into the store."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import month_columns
-from gaugelake.operators.merge import deduplicate, input_order
+from gaugelake.operators.line_merge import merge_lines
+from gaugelake.operators.merge import input_order
 from gaugelake.operators.reshape import unpivot
-from gaugelake.plans.intake import Intake, LoadReport, readings_of
-from gaugelake.schema import EXPORT, KEY, READING
+from gaugelake.plans.intake import Intake, LoadReport
+from gaugelake.schema import EXPORT, KEY, MONTH, READING
 from gaugelake.settings import SKIP_FAULTS, LoadSettings
 from gaugelake.sources.files import list_files
 from gaugelake.sources.location import PathLike
@@ -59,11 +60,19 @@ def load_files(
     with Scratch(store.spark) as scratch:
         intake = Intake(files, settings, scratch)
         report = intake.check(quarantine)
-        readings = readings_of(intake.lines, load_stamp(created_at))
-        store.upsert(readings, input_order("read_order", settings.keep), intake.months())
+        upsert_lines(intake.lines, intake, store, created_at)
     return report
 
 
+def upsert_lines(
+    lines: DataFrame, intake: Intake, store: ReadingStore, created_at: Stamp, ranks: Sequence[Column] = ()
+) -> None:
+    """Upsert all or some ``lines`` of an intake. Among equal stamps, ``ranks`` come before the reading order."""
+    stamped = lines.withColumn("created_at", load_stamp(created_at))
+    precedence = [*ranks, *input_order("read_order", intake.settings.keep)]
+    store.update(intake.months(), lambda stored: merge_lines(stored, stamped, precedence, intake.crowded_months()))
+
+
 def backfill(files: DataFrame, store: ReadingStore, settings: LoadSettings = SKIP_FAULTS) -> LoadReport:
     """Rebuild in one job what one load per day of arrival would have left, by stamping each file with its day."""
     return load_files(files, store, settings, F.concat(F.to_date("modified_at").cast("string"), F.lit(END_OF_DAY)))
@@ -83,5 +92,7 @@ def read_batch(
     """The batch that ``load_folder`` would upsert: one row per time and item, sorted by both, null times first."""
     intake = Intake(list_files(spark, input_dir, settings.recursive), settings)
     intake.check()
-    batch = deduplicate(readings_of(intake.lines, load_stamp(created_at)), settings.keep, "read_order")
-    return batch.select(*READING, *month_columns()).orderBy(*KEY)
+    lines = intake.lines.withColumn("created_at", load_stamp(created_at))
+    nothing_stored = unpivot(lines).select(*READING).limit(0)
+    batch = merge_lines(nothing_stored, lines, input_order("read_order", settings.keep), intake.crowded_months())
+    return batch.select(*READING, *MONTH).orderBy(*MONTH, *KEY)

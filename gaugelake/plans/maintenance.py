@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gaugelake.functions.times import month_columns, time_literal
 from gaugelake.functions.values import number_statistics, to_number
 from gaugelake.operators.merge import current_rows
+from gaugelake.operators.months import in_months, months_of
 from gaugelake.schema import KEY, MONTH, READING
 from gaugelake.sources.location import PathLike
-from gaugelake.sources.monthly_table import MonthlyTable, in_months, months_of
+from gaugelake.sources.monthly_table import MonthlyTable
 from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.store import ReadingStore
 from gaugelake.workspace import Scratch

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.times import month_columns, parse_time
 from gaugelake.operators.merge import change_feed, deduplicate, input_order, merge_latest
+from gaugelake.operators.months import months_of
 from gaugelake.operators.tally import count_flags
 from gaugelake.schema import MONTH, READING
-from gaugelake.sources.monthly_table import months_of
 from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.store import ReadingStore
 from gaugelake.workspace import checkpoint

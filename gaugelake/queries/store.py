@@ -4,15 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugelake.functions.times import month_columns
 from gaugelake.operators.merge import current_rows
+from gaugelake.operators.months import with_month
 from gaugelake.plans import maintenance
 from gaugelake.plans.export import export_wide
 from gaugelake.plans.staged import timed_rows
 from gaugelake.queries.terms import MONTH_SQL, READING_SQL, TERMS_SQL
 from gaugelake.reports import items, sketches
 from gaugelake.reports import store as reports
-from gaugelake.schema import KEY, READING
+from gaugelake.schema import KEY
 from gaugelake.sources.snapshot import Snapshot, new_store, restore_store
 from gaugelake.workspace import new_folder
 
@@ -42,7 +42,7 @@ FROM stored_readings GROUP BY 1, 2
 
 def current_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest row of each time and item, for readers of a store that holds repeats."""
-    return current_rows(Snapshot(spark, sf_dir).stored().select(*READING)).select("*", *month_columns())
+    return with_month(current_rows(Snapshot(spark, sf_dir).stored()))
 
 
 CURRENT_READINGS_SQL = f"{TERMS_SQL} SELECT {READING_SQL}, {MONTH_SQL} FROM current_rows"

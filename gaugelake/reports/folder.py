@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.paths import base_name, folder_name, matches_any
 from gaugelake.operators.lookup import Lookup, salt
 from gaugelake.operators.merge import current_rows, same_key
+from gaugelake.operators.months import in_months
 from gaugelake.operators.ordering import number_rows
 from gaugelake.operators.reshape import body_lines, export_order, unpivot
 from gaugelake.operators.tally import count_flags
@@ -23,7 +24,6 @@ from gaugelake.schema import (
 from gaugelake.settings import ALL_FOLDERS, EVERY_EXPORT, LoadSettings
 from gaugelake.sources.archives import corrupt_archives, scan_archives
 from gaugelake.sources.exports import is_in_reach, is_opening
-from gaugelake.sources.monthly_table import in_months
 from gaugelake.sources.side_table import SideTable
 from gaugelake.workspace import materialize
 

@@ -8,11 +8,10 @@ job writes next finds a journal that was complete but not published, and publish
 import logging
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gaugelake.functions.times import month_columns
+from gaugelake.operators.months import cluster_by_month, with_month
 from gaugelake.schema import MONTH, Month
 from gaugelake.sources.location import Location, OwnFolder, PathLike
 
@@ -22,18 +21,7 @@ FOLDER_COLUMNS = dict(zip(MONTH, ("year", "month")))
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 JOURNAL = "_journal"
 COMPLETE, PUBLISHED = "complete", "published"
-
-
-def months_of(rows: DataFrame, time_column: str = "reading_time") -> set[Month]:
-    """The months in which rows fall. The calendar bounds their number."""
-    return {tuple(row) for row in rows.select(*month_columns(time_column)).distinct().collect()}
-
-
-def in_months(months: Collection[Month]) -> Column:
-    """Whether ``reading_year`` and ``reading_month`` name one of ``months``. On a table, this prunes folders."""
-    year, month = map(F.col, MONTH)
-    is_listed = (year * 100 + month).isin([y * 100 + m for y, m in months if y is not None])
-    return is_listed | year.isNull() if (None, None) in months else is_listed
+EVEN_SPLITS = {"parquet.block.size": str(4 << 20)}
 
 
 class MonthlyTable:
@@ -91,22 +79,35 @@ class MonthlyTable:
         self.recover()
         if self.months():
             raise FileExistsError(f"{self.folder} already holds a table")
-        self._write(rows)
+        self._write(self._clustered(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` all that the folder holds. They must not come from the folder itself."""
         if self.folder.exists() and any(map(self.folder.holds, rows.inputFiles())):
             raise ValueError(f"Replacing {self.folder} would destroy the rows being read from it")
-        self._write(rows, keep_other_months=False)
+        self._write(self._clustered(rows), keep_other_months=False)
 
     def rewrite_months(self, rows: DataFrame) -> None:
         """Replace each month in which ``rows`` fall with those rows, which may come from this table.
 
         Call ``recover`` before reading the rows, or they may lack a month that a stopped job was replacing.
         """
+        self._write_through_journal(self._clustered(rows))
+
+    def recover(self) -> None:
+        """Finish the rewrite of a job that was stopped while it was publishing."""
+        for journal in self._unpublished():
+            log.warning("Finishing the stopped write saved in %s, which is not needed afterwards", journal)
+            self._publish(journal)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return cluster_by_month(rows, self.sort_by[0])
+
+    def _write_through_journal(self, clustered: DataFrame) -> None:
+        """The journal's files keep the rows clustered, so publishing them takes no shuffle."""
         journal = OwnFolder(self.folder, JOURNAL)
         try:
-            rows.select(*self.schema.names).write.parquet(str(journal.folder / "rows"))
+            clustered.select(*self.schema.names).write.options(**EVEN_SPLITS).parquet(str(journal.folder / "rows"))
         except Exception:
             journal.remove()
             raise
@@ -114,27 +115,20 @@ class MonthlyTable:
         self._publish(journal.folder)
         journal.remove()
 
-    def recover(self) -> None:
-        """Finish the rewrite of a job that was stopped while it was publishing."""
-        for journal in self._unpublished():
-            log.warning("Finishing the stopped write saved in %s, which is not needed afterwards", journal)
-            self._publish(journal)
-
     def _unpublished(self) -> list[Location]:
         journals = (entry for entry in self.folder.children() if entry.name.startswith(JOURNAL))
         return [journal for journal in journals if (journal / COMPLETE).exists()]
 
     def _publish(self, journal: Location) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(str(journal / "rows")))
+        rows = self.spark.read.schema(self.schema).parquet(str(journal / "rows"))
+        self._write(with_month(rows, self.sort_by[0]))
         (journal / COMPLETE).rename(journal / PUBLISHED)
 
-    def _write(self, rows: DataFrame, keep_other_months: bool = True) -> None:
-        """Rebalancing gives a small month one file, and spreads a large one over as many tasks as its size needs."""
+    def _write(self, clustered: DataFrame, keep_other_months: bool = True) -> None:
         folders, order = list(FOLDER_COLUMNS.values()), [self._on_disk[name] for name in self.sort_by]
         (
-            rows.select(*self.schema.names, *month_columns(self.sort_by[0]))
+            clustered.select(*self._on_disk)
             .toDF(*self._on_disk.values())
-            .hint("rebalance", *folders)
             .sortWithinPartitions(*folders, *order)
             .write.option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
             .parquet(str(self.folder), "overwrite", partitionBy=folders)

@@ -1,6 +1,6 @@
 """The store: one row per time and item, in year and month folders."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from gaugelake.functions.times import time_literal
 from gaugelake.functions.values import cast_value
 from gaugelake.operators.merge import current_rows, merge_latest
+from gaugelake.operators.months import cluster_by_month, months_of
 from gaugelake.schema import KEY, MONTH, Month
 from gaugelake.sources.location import PathLike
-from gaugelake.sources.monthly_table import MonthlyTable, months_of
+from gaugelake.sources.monthly_table import MonthlyTable
 
 COLUMNS = "reading_time timestamp_ntz, item string, reading_value {}, source_file string, created_at string"
 
@@ -52,14 +53,17 @@ class ReadingStore(MonthlyTable):
             months: The months to rewrite. They must include every stored month in which ``rows`` fall; by default
                 a pass over the rows finds just those.
         """
-        self.recover()
         new = rows.withColumn("reading_value", cast_value(F.col("reading_value"), self.value_type))
-        touched = set(self.months())
-        if touched:
-            touched &= months_of(rows) if months is None else set(months)
-        merged = merge_latest(self._read_for_rewrite(touched), new, precedence)
+        months = months_of(rows) if months is None else months
+        self.update(months, lambda stored: cluster_by_month(merge_latest(stored, new, precedence)))
+
+    def update(self, months: Collection[Month], merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Write what ``merge`` makes of the stored rows of ``months``. Its result must come clustered by month."""
+        self.recover()
+        touched = self.months().keys() & months
+        merged = merge(self._read_for_rewrite(touched))
         if touched:
-            self.rewrite_months(merged)
+            self._write_through_journal(merged)
         else:
             self._write(merged)
 

@@ -8,7 +8,10 @@ from itertools import pairwise
 
 import pytest
 
+from gaugelake import LoadSettings
+from gaugelake.plans import intake
 from gaugelake.queries import inputs, loads, streams
+from gaugelake.sources.snapshot import Snapshot
 from tests.support import plain
 from tests.support.rows import assert_same_rows, rows_of, table_rows
 
@@ -48,6 +51,15 @@ def test_incremental_load(spark, site, inbox, current):
     assert_same_rows(loads.incremental_load(spark, site), plain.load(plain.exports_of(inbox), current))
 
 
+def test_crowded_months_are_merged_cell_by_cell_to_the_same_rows(spark, handmade_site, monkeypatch):
+    monkeypatch.setattr(intake, "CROWDED_CELLS", 30)
+    crowded = intake.Intake(Snapshot(spark, handmade_site).inbox(), LoadSettings()).crowded_months()
+    assert crowded == {(None, None), (2025, 3), (2038, 2)}
+    exports = plain.exports_of(table_rows(handmade_site, "inbox_files"))
+    wanted = plain.load(exports, plain.current_rows(table_rows(handmade_site, "stored_readings")))
+    assert_same_rows(loads.incremental_load(spark, handmade_site), wanted)
+
+
 def test_first_load(spark, site, inbox):
     assert_same_rows(loads.first_load(spark, site), plain.load(plain.exports_of(inbox)))
 

@@ -20,7 +20,7 @@ from gaugelake.sources.archives import unpack_part
 from gaugelake.sources.exports import scan_exports
 from gaugelake.sources.files import list_files
 from gaugelake.sources.location import Location
-from gaugelake.sources.raw import open_file
+from gaugelake.sources.raw import open_file, write_file
 from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.snapshot import Snapshot, restore_folder
 from tests.support import plain
@@ -75,6 +75,22 @@ def test_lines_meet_their_header_without_a_join(spark, tmp_path):
     assert "Join" not in plan and plan.count("MapInArrow") == 1
 
 
+def test_a_sorted_batch_takes_one_shuffle_and_is_unpivoted_after_it(spark, tmp_path):
+    batch = read_batch(spark, write_folder(tmp_path, {"a_USER.csv": export("2025/01/01 00:00:00,1,2,")}))
+    after, before = batch._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "posexplode" in after and "Window" not in before
+
+
+def test_a_file_whose_writer_is_lost_does_not_appear_under_its_name(tmp_path):
+    def chunks():
+        yield b"first half"
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        write_file(Location(f"file:{tmp_path}/a.csv"), chunks())
+    assert not list(tmp_path.glob("*.csv"))
+
+
 def test_corrupt_archives_are_set_aside(spark, handmade_site, tmp_path):
     archive_inventory(Snapshot(spark, handmade_site).inbox(), SideTable(tmp_path))
     wanted = [("old/checksum.zip",), ("old/junk.zip",), ("old/nothing.zip",)]
