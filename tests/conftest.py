@@ -1,13 +1,16 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaugelake.session import build_session, configured
 from tests.support.handmade import write_site
 
 SAMPLE_SITE = "sf0.01"
+QUERIES_AT_A_TIME = 6
 
 
 def pytest_addoption(parser):
@@ -15,8 +18,9 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "site" in metafunc.fixturenames:
-        metafunc.parametrize("site", metafunc.config.getoption("--site") or ["handmade", SAMPLE_SITE], indirect=True)
+    if "site_name" in metafunc.fixturenames:
+        usual = metafunc.config.getoption("--site") or ["handmade", SAMPLE_SITE]
+        metafunc.parametrize("site_name", getattr(metafunc.module, "SITES", usual))
 
 
 @pytest.fixture(scope="session")
@@ -52,9 +56,40 @@ def handmade_site(tmp_path_factory):
     return write_site(tmp_path_factory.mktemp("handmade"))
 
 
+@pytest.fixture(scope="session")
+def empty_site(handmade_site, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(handmade_site).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def folder_of(handmade_site, empty_site):
+    built = {"handmade": handmade_site, "empty": empty_site}
+    return lambda name: built.get(name) or str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture
-def site(request):
+def site(folder_of, site_name):
     """The folder of a snapshot."""
-    if request.param == "handmade":
-        return request.getfixturevalue("handmade_site")
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return folder_of(site_name)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder_of):
+    """The results that a module's selected tests ask for. One small query leaves most cores idle, so several run."""
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    jobs = [(test.callspec.params["query"], test.callspec.params["site_name"]) for test in tests]
+
+    def run(query, site_name):
+        return query(spark.newSession(), folder_of(site_name)).toArrow()
+
+    with ThreadPoolExecutor(QUERIES_AT_A_TIME) as pool:
+        return {job: pool.submit(run, *job) for job in jobs}
+
+
+@pytest.fixture
+def result(results, query, site_name):
+    """What the test's ``query`` gives on its site, as an Arrow table."""
+    return results[query, site_name].result()

@@ -5,15 +5,24 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from gaugelake.functions.times import month_columns
 from gaugelake.sources.snapshot import STORED
 
 
-def rows_of(frame):
+def result_of(query):
+    """Give a test the ``result`` of ``query`` on each site."""
+    return pytest.mark.parametrize("query", [query])
+
+
+def _as_table(rows):
+    return rows.toArrow() if hasattr(rows, "toArrow") else rows
+
+
+def rows_of(rows):
     """A DataFrame's or Arrow table's rows as tuples."""
-    table = frame.toArrow() if hasattr(frame, "toArrow") else frame
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_table(rows).columns)))
 
 
 def table_rows(site, name):
@@ -57,7 +66,7 @@ def assert_same_rows(got, wanted):
 
 
 def assert_matches_sql(result, site, sql):
-    got, wanted = result.toArrow(), run_sql(site, sql)
+    got, wanted = _as_table(result), run_sql(site, sql)
     types = [[(field.name, field.type) for field in table.schema] for table in (got, wanted)]
     assert types[0] == types[1], f"got {types[0]}, wanted {types[1]}"
     assert_same_rows(got, wanted)

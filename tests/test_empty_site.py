@@ -1,14 +1,13 @@
 """Every job on a site that has no files and no rows yet."""
 
 import inspect
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from gaugelake.queries import inputs, loads, merges, models, series, store, streams
 from tests.support.rows import rows_of
 
+SITES = ["empty"]
 QUERIES = [
     function
     for module in (inputs, loads, merges, models, series, store, streams)
@@ -17,15 +16,7 @@ QUERIES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def empty_site(handmade_site, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for table in Path(handmade_site).iterdir():
-        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
-    return str(folder)
-
-
 @pytest.mark.parametrize("query", QUERIES)
-def test_nothing_in_gives_nothing_out(spark, empty_site, query):
+def test_nothing_in_gives_nothing_out(result, query):
     no_loose_files = [("", False, 0, 0, 0, 0, 0)]
-    assert rows_of(query(spark, empty_site)) == (no_loose_files if query is inputs.ingest_counts else [])
+    assert rows_of(result) == (no_loose_files if query is inputs.ingest_counts else [])

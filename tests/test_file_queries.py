@@ -13,7 +13,7 @@ from gaugelake.plans import intake
 from gaugelake.queries import inputs, loads, streams
 from gaugelake.sources.snapshot import Snapshot
 from tests.support import plain
-from tests.support.rows import assert_same_rows, rows_of, table_rows
+from tests.support.rows import assert_same_rows, result_of, rows_of, table_rows
 
 
 @pytest.fixture
@@ -47,8 +47,9 @@ def grouped(things, key):
     return groups
 
 
-def test_incremental_load(spark, site, inbox, current):
-    assert_same_rows(loads.incremental_load(spark, site), plain.load(plain.exports_of(inbox), current))
+@result_of(loads.incremental_load)
+def test_incremental_load(result, inbox, current):
+    assert_same_rows(result, plain.load(plain.exports_of(inbox), current))
 
 
 def test_crowded_months_are_merged_cell_by_cell_to_the_same_rows(spark, handmade_site, monkeypatch):
@@ -60,85 +61,98 @@ def test_crowded_months_are_merged_cell_by_cell_to_the_same_rows(spark, handmade
     assert_same_rows(loads.incremental_load(spark, handmade_site), wanted)
 
 
-def test_first_load(spark, site, inbox):
-    assert_same_rows(loads.first_load(spark, site), plain.load(plain.exports_of(inbox)))
+@result_of(loads.first_load)
+def test_first_load(result, inbox):
+    assert_same_rows(result, plain.load(plain.exports_of(inbox)))
 
 
-def test_lossless_load(spark, site, inbox):
-    assert_same_rows(loads.lossless_load(spark, site), plain.load(plain.exports_of(inbox), lossless=True))
+@result_of(loads.lossless_load)
+def test_lossless_load(result, inbox):
+    assert_same_rows(result, plain.load(plain.exports_of(inbox), lossless=True))
 
 
-def test_large_exports_load(spark, site, long_exports):
-    assert_same_rows(loads.large_exports_load(spark, site), plain.load(long_exports))
+@result_of(loads.large_exports_load)
+def test_large_exports_load(result, long_exports):
+    assert_same_rows(result, plain.load(long_exports))
 
 
-def test_tolerant_load(spark, site, deliveries, current):
+@result_of(loads.tolerant_load)
+def test_tolerant_load(result, deliveries, current):
     wanted = plain.load(plain.exports_of(deliveries, recursive=True), current)
-    assert_same_rows(loads.tolerant_load(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_folder_to_batch_is_sorted(spark, site, inbox):
+@result_of(loads.folder_to_batch)
+def test_folder_to_batch_is_sorted(result, inbox):
     batch = plain.load(plain.exports_of(inbox, ["Cond", "USER"]))
     in_order = sorted(batch, key=lambda row: (row[0] is not None, row[0] or datetime.min, row[1]))
-    assert rows_of(loads.folder_to_batch(spark, site)) == in_order
+    assert rows_of(result) == in_order
 
 
-def test_monthly_item_counts(spark, site, inbox):
+@result_of(loads.monthly_item_counts)
+def test_monthly_item_counts(result, inbox):
     groups = grouped(plain.load(plain.exports_of(inbox)), lambda row: (*row[5:], row[1]))
     wanted = [(*key, len(rows), sum(row[2] is not None for row in rows)) for key, rows in groups.items()]
-    assert_same_rows(loads.monthly_item_counts(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_rerun_grown_folder(spark, site, inbox):
+@result_of(loads.rerun_grown_folder)
+def test_rerun_grown_folder(result, inbox):
     exports = plain.exports_of(inbox)
     before = {row[:2]: row for row in plain.load([e for e in exports if e.modified_at < datetime(2025, 5, 1)])}
     wanted = []
     for month, rows in grouped(plain.load(exports), lambda row: row[5:]).items():
         pairs = [(before[row[:2]], row) for row in rows if row[:2] in before]
         wanted.append((*month, len(pairs), len(rows), *(sum(old[n] != new[n] for old, new in pairs) for n in (2, 3))))
-    assert_same_rows(loads.rerun_grown_folder(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_load_deliveries_in_turn(spark, site, deliveries):
+@result_of(loads.load_deliveries_in_turn)
+def test_load_deliveries_in_turn(result, deliveries):
     exports = plain.exports_of(deliveries, recursive=True)
     faulty = [export.path for export in exports if len(export.sound) < len(export.body)]
     refused = set(map(delivery_of, plain.corrupt_archives(deliveries) + faulty))
     accepted = [export for export in exports if delivery_of(export.path) not in refused]
     wanted = plain.load_in_turn(accepted, lambda export: delivery_of(export.path), lambda _: plain.STAMP)
-    assert_same_rows(loads.load_deliveries_in_turn(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_backfill_by_arrival(spark, site, inbox):
+@result_of(loads.backfill_by_arrival)
+def test_backfill_by_arrival(result, inbox):
     wanted = plain.load_in_turn(plain.exports_of(inbox), lambda e: e.modified_at.date(), "{}T23:59:59.000000".format)
-    assert_same_rows(loads.backfill_by_arrival(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_stream_folder_load(spark, site, inbox):
+@result_of(streams.stream_folder_load)
+def test_stream_folder_load(result, inbox):
     wanted = plain.load_in_turn(plain.exports_of(inbox), lambda e: e.modified_at, "{:%Y-%m-%dT%H:%M:%S.%f}".format)
-    assert_same_rows(streams.stream_folder_load(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_exports_to_long(spark, site, inbox):
+@result_of(loads.exports_to_long)
+def test_exports_to_long(result, inbox):
     wanted = [
         (line.cells[0], item, value, export.base_name, plain.STAMP)
         for export in plain.every_export(inbox)
         for line, _, item, value in export.cells()
         if export.member_no == 0
     ]
-    assert_same_rows(loads.exports_to_long(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_zipped_exports_to_long(spark, site, inbox):
+@result_of(loads.zipped_exports_to_long)
+def test_zipped_exports_to_long(result, inbox):
     wanted = [
         (*export.place, line.number, column_no, line.time, item, value, export.base_name)
         for export in plain.exports_of(inbox)
         for line, column_no, item, value in export.cells()
         if export.member_no > 0
     ]
-    assert_same_rows(loads.zipped_exports_to_long(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_stream_lines_to_long(spark, site, long_exports):
+@result_of(streams.stream_lines_to_long)
+def test_stream_lines_to_long(result, site, long_exports):
     n_header_lines = Counter(path for path, number, _ in table_rows(site, "export_lines") if number <= 3)
     wanted = [
         (export.path, line.number, column_no, line.time, export.item(column_no), line.cell(column_no))
@@ -147,20 +161,22 @@ def test_stream_lines_to_long(spark, site, long_exports):
         for column_no in range(2, len(export.header) + 2)
         if n_header_lines[export.path] == 3 and line.fault != "open_quote" and (line.time or not line.cells[0])
     ]
-    assert_same_rows(streams.stream_lines_to_long(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_archive_inventory(spark, site, inbox):
+@result_of(inputs.archive_inventory)
+def test_archive_inventory(result, inbox):
     archives = grouped([export for export in plain.every_export(inbox) if export.member_no], lambda export: export.path)
     wanted = [
         (*member.place, member.name, len(member.data), hashlib.sha256(member.data).hexdigest(), len(members))
         for members in archives.values()
         for member in members
     ]
-    assert_same_rows(inputs.archive_inventory(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_load_manifest(spark, site, inbox):
+@result_of(inputs.load_manifest)
+def test_load_manifest(result, inbox):
     order = {export.place: n for n, export in enumerate(plain.exports_of(inbox), start=1)}
 
     def by_name(path, member_no, name):
@@ -178,10 +194,11 @@ def test_load_manifest(spark, site, inbox):
             wanted += [(path, n, name, *by_name(path, n, name)) for n, (name, _) in enumerate(entries or [], start=1)]
         else:
             wanted.append((path, 0, None, *by_name(path, 0, path)))
-    assert_same_rows(inputs.load_manifest(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_ingest_counts(spark, site, inbox):
+@result_of(inputs.ingest_counts)
+def test_ingest_counts(result, inbox):
     found = grouped(plain.exports_of(inbox, [""]), lambda export: export.path if export.member_no else "")
     corrupt, wanted = plain.corrupt_archives(inbox), []
     for path in ["", *(path for path, *_ in inbox if path.endswith(".zip") and "/" not in path)]:
@@ -190,10 +207,11 @@ def test_ingest_counts(spark, site, inbox):
         n_lines = sum(len(export.body) for export in matched)
         counts = (len(found[path]), len(matched), n_loaded, len(matched) - n_loaded, n_lines)
         wanted.append((path, path in corrupt, *counts))
-    assert_same_rows(inputs.ingest_counts(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_reconcile_folder_with_store(spark, site, inbox, current):
+@result_of(inputs.reconcile_folder_with_store)
+def test_reconcile_folder_with_store(result, inbox, current):
     stored, wanted = {row[:2]: row[2] for row in current}, []
     for export in plain.exports_of(inbox):
         if export.encoding:
@@ -202,10 +220,11 @@ def test_reconcile_folder_with_store(spark, site, inbox, current):
             n_same = sum(stored.get(key) == value for key, value in readings)
             n_different = len(readings) - n_missing - n_same
             wanted.append((*export.place, n_missing, n_same, n_different, n_same == len(readings)))
-    assert_same_rows(inputs.reconcile_folder_with_store(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_validate_deliveries(spark, site, deliveries):
+@result_of(inputs.validate_deliveries)
+def test_validate_deliveries(result, deliveries):
     wanted = []
     for delivery, files in grouped(deliveries, lambda file: delivery_of(file[0])).items():
         exports, n_corrupt = plain.exports_of(files, recursive=True), len(plain.corrupt_archives(files))
@@ -214,40 +233,45 @@ def test_validate_deliveries(spark, site, deliveries):
         n_faulty = sum(len(export.body) for export in exports) - n_sound
         counts = (len(files), n_corrupt, len(exports), n_undecodable, n_sound, n_faulty)
         wanted.append((delivery, *counts, n_corrupt + n_faulty == 0))
-    assert_same_rows(inputs.validate_deliveries(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_fault_report(spark, site, deliveries):
+@result_of(inputs.fault_report)
+def test_fault_report(result, deliveries):
     wanted = [(path, 0, 0, "corrupt_archive", None) for path in plain.corrupt_archives(deliveries)]
     for export in plain.every_export(deliveries):
         wanted += [(*export.place, 0, "undecodable", None)] * (export.encoding is None)
         wanted += [(*export.place, line.number, line.fault, line.text) for line in export.body if line.fault]
-    assert_same_rows(inputs.fault_report(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_detect_encodings(spark, site, inbox):
+@result_of(inputs.detect_encodings)
+def test_detect_encodings(result, inbox):
     wanted = [
         (*e.place, e.base_name, e.encoding, e.data.startswith(b"\xef\xbb\xbf"), next(iter(e.lines[1:]), None))
         for e in plain.every_export(inbox)
     ]
-    assert_same_rows(inputs.detect_encodings(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_header_catalog(spark, site, inbox):
+@result_of(inputs.header_catalog)
+def test_header_catalog(result, inbox):
     wanted = [(*e.place, n, *column) for e in plain.every_export(inbox) for n, column in enumerate(e.header, start=2)]
-    assert_same_rows(inputs.header_catalog(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_header_layouts(spark, site, inbox):
+@result_of(inputs.header_layouts)
+def test_header_layouts(result, inbox):
     wanted = []
     layouts = grouped(plain.every_export(inbox), lambda e: tuple(column[-1] for column in e.header))
     for items, exports in layouts.items():
         arrivals, n_zipped = [e.modified_at for e in exports], sum(e.member_no > 0 for e in exports)
         wanted += [(",".join(items), len(items), len(exports), n_zipped, min(arrivals), max(arrivals))] * bool(items)
-    assert_same_rows(inputs.header_layouts(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_infer_column_types(spark, site, inbox):
+@result_of(inputs.infer_column_types)
+def test_infer_column_types(result, inbox):
     tests = {
         "integer": re.compile(r"-?[0-9]{1,18}").fullmatch,
         "float": plain.is_numeric,
@@ -263,19 +287,21 @@ def test_infer_column_types(spark, site, inbox):
         kinds = {column[-1] for column in columns}
         widest = min(kinds) if len(kinds) == 1 or kinds == {"float", "integer"} else "string"
         wanted += [(*column, widest) for column in columns]
-    assert_same_rows(inputs.infer_column_types(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_dropped_column_audit(spark, site, inbox):
+@result_of(inputs.dropped_column_audit)
+def test_dropped_column_audit(result, inbox):
     wanted = []
     for e in plain.exports_of(inbox):
         if e.width >= 2:
             n_lost = sum(line.cell(e.width) is not None for line in e.sound)
             wanted.append((*e.place, e.width, e.item(e.width), len(e.header) + 1 >= e.width, len(e.sound), n_lost))
-    assert_same_rows(inputs.dropped_column_audit(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_transcode_exports(spark, site, inbox):
+@result_of(inputs.transcode_exports)
+def test_transcode_exports(result, inbox):
     forms = grouped(plain.every_export(inbox), lambda export: "".join(f"{line}\n" for line in export.lines).encode())
     wanted = [
         (*e.place, len(e.lines), len(form), hashlib.sha256(form).hexdigest(), len(copies), e is copies[0])
@@ -283,10 +309,11 @@ def test_transcode_exports(spark, site, inbox):
         for e in copies
         if form
     ]
-    assert_same_rows(inputs.transcode_exports(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_clock_jumps(spark, site, long_exports):
+@result_of(inputs.clock_jumps)
+def test_clock_jumps(result, long_exports):
     wanted = []
     for export in long_exports:
         for previous, line in pairwise(line for line in export.sound if line.time):
@@ -294,4 +321,4 @@ def test_clock_jumps(spark, site, long_exports):
             if not 0 < step <= 86400:
                 kind = "leap" if step > 0 else "backwards" if step else "repeat"
                 wanted.append((export.path, line.number, line.time, previous.time, step, kind))
-    assert_same_rows(inputs.clock_jumps(spark, site), wanted)
+    assert_same_rows(result, wanted)

@@ -20,7 +20,7 @@ from gaugelake.series.points import points_of
 from gaugelake.sources.snapshot import FILES, Snapshot
 from tests.support import plain
 from tests.support.handmade import export
-from tests.support.rows import assert_same_rows, frame, readings_frame, rows_of, table_rows
+from tests.support.rows import assert_same_rows, frame, readings_frame, result_of, rows_of, table_rows
 
 TIMES = [TRAINING_END + timedelta(minutes=10 * n) for n in range(-300, 100)]
 CHANNELS = {"a": (50, 1), "b": (900, -20), "c": (3, 0.1), "d": (0, 5), "noise": (7, 0)}
@@ -64,8 +64,9 @@ def share_beating_the_median(rows, site):
     return np.mean([model < 0.7 * baseline for model, baseline in judged])
 
 
-def test_forecasts_cover_all_later_points_and_beat_the_median(spark, site):
-    rows = rows_of(models.forecast_next_value(spark, site))
+@result_of(models.forecast_next_value)
+def test_forecasts_cover_all_later_points_and_beat_the_median(result, site):
+    rows = rows_of(result)
     assert_same_rows([row[:3] for row in rows], [row for row in later_rows(site) if row[2] is not None])
     assert share_beating_the_median(rows, site) >= 0.75
 
@@ -78,8 +79,9 @@ def test_forecasts_ignore_their_own_and_later_values_and_the_order_of_rows(spark
     assert predictions(logger_rows()) == predictions(logger_rows({(time, "a"): "1e9" for time in TIMES[350:]})[::-1])
 
 
-def test_estimates_cover_all_later_rows_and_beat_the_median(spark, site):
-    rows = rows_of(models.impute_from_other_items(spark, site))
+@result_of(models.impute_from_other_items)
+def test_estimates_cover_all_later_rows_and_beat_the_median(result, site):
+    rows = rows_of(result)
     assert_same_rows([row[:3] for row in rows], later_rows(site))
     assert share_beating_the_median(rows, site) >= 0.4
 
@@ -101,22 +103,23 @@ def test_an_item_that_parts_from_the_others_is_found_even_within_its_usual_range
     assert_same_rows(scores.where("is_anomaly").select("reading_time", "top_item"), list(swapped))
 
 
-def test_anomalies_are_rare_and_every_score_is_finite(spark, site):
-    scores = models.multivariate_anomalies(spark, site)
-    rows = rows_of(scores.select("source_file", "reading_time", "score", "is_anomaly"))
+@result_of(models.multivariate_anomalies)
+def test_anomalies_are_rare_and_every_score_is_finite(result):
+    rows = rows_of(result.select(["source_file", "reading_time", "score", "is_anomaly"]))
     assert len({row[:2] for row in rows}) == len(rows) > 0
     assert all(math.isfinite(row[2]) for row in rows)
     assert np.mean([row[3] for row in rows]) < 0.06
 
 
-def test_item_days_get_their_features_and_tight_clusters(spark, site):
+@result_of(models.cluster_item_days)
+def test_item_days_get_their_features_and_tight_clusters(result, site):
     wanted = []
     for item, points in plain.series_of(table_rows(site, "stored_readings")).items():
         for day, group in groupby(points, lambda point: point[0].date()):
             x = np.array([number for _, number in group])
             if len(x) >= 20 and np.ptp(x):
                 wanted.append((item, day, *np.array([x.mean() - x.min(), x.std(), abs(np.diff(x)).mean()]) / np.ptp(x)))
-    rows = rows_of(models.cluster_item_days(spark, site))
+    rows = rows_of(result)
     assert_same_rows([row[:5] for row in rows], wanted)
 
     features = np.array([row[2:5] for row in rows])
@@ -159,8 +162,9 @@ def test_a_shifted_header_is_noticed_and_a_right_one_is_not(spark):
     assert_same_rows(suggestions, [("shifted_USER.csv", *column) for column in wanted])
 
 
-def test_every_nameless_column_with_values_is_listed_once(spark, site):
-    listed = rows_of(models.recover_unlabeled_columns(spark, site).select("file_path", "member_no", "column_no"))
+@result_of(models.recover_unlabeled_columns)
+def test_every_nameless_column_with_values_is_listed_once(result, site):
+    listed = rows_of(result.select(["file_path", "member_no", "column_no"]))
     nameless = {
         (*source.place, n)
         for source in plain.exports_of(table_rows(site, "inbox_files"))

@@ -63,8 +63,8 @@ SPLIT_OR_JOINED = [
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_result_matches_sql(spark, site, query):
-    assert_matches_sql(query(spark, site), site, STATEMENTS[query])
+def test_result_matches_sql(result, site, query):
+    assert_matches_sql(result, site, STATEMENTS[query])
 
 
 @pytest.mark.parametrize("query", SPLIT_OR_JOINED)

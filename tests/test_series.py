@@ -20,7 +20,7 @@ from gaugelake.series.resample import align_to_meter, interpolate_grid, rolling_
 from gaugelake.series.segments import level_segments
 from gaugelake.series.thinning import deadband_thinning
 from tests.support import plain
-from tests.support.rows import assert_same_rows, readings_frame, rows_of, table_rows
+from tests.support.rows import assert_same_rows, readings_frame, result_of, rows_of, table_rows
 
 MIDNIGHT = datetime(2025, 1, 1)
 
@@ -60,9 +60,10 @@ def segmented(item, points):
     return segmented(item, points[:cut]) + segmented(item, points[cut:])
 
 
-def test_thinning_equals_one_pass_over_each_series(spark, site):
+@result_of(series.deadband_thinning)
+def test_thinning_equals_one_pass_over_each_series(result, site):
     wanted = thinned(plain.series_of(table_rows(site, "stored_readings")))
-    assert_same_rows(series.deadband_thinning(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
 def test_thinning_carries_its_band_across_many_days(spark, configure):
@@ -81,14 +82,15 @@ def test_thinning_carries_its_band_across_many_days(spark, configure):
     assert_same_rows(deadband_thinning(points_frame(spark, all_series)), thinned(all_series))
 
 
-def test_segments_equal_trying_every_cut(spark, site):
+@result_of(series.level_shift_segments)
+def test_segments_equal_trying_every_cut(result, site):
     wanted = [
         segment
         for item, points in plain.series_of(table_rows(site, "stored_readings")).items()
         for _, day in groupby(points, lambda point: point[0].date())
         for segment in segmented(item, list(day))
     ]
-    assert_same_rows(series.level_shift_segments(spark, site), wanted)
+    assert_same_rows(result, wanted)
 
 
 def test_the_earliest_of_two_equal_cuts_is_taken(spark):

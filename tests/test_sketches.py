@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugelake.queries import store
 from gaugelake.reports.sketches import frequent_values
 from tests.support import plain
-from tests.support.rows import readings_frame, rows_of, table_rows
+from tests.support.rows import readings_frame, result_of, rows_of, table_rows
 
 
 def assert_frequent(reported, counts):
@@ -19,12 +19,13 @@ def assert_frequent(reported, counts):
         assert abs(estimate - counts[value]) <= 0.0005 * n_values
 
 
-def test_quantiles_are_own_numbers_near_the_right_rank(spark, site):
+@result_of(store.approx_value_quantiles)
+def test_quantiles_are_own_numbers_near_the_right_rank(result, site):
     numbers = defaultdict(list)
     for _, item, value, *_ in table_rows(site, "stored_readings"):
         if plain.is_numeric(value):
             numbers[item].append(float(value))
-    rows = rows_of(store.approx_value_quantiles(spark, site))
+    rows = rows_of(result)
     assert sorted(row[:2] for row in rows) == sorted((item, len(values)) for item, values in numbers.items())
     for item, n, *estimates in rows:
         ordered = sorted(numbers[item])
@@ -33,23 +34,25 @@ def test_quantiles_are_own_numbers_near_the_right_rank(spark, site):
             assert first <= last and first - 0.01 * n - 1 <= share * n <= last + 0.01 * n + 1
 
 
-def test_distinct_counts_are_within_five_percent(spark, site):
+@result_of(store.approx_distinct_keys)
+def test_distinct_counts_are_within_five_percent(result, site):
     keys = [row[:2] for row in table_rows(site, "stored_readings")]
     keys += [(plain.parse_time(row[1]), row[2]) for row in table_rows(site, "staged_readings")]
     periods = defaultdict(list)
     for time, item in keys:
         for period in (time.isoformat()[:7], time.isoformat()[:4], "all") if time else ():
             periods[period].append((time, item))
-    rows = rows_of(store.approx_distinct_keys(spark, site))
+    rows = rows_of(result)
     assert sorted(row[:2] for row in rows) == sorted((period, len(pooled)) for period, pooled in periods.items())
     for period, _, *estimates in rows:
         for estimate, values in zip(estimates, [periods[period], *zip(*periods[period])]):
             assert abs(estimate - len(set(values))) <= max(2, 0.05 * len(set(values)))
 
 
-def test_frequent_values_are_found(spark, site):
+@result_of(store.approx_frequent_values)
+def test_frequent_values_are_found(result, site):
     counts = Counter(row[2] for row in table_rows(site, "stored_readings") if row[2] is not None)
-    assert_frequent(dict(rows_of(store.approx_frequent_values(spark, site))), counts)
+    assert_frequent(dict(rows_of(result)), counts)
 
 
 def test_values_on_the_threshold_survive_a_flood_of_distinct_ones(spark):
