@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugelake.schema import HEADER_LINES, ITEM_SEPARATOR
 
 ITEM_PIECES = ("item_id", "item_name", "item_unit")
-UNNAMED_PREFIX = "column_"
+UNNAMED_ITEM = "column_%d"
 EDGE_SPACE_PATTERN = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
@@ -56,10 +56,9 @@ def header_items(pieces: Column) -> Column:
 
 def column_items(named: Column, width: Column) -> Column:
     """The items of columns 2 to ``width``: those ``named`` by the header, then ``column_N``."""
-    return F.transform(
-        F.array_repeat(F.lit(UNNAMED_PREFIX), F.greatest(width - 1, F.lit(0))),
-        lambda prefix, index: F.coalesce(F.get(named, index), F.concat(prefix, (index + 2).cast("string"))),
-    )
+    numbers = F.sequence(F.lit(2), F.greatest(width, F.lit(2)))
+    items = F.zip_with(named, numbers, lambda item, number: F.coalesce(item, F.format_string(UNNAMED_ITEM, number)))
+    return F.slice(items, 1, F.greatest(width - 1, F.lit(0)))
 
 
 def split_item(item: Column) -> Column:

@@ -60,7 +60,8 @@ class PartnerModel:
         predictor has a plausible point.
         """
         vote = F.col("intercept") + F.col("slope") * F.col("reading_number")
-        voters = self.lines.join(rows, day()).where(_is_plausible())
+        # With the rows of a moment in one task, their votes are added up before they are shuffled.
+        voters = self.lines.join(rows.hint("rebalance", *MOMENT), day()).where(_is_plausible())
         votes = voters.select(F.col("target").alias("item"), *MOMENT, "weight", "uncertainty", vote.alias("estimate"))
         asked = rows.select("item", *MOMENT, "reading_number", F.lit(True).alias("is_asked"))
         ballots = asked.unionByName(votes, allowMissingColumns=True)

@@ -33,7 +33,7 @@ def merge_lines(
     The winner is that of ``merge_latest``; ``precedence`` may use ``read_order``. Values take the type of the stored
     ones. The result comes clustered by month.
     """
-    pooled = with_month(pool(_as_lines(stored), lines.select(*LINE)))
+    pooled = pool(_as_lines(stored), with_month(lines.select(*LINE)))
     if not crowded_months:
         return _merge_cells(pooled.repartitionByRange(*TIME), precedence)
     is_crowded = in_months(crowded_months)
@@ -45,7 +45,7 @@ def _as_lines(stored: DataFrame) -> DataFrame:
     """Stored rows as lines of one item. A store that a stream keeps also remembers each row's ``read_order``."""
     order = F.col("read_order") if "read_order" in stored.columns else F.lit(None).cast(READ_ORDER_TYPE)
     kept = (F.array("item").alias("items"), F.col("reading_value").alias("stored_value"), order.alias("stored_order"))
-    return stored.select("reading_time", "source_file", "created_at", *kept)
+    return stored.select(*TIME, "source_file", "created_at", *kept)
 
 
 def _merge_cells(pooled: DataFrame, precedence: Sequence[Column]) -> DataFrame:

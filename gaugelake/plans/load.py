@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.operators.line_merge import merge_lines
 from gaugelake.operators.merge import input_order
+from gaugelake.operators.months import with_month
 from gaugelake.operators.reshape import unpivot
 from gaugelake.plans.intake import Intake, LoadReport
 from gaugelake.schema import EXPORT, KEY, MONTH, READING
@@ -93,6 +94,6 @@ def read_batch(
     intake = Intake(list_files(spark, input_dir, settings.recursive), settings)
     intake.check()
     lines = intake.lines.withColumn("created_at", load_stamp(created_at))
-    nothing_stored = unpivot(lines).select(*READING).limit(0)
+    nothing_stored = with_month(unpivot(lines).select(*READING)).where(F.lit(False))
     batch = merge_lines(nothing_stored, lines, input_order("read_order", settings.keep), intake.crowded_months())
     return batch.select(*READING, *MONTH).orderBy(*MONTH, *KEY)

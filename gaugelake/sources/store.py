@@ -73,6 +73,11 @@ class ReadingStore(MonthlyTable):
         self.rewrite_months(current_rows(self._read_for_rewrite(months)))
 
     def _read_for_rewrite(self, months: Collection[Month] | None) -> DataFrame:
-        """Parquet files of some other table would read as nulls and be merged away, so they fail the job instead."""
-        item = F.coalesce("item", F.raise_error(f"{self.folder} holds rows without an item"))
-        return self.read(months).drop(*MONTH).withColumn("item", item)
+        """Rows that a rewrite would turn into lost data fail the job instead.
+
+        Another table's files would read as nulls and be merged away. A misfiled row would overwrite its proper month.
+        """
+        time, (year, month) = F.col("reading_time"), map(F.col, MONTH)
+        belongs = F.col("item").isNotNull() & year.eqNullSafe(F.year(time)) & month.eqNullSafe(F.month(time))
+        complaint = F.raise_error(f"{self.folder} holds rows without an item, or in the folder of another month")
+        return self.read(months).withColumn("item", F.when(belongs, F.col("item")).otherwise(complaint))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugelake import read_batch
 from gaugelake.operators.reshape import body_lines, parse_blocks, unpivot
 from gaugelake.plans.export import export_wide, transcode
+from gaugelake.reports.exports import infer_column_types
 from gaugelake.reports.folder import archive_inventory
 from gaugelake.settings import EVERY_EXPORT
 from gaugelake.sources import decoding
@@ -69,6 +70,13 @@ def test_a_long_export_is_shared_among_tasks(spark, tmp_path, configure):
     assert sum(shares) == 20_000 and max(shares) < 5000
 
 
+def test_an_export_with_thousands_of_columns_is_read(spark, tmp_path):
+    header = ["".join(f",{piece}{n % 2500}" for n in range(3000)) for piece in "abc"]
+    wide = plain.Export("a_USER.csv", 0, "", None, export("2025/01/01 00:00:00" + ",1" * 3005, header=header))
+    types = infer_column_types(list_files(spark, write_folder(tmp_path, {wide.path: wide.data})))
+    assert_same_rows(types.select("column_no", "item"), [cell[1:3] for cell in wide.cells()])
+
+
 def test_lines_meet_their_header_without_a_join(spark, tmp_path):
     files = list_files(spark, write_folder(tmp_path, {f"{n}.csv": export() for n in range(30)}))
     plan = unpivot(parse_blocks(scan_exports(files, EVERY_EXPORT)))._jdf.queryExecution().executedPlan().toString()
