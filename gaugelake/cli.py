@@ -18,10 +18,16 @@ from gaugelake.sources.store import ReadingStore
 from gaugelake.streaming.loads import load_arriving_files, watch_folder
 from gaugelake.streaming.runner import start
 
+CHOICE_HELP = {
+    "last_column": "drop: always drop an export's last column; auto: only if the header doesn't name it",
+    "keep": "which of a batch's readings for one time and item survives",
+    "on_fault": "whether a corrupt archive or faulty line refuses the load or is quarantined",
+}
+
 
 def _settings(options: argparse.Namespace) -> LoadSettings:
-    choices = {name: getattr(options, name) for name in CHOICES}
-    return LoadSettings(tuple(options.patterns), tuple(options.encodings), options.recursive, **choices)
+    chosen = {name: getattr(options, name) for name in (*CHOICES, "recursive", "any_suffix")}
+    return LoadSettings(tuple(options.patterns), tuple(options.encodings), **chosen)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -56,8 +62,10 @@ def _add_load_options(command: argparse.ArgumentParser, defaults: LoadSettings)
     command.add_argument("--patterns", nargs="+", default=DEFAULT_NAME_PATTERNS, help="texts to find in names")
     command.add_argument("--encodings", nargs="+", default=DEFAULT_ENCODINGS, help="encodings, in the order to try")
     command.add_argument("--recursive", action="store_true", help="read subfolders too")
+    command.add_argument("--any-suffix", action="store_true", help="read every matching file as a CSV export")
     for name, choices in CHOICES.items():
-        command.add_argument(f"--{name.replace('_', '-')}", choices=choices, default=getattr(defaults, name))
+        flag = f"--{name.replace('_', '-')}"
+        command.add_argument(flag, choices=choices, default=getattr(defaults, name), help=CHOICE_HELP[name])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -79,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = add("watch", _watch, "input_dir", "store_dir", "checkpoint_dir", "quarantine_dir")
     _add_load_options(watch, SKIP_FAULTS)
-    watch.add_argument("--every", help="keep running and look for new files at this interval, such as '1 minute'")
+    watch.add_argument("--every", help="keep running and look for new files at this interval, such as '1 hour'")
 
     add("compact", _compact, "store_dir")
     expiry = add("expire", _expire, "store_dir", "archive_dir")

@@ -6,24 +6,25 @@ from pyspark.sql import functions as F
 from gaugelake.functions.cells import cell_text, has_open_quote, split_cells
 from gaugelake.functions.items import column_items, header_items, header_pieces
 from gaugelake.functions.times import parse_time
-from gaugelake.schema import CORRUPT_ARCHIVE, DECODED, EXPORT, HEADER_LINES, UNDECODABLE
+from gaugelake.schema import DECODED, EXPORT, HEADER_LINES
 
 READ_ORDER_TYPE = "struct<is_zipped: boolean, file_path: string, member_no: int, line_no: bigint, column_no: int>"
 
 
+def export_width() -> Column:
+    """The number of cells in the first body line of a block's export; 0 if it has none."""
+    first_line = F.col("first_body_line")
+    return F.when(first_line.isNull(), 0).otherwise(F.size(split_cells(first_line)))
+
+
 def with_layout(blocks: DataFrame, last_column: str = "drop") -> DataFrame:
     """Work out each decoded export's columns, once per block.
 
     Adds ``width``, ``named_items`` (what the header names), ``body_items`` (the items of columns 2 to the width) and
     ``items`` (those of them that ``last_column`` keeps).
     """
-    first_line, width = F.col("first_body_line"), F.col("width")
-    measured = blocks.where(F.col("status") == DECODED).withColumns(
-        {
-            "named_items": header_items(header_pieces(F.col("head"))),
-            "width": F.when(first_line.isNull(), 0).otherwise(F.size(split_cells(first_line))),
-        }
-    )
+    decoded, width = blocks.where(F.col("status") == DECODED), F.col("width")
+    measured = decoded.withColumns({"named_items": header_items(header_pieces(F.col("head"))), "width": export_width()})
     named = measured.withColumn("body_items", column_items(F.col("named_items"), width))
     keeps_last = F.lit(last_column == "auto") & (width <= F.size("named_items") + 1)
     n_items = F.greatest(width - F.when(keeps_last, 1).otherwise(2), F.lit(0))
@@ -86,19 +87,3 @@ def export_order() -> list[Column]:
 def read_order() -> Column:
     """A cell's place in the order in which a load reads, as one sortable value."""
     return F.struct(*export_order(), "line_no", "column_no")
-
-
-def file_faults(blocks: DataFrame) -> DataFrame:
-    """Corrupt archives and undecodable exports, in the columns of ``line_faults``."""
-    return blocks.where(F.col("status").isin(CORRUPT_ARCHIVE, UNDECODABLE)).select(
-        *EXPORT,
-        F.lit(0).cast("long").alias("line_no"),
-        F.col("status").alias("fault"),
-        F.lit(None).cast("string").alias("line_text"),
-    )
-
-
-def line_faults(lines: DataFrame) -> DataFrame:
-    """The faulty lines with their place. As in ``unpivot``, exploding takes the place of a filter."""
-    fault = F.explode(F.when(F.col("fault").isNotNull(), F.array("fault"))).alias("fault")
-    return lines.select(*EXPORT, "line_no", fault, "line_text")

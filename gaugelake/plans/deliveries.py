@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.paths import folder_name
 from gaugelake.operators.reshape import parse_blocks
+from gaugelake.operators.verdicts import faults
 from gaugelake.plans.intake import Intake
 from gaugelake.plans.load import Stamp, upsert_lines
 from gaugelake.schema import EXPORT, UNDECODABLE
@@ -34,7 +35,7 @@ def load_deliveries(
     with Scratch(store.spark) as scratch:
         intake = Intake(files, settings, scratch)
         causes = (
-            quarantine.add(intake.faults(), "faults")
+            quarantine.add(faults(intake.blocks), "faults")
             .where(F.col("fault") != UNDECODABLE)
             .groupBy(_delivery().alias("delivery"))
             .agg(F.count("*").alias("n_faults"), F.min(F.struct(*EXPORT, "line_no", "fault")).alias("first"))

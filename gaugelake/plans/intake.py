@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import month_columns
-from gaugelake.operators.reshape import file_faults, line_faults, parse_blocks
-from gaugelake.schema import CORRUPT_ARCHIVE, DECODED, EXPORT, UNDECODABLE, Month
+from gaugelake.operators.reshape import parse_blocks
+from gaugelake.operators.verdicts import faults, is_file, verdicts
+from gaugelake.schema import DECODED, EXPORT, SOUND, UNDECODABLE, UNMATCHED, Month
 from gaugelake.settings import LoadSettings
-from gaugelake.sources.exports import is_opening, scan_exports
+from gaugelake.sources.exports import scan_exports
 from gaugelake.sources.side_table import SideTable
 from gaugelake.workspace import LONG_ROWS, Scratch
 
 log = logging.getLogger(__name__)
 
-SOUND = "sound"
 CROWDED_CELLS = 200_000
 
 
@@ -69,14 +69,14 @@ class Intake:
         scratch = scratch or Scratch(files.sparkSession)
         self.settings = settings
         self.blocks = scratch.table(scan_exports(files, settings), **LONG_ROWS)
-        self.lines = parse_blocks(self.blocks, settings.last_column)
 
-    def faults(self) -> DataFrame:
-        return file_faults(self.blocks).unionByName(line_faults(self.lines))
+    def lines(self) -> DataFrame:
+        """The checked body lines, each with its export's items."""
+        return parse_blocks(self.blocks, self.settings.last_column)
 
     def months(self) -> set[Month]:
         """The months in which the sound lines fall."""
-        return {tuple(row.month) for row in self._tally if row.kind == SOUND}
+        return {tuple(row.month) for row in self._tally if row.verdict == SOUND}
 
     def crowded_months(self) -> set[Month]:
         """The months in which some one time has more cells than a single task should get."""
@@ -85,37 +85,35 @@ class Intake:
     def check(self, quarantine: SideTable = SideTable()) -> LoadReport:
         """Add all faults to ``quarantine``, and raise ``LoadRefused`` if the settings don't allow skipping them."""
         counts, firsts = Counter(), {}
-        for row in sorted(self._tally, key=lambda row: row.first or ()):
-            counts[row.kind] += row.n
-            firsts.setdefault(row.kind, row.first)
-        faults = {kind: FaultCount(counts[kind], *firsts[kind]) for kind in counts.keys() - {DECODED, SOUND}}
+        for row in self._tally:
+            counts[row.verdict] += row.n
+            if row.verdict not in (SOUND, DECODED, UNMATCHED):
+                firsts[row.verdict] = min(row.first, firsts.get(row.verdict, row.first))
+        found = {kind: FaultCount(counts[kind], *first) for kind, first in firsts.items()}
 
         quarantined = None
-        if faults:
-            has_faulty_lines = any(fault.line_no for fault in faults.values())
-            quarantined = quarantine.add(self.faults() if has_faulty_lines else file_faults(self.blocks), "faults")
-        report = LoadReport(counts[DECODED], counts[SOUND], faults, quarantined)
-        if self.settings.on_fault == "refuse" and faults.keys() - {UNDECODABLE}:
+        if found:
+            has_faulty_lines = any(fault.line_no for fault in found.values())
+            suspects = self.blocks if has_faulty_lines else self.blocks.where(F.col("status") != DECODED)
+            quarantined = quarantine.add(faults(suspects), "faults")
+        report = LoadReport(counts[DECODED], counts[SOUND], found, quarantined)
+        if self.settings.on_fault == "refuse" and found.keys() - {UNDECODABLE}:
             raise LoadRefused(report)
-        log.log(logging.WARNING if faults else logging.INFO, "Read %s", report)
+        log.log(logging.WARNING if found else logging.INFO, "Read %s", report)
         return report
 
     @cached_property
     def _tally(self) -> list[Row]:
-        """One row per status of a file, and per verdict on a line and month, from a single pass."""
-        files = self.blocks.where(is_opening(DECODED, UNDECODABLE, CORRUPT_ARCHIVE))
-        opened = files.select(F.col("status").alias("kind"), *EXPORT, F.lit(0).alias("line_no"))
-        verdict = F.coalesce("fault", F.lit(SOUND)).alias("kind")
-        checked = self.lines.select(verdict, *EXPORT, "line_no", "reading_time", "width")
+        """One row per verdict and month."""
         return (
-            opened.unionByName(checked, allowMissingColumns=True)
-            .groupBy("reading_time", "kind")
+            verdicts(self.blocks)
+            .groupBy("reading_time", "verdict")
             .agg(
                 F.count("*").alias("n"),
-                F.coalesce(F.sum("width"), F.lit(0)).alias("n_cells"),
-                F.min(F.when(F.col("kind") != SOUND, F.struct(*EXPORT, "line_no"))).alias("first"),
+                F.sum(F.when(is_file(), 0).otherwise(F.col("width"))).alias("n_cells"),
+                F.min(F.when(F.col("verdict") != SOUND, F.struct(*EXPORT, "line_no"))).alias("first"),
             )
-            .groupBy("kind", F.struct(*month_columns()).alias("month"))
+            .groupBy("verdict", F.struct(*month_columns()).alias("month"))
             .agg(F.sum("n").alias("n"), F.max("n_cells").alias("most_cells"), F.min("first").alias("first"))
             .collect()
         )

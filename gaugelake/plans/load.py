@@ -61,7 +61,7 @@ def load_files(
     with Scratch(store.spark) as scratch:
         intake = Intake(files, settings, scratch)
         report = intake.check(quarantine)
-        upsert_lines(intake.lines, intake, store, created_at)
+        upsert_lines(intake.lines(), intake, store, created_at)
     return report
 
 
@@ -83,7 +83,7 @@ def cells_of(files: DataFrame, settings: LoadSettings = LoadSettings(), created_
     """The exports among ``files`` as one long table, before deduplication, with the place of every cell."""
     intake = Intake(files, settings)
     intake.check()
-    cells = unpivot(intake.lines).withColumn("created_at", load_stamp(created_at))
+    cells = unpivot(intake.lines()).withColumn("created_at", load_stamp(created_at))
     return cells.select(*EXPORT, "line_no", "column_no", "time_text", *READING)
 
 
@@ -93,7 +93,7 @@ def read_batch(
     """The batch that ``load_folder`` would upsert: one row per time and item, sorted by both, null times first."""
     intake = Intake(list_files(spark, input_dir, settings.recursive), settings)
     intake.check()
-    lines = intake.lines.withColumn("created_at", load_stamp(created_at))
+    lines = intake.lines().withColumn("created_at", load_stamp(created_at))
     nothing_stored = with_month(unpivot(lines).select(*READING)).where(F.lit(False))
     batch = merge_lines(nothing_stored, lines, input_order("read_order", settings.keep), intake.crowded_months())
     return batch.select(*READING, *MONTH).orderBy(*MONTH, *KEY)

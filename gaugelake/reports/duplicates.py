@@ -54,8 +54,8 @@ def _fingerprint(member: str) -> Column:
 
 def _file_sets(rows: DataFrame) -> DataFrame:
     """One row per file and distinct set of files that share a key. Overlaps repeat the same set for many keys."""
-    valued = rows.where(F.col("reading_time").isNotNull() & F.col("reading_value").isNotNull())
-    holders = valued.select(*KEY, "source_file").distinct()
+    has_time, has_item, has_value = (F.col(name).isNotNull() for name in (*KEY, "reading_value"))
+    holders = rows.where(has_time & has_item & has_value).select(*KEY, "source_file").distinct()
     keys = holders.groupBy(*KEY).agg(
         _fingerprint("source_file").alias("file_set"),
         F.count("*").alias("n_files"),

@@ -8,22 +8,14 @@ from gaugelake.operators.lookup import Lookup, salt
 from gaugelake.operators.merge import current_rows, same_key
 from gaugelake.operators.months import in_months
 from gaugelake.operators.ordering import number_rows
-from gaugelake.operators.reshape import body_lines, export_order, unpivot
+from gaugelake.operators.reshape import export_order, unpivot
 from gaugelake.operators.tally import count_flags
+from gaugelake.operators.verdicts import faults, is_file, verdicts
 from gaugelake.plans.intake import Intake
-from gaugelake.schema import (
-    ARCHIVE_SUFFIX,
-    CORRUPT_ARCHIVE,
-    DECODED,
-    EXPORT,
-    EXPORT_SUFFIX,
-    KEY,
-    UNDECODABLE,
-    UNMATCHED,
-)
+from gaugelake.schema import ARCHIVE_SUFFIX, CORRUPT_ARCHIVE, DECODED, EXPORT, EXPORT_SUFFIX, KEY, SOUND, UNDECODABLE
 from gaugelake.settings import ALL_FOLDERS, EVERY_EXPORT, LoadSettings
 from gaugelake.sources.archives import corrupt_archives, scan_archives
-from gaugelake.sources.exports import is_in_reach, is_opening
+from gaugelake.sources.exports import is_in_reach, is_opening, scan_exports
 from gaugelake.sources.side_table import SideTable
 from gaugelake.workspace import materialize
 
@@ -43,19 +35,20 @@ def load_manifest(files: DataFrame, settings: LoadSettings = LoadSettings()) ->
     """A dry run: for each file and archive entry, why a load passes it over, or as which export it reads it."""
     entries = materialize(scan_archives(files.where(is_in_reach(settings))).select(*EXPORT, "member_path"))
     corrupt = corrupt_archives(entries).withColumn("is_corrupt", F.lit(True))
-    is_file, is_corrupt = F.col("member_no") == 0, F.col("is_corrupt").isNotNull()
-    listed = files.select("file_path", F.lit(0).alias("member_no")).unionByName(entries.where(~is_file), True)
+    is_entry, is_corrupt = F.col("member_no") > 0, F.col("is_corrupt").isNotNull()
+    outer = files.select("file_path", F.lit(0).alias("member_no"))
+    listed = outer.unionByName(entries.where(is_entry), allowMissingColumns=True)
 
     name = F.coalesce("member_path", base_name(F.col("file_path")))
     decision = (
         F.when(~is_in_reach(settings), "subfolder")
         .when(is_corrupt, "corrupt")
-        .when(is_file & name.endswith(ARCHIVE_SUFFIX), "archive")
+        .when(~is_entry & name.endswith(ARCHIVE_SUFFIX), "archive")
         .when(~name.endswith(EXPORT_SUFFIX), "suffix")
         .when(~matches_any(name, settings.name_patterns), "name")
         .otherwise("load")
     )
-    present = listed.join(corrupt, "file_path", "left").where(is_file | ~is_corrupt)
+    present = listed.join(corrupt, "file_path", "left").where(~(is_entry & is_corrupt))
     decided = present.select(*EXPORT, "member_path", decision.alias("decision"))
     is_loaded = F.col("decision") == "load"
     numbered = number_rows(decided, [~is_loaded, *export_order()], "load_order")
@@ -68,43 +61,42 @@ def ingest_counts(files: DataFrame, settings: LoadSettings = LoadSettings()) ->
     archive_path = F.when(path.endswith(ARCHIVE_SUFFIX), path).otherwise(LOOSE_FILES).alias("archive_path")
     loose_row = files.sparkSession.range(1, numPartitions=1).select(F.lit(LOOSE_FILES).alias("file_path"))
     listed = files.where(is_in_reach(settings)).select("file_path").unionByName(loose_row)
-    blocks = Intake(files, settings).blocks
     opened = {
-        "n_corrupt": is_opening(CORRUPT_ARCHIVE),
-        "n_csv": is_opening(DECODED, UNDECODABLE, UNMATCHED) & (F.col("member_no") > 0),
-        "n_matched": is_opening(DECODED, UNDECODABLE),
-        "n_loaded": is_opening(DECODED),
-        "n_skipped": is_opening(UNDECODABLE),
+        "n_corrupt": is_file(CORRUPT_ARCHIVE),
+        "n_csv": is_file() & (F.col("member_no") > 0),
+        "n_matched": is_file(DECODED, UNDECODABLE),
+        "n_loaded": is_file(DECODED),
+        "n_skipped": is_file(UNDECODABLE),
+        "n_body_lines": ~is_file(),
     }
     counts = count_flags(
         [archive_path],
-        (blocks, opened),
+        (verdicts(scan_exports(files, settings)), opened),
         (listed, {"n_csv": path.endswith(EXPORT_SUFFIX)}),
-        (body_lines(blocks), {"n_body_lines": F.lit(True)}),
     )
     return counts.withColumn("n_corrupt", F.col("n_corrupt") > 0).withColumnRenamed("n_corrupt", "is_corrupt")
 
 
 def validate_deliveries(files: DataFrame, settings: LoadSettings = ALL_FOLDERS) -> DataFrame:
     """Per folder, what it holds and whether an all-or-nothing load would accept it."""
-    intake = Intake(files, settings)
     opened = {
-        "n_corrupt": is_opening(CORRUPT_ARCHIVE),
-        "n_exports": is_opening(DECODED, UNDECODABLE),
-        "n_undecodable": is_opening(UNDECODABLE),
+        "n_corrupt": is_file(CORRUPT_ARCHIVE),
+        "n_exports": is_file(DECODED, UNDECODABLE),
+        "n_undecodable": is_file(UNDECODABLE),
+        "n_sound_lines": F.col("verdict") == SOUND,
+        "n_faulty_lines": ~is_file() & (F.col("verdict") != SOUND),
     }
     counts = count_flags(
         [folder_name(F.col("file_path")).alias("delivery")],
         (files, {"n_files": F.lit(True)}),
-        (intake.blocks, opened),
-        (intake.lines, {"n_sound_lines": F.col("fault").isNull(), "n_faulty_lines": F.col("fault").isNotNull()}),
+        (verdicts(scan_exports(files, settings)), opened),
     )
     return counts.withColumn("accepted", (F.col("n_corrupt") == 0) & (F.col("n_faulty_lines") == 0))
 
 
 def fault_report(files: DataFrame, settings: LoadSettings = EVERY_EXPORT) -> DataFrame:
     """Every corrupt archive, undecodable export and faulty line, with its place and the reason."""
-    return Intake(files, settings).faults()
+    return faults(scan_exports(files, settings))
 
 
 def reconcile(files: DataFrame, readings: DataFrame, settings: LoadSettings = LoadSettings()) -> DataFrame:
@@ -113,7 +105,7 @@ def reconcile(files: DataFrame, readings: DataFrame, settings: LoadSettings = Lo
     Only the months in which the exports fall are read from the store.
     """
     intake = Intake(files, settings)
-    cells = unpivot(intake.lines).where(F.col("reading_value").isNotNull()).select(*EXPORT, *KEY, "reading_value")
+    cells = unpivot(intake.lines()).where(F.col("reading_value").isNotNull()).select(*EXPORT, *KEY, "reading_value")
     current = current_rows(readings.where(in_months(intake.months())))
     stored = current.select(*KEY, F.col("reading_value").alias("stored_value"), F.lit(True).alias("is_found"))
     is_found, is_same = F.col("is_found").isNotNull(), F.col("reading_value").eqNullSafe(F.col("stored_value"))

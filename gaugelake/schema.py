@@ -17,4 +17,7 @@ UNMATCHED = "unmatched"
 UNDECODABLE = "undecodable"
 CORRUPT_ARCHIVE = "corrupt_archive"
 
+# A body line without a fault.
+SOUND = "sound"
+
 Month = tuple[int, int] | tuple[None, None]

@@ -52,9 +52,8 @@ def replay(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], n_bat
         instalment = F.pmod(F.xxhash64(*table.columns), F.lit(n_batches))
         table.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(str(waiting))
         partitions = max(waiting.n_bytes() // BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
-        for number in range(n_batches):
-            for file in (waiting / f"instalment={number}").children():
-                file.rename(arrived / f"{number}-{file.name}")
-            if arrived.exists():
-                stream = spark.readStream.schema(table.schema).parquet(str(arrived))
-                start(spark, job(stream), scratch.folder / "checkpoint", partitions=partitions).awaitTermination()
+        folders = [folder for folder in waiting.children() if folder.name.startswith("instalment=")]
+        for number, folder in enumerate(folders):
+            folder.rename(arrived / str(number))
+            stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(str(arrived))
+            start(spark, job(stream), scratch.folder / "checkpoint", partitions=partitions).awaitTermination()

@@ -70,6 +70,14 @@ def test_loose_files_are_read_before_archives(load, store, keep, winner):
     assert values(store) == [winner]
 
 
+def test_stored_files_are_sorted_after_a_first_and_a_later_load(load, tmp_path):
+    for minute in (1, 0):
+        load({"a_USER.csv": export(*(f"2025/03/22 13:{minute}:{second * 7 % 60},1,2,,3,,4," for second in range(60)))})
+        for path in tmp_path.rglob("*.parquet"):
+            keys = [row[:2] for row in rows_of(pq.ParquetFile(path).read())]
+            assert keys == sorted(keys)
+
+
 def test_the_newest_load_wins_even_with_a_null_and_an_older_one_loses(load, store):
     load({"a_USER.csv": reading("1")}, created_at=LATE)
     load({"a_USER.csv": reading("2")}, created_at=EARLY)
