@@ -1,58 +1,58 @@
-"""Merging export lines with stored rows, in a single shuffle of whole lines.
+"""Turning export lines and stored rows into one row per key. Each month takes one of two routes to the same result.
 
-Rows compete only if they have the same time, and all cells of a line share theirs. So lines and stored rows are
-shuffled by ranges of time, and the lines are unpivoted afterwards. A line is far smaller than its readings, and the
-same ranges and one sort serve to deduplicate, to merge and to lay out the store's files.
+*By line.* Readings compete only if they have the same time, and all cells of a line share theirs. So whole lines are
+shuffled by ranges of time and unpivoted afterwards. A line is far smaller than its readings, and one shuffle and one
+sort both deduplicate and lay out the store's files. This suits the bulk of a first load or backfill.
 
-A range can't be narrower than one time. Months in which a single time is crowded, such as the month of the lines
-without a time, are therefore unpivoted first and merged cell by cell, which collapses the copies before the shuffle.
+*By cell.* Lines are unpivoted first, and copies of a key collapse before they are shuffled. This suits months in which
+ranges would be uneven: where one time is crowded, or where single stored rows mix with lines of many cells.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.values import cast_value
-from gaugelake.operators.merge import newest, pool
+from gaugelake.operators.merge import best_per_key, merge_latest
 from gaugelake.operators.months import cluster_by_month, in_months, with_month
-from gaugelake.operators.reshape import READ_ORDER_TYPE, read_order, unpivot
-from gaugelake.schema import EXPORT, MONTH, READING, Month
-
-LINE = (*EXPORT, "line_no", "source_file", "created_at", "reading_time", "fault", "items", "cells")
+from gaugelake.operators.reshape import read_order, unpivot
+from gaugelake.schema import MONTH, READING, Month
 
 # The month adds nothing to the order of times, but it tells Spark that the rows are sorted for the store's folders.
 TIME = (*MONTH, "reading_time")
 
 
-def merge_lines(
-    stored: DataFrame, lines: DataFrame, precedence: Sequence[Column], crowded_months: Collection[Month]
-) -> DataFrame:
-    """One row per key, from ``stored`` readings and checked ``lines`` that have a ``created_at``.
+class Routes(NamedTuple):
+    """The months of a load, by their route. A month with stored rows must go ``by_cell``."""
+
+    by_line: set[Month]
+    by_cell: set[Month]
+
+
+def merge_lines(stored: DataFrame, lines: DataFrame, precedence: Sequence[Column], routes: Routes) -> DataFrame:
+    """``merge_latest`` for checked ``lines`` that have a ``created_at``. ``precedence`` may use ``read_order``.
 
-    The winner is that of ``merge_latest``; ``precedence`` may use ``read_order``. Values take the type of the stored
-    ones. The result comes clustered by month.
+    Values take the type of the stored ones, and the result comes clustered by month.
     """
-    pooled = pool(_as_lines(stored), with_month(lines.select(*LINE)))
-    if not crowded_months:
-        return _merge_cells(pooled.repartitionByRange(*TIME), precedence)
-    is_crowded = in_months(crowded_months)
-    by_line = _merge_cells(pooled.where(~is_crowded).repartitionByRange(*TIME), precedence)
-    return by_line.unionByName(cluster_by_month(_merge_cells(pooled.where(is_crowded), precedence)))
-
-
-def _as_lines(stored: DataFrame) -> DataFrame:
-    """Stored rows as lines of one item. A store that a stream keeps also remembers each row's ``read_order``."""
-    order = F.col("read_order") if "read_order" in stored.columns else F.lit(None).cast(READ_ORDER_TYPE)
-    kept = (F.array("item").alias("items"), F.col("reading_value").alias("stored_value"), order.alias("stored_order"))
-    return stored.select(*TIME, "source_file", "created_at", *kept)
-
-
-def _merge_cells(pooled: DataFrame, precedence: Sequence[Column]) -> DataFrame:
-    is_new, value = F.col("is_new"), cast_value(F.col("reading_value"), dict(pooled.dtypes)["stored_value"])
-    by_side = {
-        "reading_value": F.when(is_new, value).otherwise(F.col("stored_value")),
-        "read_order": F.when(is_new, read_order()).otherwise(F.col("stored_order")),
-    }
-    cells = unpivot(pooled).withColumns(by_side).select(*READING, *MONTH, "read_order", "is_new")
-    return newest(cells, precedence, key=[*TIME, "item"])
+    value = cast_value(F.col("reading_value"), dict(stored.dtypes)["reading_value"])
+
+    def readings(some: DataFrame) -> DataFrame:
+        cells = unpivot(some).withColumn("reading_value", value)
+        return cells.select(*READING, *MONTH, read_order().alias("read_order"))
+
+    def by_line(some: DataFrame) -> DataFrame:
+        order = [F.desc("created_at"), *precedence]
+        return best_per_key(readings(some.repartitionByRange(*TIME)), order, [*TIME, "item"])
+
+    def by_cell(some: DataFrame) -> DataFrame:
+        return cluster_by_month(merge_latest(stored, readings(some), precedence))
+
+    dated = with_month(lines)
+    if not routes.by_line:
+        return by_cell(dated)
+    if not routes.by_cell:
+        return by_line(dated)
+    goes_by_line = in_months(routes.by_line)
+    return by_line(dated.where(goes_by_line)).unionByName(by_cell(dated.where(~goes_by_line)), allowMissingColumns=True)

@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import month_columns
+from gaugelake.operators.line_merge import Routes
 from gaugelake.operators.reshape import parse_blocks
 from gaugelake.operators.verdicts import faults, is_file, verdicts
 from gaugelake.schema import DECODED, EXPORT, SOUND, UNDECODABLE, UNMATCHED, Month
@@ -19,7 +21,9 @@ from gaugelake.workspace import LONG_ROWS, Scratch
 
 log = logging.getLogger(__name__)
 
+# A time is crowded if it has more cells than one task should get.
 CROWDED_CELLS = 200_000
+BY_LINE_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -78,9 +82,14 @@ class Intake:
         """The months in which the sound lines fall."""
         return {tuple(row.month) for row in self._tally if row.verdict == SOUND}
 
-    def crowded_months(self) -> set[Month]:
-        """The months in which some one time has more cells than a single task should get."""
-        return {tuple(row.month) for row in self._tally if row.most_cells > CROWDED_CELLS}
+    def routes(self, stored_months: Collection[Month] = ()) -> Routes:
+        """How to merge each month. A second route means more passes over the lines, so it must carry most cells."""
+        crowded = {tuple(row.month) for row in self._tally if row.most_cells > CROWDED_CELLS}
+        cells = {tuple(row.month): row.n_cells for row in self._tally if row.verdict == SOUND}
+        by_line = cells.keys() - crowded - set(stored_months)
+        if sum(cells[month] for month in by_line) < BY_LINE_SHARE * sum(cells.values()):
+            by_line = set()
+        return Routes(by_line, (cells.keys() | crowded) - by_line)
 
     def check(self, quarantine: SideTable = SideTable()) -> LoadReport:
         """Add all faults to ``quarantine``, and raise ``LoadRefused`` if the settings don't allow skipping them."""
@@ -114,6 +123,11 @@ class Intake:
                 F.min(F.when(F.col("verdict") != SOUND, F.struct(*EXPORT, "line_no"))).alias("first"),
             )
             .groupBy("verdict", F.struct(*month_columns()).alias("month"))
-            .agg(F.sum("n").alias("n"), F.max("n_cells").alias("most_cells"), F.min("first").alias("first"))
+            .agg(
+                F.sum("n").alias("n"),
+                F.sum("n_cells").alias("n_cells"),
+                F.max("n_cells").alias("most_cells"),
+                F.min("first").alias("first"),
+            )
             .collect()
         )

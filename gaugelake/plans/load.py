@@ -71,7 +71,11 @@ def upsert_lines(
     """Upsert all or some ``lines`` of an intake. Among equal stamps, ``ranks`` come before the reading order."""
     stamped = lines.withColumn("created_at", load_stamp(created_at))
     precedence = [*ranks, *input_order("read_order", intake.settings.keep)]
-    store.update(intake.months(), lambda stored: merge_lines(stored, stamped, precedence, intake.crowded_months()))
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return merge_lines(stored, stamped, precedence, intake.routes(store.months()))
+
+    store.update(intake.months(), merge)
 
 
 def backfill(files: DataFrame, store: ReadingStore, settings: LoadSettings = SKIP_FAULTS) -> LoadReport:
@@ -95,5 +99,5 @@ def read_batch(
     intake.check()
     lines = intake.lines().withColumn("created_at", load_stamp(created_at))
     nothing_stored = with_month(unpivot(lines).select(*READING)).where(F.lit(False))
-    batch = merge_lines(nothing_stored, lines, input_order("read_order", settings.keep), intake.crowded_months())
+    batch = merge_lines(nothing_stored, lines, input_order("read_order", settings.keep), intake.routes())
     return batch.select(*READING, *MONTH).orderBy(*MONTH, *KEY)

@@ -40,6 +40,10 @@ def delivery_of(path):
     return path.rpartition("/")[0]
 
 
+def in_order(readings):
+    return sorted(readings, key=lambda row: (row[0] is not None, row[0] or datetime.min, row[1]))
+
+
 def grouped(things, key):
     groups = defaultdict(list)
     for thing in things:
@@ -52,13 +56,18 @@ def test_incremental_load(result, inbox, current):
     assert_same_rows(result, plain.load(plain.exports_of(inbox), current))
 
 
-def test_crowded_months_are_merged_cell_by_cell_to_the_same_rows(spark, handmade_site, monkeypatch):
+def test_a_load_that_takes_both_routes_gives_the_same_rows(spark, handmade_site, monkeypatch):
     monkeypatch.setattr(intake, "CROWDED_CELLS", 30)
-    crowded = intake.Intake(Snapshot(spark, handmade_site).inbox(), LoadSettings()).crowded_months()
-    assert crowded == {(None, None), (2025, 3), (2038, 2)}
+    monkeypatch.setattr(intake, "BY_LINE_SHARE", 0)
+    routes = intake.Intake(Snapshot(spark, handmade_site).inbox(), LoadSettings()).routes([(2024, 12)])
+    assert routes.by_line == {(1, 1), (2025, 5), (2025, 6), (2031, 6), (9999, 12)}
+    assert routes.by_cell == {(None, None), (2024, 12), (2025, 3), (2038, 2)}
+
     exports = plain.exports_of(table_rows(handmade_site, "inbox_files"))
     wanted = plain.load(exports, plain.current_rows(table_rows(handmade_site, "stored_readings")))
     assert_same_rows(loads.incremental_load(spark, handmade_site), wanted)
+    batch = plain.load(plain.exports_of(table_rows(handmade_site, "inbox_files"), ["Cond", "USER"]))
+    assert rows_of(loads.folder_to_batch(spark, handmade_site)) == in_order(batch)
 
 
 @result_of(loads.first_load)
@@ -84,9 +93,7 @@ def test_tolerant_load(result, deliveries, current):
 
 @result_of(loads.folder_to_batch)
 def test_folder_to_batch_is_sorted(result, inbox):
-    batch = plain.load(plain.exports_of(inbox, ["Cond", "USER"]))
-    in_order = sorted(batch, key=lambda row: (row[0] is not None, row[0] or datetime.min, row[1]))
-    assert rows_of(result) == in_order
+    assert rows_of(result) == in_order(plain.load(plain.exports_of(inbox, ["Cond", "USER"])))
 
 
 @result_of(loads.monthly_item_counts)
