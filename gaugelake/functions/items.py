@@ -68,9 +68,13 @@ def split_item(item: Column) -> Column:
 
 def item_pieces(item: Column) -> list[Column]:
     """``item_id``, ``item_name`` and ``item_unit``; all null for an item with fewer than two separators."""
-    pieces = split_item(item)
-    is_whole = F.size(pieces) == len(ITEM_PIECES)
-    return [F.when(is_whole, F.get(pieces, index)).alias(name) for index, name in enumerate(ITEM_PIECES)]
+    id_and_name = F.substring_index(item, ITEM_SEPARATOR, 2)
+    pieces = (
+        F.substring_index(item, ITEM_SEPARATOR, 1),
+        F.substring_index(id_and_name, ITEM_SEPARATOR, -1),
+        F.substr(item, F.length(id_and_name) + len(ITEM_SEPARATOR) + 1),
+    )
+    return [F.when(id_and_name != item, piece).alias(name) for piece, name in zip(pieces, ITEM_PIECES)]
 
 
 def is_spacer(item: Column) -> Column:
