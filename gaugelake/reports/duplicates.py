@@ -1,5 +1,7 @@
 """Keys that were delivered more than once, and the files that share them. Both reports take parsed staged rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,27 +69,37 @@ def _file_sets(rows: DataFrame) -> DataFrame:
 
 
 def _neighbours(members: DataFrame, small_set: int) -> DataFrame:
-    """Count for each file the other files in any of its sets.
-
-    Files that are in exactly the same large sets form a cohort, and reach the same files through them. Large sets are
-    therefore counted between cohorts. Small sets add the neighbours that no large set has already counted.
-    """
+    """Count for each file the other files in any of its sets. Only the files of small sets are paired."""
     small, large = members.where(F.col("n_files") <= small_set), members.where(F.col("n_files") > small_set)
     others = small.select("file_set", F.col("source_file").alias("other_file"))
-    near = small.join(others, "file_set").where(F.col("source_file") != F.col("other_file"))
-    near = near.select("source_file", "other_file").distinct()
-    if large.isEmpty():
-        return near.groupBy("source_file").agg(F.count("*").alias("n_neighbours"))
-
-    cohorts = materialize(large.groupBy("source_file").agg(_fingerprint("file_set").alias("cohort")))
-    seats = large.join(cohorts, "source_file").groupBy("file_set", "cohort").agg(F.count("*").alias("size"))
-    meetings = seats.drop("size").join(seats.withColumnRenamed("cohort", "other_cohort"), "file_set")
-    reach = materialize(meetings.select("cohort", "other_cohort", "size").distinct())
-    through_large = cohorts.join(reach.groupBy("cohort").agg((F.sum("size") - 1).alias("n")), "cohort")
-    through_small = (
-        near.join(cohorts, "source_file", "left")
-        .join(cohorts.toDF("other_file", "other_cohort"), "other_file", "left")
-        .join(reach, ["cohort", "other_cohort"], "left_anti")
-    )
-    counts = through_large.select("source_file", "n").union(through_small.select("source_file", F.lit(1)))
+    paired = small.join(others, "file_set").where(F.col("source_file") != F.col("other_file"))
+    pairs = paired.select("source_file", "other_file").distinct().withColumn("n", F.lit(1))
+    counts = pairs if large.isEmpty() else _add_large_sets(pairs, large)
     return counts.groupBy("source_file").agg(F.sum("n").alias("n_neighbours"))
+
+
+def _add_large_sets(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """Each file's neighbours as three counts ``n`` that don't overlap.
+
+    Its largest set counts by its size alone. Its other large sets add whole *cohorts*: the files that are in exactly
+    the same large sets. Last come those of its ``pairs`` that neither has counted.
+    """
+    largest = F.max_by("file_set", F.struct("n_files", "file_set")).alias("largest")
+    facts = (_fingerprint("file_set").alias("cohort"), largest, (F.max("n_files") - 1).alias("n"))
+    through_largest = materialize(large.groupBy("source_file").agg(*facts))
+    cohorts = through_largest.drop("n")
+
+    seats = large.join(cohorts, "source_file").groupBy("file_set", "cohort", "largest").agg(F.count("*").alias("n"))
+    seated = seats.select("file_set", F.col("cohort").alias("other_cohort"), "n")
+
+    def beyond_largest(rows: DataFrame) -> DataFrame:
+        return rows.join(seated.withColumnRenamed("file_set", "largest"), ["largest", "other_cohort"], "left_anti")
+
+    meetings = seats.where(F.col("file_set") != F.col("largest")).drop("n").join(seated, "file_set")
+    reach = materialize(beyond_largest(meetings.drop("file_set").distinct()).drop("largest"))
+    other_cohorts = cohorts.select("source_file", "cohort").toDF("other_file", "other_cohort")
+    placed = pairs.join(cohorts, "source_file", "left").join(other_cohorts, "other_file", "left")
+    through_pairs = beyond_largest(placed).join(reach, ["cohort", "other_cohort"], "left_anti")
+
+    counts = (through_largest, cohorts.join(reach, "cohort"), through_pairs)
+    return reduce(DataFrame.union, (rows.select("source_file", "n") for rows in counts))
