@@ -4,7 +4,8 @@ Key frequencies in text are extremely uneven. A bounded number of the most frequ
 only the others are joined by a shuffle. That is exact for any number of keys, and no shuffled key is hot.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,29 +29,30 @@ KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 def count_keys(texts: DataFrame, keys_of: KeysOf, group: Column | None = None) -> DataFrame:
     """Partial counts ``group``, ``key``, ``n``, for the caller to sum. ``group`` is a non-null int of few values."""
 
+    def counted(held: dict[int, list[np.ndarray]]) -> Iterator[Arrays]:
+        while held:
+            value, keys = held.popitem()
+            keys = np.concatenate(keys)
+            keys.sort()
+            starts = np.flatnonzero(np.append(len(keys) > 0, keys[1:] != keys[:-1]))
+            yield {"group": np.full(len(starts), value), "key": keys[starts], "n": np.diff(starts, append=len(keys))}
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+        held, n_held = defaultdict(list), 0
         for batch in batches:
             for value in pc.unique(batch["group"]).to_pylist():
                 chosen = batch["text"].filter(pc.equal(batch["group"], value))
-                for keys in _gathered(keys_of(chosen[part])[0] for part in slices(chosen)):
-                    distinct, counts = np.unique(keys.view(np.int64), return_counts=True)
-                    yield {"group": np.full(len(distinct), value), "key": distinct, "n": counts}
+                for part in slices(chosen):
+                    held[value].append(keys_of(chosen[part])[0].view(np.int64))
+                    if (n_held := n_held + len(held[value][-1])) >= KEYS_PER_TALLY:
+                        yield from counted(held)
+                        n_held = 0
+        yield from counted(held)
 
     grouped = texts.select((F.lit(0) if group is None else group).cast("int").alias("group"), "text")
     return map_batches(grouped, tally, "group int, key long, n long")
 
 
-def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    held = []
-    for array in arrays:
-        held.append(array)
-        if sum(map(len, held)) >= KEYS_PER_TALLY:
-            joined, held = np.concatenate(held), []
-            yield joined
-    if held:
-        yield np.concatenate(held)
-
-
 def count_training_keys(texts: DataFrame, keys_of: KeysOf, is_training: Column) -> DataFrame:
     """Each ``key`` with ``n``, its count in all texts, and ``n_training``, that in the training texts."""
     partial = count_keys(texts, keys_of, F.coalesce(is_training, F.lit(False)))

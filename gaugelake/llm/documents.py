@@ -12,6 +12,8 @@ from gaugelake.operators.lookup import Lookup
 DOCUMENT = ["doc_no", "variant"]
 LAST_NO = 2**63 - 1
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 
 class Columns:
     """A table's columns under neutral names, so that none of them can clash with a working column."""
@@ -48,7 +50,12 @@ def pick(table: DataFrame, *names: str) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
-    """``doc_id``, the ``DOCUMENT`` columns, a ``text`` that is never null, and the ``others``."""
+    """``doc_id``, the ``DOCUMENT`` columns, a ``text`` that is never null, and the ``others``.
+
+    Unless the session has chosen a size for Arrow batches, this lowers it: both the JVM and Python hold copies of one.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     columns = Columns(docs)
     own = [columns["doc_id"].cast("long").alias("doc_id"), *columns.document(), columns.text().alias("text")]
     return columns.rows.select(*own, *(columns[name].alias(name) for name in others))
