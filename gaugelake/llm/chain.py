@@ -6,7 +6,9 @@ LANE_LENGTH = 48
 TOLERANCE = 1e-7
 
 
-def forward_backward(scores: np.ndarray, transitions: np.ndarray, is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    scores: np.ndarray, transitions: np.ndarray, is_first: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The posterior of each label at each position, and the expected count of each transition.
 
     Args:

@@ -54,7 +54,7 @@ class HuffmanCode:
 
     @cached_property
     def _table(self) -> np.ndarray:
-        """For every bit string of the greatest length: the id that it starts with, above 5 bits for the code's length."""
+        """For every bit string of the greatest length: the id that it starts with, above 5 bits for its length."""
         return np.repeat((self._order << 5 | self.lengths[self._order]).astype(np.uint32), self._shares)
 
     def encode(self, ids: np.ndarray, block_size: int) -> tuple[bytes, np.ndarray]:

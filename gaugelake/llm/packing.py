@@ -21,6 +21,7 @@ from gaugelake.llm.batches import Arrays, explode_texts, map_batches, share
 from gaugelake.llm.documents import Columns, texts_of
 from gaugelake.llm.text import owners_of, ranges
 from gaugelake.llm.tokens import Encoder, to_binary
+from gaugelake.operators.lookup import Lookup
 from gaugelake.workspace import Scratch, materialize
 
 CAPACITY = 4096
@@ -70,8 +71,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
         ahead = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank", "piece_no")
         offset = F.sum("size").over(ahead) - F.col("size")
-        places = materialize(placed.select("piece_no", "sequence_id", offset.alias("offset")))
-    packed = numbered.join(places, "piece_no").select(*columns.neutral, "sequence_id", "offset")
+        places = Lookup(placed.select("piece_no", "sequence_id", offset.alias("offset")), ["piece_no"])
+    packed = places.join(numbered).select(*columns.neutral, "sequence_id", "offset")
     return packed.toDF(*columns.names, "sequence_id", "offset")
 
 

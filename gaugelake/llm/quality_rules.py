@@ -51,7 +51,7 @@ RULES = (
     Rule("plain_words", "n_plain_words > 0.9 * n_words", "n_plain_words < 0.75 * n_words"),
     Rule("capitals", "n_capitals < 0.1 * n_letters", "n_capitals > 0.4 * n_letters"),
     Rule("short_words", "n_short_words / n_words BETWEEN 0.15 AND 0.6", "n_short_words + 2 < 0.08 * n_words"),
-    Rule("sentences", "n_stops / n_words BETWEEN 0.02 AND 0.25", "n_stops > 0.5 * n_words OR n_stops < n_words DIV 200"),
+    Rule("sentences", "n_stops / n_words BETWEEN 0.02 AND 0.25", "2 * n_stops > n_words OR n_stops < n_words DIV 200"),
     Rule("repeated_lines", "n_dup_lines < 0.1 * n_lines AND n_lines > 2", "n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words < 0.05 * n_words", "n_repeat_words > 0.2 * n_words"),
     Rule("vocabulary", "n_distinct_words > 4 * sqrt(n_words)", "n_distinct_words + 3 < 2 * sqrt(n_words)"),

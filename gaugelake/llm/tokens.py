@@ -21,7 +21,7 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class WordMemory:
-    """The ids of the words that a worker has met, by a 64-bit hash of each. It has a fixed size, and restarts when full."""
+    """The ids of the words that a worker has met, by a 64-bit hash of each. Its size is fixed."""
 
     N_SLOTS = 1 << 22
     MAX_IDS = 1 << 24

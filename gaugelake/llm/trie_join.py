@@ -49,7 +49,9 @@ def _node(depth: int) -> Column:
     return F.struct(F.col("value").bitwiseAND(mask).alias("path"), mask.alias("mask"))
 
 
-def _descend_top(values: DataFrame, max_distance: int, max_subtree: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _descend_top(
+    values: DataFrame, max_distance: int, max_subtree: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """Cut the trie into subtrees (``node``, sorted ``values``), and find the pairs ``a``, ``b`` of them to descend."""
     root = values.sparkSession.range(1).toDF("value").select(_node(0).alias("a"), _node(0).alias("b"))
     pairs, members = root, values.select("value", _node(0).alias("node")).limit(0)

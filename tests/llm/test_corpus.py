@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -49,7 +50,8 @@ def write_tables(spark, labels, items):
 def stage_results(spark):
     labels = [*((n, int(n % 4 > 0)) for n in range(100)), *((n, 1) for n in range(9000, 9009))]
     folder, results = write_tables(spark, labels, [(1, ITEM)]), []
-    docs = corpus(spark, [(*row, None, None, row[1] and str(len(row[1])) or None) for row in ROWS], corpus_pipeline.COLUMNS[2:])
+    rows = [(doc_id, text, None, None, None if text is None else str(len(text))) for doc_id, text in ROWS]
+    docs = corpus(spark, rows, corpus_pipeline.COLUMNS[2:])
     for _, stage in corpus_pipeline.STAGES:
         written = materialize(stage(spark, docs, folder))
         results.append(written.collect())
@@ -96,8 +98,9 @@ def test_secret_digests_match_plain_patterns(sample_results):
     patterns = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     texts, rows = by_id("documents", "text"), sample_results[queries.secret_findings]
     for row in rows:
-        matches = ((kind, it, least) for kind, pattern, least in patterns for it in re.finditer(pattern, texts[row.doc_id]))
-        spans = sorted(((kind, *it.span(1)) for kind, it, least in matches if len(it[1]) >= least), key=lambda it: it[1])
+        text = texts[row.doc_id]
+        matches = ((kind, it, least) for kind, pattern, least in patterns for it in re.finditer(pattern, text))
+        spans = sorted(((kind, *it.span(1)) for kind, it, least in matches if len(it[1]) >= least), key=itemgetter(1))
         listed = ["{}:{}:{}".format(*span) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans) and set(listed) <= set(row.spans.split(","))
@@ -107,14 +110,16 @@ def test_secret_digests_match_plain_patterns(sample_results):
 def test_held_out_quality_labels_are_predicted(sample_results):
     labels, rows = by_id("labels", "quality"), sample_results[queries.quality_scores]
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.97
+    held_out = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) > 0.97
 
 
 def test_rules_match_sql_and_agree_with_labels_that_they_never_saw(sample_results):
     labels, rows = by_id("labels", "quality"), sample_results[queries.rule_verdicts]
     expected = duckdb.connect().register("documents", sample("documents")).sql(queries.TEXT_STATISTICS_SQL).fetchall()
     assert bag(row[:6] for row in rows) == bag(expected)
-    assert np.mean([row.kept == labels[row.doc_id] for row in rows if row.doc_id in labels and not row.base_failed]) > 0.98
+    judged = [row for row in rows if row.doc_id in labels and not row.base_failed]
+    assert np.mean([row.kept == labels[row.doc_id] for row in judged]) > 0.98
 
 
 def test_held_out_languages_are_predicted(sample_results):

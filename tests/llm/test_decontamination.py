@@ -37,7 +37,8 @@ def best_score(item, passage):
 
 @job
 def flagged(spark):
-    return flag_contaminated(corpus(spark, ROWS), spark.createDataFrame(BENCHMARK, "item_id long, text string")).collect()
+    benchmark = spark.createDataFrame(BENCHMARK, "item_id long, text string")
+    return flag_contaminated(corpus(spark, ROWS), benchmark).collect()
 
 
 @job

@@ -13,8 +13,8 @@ SYLLABLES = {"aa": "th er on an ing ly", "bb": "sch en ung an ie ö", "cc": "ci
 
 
 def speak(language, seed, n_words):
-    chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES[language].split(), k=chance.randint(1, 4))) for _ in range(n_words))
+    chance, syllables = random.Random(seed), SYLLABLES[language].split()
+    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
 
 
 def language_of(number):

@@ -44,7 +44,7 @@ def packed_lengths(spark):
 def one_sweep(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     spark.conf.set("spark.sql.shuffle.partitions", 9)
-    rows = [*((size, n, n, None) for n, size in enumerate(PIECES)), *((size, n, None, n) for n, size in enumerate(GAPS))]
+    rows = [(size, n, n, None) for n, size in enumerate(PIECES)] + [(size, n, None, n) for n, size in enumerate(GAPS)]
     return packing._match(spark.createDataFrame(rows, packing.STATE), Scratch(spark)).collect()
 
 
