@@ -17,7 +17,7 @@ from gaugelake.operators.lookup import Lookup, salt
 from gaugelake.operators.merge import best_per_key
 from gaugelake.operators.reshape import parse_blocks, unpivot
 from gaugelake.schema import EXPORT, ITEM_SEPARATOR
-from gaugelake.settings import LoadSettings
+from gaugelake.settings import EVERY_EXPORT, LoadSettings
 from gaugelake.sources.exports import scan_exports
 from gaugelake.workspace import materialize
 
@@ -25,19 +25,16 @@ COLUMN = [*EXPORT, "column_no", "item"]
 MAGNITUDE_STEP = 1.1
 UNSEEN_SHARE = 1e-4
 
-# Like a stop word, a token that more items of one logger have than this says nothing about which of them a column is.
-STOP_TOKEN_ITEMS = 256
-
 
 def suggest_items(
-    files: DataFrame, readings: DataFrame, settings: LoadSettings = LoadSettings(), min_fit: float = 0.7
+    files: DataFrame, readings: DataFrame, settings: LoadSettings = EVERY_EXPORT, min_fit: float = 0.7
 ) -> DataFrame:
     """One row per doubtful column of the exports in ``files``, with the item of ``readings`` that its values suggest.
 
     ``problem`` is ``unnamed`` for a column with values but no name, ``unknown`` if the store has no values under its
     name, and ``misnamed`` if most of its values have never occurred under its name. Named columns are only listed if
     another item fits. ``fit`` is the share of the column's values whose token the suggested item has had, and
-    ``confidence`` that item's share of the likelihood among the logger's items. An item is not suggested below
+    ``confidence`` that item's share of the likelihood among the items that fit. An item is not suggested below
     ``min_fit``, nor if another column of the export rightly bears its name.
     """
     cells = unpivot(parse_blocks(scan_exports(files, settings)).withColumn("items", F.col("body_items")))
@@ -45,15 +42,15 @@ def suggest_items(
     named = readings.where(_is_named())
     profiles = materialize(_token_shares(named, ["item"]).join(_loggers(named), "item"))
 
-    own_fit = F.when(F.col("suggested_item") == F.col("item"), F.col("fit")).otherwise(0)
-    standing = {
-        "confidence": F.col("likelihood") / F.sum("likelihood").over(Window.partitionBy(*COLUMN)),
-        "is_doubtful": F.max(own_fit).over(Window.partitionBy(*COLUMN)) < 1 - min_fit,
-        "is_taken": F.max(own_fit).over(Window.partitionBy(*EXPORT, "suggested_item")) >= min_fit,
-    }
-    scores = _score(columns, profiles).withColumns(standing)
-    fitting = scores.where((F.col("fit") >= min_fit) & F.col("is_doubtful") & ~F.col("is_taken"))
-    best = best_per_key(fitting, [F.desc("likelihood"), F.asc("suggested_item")], COLUMN)
+    familiar = columns.join(profiles.select("item", "token"), ["item", "token"], "left_semi")
+    own = materialize(familiar.groupBy(*COLUMN).agg(F.sum("share").alias("fit")))
+    in_doubt = columns.join(own.where(F.col("fit") >= 1 - min_fit), COLUMN, "left_anti")
+    in_doubt = materialize(in_doubt.join(_export_loggers(columns, profiles), list(EXPORT)))
+
+    taken = own.where(F.col("fit") >= min_fit).select(*EXPORT, F.col("item").alias("suggested_item"))
+    fitting = _fitting_items(in_doubt, profiles, min_fit).join(taken, taken.columns, "left_anti")
+    confidence = F.col("likelihood") / F.sum("likelihood").over(Window.partitionBy(*COLUMN))
+    best = best_per_key(fitting.withColumn("confidence", confidence), [F.desc("likelihood"), "suggested_item"], COLUMN)
 
     known = profiles.select("item", F.lit("misnamed").alias("problem")).distinct()
     problem = F.when(~_is_named(), "unnamed").otherwise(F.coalesce("problem", F.lit("unknown")))
@@ -110,24 +107,32 @@ def _export_loggers(columns: DataFrame, profiles: DataFrame) -> DataFrame:
     return winners.select(*EXPORT, "logger")
 
 
-def _score(columns: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Fit and likelihood of each column under the items of its logger.
+def _as_candidates(profiles: DataFrame) -> DataFrame:
+    names = {"item": "suggested_item", "share": "usual_share", "first_date": "used_from", "last_date": "used_to"}
+    return profiles.select("token", *names).withColumnsRenamed(names)
+
+
+def _fitting_items(columns: DataFrame, profiles: DataFrame, min_fit: float) -> DataFrame:
+    """Every item of a column's logger that reaches ``min_fit``, with its fit and likelihood.
+
+    Such an item must have one of the column's rarest tokens, as many as make up more than ``1 - min_fit`` of its
+    values. Only those are used to find candidates, which are then scored on all tokens.
 
     A renamed sensor has the same values under all its names, so names that were in use nearer in time count for more.
     """
-    stop_tokens = profiles.groupBy("logger", "token").count().where(F.col("count") > STOP_TOKEN_ITEMS)
-    candidates = profiles.join(stop_tokens, ["logger", "token"], "left_anti").select(
-        "logger",
-        "token",
-        F.col("item").alias("suggested_item"),
-        F.col("share").alias("usual_share"),
-        F.col("first_date").alias("used_from"),
-        F.col("last_date").alias("used_to"),
-    )
-    matches = columns.join(_export_loggers(columns, profiles), list(EXPORT)).join(candidates, ["logger", "token"])
+    spread = Lookup(profiles.groupBy("logger", "token").count(), ["logger", "token"])
+    rarest_first = Window.partitionBy(*COLUMN).orderBy(F.asc_nulls_first("count"), "token")
+    covered_before = F.sum("share").over(rarest_first) - F.col("share")
+    ordered = spread.join(columns, salt(*COLUMN), "left").withColumn("covered", covered_before)
+    probes = ordered.where(F.col("covered") <= 1 - min_fit + 1e-9).select(*COLUMN, "logger", "token")
+    holders = Lookup(profiles.select("logger", "token", F.col("item").alias("suggested_item")), ["logger", "token"])
+    pairs = holders.join(probes, salt(*COLUMN)).select(*COLUMN, "suggested_item").distinct()
+
+    matches = pairs.join(columns, COLUMN).join(_as_candidates(profiles), ["suggested_item", "token"])
     days_apart = F.greatest(F.datediff("first_date", "used_to"), F.datediff("used_from", "last_date"), F.lit(0))
     evidence = F.sum(F.col("share") * F.log1p(F.col("usual_share") / UNSEEN_SHARE))
-    return matches.groupBy(*COLUMN, "suggested_item").agg(
+    scores = matches.groupBy(*COLUMN, "suggested_item").agg(
         F.least(F.sum("share"), F.lit(1.0)).alias("fit"),
         (F.exp(evidence) / F.sqrt(1 + F.min(days_apart))).alias("likelihood"),
     )
+    return scores.where(F.col("fit") >= min_fit)

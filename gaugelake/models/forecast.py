@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.times import time_literal
 from gaugelake.operators.lookup import Lookup
-from gaugelake.operators.ordering import carry_forward
 from gaugelake.operators.tasks import map_records
 from gaugelake.series.points import day
 from gaugelake.workspace import materialize
@@ -28,7 +27,7 @@ RIDGE = 2.0
 
 def forecast_next_values(points: DataFrame, start: datetime, min_points: int = 50) -> DataFrame:
     """Predict every point from ``start`` on, for the items with ``min_points`` points to learn from before it."""
-    examples = materialize(_with_lags(points))
+    examples = materialize(with_lags(points))
     is_training = F.col("reading_time") < time_literal(start)
     models = Lookup(_fit(examples.where(is_training), min_points), ["item"])
     correction = sum(F.col("weights")[index] * (F.col(lag) - _level()) for index, lag in enumerate(LAGS))
@@ -37,14 +36,25 @@ def forecast_next_values(points: DataFrame, start: datetime, min_points: int = 5
     )
 
 
-def _with_lags(points: DataFrame) -> DataFrame:
-    """Each point with the numbers before it. Where a day has too few, the oldest one known is repeated."""
-    daily = points.select("item", day().alias("day"), "reading_time", "reading_number")
-    lagged = carry_forward(daily, "item", "day", "reading_time", F.col("reading_number"), LAGS[0])
+def with_lags(points: DataFrame) -> DataFrame:
+    """Each point with the numbers before it, however long ago. At the start of a series the oldest one is repeated.
+
+    Points look back within their day. Only the last few numbers of each day take part in the pass along the series.
+    """
+    number, n_lags = F.col("reading_number"), len(LAGS)
+    daily = points.select("item", day().alias("day"), "reading_time", number)
+    # With this filter stated, the join infers none for just one of its sides, and both can share the shuffle.
+    daily = daily.where(F.col("item").isNotNull() & F.col("day").isNotNull()).repartition("item", "day")
     in_day = Window.partitionBy("item", "day").orderBy("reading_time")
-    older = [F.lag(LAGS[0], steps).over(in_day) for steps in range(1, len(LAGS))]
-    lags = {lag: F.coalesce(*reversed(older[:steps]), LAGS[0]) for steps, lag in enumerate(LAGS) if steps}
-    return lagged.withColumns(lags).drop("day")
+    recent = F.array_compact(F.array(*(F.lag(number, steps + 1).over(in_day) for steps in range(n_lags))))
+    local = daily.withColumns({"recent": recent, "is_last": F.lead("reading_time").over(in_day).isNull()})
+
+    days_before = Window.partitionBy("item").orderBy("day").rowsBetween(-n_lags, -1)
+    tails = F.collect_list(F.array_prepend("recent", number)).over(days_before)
+    inherited = local.where("is_last").select("item", "day", F.flatten(F.reverse(tails)).alias("earlier"))
+    joined = local.join(inherited, ["item", "day"], "left").withColumn("past", F.concat("recent", "earlier"))
+    lags = (F.get("past", F.least(F.lit(back), F.size("past") - 1)).alias(lag) for back, lag in enumerate(LAGS))
+    return joined.select("item", "reading_time", number, *lags)
 
 
 def _level() -> Column:

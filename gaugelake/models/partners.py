@@ -1,7 +1,8 @@
 """Estimating an item from the items recorded with it: to fill empty cells, and to notice when they part ways.
 
-Each item gets a straight-line fit on each of its best predictors, and its estimate is the weighted mean of those that
-have a plausible point at that moment. Unlike one joint regression, this needs no refit when some of them are missing.
+Each item gets a straight-line fit on each item that moves with it. Its estimate is the weighted mean of those of its
+best predictors that have a plausible point at that moment, and if none has, of all its other predictors that do. Unlike
+one joint regression, this needs no refit when some of them are missing.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from gaugelake.series.quantiles import exact_quantiles
 from gaugelake.workspace import materialize
 
 MOMENT = ["source_file", "reading_time"]
+N_PREDICTORS = 6
 MIN_SHARED_POINTS = 20
 MIN_CORRELATION = 0.5
 MIN_USUAL_ERROR = 0.01
@@ -33,14 +35,15 @@ NORMAL_P90 = 1.645
 
 @dataclass(frozen=True)
 class PartnerModel:
-    """``ranges`` holds each item's median and plausible range; ``lines`` the fits, by the item that predicts."""
+    """Each item's median and plausible range, its best fits by predictor, and its other fits by target."""
 
     ranges: Lookup
     lines: Lookup
+    reserves: Lookup
 
     @classmethod
-    def fit(cls, points: DataFrame, n_predictors: int = 6) -> Self:
-        """Measure every pair of items that are recorded together, and keep each item's ``n_predictors`` best."""
+    def fit(cls, points: DataFrame, n_predictors: int = N_PREDICTORS) -> Self:
+        """Measure every pair of items that are recorded together, and put each item's ``n_predictors`` best first."""
         quantiles = exact_quantiles(points, F.col("reading_number"), {"low": 0.05, "median": 0.5, "high": 0.95})
         low, high = F.col("low"), F.col("high")
         reach = PLAUSIBLE_REACH * (high - low)
@@ -50,8 +53,9 @@ class PartnerModel:
         related = pairs.where(F.abs("correlation") >= MIN_CORRELATION)
         lines = related.select(F.inline(F.array(_line("a", "b"), _line("b", "a"))))
         rank = F.row_number().over(Window.partitionBy("target").orderBy(F.desc("weight"), "item"))
-        best = lines.withColumn("rank", rank).where(F.col("rank") <= n_predictors).drop("rank")
-        return cls(ranges, Lookup(best.join(ranges.facts.select("item", "low", "high"), "item"), ["item"]))
+        ranked = lines.withColumn("is_best", rank <= n_predictors)
+        ranked = materialize(ranked.join(ranges.facts.select("item", "low", "high"), "item"))
+        return cls(ranges, Lookup(ranked.where("is_best"), ["item"]), Lookup(ranked.where("NOT is_best"), ["target"]))
 
     def estimate(self, rows: DataFrame) -> DataFrame:
         """``actual`` and ``estimate`` for current rows with a ``reading_number``, from the other rows of their moment.
@@ -71,7 +75,16 @@ class PartnerModel:
             _weighted_mean("uncertainty"),
             F.bool_or("is_asked").alias("is_asked"),
         )
-        return tallied.where("is_asked").drop("is_asked")
+        first = materialize(tallied.where("is_asked").drop("is_asked"))
+
+        # Only the rows that are still open go through their remaining predictors.
+        still_open = first.where(F.col("estimate").isNull()).select(F.col("item").alias("target"), *MOMENT, "actual")
+        present = first.select("item", *MOMENT, F.col("actual").alias("reading_number"))
+        offers = self.reserves.join(still_open, day(), "left").join(present, ["item", *MOMENT], "left")
+        offers = offers.withColumns({"estimate": vote, "weight": F.when(_is_plausible(), F.col("weight"))})
+        second = offers.groupBy(F.col("target").alias("item"), *MOMENT, "actual")
+        second = second.agg(_weighted_mean("estimate"), _weighted_mean("uncertainty"))
+        return first.where(F.col("estimate").isNotNull()).unionByName(second)
 
 
 def _weighted_mean(name: str) -> Column:
@@ -96,7 +109,7 @@ def _line(target: str, predictor: str) -> Column:
     )
 
 
-def impute(readings: DataFrame, start: datetime, min_points: int = 50) -> DataFrame:
+def impute(readings: DataFrame, start: datetime, min_points: int = 50, n_predictors: int = N_PREDICTORS) -> DataFrame:
     """Estimate every current row from ``start`` on, empty or not, for the items with ``min_points`` points before it.
 
     Where no predictor was recorded, the estimate is the item's earlier median.
@@ -104,30 +117,40 @@ def impute(readings: DataFrame, start: datetime, min_points: int = 50) -> DataFr
     number = to_number(F.col("reading_value")).alias("reading_number")
     rows = materialize(timed_current_rows(readings).select("item", *MOMENT, number))
     is_training = F.col("reading_time") < time_literal(start)
-    model = PartnerModel.fit(rows.where(is_training & F.col("reading_number").isNotNull()))
+    model = PartnerModel.fit(rows.where(is_training & F.col("reading_number").isNotNull()), n_predictors)
     estimated = model.ranges.join(model.estimate(rows.where(~is_training)), day())
     learned = estimated.where(F.col("n_points") >= min_points)
     return learned.select("item", "reading_time", "actual", F.coalesce("estimate", "median").alias("estimate"))
 
 
-def score_moments(points: DataFrame, limit: float = 8.0) -> DataFrame:
+def score_moments(points: DataFrame, limit: float = 8.0, n_predictors: int = N_PREDICTORS) -> DataFrame:
     """Score each moment of each source file by how far its items are from what the others say they should be.
 
     An item's deviation is its error in units of what is usual with the predictors at hand. ``score`` is the root mean
     square of a moment's deviations; ``top_item`` has the largest, and the moment is an anomaly if that is beyond
-    ``limit``. Items that move with no other take no part.
+    ``limit``. An item with no plausible predictor at hand is held against its own median and spread, so every moment
+    with two or more points is scored.
     """
     points = materialize(points)
-    estimated = PartnerModel.fit(points).estimate(points).where(F.col("estimate").isNotNull())
-    errors = materialize(estimated.withColumn("error", (F.col("actual") - F.col("estimate")) / F.col("uncertainty")))
-    usual_errors = exact_quantiles(errors, F.abs("error"), {"p90": 0.9})
-    scaled = Lookup(usual_errors, ["item"]).join(errors, day())
-
-    deviation = F.col("error") / F.greatest(F.col("p90") / NORMAL_P90, F.lit(MIN_USUAL_ERROR))
+    model = PartnerModel.fit(points, n_predictors)
+    estimated = model.ranges.join(model.estimate(points), day())
+    # An item that hardly ever moves has no spread to go by, and is measured by its own size.
+    spread = (F.col("high") - F.col("low")) / (1 + 2 * PLAUSIBLE_REACH) / (2 * NORMAL_P90)
+    unit = F.coalesce("uncertainty", F.nullifzero(spread), F.greatest(F.abs("median"), F.lit(1)))
+    filled = estimated.withColumn("estimate", F.coalesce("estimate", "median"))
+    errors = filled.withColumn("error", (F.col("actual") - F.col("estimate")) / unit)
+    errors = materialize(errors.select("item", *MOMENT, "actual", "estimate", "uncertainty", "error"))
+
+    has_partner = F.col("uncertainty").isNotNull()
+    usual_errors = exact_quantiles(errors.where(has_partner), F.abs("error"), {"p90": 0.9})
+    scaled = Lookup(usual_errors, ["item"]).join(errors, day(), "left")
+    usual = F.when(has_partner, F.greatest(F.col("p90") / NORMAL_P90, F.lit(MIN_USUAL_ERROR))).otherwise(1)
+    deviation = F.col("error") / usual
     top = F.max(F.struct(F.abs(deviation).alias("size"), "item", "actual", "estimate", deviation.alias("deviation")))
-    return scaled.groupBy(*MOMENT).agg(
+    moments = scaled.groupBy(*MOMENT).agg(
         F.count("*").alias("n_items"),
         F.sqrt(F.avg(deviation * deviation)).alias("score"),
         *(top[field].alias(f"top_{field}") for field in ("item", "actual", "estimate", "deviation")),
         (top["size"] > limit).alias("is_anomaly"),
     )
+    return moments.where(F.col("n_items") > 1)

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import groupby
 from statistics import median
@@ -12,7 +12,7 @@ import pytest
 
 from gaugelake.models.column_labels import suggest_items
 from gaugelake.models.day_shapes import cluster_item_days
-from gaugelake.models.forecast import forecast_next_values
+from gaugelake.models.forecast import forecast_next_values, with_lags
 from gaugelake.models.partners import impute, score_moments
 from gaugelake.queries import models
 from gaugelake.queries.models import TRAINING_END
@@ -79,6 +79,14 @@ def test_forecasts_ignore_their_own_and_later_values_and_the_order_of_rows(spark
     assert predictions(logger_rows()) == predictions(logger_rows({(time, "a"): "1e9" for time in TIMES[350:]})[::-1])
 
 
+def test_lags_reach_across_midnight_and_empty_days(spark):
+    times = [TRAINING_END + timedelta(hours=hours) for hours in (1, 2, 3, 4, 23, 24, 25, 100, 200, 300, 400, 500, 501)]
+    lagged = with_lags(points_of(readings_frame(spark, [(time, "a", str(n)) for n, time in enumerate(times)])))
+    lags = [[max(n - back, 0) if n else None for back in range(1, 5)] for n in range(len(times))]
+    wanted = [("a", time, n, *lags[n]) for n, time in enumerate(times)]
+    assert sorted(rows_of(lagged)) == wanted
+
+
 @result_of(models.impute_from_other_items)
 def test_estimates_cover_all_later_rows_and_beat_the_median(result, site):
     rows = rows_of(result)
@@ -94,19 +102,33 @@ def test_estimates_never_use_the_items_own_later_values(spark):
     assert_same_rows(estimates(logger_rows(blanked)), estimates(logger_rows()))
 
 
+def test_an_item_whose_best_partners_are_absent_is_estimated_from_the_others(spark):
+    chance, rows = random.Random(2), []
+    for time in TIMES:
+        level = chance.gauss(0, 1)
+        twins = [f"twin {n}" for n in range(6) if time < TRAINING_END]
+        rows += [(time, item, f"{level:.3f}") for item in ("a", *twins)]
+        rows.append((time, "cousin", f"{level + chance.gauss(0, 0.1):.3f}"))
+    estimates = rows_of(impute(readings_frame(spark, rows), TRAINING_END).where("item = 'a'"))
+    assert len(estimates) == 100 and all(abs(actual - estimate) < 0.4 for *_, actual, estimate in estimates)
+
+
 def test_an_item_that_parts_from_the_others_is_found_even_within_its_usual_range(spark):
     numbers = {time: float(value) for time, item, value in logger_rows() if item == "b"}
     lowest, highest = min(numbers, key=numbers.get), max(numbers, key=numbers.get)
     swapped = {(lowest, "b"): str(numbers[highest]), (highest, "b"): str(numbers[lowest])}
-    scores = score_moments(points_of(readings_frame(spark, logger_rows(swapped))))
+    all_markers = {(TIMES[7], item): "-9999" for item in "abcd"}
+    scores = score_moments(points_of(readings_frame(spark, logger_rows(swapped | all_markers))))
     assert scores.count() == len(TIMES)
-    assert_same_rows(scores.where("is_anomaly").select("reading_time", "top_item"), list(swapped))
+    assert_same_rows(scores.where("is_anomaly").select("reading_time", "top_item"), [*swapped, (TIMES[7], "c")])
 
 
 @result_of(models.multivariate_anomalies)
-def test_anomalies_are_rare_and_every_score_is_finite(result):
+def test_anomalies_are_rare_and_every_score_is_finite(result, site):
     rows = rows_of(result.select(["source_file", "reading_time", "score", "is_anomaly"]))
-    assert len({row[:2] for row in rows}) == len(rows) > 0
+    current = plain.current_rows(table_rows(site, "stored_readings"))
+    moments = Counter((source, time) for time, _, value, source, *_ in current if time and plain.is_numeric(value))
+    assert sorted(row[:2] for row in rows) == sorted(moment for moment, n_points in moments.items() if n_points > 1)
     assert all(math.isfinite(row[2]) for row in rows)
     assert np.mean([row[3] for row in rows]) < 0.06
 
@@ -162,12 +184,25 @@ def test_a_shifted_header_is_noticed_and_a_right_one_is_not(spark):
     assert_same_rows(suggestions, [("shifted_USER.csv", *column) for column in wanted])
 
 
+def test_the_suggestion_is_the_same_however_many_items_share_a_token(spark):
+    widths, rows, files = (256, 257, 2000), [], []
+    for width in widths:
+        rows += [(TIMES[0], f"{width}<|>{n}<|>", "OFF", f"{width}.csv", "stamp") for n in range(width)]
+        rows += [(TIMES[1], f"{width}<|>{n}<|>", f"code {n}", f"{width}.csv", "stamp") for n in range(2, width)]
+        rows += [(TIMES[1], f"{width}<|>0<|>", "ON", f"{width}.csv", "stamp")]
+        body = [f"2025/1/1 0:0:{n},ON,OFF,{'OFF' if n < 6 else 'code 77'}," for n in range(10)]
+        files.append((f"{width}.csv", TRAINING_END, export(*body, header=[f",{width}", ",0", ","])))
+    found = suggest_items(frame(spark, files, FILES), readings_frame(spark, rows))
+    wanted = [(f"{width}.csv", n, f"{width}<|>{name}<|>", 1.0) for width in widths for n, name in ((3, 1), (4, 77))]
+    assert_same_rows(found.select("file_path", "column_no", "suggested_item", "fit"), wanted)
+
+
 @result_of(models.recover_unlabeled_columns)
 def test_every_nameless_column_with_values_is_listed_once(result, site):
     listed = rows_of(result.select(["file_path", "member_no", "column_no"]))
     nameless = {
         (*source.place, n)
-        for source in plain.exports_of(table_rows(site, "inbox_files"))
+        for source in plain.exports_of(table_rows(site, "inbox_files"), patterns=("",), recursive=True)
         for n in range(len(source.header) + 2, source.width + 1)
         if any(line.cell(n) for line in source.sound)
     }
