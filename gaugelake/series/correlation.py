@@ -2,7 +2,8 @@
 
 Points are never paired row by row. A *sheet*, a few hours of one source file, forms a matrix of items by times, and
 matrix products give the sums for all its item pairs at once. A wide sheet is cut into *tiles* of items, and each task
-takes one pair of tiles, so its matrix stays bounded.
+takes one pair of tiles, so its matrix stays bounded. A week's sheets with the same items go to the same task, which
+adds up their moments, so a pair leaves it once for all of them.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,8 @@ from gaugelake.workspace import LONG_ROWS, materialize
 SHEET = ["period", "source_file"]
 SHEET_SECONDS = 6 * HOUR
 TILE_ITEMS = 128
-TILE_PAIR = [*SHEET, "low_tile", "high_tile"]
+SHEETS_PER_STACK = 28
+STACK = ["layout", "week", "low_tile", "high_tile"]
 PAIR = ["item_a", "item_b"]
 MOMENTS = ["mean_a", "mean_b", "squares_a", "squares_b", "products"]
 
@@ -42,10 +44,10 @@ def pair_moments(points: DataFrame, min_pairs: int, tile_items: int = TILE_ITEMS
     """``item_correlations`` with each pair's means and its centred sums of squares and of products."""
 
     def measure(traces: Iterator[dict]) -> Iterator[dict]:
-        return (_tile_moments(list(tile)) for _, tile in groupby(traces, itemgetter(*TILE_PAIR)))
+        return (_stack_moments(stack) for _, stack in groupby(traces, itemgetter(*STACK)))
 
     tiles = _tiles(_traces(points), min_pairs, tile_items)
-    in_order = tiles.repartition(*TILE_PAIR).sortWithinPartitions(*TILE_PAIR, "item")
+    in_order = tiles.repartition(*STACK).sortWithinPartitions(*STACK, *SHEET, "item")
     parts = map_to_rows(in_order, measure, dict.fromkeys(PAIR, "string") | dict.fromkeys(["n", *MOMENTS], "double"))
     ratio = F.try_divide(F.col("products"), F.sqrt("squares_a") * F.sqrt("squares_b"))
     correlation = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
@@ -65,17 +67,35 @@ def _tiles(traces: DataFrame, min_points: int, tile_items: int) -> DataFrame:
     """Each trace once for every pair of tiles that includes its own. Items too rare for any pair are left out first."""
     rare_items = traces.groupBy("item").agg(F.sum("n").alias("n_points")).where(F.col("n_points") < min_points)
     common = Lookup(rare_items, ["item"]).join(traces, F.col("period"), "left_anti")
-    widths = common.groupBy(*SHEET).agg(F.ceil(F.count("*") / tile_items).alias("n_tiles"))
-    measured = Lookup(widths.where(F.col("n_tiles") > 1), SHEET).join(common, salt("item"), "left")
+    layout = F.concat_ws(" ", F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (0, 1)))
+    sheets = common.groupBy(*SHEET).agg(F.ceil(F.count("*") / tile_items).alias("n_tiles"), layout.alias("layout"))
+    sheets = sheets.withColumn("week", F.floor(F.col("period") / SHEETS_PER_STACK))
+    measured = Lookup(sheets, SHEET).join(common, salt("item"))
 
-    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    n_tiles = F.col("n_tiles")
     tiled = measured.withColumn("tile", F.pmod(F.xxhash64("item"), n_tiles))
     paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     return paired.withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
 
 
-def _tile_moments(traces: list[dict]) -> dict:
-    """The moments of the item pairs that span one pair of tiles. ``sums[a, b]`` adds up a wherever b has a point."""
+def _stack_moments(stack: Iterator[dict]) -> dict:
+    """The moments of sheets with the same items, merged by the pairwise update of Chan, Golub and LeVeque."""
+    totals = None
+    for _, sheet in groupby(stack, itemgetter(*SHEET)):
+        traces = list(sheet)
+        if totals is None:
+            totals = np.zeros((1 + len(MOMENTS), len(traces), len(traces)))
+        a, b, n, moments = _tile_moments(traces)
+        n_before, share = totals[0, a, b], n / (totals[0, a, b] + n)
+        shifts = moments[:2] - totals[1:3, a, b]
+        between = shifts[[0, 1, 0]] * (n_before * share) * shifts[[0, 1, 1]]
+        totals[:, a, b] += np.vstack([n, shifts * share, moments[2:] + between])
+    items, (a, b) = np.array([trace["item"] for trace in traces], dtype=object), np.nonzero(totals[0])
+    return dict(zip(["n", *MOMENTS], totals[:, a, b]), item_a=items[a], item_b=items[b])
+
+
+def _tile_moments(traces: list[dict]) -> tuple[np.ndarray, ...]:
+    """The item pairs that span one pair of tiles, with their counts and moments. ``sums[a, b]`` adds a where b is."""
     seconds = np.unique(np.concatenate([trace["seconds"] for trace in traces]))
     numbers = np.full((len(traces), len(seconds)), np.nan)
     for row, trace in zip(numbers, traces):
@@ -96,8 +116,7 @@ def _tile_moments(traces: list[dict]) -> dict:
     for pair in np.flatnonzero(has_cancelled):
         moments[:, pair] = _direct_moments(numbers[[a[pair], b[pair]]])
 
-    items = np.array([trace["item"] for trace in traces], dtype=object)
-    return dict(zip(MOMENTS, moments), item_a=items[a], item_b=items[b], n=n)
+    return a, b, n, moments
 
 
 def _direct_moments(pair: np.ndarray) -> tuple[float, ...]:
@@ -110,7 +129,7 @@ def _direct_moments(pair: np.ndarray) -> tuple[float, ...]:
 
 
 def _combine(parts: DataFrame) -> DataFrame:
-    """Add up each pair's one row per sheet. Means are taken relative to the largest part's, so sums barely cancel."""
+    """Add up each pair's one row per stack. Means are taken relative to the largest part's, so sums barely cancel."""
     largest = F.max_by(F.struct("mean_a", "mean_b"), "n").over(Window.partitionBy(*PAIR))
     n, origin = F.col("n"), F.col("origin")
     a, b = F.col("mean_a") - origin["mean_a"], F.col("mean_b") - origin["mean_b"]
