@@ -72,7 +72,7 @@ class Intake:
     def __init__(self, files: DataFrame, settings: LoadSettings, scratch: Scratch | None = None):
         scratch = scratch or Scratch(files.sparkSession)
         self.settings = settings
-        self.blocks = scratch.table(scan_exports(files, settings), **LONG_ROWS)
+        self.blocks = scratch.table(scan_exports(files, settings), **LONG_ROWS | {"compression": "snappy"})
 
     def lines(self) -> DataFrame:
         """The checked body lines, each with its export's items."""

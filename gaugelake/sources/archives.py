@@ -4,7 +4,7 @@ import hashlib
 import lzma
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
@@ -37,13 +37,20 @@ def entries_of(archive: ZipFile, part: dict) -> Iterator[tuple[int, ZipInfo]]:
             yield member_no, info
 
 
-def unpack_part(stream: BinaryIO, part: dict) -> list[dict] | None:
-    """A part's entries, with the length and digest of each export; ``None`` if anything in it is damaged."""
+def _digest(member: BinaryIO) -> dict:
+    return {"sha256": hashlib.file_digest(member, "sha256").hexdigest(), "n_bytes": member.tell()}
+
+
+def unpack_part(stream: BinaryIO, part: dict, measure: Callable[[BinaryIO], dict] = _digest) -> list[dict] | None:
+    """A part's entries, with what ``measure`` finds in each export; ``None`` if anything in it is damaged.
+
+    ``measure`` must read the export to its end, where its checksum is verified.
+    """
     entries = []
     try:
         with open_archive(stream) as archive:
             for member_no, info in entries_of(archive, part):
-                content = _measure(archive, info) if info.filename.endswith(EXPORT_SUFFIX) else {}
+                content = _measure(archive, info, measure) if info.filename.endswith(EXPORT_SUFFIX) else {}
                 entries.append({"member_no": member_no, "member_path": info.filename, **content})
     except DAMAGE:
         return None
@@ -54,11 +61,11 @@ def unpack_part(stream: BinaryIO, part: dict) -> list[dict] | None:
     return entries
 
 
-def _measure(archive: ZipFile, info: ZipInfo) -> dict:
+def _measure(archive: ZipFile, info: ZipInfo, measure: Callable[[BinaryIO], dict]) -> dict:
     if not 0 <= info.header_offset < archive.start_dir:
         raise BadZipFile(f"{info.filename} lies outside the archive")
     with archive.open(info) as member:
-        return {"sha256": hashlib.file_digest(member, "sha256").hexdigest(), "n_bytes": member.tell()}
+        return measure(member)
 
 
 def scan_archives(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:

@@ -28,7 +28,7 @@ BLOCKS = """
     file_path string, modified_at timestamp_ntz, member_no int, name string, status string,
     encoding string, has_bom boolean, head array<string>, first_body_line string, first_line_no long, text string
 """
-FINDINGS_OF_PART = "is_damaged boolean, fits long, n_lines long"
+FINDINGS_OF_PART = "is_damaged boolean, member_fits array<long>, fits long, n_lines long"
 
 
 def scan_exports(
@@ -101,8 +101,15 @@ def _with_file_facts(parts: DataFrame, settings: LoadSettings) -> DataFrame:
 
 
 def _probe_part(stream: BinaryIO, part: dict, settings: LoadSettings) -> dict:
+    """One pass over an archive both verifies its members and tries the encodings on those that are wanted."""
+
+    def probe_member(member: BinaryIO) -> dict:
+        encodings = settings.encodings if _is_wanted(member.name, settings) else ()
+        return {"fits": decoding.probe(member, decoding.WHOLE, encodings)[1]}
+
     if part["is_archive"]:
-        return {"is_damaged": unpack_part(stream, part) is None}
+        entries = unpack_part(stream, part, probe_member)
+        return {"is_damaged": entries is None, "member_fits": [entry.get("fits", 0) for entry in entries or ()]}
     n_lines, fits = decoding.probe(stream, (part["start"], part["end"]), settings.encodings)
     return {"n_lines": n_lines, "fits": fits}
 
@@ -114,21 +121,24 @@ def _read_part(stream: BinaryIO, part: dict, settings: LoadSettings, bodies: boo
         yield from _read_export(stream, encoding, bodies, (part["start"], part["end"]), part["lines_before"])
     elif not part["is_damaged"]:
         with open_archive(stream) as archive:
-            for member_no, info in entries_of(archive, part):
+            for (member_no, info), fits in zip(entries_of(archive, part), part["member_fits"]):
                 member = {"member_no": member_no, "name": info.filename}
-                yield from (member | block for block in _read_member(archive, info, settings, bodies))
+                yield from (member | block for block in _read_member(archive, info, fits, settings, bodies))
     elif part["start"] == 0:
         yield {"status": CORRUPT_ARCHIVE}
 
 
-def _read_member(archive: ZipFile, info: ZipInfo, settings: LoadSettings, bodies: bool) -> Iterator[dict]:
+def _is_wanted(member_path: str, settings: LoadSettings) -> bool:
+    return any(pattern in member_path for pattern in settings.name_patterns)
+
+
+def _read_member(archive: ZipFile, info: ZipInfo, fits: int, settings: LoadSettings, bodies: bool) -> Iterator[dict]:
     if not info.filename.endswith(EXPORT_SUFFIX):
         return
-    if not any(pattern in info.filename for pattern in settings.name_patterns):
+    if not _is_wanted(info.filename, settings):
         yield {"status": UNMATCHED}
         return
     with archive.open(info) as stream:
-        _, fits = decoding.probe(stream, decoding.WHOLE, settings.encodings)
         yield from _read_export(stream, decoding.first_fit(fits, settings.encodings), bodies, decoding.WHOLE, 0)
 
 
