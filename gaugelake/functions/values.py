@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 # The spellings of numbers, whole numbers and flags.
 NUMBER_PATTERN = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]{1,2})?\z"
@@ -19,12 +20,26 @@ def to_number(value: Column) -> Column:
     return F.when(is_numeric(value), value.try_cast("double"))
 
 
-def cast_value(value: Column, value_type: str) -> Column:
-    """The value as ``value_type``. One that doesn't convert fails the job, whether or not ANSI mode is on."""
-    if value_type == "string":
-        return value
-    complaint = F.raise_error(F.concat(F.lit(f"Not a {value_type} value: "), value))
-    return F.when(value.isNotNull(), F.coalesce(value.try_cast(value_type), complaint))
+def typed_value(value: Column, value_type: str) -> Column:
+    """The value as ``value_type``; null if it isn't one. Spark's cast alone would take ``10F`` for a number."""
+    if isinstance(DataType.fromDDL(value_type), NumericType):
+        value = F.when(is_numeric(value), value)
+    elif value_type == "boolean":
+        value = F.when(value.rlike(BOOLEAN_PATTERN), value)
+    return value.try_cast(value_type)
+
+
+def value_text(value: Column, value_type: str) -> Column:
+    """A stored value as text that ``typed_value`` reads back. Exponents have two digits, so the point moves instead."""
+    text = value.cast("string")
+    if value_type != "double":
+        return text
+    exponent = F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int")
+    sign, digits = F.when(value < 0, "-").otherwise(""), F.translate(F.substring_index(text, "E", 1), "-.", "")
+    fraction = F.coalesce(F.nullif(F.substr(digits, exponent - 97), F.lit("")), F.lit("0"))
+    huge = F.concat(sign, F.rpad(digits, exponent - 98, "0"), F.lit("."), fraction, F.lit("E99"))
+    tiny = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -100 - exponent), digits, F.lit("E-99"))
+    return F.when(exponent > 99, huge).when(exponent < -99, tiny).otherwise(text)
 
 
 def number_statistics(number: str = "reading_number") -> list[Column]:

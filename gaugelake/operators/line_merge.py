@@ -5,7 +5,8 @@ shuffled by ranges of time and unpivoted afterwards. A line is far smaller than
 sort both deduplicate and lay out the store's files. This suits the bulk of a first load or backfill.
 
 *By cell.* Lines are unpivoted first, and copies of a key collapse before they are shuffled. This suits months in which
-ranges would be uneven: where one time is crowded, or where single stored rows mix with lines of many cells.
+ranges of lines would be uneven: where one time is crowded, or where there are stored rows. The survivors then share
+one shuffle with the stored rows.
 """
 
 from collections.abc import Sequence
@@ -14,9 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.values import cast_value
-from gaugelake.operators.merge import best_per_key, merge_latest
-from gaugelake.operators.months import cluster_by_month, in_months, with_month
+from gaugelake.operators.merge import best_per_key, merge_for_filing, winners
+from gaugelake.operators.months import in_months, with_month
 from gaugelake.operators.reshape import read_order, unpivot
 from gaugelake.schema import MONTH, READING, Month
 
@@ -31,23 +31,23 @@ class Routes(NamedTuple):
     by_cell: set[Month]
 
 
+def readings_of(lines: DataFrame) -> DataFrame:
+    """The cells of checked lines that have a ``created_at``, each with its ``read_order``."""
+    return unpivot(lines).select(*READING, *MONTH, read_order().alias("read_order"))
+
+
 def merge_lines(stored: DataFrame, lines: DataFrame, precedence: Sequence[Column], routes: Routes) -> DataFrame:
     """``merge_latest`` for checked ``lines`` that have a ``created_at``. ``precedence`` may use ``read_order``.
 
-    Values take the type of the stored ones, and the result comes clustered by month.
+    The result comes clustered by month.
     """
-    value = cast_value(F.col("reading_value"), dict(stored.dtypes)["reading_value"])
-
-    def readings(some: DataFrame) -> DataFrame:
-        cells = unpivot(some).withColumn("reading_value", value)
-        return cells.select(*READING, *MONTH, read_order().alias("read_order"))
 
     def by_line(some: DataFrame) -> DataFrame:
         order = [F.desc("created_at"), *precedence]
-        return best_per_key(readings(some.repartitionByRange(*TIME)), order, [*TIME, "item"])
+        return best_per_key(readings_of(some.repartitionByRange(*TIME)), order, [*TIME, "item"])
 
     def by_cell(some: DataFrame) -> DataFrame:
-        return cluster_by_month(merge_latest(stored, readings(some), precedence))
+        return merge_for_filing(stored, winners(readings_of(some), precedence), precedence)
 
     dated = with_month(lines)
     if not routes.by_line:

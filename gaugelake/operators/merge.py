@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.schema import KEY
+from gaugelake.operators.months import during_months, months_of, with_month
+from gaugelake.schema import KEY, MONTH
+
+# The month adds nothing to the key, but it tells Spark that rows sorted by this are sorted for the store's folders.
+FILING_KEY = (*MONTH, *KEY)
 
 
 def best_per_key(rows: DataFrame, order: Sequence[Column], key: Sequence[str] = KEY) -> DataFrame:
@@ -33,9 +37,26 @@ def stored_order() -> list[Column]:
     return [F.desc("source_file"), F.desc_nulls_last("reading_value")]
 
 
+def current_order() -> list[Column]:
+    return [F.desc("created_at"), *stored_order()]
+
+
 def current_rows(readings: DataFrame) -> DataFrame:
     """The row of the newest load for each key."""
-    return best_per_key(readings, [F.desc("created_at"), *stored_order()])
+    return best_per_key(readings, current_order())
+
+
+def winners(batch: DataFrame, precedence: Sequence[Column] = ()) -> DataFrame:
+    """The one row of each key of a batch that can win a merge."""
+    return best_per_key(batch, [F.desc("created_at"), *precedence, *stored_order()])
+
+
+def rank_for_filing(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``best_per_key`` with one shuffle and one sort that also lay out the store: each file gets a range of time.
+
+    All copies of a key meet in one task, so collapse them first where they may be very many.
+    """
+    return best_per_key(with_month(rows).repartitionByRange(*FILING_KEY), order, FILING_KEY)
 
 
 def pool(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -44,10 +65,9 @@ def pool(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.withColumn("is_new", F.lit(False)).unionByName(marked_new, allowMissingColumns=True)
 
 
-def newest(pooled: DataFrame, precedence: Sequence[Column] = (), key: Sequence[str] = KEY) -> DataFrame:
-    """``merge_latest`` for rows that are pooled already."""
-    order = [F.desc("created_at"), *precedence, F.desc("is_new"), *stored_order()]
-    return best_per_key(pooled, order, key).drop("is_new")
+def merge_order(precedence: Sequence[Column] = ()) -> list[Column]:
+    """How the pooled rows of one key rank."""
+    return [F.desc("created_at"), *precedence, F.desc("is_new"), *stored_order()]
 
 
 def merge_latest(stored: DataFrame, new: DataFrame, precedence: Sequence[Column] = ()) -> DataFrame:
@@ -56,17 +76,23 @@ def merge_latest(stored: DataFrame, new: DataFrame, precedence: Sequence[Column]
     Equal stamps are settled by ``precedence``, and then in favour of the new row. A batch with one stamp therefore
     needs no deduplication of its own: pass its input order and one shuffle does both.
     """
-    return newest(pool(stored, new), precedence)
+    return best_per_key(pool(stored, new), merge_order(precedence)).drop("is_new")
+
+
+def merge_for_filing(stored: DataFrame, new: DataFrame, precedence: Sequence[Column] = ()) -> DataFrame:
+    """``merge_latest`` for a batch's ``winners``, clustered by month. The stored rows are shuffled once."""
+    return rank_for_filing(pool(stored, new), merge_order(precedence)).drop("is_new")
 
 
 def change_feed(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """What merging the first of each key's ``rows`` (by ``seq_no``) would do to the store.
 
     ``change`` is ``insert`` for a new key, ``stale`` if the stored row is newer, ``refresh`` if only the stamp would
-    change and ``update`` otherwise. One aggregation picks the row of both sides, so there is no join.
+    change and ``update`` otherwise. One aggregation picks the row of both sides, so there is no join. Stored
+    rows outside the batch's months are dropped by the scan.
     """
     is_new = F.col("is_new")
-    keys = pool(stored, rows).groupBy(*KEY)
+    keys = pool(stored.where(during_months(months_of(rows))), rows).groupBy(*KEY)
     sides = keys.agg(
         F.max(F.when(~is_new, F.struct("created_at", "source_file", "reading_value"))).alias("old"),
         F.min(F.when(is_new, F.struct("seq_no", "created_at", "reading_value"))).alias("new"),

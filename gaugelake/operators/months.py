@@ -1,13 +1,18 @@
 """Months, the unit in which the store is filed and rewritten. Rows without a time form the month ``(None, None)``."""
 
+from calendar import monthrange
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import month_columns
+from gaugelake.functions.times import month_columns, time_literal
 from gaugelake.schema import MONTH, Month
 
+# Beyond this many runs of months, the last range of a scan's filter covers all the rest.
+MAX_RANGES = 32
+
 
 def with_month(rows: DataFrame, time_column: str = "reading_time") -> DataFrame:
     return rows.drop(*MONTH).select("*", *month_columns(time_column))
@@ -24,6 +29,21 @@ def in_months(months: Collection[Month]) -> Column:
     return F.coalesce(year * 100 + month, F.lit(0)).isin([(y or 0) * 100 + (m or 0) for y, m in months])
 
 
+def during_months(months: Collection[Month]) -> Column:
+    """``in_months``, and the same said of ``reading_time``, which lets any Parquet scan skip row groups."""
+    time, numbers = F.col("reading_time"), {year * 12 + month - 1 for year, month in months if year}
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    if len(firsts) > MAX_RANGES:
+        firsts, lasts = firsts[:MAX_RANGES], [*lasts[: MAX_RANGES - 1], lasts[-1]]
+    covered = time.isNull() & F.lit((None, None) in months)
+    for first, last in zip(firsts, lasts):
+        year, month = last // 12, last % 12 + 1
+        end = datetime.max.replace(year, month, monthrange(year, month)[1])
+        covered |= time.between(time_literal(datetime(first // 12, first % 12 + 1, 1)), time_literal(end))
+    return covered & in_months(months)
+
+
 def cluster_by_month(rows: DataFrame, time_column: str = "reading_time") -> DataFrame:
     """Bring a small month's rows into one task, and spread a large month over as many as its size needs."""
     return with_month(rows, time_column).hint("rebalance", *MONTH)

@@ -12,6 +12,7 @@ from gaugelake.functions.cells import collect_placed, join_placed, write_cell
 from gaugelake.functions.items import split_item
 from gaugelake.functions.paths import output_name
 from gaugelake.functions.times import HOUR, epoch_seconds, format_time, period_number
+from gaugelake.functions.values import value_text
 from gaugelake.operators.lookup import Lookup, salt
 from gaugelake.operators.merge import current_rows
 from gaugelake.operators.reshape import export_order
@@ -33,14 +34,16 @@ def export_wide(readings: DataFrame, output_dir: PathLike) -> DataFrame:
     of the same name apart. Body lines end in a comma, so dropping the last column loses nothing.
     """
     with Scratch(readings.sparkSession) as scratch:
-        rows = scratch.table(current_rows(readings.select(*READING).where(F.col("reading_time").isNotNull())))
+        current = current_rows(readings.select(*READING).where(F.col("reading_time").isNotNull()))
+        text = value_text(F.col("reading_value"), dict(readings.dtypes)["reading_value"])
+        rows = scratch.table(current.withColumn("reading_value", text))
         column_no = F.row_number().over(Window.partitionBy(*LOAD).orderBy("item"))
         n_columns = F.count("*").over(Window.partitionBy(*LOAD))
         layout = rows.select(*LOAD, "item").distinct().withColumns({"column_no": column_no, "n_columns": n_columns})
         columns = Lookup(layout, [*LOAD, "item"], scratch)
         hour = period_number(epoch_seconds(F.col("reading_time")), HOUR)
         body = scratch.table(_hourly_lines(columns.join(rows, hour).withColumn("hour", hour)))
-        lines = materialize(_header_lines(columns.facts).unionByName(_number_across_hours(body, scratch)))
+        lines = materialize(_header_lines(columns.facts).unionByName(_number_across_hours(body)))
     name = output_name(F.col("source_file"), F.sha2(F.to_json(F.struct(*LOAD)), 256))
     write_lines(lines.withColumn("file_path", name), output_dir)
     return lines
@@ -73,10 +76,10 @@ def _hourly_lines(cells: DataFrame) -> DataFrame:
     return moments.withColumn("line_text", text).select(*hour, place.alias("place"), "line_text")
 
 
-def _number_across_hours(lines: DataFrame, scratch: Scratch) -> DataFrame:
+def _number_across_hours(lines: DataFrame) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy(*LOAD).orderBy("hour")) - F.col("count")
     offsets = lines.groupBy(*LOAD, "hour").count().select(*LOAD, "hour", (earlier + HEADER_LINES).alias("offset"))
-    numbered = Lookup(offsets, [*LOAD, "hour"], scratch).join(lines)
+    numbered = lines.join(offsets, [*LOAD, "hour"])
     return numbered.select(*LOAD, (F.col("offset") + F.col("place")).alias("line_no"), "line_text")
 
 

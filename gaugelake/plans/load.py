@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.operators.line_merge import merge_lines
+from gaugelake.operators.line_merge import merge_lines, readings_of
 from gaugelake.operators.merge import input_order
 from gaugelake.operators.months import with_month
 from gaugelake.operators.reshape import unpivot
@@ -38,16 +38,20 @@ def load_folder(
     settings: LoadSettings = LoadSettings(),
     created_at: Stamp = None,
     quarantine_dir: PathLike | None = None,
-    value_type: str = "string",
+    value_type: str | None = None,
+    misfits_dir: PathLike | None = None,
 ) -> LoadReport:
     """Load the CSV exports and ZIP archives in ``input_dir`` into the store in ``store_dir``, creating it if needed.
 
     Within the batch, ``settings.keep`` picks one reading per time and item. It replaces the stored row, even with a
     null value, unless that row has a greater ``created_at``. A load that is refused or stopped can simply be run again.
+
+    An existing store keeps its own type of value, and a new one gets ``value_type``, or else text. A picked reading
+    that isn't of that type changes no stored row and is added, as text, to the table in ``misfits_dir``.
     """
     files = list_files(spark, input_dir, settings.recursive)
     store = ReadingStore(spark, store_dir, value_type)
-    return load_files(files, store, settings, created_at, SideTable(quarantine_dir))
+    return load_files(files, store, settings, created_at, SideTable(quarantine_dir), SideTable(misfits_dir))
 
 
 def load_files(
@@ -56,26 +60,32 @@ def load_files(
     settings: LoadSettings = LoadSettings(),
     created_at: Stamp = None,
     quarantine: SideTable = SideTable(),
+    misfits: SideTable = SideTable(),
 ) -> LoadReport:
     """``load_folder`` for any DataFrame of files. ``created_at`` may be an expression over ``modified_at``."""
     with Scratch(store.spark) as scratch:
         intake = Intake(files, settings, scratch)
         report = intake.check(quarantine)
-        upsert_lines(intake.lines(), intake, store, created_at)
+        upsert_lines(intake.lines(), intake, store, created_at, misfits=misfits)
     return report
 
 
 def upsert_lines(
-    lines: DataFrame, intake: Intake, store: ReadingStore, created_at: Stamp, ranks: Sequence[Column] = ()
+    lines: DataFrame,
+    intake: Intake,
+    store: ReadingStore,
+    created_at: Stamp,
+    ranks: Sequence[Column] = (),
+    misfits: SideTable = SideTable(),
 ) -> None:
     """Upsert all or some ``lines`` of an intake. Among equal stamps, ``ranks`` come before the reading order."""
     stamped = lines.withColumn("created_at", load_stamp(created_at))
     precedence = [*ranks, *input_order("read_order", intake.settings.keep)]
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return merge_lines(stored, stamped, precedence, intake.routes(store.months()))
-
-    store.update(intake.months(), merge)
+    if store.value_type == "string":
+        routes = intake.routes(store.months())
+        store.update(intake.months(), lambda stored: merge_lines(stored, stamped, precedence, routes))
+    else:
+        store.upsert(readings_of(with_month(stamped)), precedence, intake.months(), misfits)
 
 
 def backfill(files: DataFrame, store: ReadingStore, settings: LoadSettings = SKIP_FAULTS) -> LoadReport:

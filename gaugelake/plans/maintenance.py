@@ -9,6 +9,7 @@ from gaugelake.functions.times import month_columns, time_literal
 from gaugelake.functions.values import number_statistics, to_number
 from gaugelake.operators.merge import current_rows
 from gaugelake.operators.months import in_months, months_of
+from gaugelake.plans.export import export_wide
 from gaugelake.schema import KEY, MONTH, READING
 from gaugelake.sources.location import PathLike
 from gaugelake.sources.monthly_table import MonthlyTable
@@ -30,6 +31,8 @@ def expire(store: ReadingStore, archive: ReadingStore, cutoff: datetime) -> None
     """
     if archive.folder == store.folder or not archive.folder.shares_file_system(store.folder):
         raise ValueError("The archive must be another folder on the store's file system")
+    if store.months() and archive.months() and archive.value_type != store.value_type:
+        raise ValueError(f"The archive holds {archive.value_type} values, and the store {store.value_type}")
     store.recover()
     archive.recover()
     last_month = (cutoff.year, cutoff.month)
@@ -38,10 +41,7 @@ def expire(store: ReadingStore, archive: ReadingStore, cutoff: datetime) -> None
     rows, is_old = store.read([last_month]), F.col("reading_time") < time_literal(cutoff)
     n_old, n_kept = rows.agg(F.count_if(is_old), F.count_if(~is_old)).first()
     if n_old and n_kept:
-        archived = archive.read([last_month])
-        missing = rows.where(is_old).exceptAll(archived) if last_month in archive.months() else rows.where(is_old)
-        archive.rewrite_months(archived.unionByName(missing))
-        store.rewrite_months(rows.where(~is_old))
+        store.move_rows(last_month, cutoff, archive)
     elif n_old:
         expired.append(last_month)
 
@@ -50,6 +50,13 @@ def expire(store: ReadingStore, archive: ReadingStore, cutoff: datetime) -> None
         folders[month].move_files_into(archive.month_folder(*month))
 
 
+def maintain(store: ReadingStore, archive: ReadingStore, cutoff: datetime, export_dir: PathLike) -> None:
+    """Compact a store of any value type, archive its readings from before ``cutoff``, and export the rest."""
+    store.compact()
+    expire(store, archive, cutoff)
+    export_wide(store.read(), export_dir)
+
+
 def convert_to_numbers(readings: DataFrame, store_dir: PathLike, texts: SideTable = SideTable()) -> ReadingStore:
     """Write the current rows as a new store of doubles. Rows whose value isn't a number go to ``texts`` unchanged."""
     store = ReadingStore(readings.sparkSession, store_dir, value_type="double")

@@ -1,16 +1,16 @@
 """Loading staged rows: exports that are already long, with ``time_text`` unparsed and their order in ``seq_no``."""
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import month_columns, parse_time
-from gaugelake.operators.merge import change_feed, deduplicate, input_order, merge_latest
-from gaugelake.operators.months import months_of
-from gaugelake.operators.tally import count_flags
+from gaugelake.operators.merge import FILING_KEY, deduplicate, input_order, merge_latest, merge_order, pool
+from gaugelake.operators.months import in_months, months_of, with_month
 from gaugelake.schema import MONTH, READING
 from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.store import ReadingStore
-from gaugelake.workspace import checkpoint
 
 
 def _is_rejected() -> Column:
@@ -52,22 +52,35 @@ def state_as_of(stored: DataFrame, rows: DataFrame, stamp: str) -> DataFrame:
 
 
 def upsert_with_counts(rows: DataFrame, store: ReadingStore) -> DataFrame:
-    """Upsert the first of each key's parsed rows, and count per month what the store held, took and now holds."""
+    """Upsert the first of each key's parsed rows, and count per month what the store held, took and now holds.
+
+    The outcomes are observed while the merged rows are written, so counting them shuffles nothing.
+    """
     store.recover()
-    months = months_of(rows)
-    changes = change_feed(store.read(months), rows).select("change", *month_columns())
-    change = F.col("change")
+    months, observed = sorted(months_of(rows), key=repr), Observation()
+    is_new, n_rivals = F.col("is_new"), F.col("n_rivals")
     outcomes = {
-        "n_inserted": change == "insert",
-        "n_replaced": change.isin("update", "refresh"),
-        "n_stale": change == "stale",
+        "n_inserted": is_new & (n_rivals == 0),
+        "n_replaced": is_new & (n_rivals > 0),
+        "n_stale": ~is_new & F.col("has_new"),
     }
-    planned = checkpoint(count_flags(MONTH, (store.read(), {"n_before": F.lit(True)}), (changes, outcomes)))
-
-    store.upsert(deduplicate(rows), months=months)
-
-    after = store.read().groupBy(*MONTH).agg(F.count("*").alias("n_after"))
-    names = ["n_before", *outcomes, "n_after"]
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)
-    counts = planned.unionByName(after, allowMissingColumns=True).groupBy(*MONTH).agg(*totals)
-    return counts.select(*MONTH, (F.greatest(*outcomes) > 0).alias("touched"), *names)
+    by_month = [F.array(*(F.count_if(in_months([month]) & flag) for flag in outcomes.values())) for month in months]
+
+    def merge(stored: DataFrame) -> DataFrame:
+        ranged = with_month(pool(stored, deduplicate(rows))).repartitionByRange(*FILING_KEY)
+        ranking = Window.partitionBy(*FILING_KEY).orderBy(*merge_order())
+        key = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        facts = {"n_rivals": F.count("*").over(key) - 1, "has_new": F.max(is_new).over(key)}
+        best = ranged.withColumns(facts | {"_rank": F.row_number().over(ranking)}).where("_rank = 1")
+        return best.observe(observed, F.array(*by_month).alias("counts"))
+
+    def sizes() -> Counter:
+        return Counter({(year, month): n for year, month, n in store.read().groupBy(*MONTH).count().collect()})
+
+    before, took = sizes(), {}
+    if months:
+        store.update(months, merge)
+        took = dict(zip(months, observed.get["counts"]))
+    counts = [(*month, month in took, before[month], *took.get(month, (0, 0, 0)), n) for month, n in sizes().items()]
+    columns = ", ".join(f"{name} long" for name in ("n_before", *outcomes, "n_after"))
+    return store.spark.createDataFrame(counts, f"reading_year int, reading_month int, touched boolean, {columns}")

@@ -8,6 +8,7 @@ from gaugelake.operators.merge import current_rows
 from gaugelake.operators.months import with_month
 from gaugelake.plans import maintenance
 from gaugelake.plans.export import export_wide
+from gaugelake.plans.renames import unify_items
 from gaugelake.plans.staged import timed_rows
 from gaugelake.queries.terms import MONTH_SQL, READING_SQL, TERMS_SQL
 from gaugelake.reports import items, sketches
@@ -203,6 +204,33 @@ SELECT item, min(other) AS family, count(*) AS family_size FROM reach GROUP BY i
 """
 
 
+def unify_renamed_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rewrite the store so that a renamed or renumbered sensor has its whole history under its latest item."""
+    store = restore_store(current_rows(Snapshot(spark, sf_dir).stored()))
+    unify_items(store)
+    return store.read()
+
+
+UNIFIED_STORE_SQL = f"""{TERMS_SQL},
+items AS (SELECT item, {ITEM_PIECES_SQL}, max(created_at) AS loaded FROM current_rows GROUP BY item),
+links AS (
+    SELECT a.item, b.item AS other FROM items a JOIN items b USING (item_unit, item_id) WHERE item_id <> ''
+    UNION SELECT a.item, b.item FROM items a JOIN items b USING (item_unit, item_name) WHERE item_name <> ''
+),
+reach(item, other) AS (
+    SELECT item, item FROM items UNION SELECT reach.item, links.other FROM reach JOIN links ON reach.other = links.item
+),
+latest AS (
+    SELECT reach.item, first(other ORDER BY loaded DESC, other DESC) AS new_item
+    FROM reach JOIN items ON other = items.item GROUP BY 1
+)
+SELECT reading_time, new_item AS item, reading_value, source_file, created_at, {MONTH_SQL}
+FROM current_rows JOIN latest USING (item)
+QUALIFY row_number() OVER (
+    PARTITION BY reading_time, new_item ORDER BY created_at DESC, source_file DESC, reading_value DESC NULLS LAST) = 1
+"""
+
+
 def approx_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate each item's normal range: its 5th, 50th and 95th percentile."""
     return sketches.value_quantiles(Snapshot(spark, sf_dir).stored())

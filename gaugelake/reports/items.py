@@ -51,16 +51,18 @@ def header_drift(readings: DataFrame) -> DataFrame:
     return compared.where((F.col("variant_no") > 1) | F.col("next_item").isNotNull()).drop("next_item")
 
 
-def item_families(rows: DataFrame) -> DataFrame:
+def item_families(rows: DataFrame, same_unit: bool = False) -> DataFrame:
     """Group the items of ``rows`` that chains of shared ids and names connect, under the least item of each family.
 
     Each item is linked only to the least item with its id and the least with its name, never to all that share them.
+    With ``same_unit``, items of different units are never linked.
     """
     items = materialize(rows.select(F.col("item").alias("node")).distinct())
     pieces = items.select("node", *item_pieces(F.col("node")))
-    labels = pieces.select("node", F.posexplode(F.array("item_id", "item_name")).alias("kind", "label"))
+    unit, shared = (F.col("item_unit") if same_unit else F.lit("")).alias("unit"), ["unit", "kind", "label"]
+    labels = pieces.select("node", unit, F.posexplode(F.array("item_id", "item_name")).alias("kind", "label"))
     labels = labels.where(F.col("label") != "")
-    hubs = labels.groupBy("kind", "label").agg(F.min("node").alias("b"), F.count("*").alias("n_items"))
-    edges = Lookup(hubs.where(F.col("n_items") > 1), ["kind", "label"]).join(labels, salt("node"))
+    hubs = labels.groupBy(*shared).agg(F.min("node").alias("b"), F.count("*").alias("n_items"))
+    edges = Lookup(hubs.where(F.col("n_items") > 1), shared).join(labels, salt("node"))
     families = label_components(items, edges.select(F.col("node").alias("a"), "b").distinct())
     return families.toDF("item", "family", "family_size")

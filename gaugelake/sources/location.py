@@ -67,6 +67,15 @@ class Location:
         entries = filesystem.listStatus(path) if filesystem.exists(path) else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
+    def first_data_file(self) -> "Location | None":
+        """Some file of this folder that Spark would read, found without listing them all."""
+        filesystem, path = _hadoop(self.url)
+        entries = filesystem.listStatusIterator(path)
+        while entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                return self / name
+        return None
+
     def touch(self) -> None:
         filesystem, path = _hadoop(self.url)
         filesystem.create(path).close()

@@ -1,27 +1,32 @@
 """A Parquet table in ``year=Y/month=M`` folders whose months can be rewritten safely. It assumes one writer at a time.
 
-Spark replaces a partition by removing its folder and then moving the new one in, so a job that dies in between loses
-the month. A rewrite therefore saves the new rows to a journal folder first, and publishes them from there. Whichever
-job writes next finds a journal that was complete but not published, and publishes it again.
+A rewrite writes each row once. Spark puts the new months in a staging folder and marks that as complete. Then, month by
+month, it removes the old folder and renames the new one into its place. A job that dies during those renames leaves
+the rest in the staging folder, which thus serves as a journal: readers take these months from there, and the next
+writer publishes them. A staging folder without the mark is never read.
 """
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from gaugelake.operators.months import cluster_by_month, with_month
+from gaugelake.operators.months import cluster_by_month
 from gaugelake.schema import MONTH, Month
-from gaugelake.sources.location import Location, OwnFolder, PathLike
+from gaugelake.sources.location import Location, PathLike
 
 log = logging.getLogger(__name__)
 
 FOLDER_COLUMNS = dict(zip(MONTH, ("year", "month")))
+
+# Spark's names for the folder of a null, for its staging folders and for the mark of a complete write.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-JOURNAL = "_journal"
-COMPLETE, PUBLISHED = "complete", "published"
-EVEN_SPLITS = {"parquet.block.size": str(4 << 20)}
+STAGING = ".spark-staging-"
+COMPLETE = "_SUCCESS"
+
+PUBLISHED = "_published"
+MONTHS_LOST = "_months-lost"
 
 
 class MonthlyTable:
@@ -42,41 +47,31 @@ class MonthlyTable:
     ):
         self.spark = spark
         self.folder = Location.of(path)
-        self.schema = StructType.fromDDL(columns)
         self.sort_by = tuple(sort_by)
-        self._on_disk = {name: (file_names or {}).get(name, name) for name in self.schema.names} | FOLDER_COLUMNS
+        self._columns = columns
+        self._on_disk = dict(file_names or {}) | FOLDER_COLUMNS
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self._columns)
 
     def months(self) -> dict[Month, Location]:
         """The month folders. A missing or empty table has none; a folder that holds something else is an error."""
-        return {
-            (year, month): month_folder
-            for year, year_folder in self._numbered(self.folder, "year")
-            for month, month_folder in self._numbered(year_folder, "month")
-        }
+        return {month: folder for months in self._months_by_root().values() for month, folder in months.items()}
 
-    def month_folder(self, year: int, month: int) -> Location:
-        return self.folder / f"year={year}/month={month}"
+    def month_folder(self, year: int | None, month: int | None) -> Location:
+        return self.folder / f"year={year or NULL_FOLDER}/month={month or NULL_FOLDER}"
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """All rows, or those of ``months``, in which case no other month's files are even listed.
 
+        After a stopped rewrite this is the table as it was before, or as it would have been after, and never a mixture.
         Unreadable files fail the job, whatever the session's settings.
         """
-        if self._unpublished():
-            log.warning("A write to %s has not finished; run recover() if its job has stopped", self.folder)
-        present = self.months()
-        wanted = [folder for month, folder in present.items() if months is None or month in months]
-        paths = [self.folder] if wanted and len(wanted) == len(present) else wanted
-
-        types = {field.name: field.dataType.simpleString() for field in self.schema} | dict.fromkeys(MONTH, "int")
-        reader = self.spark.read.schema(", ".join(f"{self._on_disk[name]} {kind}" for name, kind in types.items()))
-        if paths:
-            reader = reader.options(basePath=str(self.folder), ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.parquet(*map(str, paths)).toDF(*types)
+        return self._read(months, self.schema)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows of a table that doesn't exist yet."""
-        self.recover()
         if self.months():
             raise FileExistsError(f"{self.folder} already holds a table")
         self._write(self._clustered(rows))
@@ -85,55 +80,100 @@ class MonthlyTable:
         """Make ``rows`` all that the folder holds. They must not come from the folder itself."""
         if self.folder.exists() and any(map(self.folder.holds, rows.inputFiles())):
             raise ValueError(f"Replacing {self.folder} would destroy the rows being read from it")
-        self._write(self._clustered(rows), keep_other_months=False)
+        self._save(self._clustered(rows), self.folder, "static")
 
     def rewrite_months(self, rows: DataFrame) -> None:
         """Replace each month in which ``rows`` fall with those rows, which may come from this table.
 
-        Call ``recover`` before reading the rows, or they may lack a month that a stopped job was replacing.
+        Call ``recover`` before reading the rows.
         """
-        self._write_through_journal(self._clustered(rows))
+        self._write(self._clustered(rows))
 
     def recover(self) -> None:
         """Finish the rewrite of a job that was stopped while it was publishing."""
-        for journal in self._unpublished():
-            log.warning("Finishing the stopped write saved in %s, which is not needed afterwards", journal)
-            self._publish(journal)
+        for staging in self._unpublished():
+            log.warning("Finishing the stopped write in %s, which is not needed afterwards", staging)
+            staged, present = self._months_in(staging), self._months_in(self.folder)
+            for month in staged.keys() - present.keys():
+                staged.pop(month).rename(self.month_folder(*month))
+            # An old month can only make way through Spark's own overwrite, so these rows are copied.
+            if staged:
+                schema = self._full_schema(staged.values())
+                rows = self._scan(staging, staged.values(), schema)
+                self._save(rows, self.folder, "dynamic")
+            (staging / COMPLETE).rename(staging / PUBLISHED)
+
+    def _full_schema(self, month_folders: Collection[Location]) -> StructType:
+        """The columns that a rewrite of some months must keep."""
+        return self.schema
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        return cluster_by_month(rows, self.sort_by[0])
+        return cluster_by_month(rows.select(*self.schema.names), self.sort_by[0])
 
-    def _write_through_journal(self, clustered: DataFrame) -> None:
-        """The journal's files keep the rows clustered, so publishing them takes no shuffle."""
-        journal = OwnFolder(self.folder, JOURNAL)
+    def _unpublished(self) -> list[Location]:
+        entries = self.folder.children()
+        if lost := [entry for entry in entries if entry.name.startswith(MONTHS_LOST)]:
+            raise OSError(f"A failed write has lost months. Remove {lost[0]} and load them again")
+        return [entry for entry in entries if entry.name.startswith(STAGING) and (entry / COMPLETE).exists()]
+
+    def _months_by_root(self) -> dict[Location, dict[Month, Location]]:
+        """The months to read from each unpublished staging folder, and those to read from the table's own."""
+        by_root, taken = {}, set()
+        for root in [*self._unpublished(), self.folder]:
+            by_root[root] = {month: folder for month, folder in self._months_in(root).items() if month not in taken}
+            taken.update(by_root[root])
+        return by_root
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+
+    def _read(self, months: Collection[Month] | None, schema: StructType) -> DataFrame:
+        by_root, rows = self._months_by_root(), None
+        for root, present in by_root.items():
+            wanted = [folder for month, folder in present.items() if months is None or month in months]
+            is_whole = len(by_root) == 1 and 0 < len(wanted) == len(present)
+            scan = self._scan(root, [root] if is_whole else wanted, schema)
+            rows = scan if rows is None else rows.union(scan)
+        return rows
+
+    def _scan(self, root: Location, paths: Collection[Location], schema: StructType) -> DataFrame:
+        types = {field.name: field.dataType.simpleString() for field in schema} | dict.fromkeys(MONTH, "int")
+        columns = ", ".join(f"`{self._on_disk.get(name, name)}` {kind}" for name, kind in types.items())
+        options = {"basePath": str(root)} if paths else {}
+        return self._reader().schema(columns).options(**options).parquet(*map(str, paths)).toDF(*types)
+
+    def _write(self, clustered: DataFrame) -> None:
+        """Replace the months of rows that come clustered by month.
+
+        If the file system refuses one of the renames, Spark gives up and removes the staging folder. That month is then
+        gone, and a mark keeps the rest from being taken for the whole table.
+        """
+        if self._unpublished():
+            raise RuntimeError(f"A stopped write to {self.folder} must be recovered first")
+        before = self._months_in(self.folder).keys()
         try:
-            clustered.select(*self.schema.names).write.options(**EVEN_SPLITS).parquet(str(journal.folder / "rows"))
+            self._save(clustered, self.folder, "dynamic")
         except Exception:
-            journal.remove()
+            for year, month in before - self.months().keys():
+                (self.folder / f"{MONTHS_LOST}-{year}-{month}").touch()
             raise
-        (journal.folder / COMPLETE).touch()
-        self._publish(journal.folder)
-        journal.remove()
-
-    def _unpublished(self) -> list[Location]:
-        journals = (entry for entry in self.folder.children() if entry.name.startswith(JOURNAL))
-        return [journal for journal in journals if (journal / COMPLETE).exists()]
-
-    def _publish(self, journal: Location) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(str(journal / "rows"))
-        self._write(with_month(rows, self.sort_by[0]))
-        (journal / COMPLETE).rename(journal / PUBLISHED)
 
-    def _write(self, clustered: DataFrame, keep_other_months: bool = True) -> None:
-        folders, order = list(FOLDER_COLUMNS.values()), [self._on_disk[name] for name in self.sort_by]
+    def _save(self, clustered: DataFrame, folder: Location, overwrite_mode: str) -> None:
         (
-            clustered.select(*self._on_disk)
-            .toDF(*self._on_disk.values())
-            .sortWithinPartitions(*folders, *order)
-            .write.option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
-            .parquet(str(self.folder), "overwrite", partitionBy=folders)
+            clustered.sortWithinPartitions(*MONTH, *self.sort_by)
+            .withColumnsRenamed(self._on_disk)
+            .write.option("partitionOverwriteMode", overwrite_mode)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .parquet(str(folder), "overwrite", partitionBy=list(FOLDER_COLUMNS.values()))
         )
 
+    def _months_in(self, root: Location) -> dict[Month, Location]:
+        return {
+            (year, month): month_folder
+            for year, year_folder in self._numbered(root, "year")
+            for month, month_folder in self._numbered(year_folder, "month")
+        }
+
     @staticmethod
     def _numbered(folder: Location, level: str) -> list[tuple[int | None, Location]]:
         numbered = []

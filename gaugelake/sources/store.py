@@ -1,39 +1,64 @@
 """The store: one row per time and item, in year and month folders."""
 
+import hashlib
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timedelta
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from gaugelake.functions.times import time_literal
-from gaugelake.functions.values import cast_value
-from gaugelake.operators.merge import current_rows, merge_latest
+from gaugelake.functions.values import typed_value
+from gaugelake.operators.merge import current_order, current_rows, merge_for_filing, rank_for_filing, winners
 from gaugelake.operators.months import cluster_by_month, months_of
-from gaugelake.schema import KEY, MONTH, Month
-from gaugelake.sources.location import PathLike
-from gaugelake.sources.monthly_table import MonthlyTable
+from gaugelake.schema import KEY, MONTH, READING, Month
+from gaugelake.sources.location import Location, OwnFolder, PathLike
+from gaugelake.sources.monthly_table import COMPLETE, PUBLISHED, MonthlyTable
+from gaugelake.sources.side_table import SideTable
+from gaugelake.workspace import Scratch
 
 COLUMNS = "reading_time timestamp_ntz, item string, reading_value {}, source_file string, created_at string"
 
 # On disk, the store's columns are Time, Item, Value, source_file, created_at, year and month.
 FILE_NAMES = {"reading_time": "Time", "item": "Item", "reading_value": "Value"}
 
+# A key with more copies than this would make its task the slowest.
+CROWDED_ROWS = 200_000
+
 
 class ReadingStore(MonthlyTable):
     """Readings on disk. All rows of a key share a month, so an upsert only rewrites the months that it touches.
 
+    The files describe the store. They give the type of its values, and whatever further columns they hold survive
+    every rewrite, although ``read`` shows only those that were asked for.
+
     Args:
-        value_type: The Spark type of the stored values. The default keeps each cell's text as it was written.
-        extra_columns: DDL of columns kept after the usual ones. Readers that don't ask for them don't see them.
+        value_type: The Spark type of a new store's values. The default keeps each cell's text as it was written.
+        extra_columns: DDL of columns that this writer stores after the usual ones.
     """
 
     def __init__(
-        self, spark: SparkSession, path: PathLike, value_type: str = "string", extra_columns: Sequence[str] = ()
+        self, spark: SparkSession, path: PathLike, value_type: str | None = None, extra_columns: Sequence[str] = ()
     ):
-        columns = ", ".join([COLUMNS.format(value_type), *extra_columns])
-        super().__init__(spark, path, columns, sort_by=KEY, file_names=FILE_NAMES)
-        self.value_type = value_type
+        super().__init__(spark, path, ", ".join([COLUMNS, *extra_columns]), sort_by=KEY, file_names=FILE_NAMES)
+        self._declared_type = value_type and DataType.fromDDL(value_type).simpleString()
+        self._found_type = None
+
+    @property
+    def value_type(self) -> str:
+        """The type of the stored values. It is an error if another one was declared."""
+        if not self._found_type:
+            fields = self._file_schema(self.months().values(), n_files=1)
+            self._found_type = next((field.dataType.simpleString() for field in fields if field.name == "Value"), None)
+        if self._found_type and self._declared_type not in (None, self._found_type):
+            raise ValueError(f"{self.folder} holds {self._found_type} values, not {self._declared_type}")
+        return self._found_type or self._declared_type or "string"
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self._columns.format(self.value_type))
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` up to but not including ``end``. Other months' files are not opened."""
@@ -44,7 +69,11 @@ class ReadingStore(MonthlyTable):
         return self.read(covered).where((time >= time_literal(start)) & (time < time_literal(end)))
 
     def upsert(
-        self, rows: DataFrame, precedence: Sequence[Column] = (), months: Collection[Month] | None = None
+        self,
+        rows: DataFrame,
+        precedence: Sequence[Column] = (),
+        months: Collection[Month] | None = None,
+        misfits: SideTable = SideTable(),
     ) -> None:
         """Merge ``rows`` in, so that the newest load wins per key. Repeating an upsert changes nothing.
 
@@ -52,32 +81,79 @@ class ReadingStore(MonthlyTable):
             precedence: Settles equal stamps; see ``merge_latest``.
             months: The months to rewrite. They must include every stored month in which ``rows`` fall; by default
                 a pass over the rows finds just those.
+            misfits: Gets the winning rows whose text isn't of the store's type. They change no stored row.
         """
-        new = rows.withColumn("reading_value", cast_value(F.col("reading_value"), self.value_type))
         months = months_of(rows) if months is None else months
-        self.update(months, lambda stored: cluster_by_month(merge_latest(stored, new, precedence)))
-
-    def update(self, months: Collection[Month], merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Write what ``merge`` makes of the stored rows of ``months``. Its result must come clustered by month."""
+        new, value = winners(rows, precedence), F.col("reading_value")
+        with Scratch(self.spark) as scratch:
+            if dict(rows.dtypes)["reading_value"] != self.value_type:
+                new, typed = scratch.table(new), typed_value(value.cast("string"), self.value_type)
+                fits = value.isNull() | typed.isNotNull()
+                misfits.add(new.where(~fits).select(*READING), f"values that aren't of type {self.value_type}")
+                new = new.where(fits).withColumn("reading_value", typed)
+            self.update(months, lambda stored: merge_for_filing(stored, new, precedence))
+
+    def update(self, months: Collection[Month] | None, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write what ``change`` makes of the stored rows of ``months``. Its result must come clustered by month."""
         self.recover()
-        touched = self.months().keys() & months
-        merged = merge(self._read_for_rewrite(touched))
-        if touched:
-            self._write_through_journal(merged)
-        else:
-            self._write(merged)
+        stored = self._read_for_rewrite(months)
+        self._write(change(stored).select(*(f"`{name}`" for name in stored.columns)))
 
     def compact(self, months: Collection[Month] | None = None) -> None:
         """Rewrite all months, or the given ones, as few sorted files with one row per key."""
-        self.recover()
-        self.rewrite_months(current_rows(self._read_for_rewrite(months)))
+
+        def collapse(stored: DataFrame) -> DataFrame:
+            # Copies of a crowded key would meet in one range, so a sample looks for one to collapse beforehand.
+            copies = stored.select(*KEY).sample(100 / CROWDED_ROWS, seed=0).groupBy(*KEY).count()
+            rows = stored if copies.where(F.col("count") > 100).isEmpty() else current_rows(stored)
+            return rank_for_filing(rows, current_order())
+
+        self.update(months, collapse)
+
+    def move_rows(self, month: Month, cutoff: datetime, archive: "ReadingStore") -> None:
+        """Move the rows from before ``cutoff`` of a month that also has later ones.
+
+        They are first set down in a folder of the archive that is named after the month's present files. A repeated
+        call finds that folder and doesn't copy them again, whereas rows that were delivered anew have new files.
+        """
+        rows, is_old = self._read_for_rewrite([month]), F.col("reading_time") < time_literal(cutoff)
+        version = repr((cutoff, self.months()[month].children())).encode()
+        own = OwnFolder(archive.folder, label := f"_moving-{hashlib.sha256(version).hexdigest()[:32]}")
+        begun = [entry for entry in archive.folder.children() if entry.name.startswith(label)]
+        depot = next((entry for entry in begun if (entry / COMPLETE).exists()), own.folder)
+        if depot == own.folder:
+            self._save(cluster_by_month(rows.where(is_old)), depot, "static")
+        for folder in self._months_in(depot).values():
+            folder.move_files_into(archive.month_folder(*month))
+        self._write(cluster_by_month(rows.where(~is_old)))
+        (depot / COMPLETE).rename(depot / PUBLISHED)
+        own.remove()
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if (given := dict(rows.dtypes)["reading_value"]) != self.value_type:
+            raise ValueError(f"{self.folder} takes {self.value_type} values, not {given}")
+        self._found_type = given
+        return super()._clustered(rows)
+
+    def _file_schema(self, month_folders: Collection[Location], n_files: int | None = None) -> StructType:
+        """The columns in the first file of each month. A month is written whole, so its files agree."""
+        files = [*islice(filter(None, (folder.first_data_file() for folder in month_folders)), n_files)]
+        return self._reader().option("mergeSchema", True).parquet(*map(str, files)).schema if files else StructType()
+
+    def _full_schema(self, month_folders: Collection[Location]) -> StructType:
+        declared = self.schema
+        known = {name.lower() for name in (*declared.names, *self._on_disk.values())}
+        further = [field for field in self._file_schema(month_folders) if field.name.lower() not in known]
+        return StructType([*declared, *further])
 
     def _read_for_rewrite(self, months: Collection[Month] | None) -> DataFrame:
-        """Rows that a rewrite would turn into lost data fail the job instead.
+        """Every column of some months. Rows that a rewrite would turn into lost data fail the job instead.
 
         Another table's files would read as nulls and be merged away. A misfiled row would overwrite its proper month.
         """
+        folders = [folder for month, folder in self.months().items() if months is None or month in months]
         time, (year, month) = F.col("reading_time"), map(F.col, MONTH)
         belongs = F.col("item").isNotNull() & year.eqNullSafe(F.year(time)) & month.eqNullSafe(F.month(time))
         complaint = F.raise_error(f"{self.folder} holds rows without an item, or in the folder of another month")
-        return self.read(months).withColumn("item", F.when(belongs, F.col("item")).otherwise(complaint))
+        rows = self._read(months, self._full_schema(folders))
+        return rows.withColumn("item", F.when(belongs, F.col("item")).otherwise(complaint))

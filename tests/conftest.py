@@ -13,6 +13,12 @@ SAMPLE_SITE = "sf0.01"
 QUERIES_AT_A_TIME = 6
 
 
+def given_site(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"Set TEST_DATA_DIR to the folder that holds {name}", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def pytest_addoption(parser):
     parser.addoption("--site", action="append", help="a snapshot below TEST_DATA_DIR to test instead of the usual two")
 
@@ -48,7 +54,7 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def sample_site():
-    return str(Path(os.environ["TEST_DATA_DIR"], SAMPLE_SITE))
+    return given_site(SAMPLE_SITE)
 
 
 @pytest.fixture(scope="session")
@@ -67,7 +73,7 @@ def empty_site(handmade_site, tmp_path_factory):
 @pytest.fixture(scope="session")
 def folder_of(handmade_site, empty_site):
     built = {"handmade": handmade_site, "empty": empty_site}
-    return lambda name: built.get(name) or str(Path(os.environ["TEST_DATA_DIR"], name))
+    return lambda name: built.get(name) or given_site(name)
 
 
 @pytest.fixture

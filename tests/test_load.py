@@ -4,7 +4,6 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 
 from gaugelake import LoadRefused, LoadSettings, ReadingStore, load_folder, read_batch
 from gaugelake.cli import main
@@ -132,11 +131,17 @@ def test_encodings_are_a_setting(load, store):
     assert values(store) == ["é"]
 
 
-def test_a_typed_store_takes_numbers_and_is_unchanged_by_text(spark, load, store):
-    load({"a_USER.csv": reading("1.50")}, value_type="double")
-    with pytest.raises(PySparkException, match="Not a double value: ON"):
-        load({"a_USER.csv": reading("ON")}, value_type="double")
-    assert values(ReadingStore(spark, store.folder, "double")) == [1.5]
+def test_a_typed_store_takes_numbers_and_is_unchanged_by_text(spark, load, store, tmp_path):
+    texts = ["ON", "10F", "3D", "NaN", "inf", " 12.5", "１２"]
+    first_lines = [f"2025/1/1 0:0:{second},{second}.50," for second in range(len(texts) + 2)]
+    load({"a_USER.csv": export(*first_lines)}, value_type="double")
+    lines = [f"2025/1/1 0:0:{second},{text}," for second, text in enumerate([*texts, "-1e3", ""])]
+    load({"a_USER.csv": export(*lines, "2025/1/1 0:0:0,99,")}, misfits_dir=tmp_path / "misfits")
+    stored = ReadingStore(spark, store.folder).read().orderBy("reading_time")
+    assert [row.reading_value for row in stored.collect()] == [*(n + 0.5 for n in range(len(texts))), -1000, None]
+    assert sorted(row.reading_value for row in spark.read.parquet(str(tmp_path / "misfits")).collect()) == sorted(texts)
+    with pytest.raises(ValueError, match="holds double values"):
+        load({}, value_type="string")
 
 
 def test_an_empty_folder_loads_nothing_and_a_missing_one_is_an_error(spark, load, store, tmp_path):
