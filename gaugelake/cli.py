@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import SparkSession
 
 from gaugelake.plans.export import export_wide
@@ -14,8 +15,9 @@ from gaugelake.plans.load import load_folder
 from gaugelake.plans.maintenance import expire
 from gaugelake.session import build_session
 from gaugelake.settings import CHOICES, DEFAULT_ENCODINGS, DEFAULT_NAME_PATTERNS, SKIP_FAULTS, LoadSettings
+from gaugelake.sources.location import Location
 from gaugelake.sources.store import ReadingStore
-from gaugelake.streaming.loads import load_arriving_files, watch_folder
+from gaugelake.streaming.loads import Arrivals, load_arriving_files
 from gaugelake.streaming.runner import start
 
 CHOICE_HELP = {
@@ -33,14 +35,19 @@ def _settings(options: argparse.Namespace) -> LoadSettings:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert a folder of CSV exports and ZIP archives into a store."""
     folders = (options.input_dir, options.store_dir)
-    load_folder(spark, *folders, _settings(options), options.created_at, options.quarantine_dir, options.value_type)
+    chosen = {name: getattr(options, name) for name in ("created_at", "quarantine_dir", "value_type", "misfits_dir")}
+    load_folder(spark, *folders, _settings(options), **chosen)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert the files that have arrived since the last run, once or at an interval."""
-    files = watch_folder(spark, options.input_dir)
-    job = load_arriving_files(files, options.store_dir, options.quarantine_dir, _settings(options))
-    start(spark, job, options.checkpoint_dir, options.every).awaitTermination()
+    arrivals = Arrivals(spark, options.input_dir, Location.of(options.checkpoint_dir) / "arrivals")
+    arrivals.look()
+    job = load_arriving_files(arrivals.stream(), options.store_dir, options.quarantine_dir, _settings(options))
+    query = start(spark, job, options.checkpoint_dir, options.every)
+    while options.every and not query.awaitTermination(pd.Timedelta(options.every).total_seconds()):
+        arrivals.look()
+    query.awaitTermination()
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,7 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_load_options(load, LoadSettings())
     load.add_argument("--created-at", help="the load's stamp; the present time in UTC by default")
     load.add_argument("--quarantine-dir", help="where to write the table of faults")
-    load.add_argument("--value-type", default="string", help="the Spark type of the store's values")
+    load.add_argument("--value-type", help="the Spark type of a new store's values; text by default")
+    load.add_argument("--misfits-dir", help="where to write the readings that aren't of the store's type")
 
     watch = add("watch", _watch, "input_dir", "store_dir", "checkpoint_dir", "quarantine_dir")
     _add_load_options(watch, SKIP_FAULTS)

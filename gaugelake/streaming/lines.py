@@ -21,26 +21,30 @@ class ShippedReadings(BatchLog):
     """The readings of a stream of (``file_path``, ``line_no``, ``line_text``) rows: one per body line and header item.
 
     A stream-to-stream join would keep every line for ever, and a long file's lines in one task. This table holds back
-    only the header lines, and the body lines whose header is not yet complete.
+    only the lines of files whose header is not yet complete. A complete header is parsed once and appended to a log,
+    in which later batches look up their own files.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike):
         super().__init__(spark, path, CELLS)
         self.held = LiveTable(spark, self.folder / "_held", LINES)
+        self.headers = BatchLog(spark, self.folder / "_headers" / "log", "file_path string, items array<string>")
 
     def follow(self, lines: DataFrame) -> DataStreamWriter:
         return lines.writeStream.foreachBatch(self.add_lines)
 
     def add_lines(self, arrived: DataFrame, batch_id: int) -> None:
         lines = arrived.unionByName(self.held.left_by(batch_id - 1))
-        header_lines = lines.where(F.col("line_no") <= HEADER_LINES)
+        completed = _complete_headers(lines.where(F.col("line_no") <= HEADER_LINES))
+        self.headers.write(completed, batch_id)
+        # A header that is shipped a second time is logged again.
+        known = self.headers.read().join(lines.select("file_path").distinct(), "file_path", "left_semi")
         with Scratch(self.spark) as scratch:
-            headers = Lookup(_complete_headers(header_lines), ["file_path"], scratch)
-            body = headers.join(lines.where(is_body_line()), F.floor(F.col("line_no") / LINES_PER_BUCKET), "left")
-            cells = unpivot(check_lines(body.where(F.col("items").isNotNull())))
+            headers = Lookup(known.drop("batch_id").dropDuplicates(["file_path"]), ["file_path"], scratch)
+            bound = headers.join(lines, F.floor(F.col("line_no") / LINES_PER_BUCKET), "left")
+            cells = unpivot(check_lines(bound.where(F.col("items").isNotNull() & is_body_line())))
             self.write(cells.select("file_path", "line_no", "column_no", *KEY, "reading_value"), batch_id)
-            waiting = body.where(F.col("items").isNull()).drop("items")
-            self.held.write(header_lines.unionByName(waiting).hint("rebalance"), batch_id)
+            self.held.write(bound.where(F.col("items").isNull()).drop("items").hint("rebalance"), batch_id)
 
     def read(self) -> DataFrame:
         return super().read().drop("batch_id")

@@ -8,37 +8,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugelake.functions.times import format_stamp, from_epoch_seconds
+from gaugelake.functions.times import format_stamp
 from gaugelake.operators.merge import input_order
 from gaugelake.operators.reshape import READ_ORDER_TYPE
 from gaugelake.plans.load import load_files
 from gaugelake.plans.staged import accept_staged
 from gaugelake.settings import SKIP_FAULTS, LoadSettings
+from gaugelake.sources.files import list_files
 from gaugelake.sources.location import Location, PathLike
 from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.store import ReadingStore
+from gaugelake.workspace import Scratch
 
 
-def watch_folder(spark: SparkSession, input_dir: PathLike, max_files_per_batch: int = 10_000) -> DataFrame:
-    """The files that arrive below a folder, as a stream for ``load_arriving_files``.
+class Arrivals:
+    """A log of the files that have arrived below a folder, and a stream of it for ``load_arriving_files``.
 
-    Spark reports each path once, and passes over names that start with ``_`` or ``.``. So move files in when they are
-    complete, and deliver corrections under new names.
+    Spark's file source would pass over names that start with ``_`` or ``.``; this lists the folder as a load does.
+    Each path is logged once. So move files in when they are complete, and deliver corrections under new names.
     """
-    folder = Location.of(input_dir)
-    listing = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-        .load(str(folder))
-    )
-    modified_at = from_epoch_seconds(F.unix_micros("modificationTime").cast("decimal(20, 0)") / 1_000_000)
-    return listing.select(
-        F.substr("path", F.lit(len(f"{folder}/") + 1)).alias("file_path"),
-        modified_at.alias("modified_at"),
-        F.col("path").alias("location"),
-        F.col("length").alias("size"),
-    )
+
+    COLUMNS = "file_path string, modified_at timestamp_ntz, size long, location string"
+
+    def __init__(self, spark: SparkSession, input_dir: PathLike, log_dir: PathLike, max_files_per_batch: int = 10_000):
+        self.spark = spark
+        self.input_dir, self.log = Location.of(input_dir), Location.of(log_dir)
+        self.max_files_per_batch = max_files_per_batch
+        (self.log / "_log").touch()
+
+    def look(self) -> None:
+        """Log the files that are new since the last look."""
+        with Scratch(self.spark) as scratch:
+            seen = self.spark.read.schema(self.COLUMNS).parquet(str(self.log))
+            files = list_files(self.spark, self.input_dir, recursive=True)
+            if not (new := scratch.table(files.join(seen, "file_path", "left_anti"))).isEmpty():
+                writer = new.hint("rebalance").write.option("maxRecordsPerFile", self.max_files_per_batch)
+                writer.parquet(str(self.log), "append")
+
+    def stream(self) -> DataFrame:
+        reader = self.spark.readStream.schema(self.COLUMNS).options(maxFilesPerTrigger=1, maxFileAge="36500d")
+        return reader.parquet(str(self.log))
 
 
 def load_arriving_files(

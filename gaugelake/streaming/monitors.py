@@ -1,24 +1,26 @@
 """Tables that follow a stream of staged rows. ``follow`` gives the job that feeds one, and ``read`` its rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugelake.functions.times import MINUTE, period_start
+from gaugelake.functions.times import MINUTE, epoch_seconds, period_start
 from gaugelake.functions.values import number_statistics, to_number
 from gaugelake.operators.merge import best_per_key
 from gaugelake.plans.staged import timed_rows
+from gaugelake.schema import MONTH
 from gaugelake.sources.location import PathLike
-from gaugelake.streaming.tables import BatchLog, LiveTable
+from gaugelake.streaming.tables import FoldedTable, LiveTable
 
 
-class WindowStatistics(BatchLog):
-    """Counts and value statistics per item and window of measurement time. A batch logs only the windows it changed."""
+class WindowStatistics(FoldedTable):
+    """Counts and value statistics per item and window of measurement time. Each window is stored once."""
 
     def __init__(self, spark: SparkSession, path: PathLike):
         counts = "n_rows long, n_null long, n_numeric long"
         statistics = "min_value double, max_value double, mean_value double"
-        super().__init__(spark, path, f"item string, window_start timestamp_ntz, {counts}, {statistics}")
+        columns = f"item string, window_start timestamp_ntz, {counts}, {statistics}"
+        super().__init__(spark, path, columns, sort_by=("window_start", "item"))
 
     def follow(self, staged: DataFrame, seconds: int = 10 * MINUTE) -> DataStreamWriter:
         value = F.col("reading_value")
@@ -30,8 +32,8 @@ class WindowStatistics(BatchLog):
         )
         return windows.writeStream.outputMode("update").foreachBatch(self.write)
 
-    def read(self) -> DataFrame:
-        return best_per_key(super().read(), [F.desc("batch_id")], ["item", "window_start"]).drop("batch_id")
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, [F.desc("batch_id")], ["item", "window_start"])
 
 
 class LatestValues(LiveTable):
@@ -50,21 +52,40 @@ class LatestValues(LiveTable):
         return items.writeStream.outputMode("complete").foreachBatch(self.write)
 
 
-class RecordingRuns(LiveTable):
-    """Each item's runs of continuous recording. A late row may extend a run or join two."""
+class RecordingRuns(FoldedTable):
+    """Each item's runs of continuous recording. A late row may extend a run or join two.
 
-    def __init__(self, spark: SparkSession, path: PathLike):
+    A time that is ``pause`` seconds or more after the one before starts a new run. The stream has no state: a batch is
+    merged with the stored runs of its months. Runs are stored cut at the ends of months, and joined up when read.
+    """
+
+    def __init__(self, spark: SparkSession, path: PathLike, pause: int = 15 * MINUTE):
         span = "run_start timestamp_ntz, run_end timestamp_ntz"
-        super().__init__(spark, path, f"item string, {span}, n_rows long, n_values long")
-
-    def follow(self, staged: DataFrame, pause: int = 15 * MINUTE) -> DataStreamWriter:
-        """A time that is ``pause`` seconds or more after the one before starts a new run."""
-        # Sessions that merely touch are merged, so the gap is one second short of the pause.
-        sessions = timed_rows(staged).groupBy("item", F.session_window("reading_time", f"{pause - 1} seconds"))
-        runs = sessions.agg(
-            F.min("reading_time").alias("run_start"),
-            F.max("reading_time").alias("run_end"),
-            F.count("*").alias("n_rows"),
-            F.count("reading_value").alias("n_values"),
-        )
-        return runs.drop("session_window").writeStream.outputMode("complete").foreachBatch(self.write)
+        super().__init__(spark, path, f"item string, {span}, n_rows long, n_values long", ("run_start", "item"))
+        self.pause = pause
+
+    def follow(self, staged: DataFrame) -> DataStreamWriter:
+        def add(batch: DataFrame, batch_id: int) -> None:
+            """Times within one period of ``pause`` seconds share a run, so even the busiest item is reduced evenly."""
+            time = F.col("reading_time")
+            day, period = F.to_date(time).alias("day"), period_start(time, self.pause).alias("period")
+            periods = batch.groupBy("item", day, period)
+            span = F.min(time).alias("run_start"), F.max(time).alias("run_end")
+            stubs = periods.agg(*span, F.count("*").alias("n_rows"), F.count("reading_value").alias("n_values"))
+            self.write(stubs.drop("day", "period"), batch_id)
+
+        return timed_rows(staged).writeStream.foreachBatch(add)
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return self._join_up(rows, ["item", *MONTH])
+
+    def read(self) -> DataFrame:
+        return self._join_up(super().read(), ["item"])
+
+    def _join_up(self, runs: DataFrame, series: list[str]) -> DataFrame:
+        in_order = Window.partitionBy(*series).orderBy("run_start")
+        reached = F.max(epoch_seconds(F.col("run_end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = runs.withColumn("is_start", epoch_seconds(F.col("run_start")) - reached >= self.pause)
+        joined = marked.withColumn("run", F.count_if("is_start").over(in_order)).groupBy(*series, "run")
+        span = F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end")
+        return joined.agg(*span, *(F.sum(name).alias(name) for name in ("n_rows", "n_values"))).drop("run")

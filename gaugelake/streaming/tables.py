@@ -1,8 +1,16 @@
 """Parquet tables that a stream writes batch by batch. Repeating a batch overwrites only what that batch wrote."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugelake.operators.months import in_months, months_of, with_month
+from gaugelake.schema import MONTH
 from gaugelake.sources.location import Location, PathLike
+from gaugelake.sources.monthly_table import MonthlyTable
+from gaugelake.workspace import Scratch
 
 MARKER = "_batch-"
 
@@ -23,6 +31,33 @@ class BatchLog:
         return self.spark.read.schema(f"{self.columns}, batch_id long").parquet(*paths)
 
 
+class FoldedTable(ABC):
+    """A table into which each batch is folded. Only the months that the batch touches are read and rewritten.
+
+    Rows carry the number of the last batch that their month took, so a repeated batch isn't folded in twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: PathLike, columns: str, sort_by: Sequence[str]):
+        self.table = MonthlyTable(spark, path, f"{columns}, batch_id long", sort_by)
+
+    @abstractmethod
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """Reduce the stored and the new rows of some months. No row may change its month."""
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        table, time = self.table, self.table.sort_by[0]
+        table.recover()
+        with Scratch(table.spark) as scratch:
+            new = scratch.table(with_month(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), time))
+            months = months_of(new, time)
+            if months := months - months_of(table.read(months).where(F.col("batch_id") == batch_id), time):
+                folded = self.fold(table.read(months).unionByName(new.where(in_months(months))))
+                table.rewrite_months(folded.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("batch_id", *MONTH)
+
+
 class LiveTable:
     """A table that each batch replaces whole.
 

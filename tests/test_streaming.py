@@ -70,10 +70,12 @@ def test_a_repeated_batch_does_not_double_a_monitor(spark, tmp_path, feed, monit
     assert_same_rows(table.read(), wanted)
 
 
-def test_the_lowest_sequence_number_wins_across_repeated_batches(spark, tmp_path, feed):
+def test_the_lowest_sequence_number_wins_across_repeated_batches_and_compactions(spark, tmp_path, feed):
     store = ReadingStore(spark, tmp_path / "store")
     job = partial(upsert_arriving_rows, store_dir=store.folder, rejects_dir=tmp_path / "rejects")
-    feed(ARRIVALS, STAGED, job, ReadingStore, "upsert")
+    for rows in ARRIVALS[::-1]:
+        feed([rows], STAGED, job, ReadingStore, "upsert")
+        store.compact()
     wanted = [(at(0), "5.csv"), (at(9), "8.csv"), (at(20), "1.csv")]
     assert_same_rows(store.read().select("reading_time", "source_file"), wanted)
 
@@ -87,7 +89,22 @@ def test_a_line_waits_for_its_header_and_is_then_let_go(spark, tmp_path, feed):
     ]
     feed(batches, LINES, table.follow, LiveTable, "write")
     assert_same_rows(table.read(), [("f", 4, 2, None, "1<|>a<|>u", "late"), ("f", 5, 2, at(0), "1<|>a<|>u", "early")])
-    assert sorted(row[1] for row in rows_of(table.held.read())) == [1, 2, 3]
+    assert table.held.read().isEmpty()
+    assert rows_of(table.headers.read()) == [("f", ["1<|>a<|>u"], 1)]
+
+
+@pytest.mark.parametrize("monitor", [WindowStatistics, RecordingRuns])
+def test_a_small_batch_leaves_other_months_alone_and_no_old_versions(spark, tmp_path, monitor):
+    table, files = monitor(spark, tmp_path / "table"), []
+    times = ["2025/1/31 23:55:0", "2025/2/1 0:11:0", "2025/2/1 0:1:0", "2025/2/1 0:12:0"]
+    for batch in (times[:2], times[2:]):
+        rows = frame(spark, [(1, time, "a", "1", "a.csv", "stamp") for time in batch], STAGED)
+        rows.write.parquet(str(tmp_path / "feed"), "append")
+        stream = spark.readStream.schema(STAGED).parquet(str(tmp_path / "feed"))
+        start(spark, table.follow(stream), tmp_path / "checkpoint").awaitTermination()
+        files.append(sorted((tmp_path / "table/year=2025/month=1").iterdir()))
+    assert files[0] == files[1]
+    assert (table.table.read().count(), table.read().count()) == ((2, 1) if monitor is RecordingRuns else (3, 3))
 
 
 def test_a_watched_folder_goes_on_with_the_files_not_yet_loaded(spark, tmp_path):
@@ -105,5 +122,9 @@ def test_a_watched_folder_goes_on_with_the_files_not_yet_loaded(spark, tmp_path)
     assert deliver(1, {"older_USER.csv": export(",2,"), "broken.zip": b"made-up junk"}) == first
     newest = [("3", "b.csv", "2025-04-21T00:00:00.250000")]
     assert deliver(21, {"card.zip": archive(("USER/b.csv", export(",3,")))}) == newest
+    hidden = [("4", "_a_USER.csv", "2025-04-22T00:00:00.250000")]
+    assert deliver(22, {"_a_USER.csv": export(",4,")}) == hidden
+    store.compact()
+    assert deliver(22, {"later in order_USER.csv": export(",5,")}) == hidden
     faults = spark.read.parquet(str(tmp_path / "faults"))
     assert rows_of(faults.select("file_path", "run")) == [("broken.zip", "batch-1")]
