@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.queries.terms import TERMS_SQL
 from gaugelake.series import continuity, correlation, outliers, resample, segments, thinning
+from gaugelake.series.counters import daily_consumption
 from gaugelake.series.points import points_of
 from gaugelake.sources.snapshot import Snapshot
 
 MAIN_METER = "9000<|>受電電力<|>kW"
+COUNTER_SUFFIX = "<|>kWh"
 
 
 def _points(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -158,3 +160,21 @@ def deadband_thinning(spark: SparkSession, sf_dir: str) -> DataFrame:
 def level_shift_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cut each item's day into stretches of steady level."""
     return segments.level_segments(_points(spark, sf_dir))
+
+
+def counter_consumption(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turn the cumulative energy counters into consumption per day, allowing for resets."""
+    stored = Snapshot(spark, sf_dir).stored()
+    return daily_consumption(points_of(stored.where(stored["item"].endswith(COUNTER_SUFFIX))))
+
+
+DAILY_CONSUMPTION_SQL = f"""{TERMS_SQL},
+steps AS (
+    SELECT *, lag(reading_number, 1, reading_number) OVER (PARTITION BY item ORDER BY reading_time) AS earlier
+    FROM points WHERE ends_with(item, '{COUNTER_SUFFIX}') AND reading_number >= 0
+)
+SELECT item, reading_time::DATE AS reading_date, count(*) AS n_points,
+       count(*) FILTER (reading_number < earlier) AS n_resets,
+       sum(if(reading_number < earlier, reading_number, reading_number - earlier)) AS consumption
+FROM steps GROUP BY 1, 2
+"""

@@ -28,6 +28,8 @@ STATEMENTS = {
     store.item_catalog: store.ITEM_CATALOG_SQL,
     store.header_drift: store.HEADER_DRIFT_SQL,
     store.item_families: store.ITEM_FAMILIES_SQL,
+    store.unify_renamed_items: store.UNIFIED_STORE_SQL,
+    series.counter_consumption: series.DAILY_CONSUMPTION_SQL,
     series.resample_hourly: series.RESAMPLE_HOURLY_SQL,
     series.rolling_stats: series.ROLLING_STATS_SQL,
     series.interpolate_minute_grid: series.MINUTE_GRID_SQL,

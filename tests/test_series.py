@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugelake.queries import series
 from gaugelake.series.continuity import constant_stretches, forward_fill
 from gaugelake.series.correlation import item_correlations
+from gaugelake.series.counters import daily_consumption
 from gaugelake.series.outliers import robust_outliers
 from gaugelake.series.points import points_of
 from gaugelake.series.quantiles import exact_quantiles
@@ -178,3 +179,10 @@ def test_only_gaps_up_to_the_limit_are_bridged(spark):
 def test_the_meter_value_holds_for_exactly_a_minute(spark):
     points = points_frame(spark, {"meter": [(at(-1), 5)], "a": [(at(second), 0) for second in (-2, -1, 59, 60)]})
     assert [row[4] for row in sorted(rows_of(align_to_meter(points, "meter")))] == [None, 5.0, 5.0, None]
+
+
+def test_consumption_crosses_days_and_allows_for_resets_and_markers(spark):
+    numbers = {(1, 1): 5, (1, 2): 8, (1, 3): -9999, (4, 1): 10, (4, 2): 2, (5, 1): 1, (5, 2): 1}
+    points = points_frame(spark, {"a": [(datetime(2025, 1, *when), float(number)) for when, number in numbers.items()]})
+    days = sorted((date.day, *counts) for _, date, *counts in rows_of(daily_consumption(points)))
+    assert days == [(1, 2, 0, 3.0), (4, 2, 1, 4.0), (5, 2, 1, 1.0)]
