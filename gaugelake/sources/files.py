@@ -20,6 +20,7 @@ from gaugelake.sources import raw
 from gaugelake.sources.location import Location, PathLike
 from gaugelake.workspace import checkpoint
 
+LISTING = "file_path string, modified_at timestamp_ntz, size long"
 FOLDERS_PER_TASK = 32
 LINES_PER_CHUNK = 1024
 
@@ -42,7 +43,7 @@ def list_files(spark: SparkSession, input_dir: PathLike, recursive: bool = False
     """
     folder = Location.of(input_dir)
     top_level = list(raw.entries(folder))
-    files = spark.createDataFrame(_listing(top_level))
+    files = spark.createDataFrame(_listing(top_level), LISTING)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

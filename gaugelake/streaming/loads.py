@@ -14,7 +14,7 @@ from gaugelake.operators.reshape import READ_ORDER_TYPE
 from gaugelake.plans.load import load_files
 from gaugelake.plans.staged import accept_staged
 from gaugelake.settings import SKIP_FAULTS, LoadSettings
-from gaugelake.sources.files import list_files
+from gaugelake.sources.files import LISTING, list_files
 from gaugelake.sources.location import Location, PathLike
 from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.store import ReadingStore
@@ -28,7 +28,7 @@ class Arrivals:
     Each path is logged once. So move files in when they are complete, and deliver corrections under new names.
     """
 
-    COLUMNS = "file_path string, modified_at timestamp_ntz, size long, location string"
+    COLUMNS = f"{LISTING}, location string"
 
     def __init__(self, spark: SparkSession, input_dir: PathLike, log_dir: PathLike, max_files_per_batch: int = 10_000):
         self.spark = spark
