@@ -6,7 +6,7 @@ aggregation, nor one that is followed by an aggregation on the same key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gaugelake.workspace import PLAIN, Scratch, materialize
@@ -15,6 +15,9 @@ BROADCAST_LIMIT_SETTING = "spark.gaugelake.lookup.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 SALTS = 1024
 
+# What a broadcast hash table needs for each row besides its values. For narrow rows that is most of its size.
+ROW_OVERHEAD_BYTES = 80
+
 
 def salt(*columns: str) -> Column:
     """A ``spread_by`` for rows that differ in ``columns`` and have no natural bucket."""
@@ -32,8 +35,9 @@ class Lookup:
         spark = facts.sparkSession
         folder = (scratch or Scratch(spark)).new_folder()
         self.on = list(on)
-        self.facts = materialize(facts, folder, **PLAIN)
-        self.is_small = folder.n_bytes() <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        self.facts = materialize(facts.observe(written := Observation(), F.count("*").alias("n_rows")), folder, **PLAIN)
+        n_bytes = folder.n_bytes() + ROW_OVERHEAD_BYTES * written.get["n_rows"]
+        self.is_small = n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
     def join(self, rows: DataFrame, spread_by: Column | None = None, how: str = "inner") -> DataFrame:
         """Join ``rows``, on the left, with the facts. ``spread_by`` is never null; keys with few rows need none."""
