@@ -61,18 +61,27 @@ def remove_repeated_spans(
         counted = fresh.groupBy(*SPAN).agg(F.min("doc_no").alias("first_doc"), F.count("*").alias("n"))
         shared = join_counted(fresh, scratch.table(counted.where(F.col("n") > 1)), SPAN, max_hot_keys)
         copied = shared.where(F.col("doc_no") > F.col("first_doc")).select(*spans.columns)
-        repeats = copied.unionByName(spans.where("is_echo")).groupBy(*DOCUMENT)
-        cuts = Lookup(repeats.agg(F.collect_list(F.struct("start", "end")).alias("cuts")), DOCUMENT)
+        cuts = Lookup(_merge_by_document(copied.unionByName(spans.where("is_echo"))), DOCUMENT)
 
     edited = cuts.join(texts, how="left").withColumn("rest", edit_spans(F.col("text"), F.col("cuts"), _without))
     return edited.select(
         "doc_id",
         F.col("rest").alias("text"),
-        F.coalesce(F.array_size("cuts"), F.lit(0)).cast("long").alias("n_repeated_spans"),
+        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_repeated_spans"),
         (F.length("text") - F.length("rest")).cast("long").alias("n_removed_chars"),
     )
 
 
+def _merge_by_document(spans: DataFrame) -> DataFrame:
+    """Each document's ``n_spans``, and the separate ``cuts`` that they add up to. Ends ascend with starts."""
+    starts, ends = F.col("starts"), F.col("ends")
+    edges = (F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end"))
+    opening = F.filter(starts, lambda start, place: F.coalesce(F.get(ends, place - 1) < start, F.lit(True)))
+    closing = F.filter(ends, lambda end, place: F.coalesce(end < F.get(starts, place + 1), F.lit(True)))
+    cuts = F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return spans.groupBy(*DOCUMENT).agg(*edges).select(*DOCUMENT, F.size(starts).alias("n_spans"), cuts.alias("cuts"))
+
+
 def _sentences(texts: Texts, visible: np.ndarray) -> Runs:
     """The sentences, as runs of the ``visible`` places."""
     stops = np.flatnonzero(texts.kinds == STOP)
