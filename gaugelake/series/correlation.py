@@ -3,7 +3,7 @@
 Points are never paired row by row. A *sheet*, a few hours of one source file, forms a matrix of items by times, and
 matrix products give the sums for all its item pairs at once. A wide sheet is cut into *tiles* of items, and each task
 takes one pair of tiles, so its matrix stays bounded. A week's sheets with the same items go to the same task, which
-adds up their moments, so a pair leaves it once for all of them.
+adds up the moments of all its weeks, so a pair leaves it once for all of them.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import HOUR, period_number
@@ -23,11 +23,14 @@ from gaugelake.workspace import LONG_ROWS, materialize
 SHEET = ["period", "source_file"]
 SHEET_SECONDS = 6 * HOUR
 TILE_ITEMS = 128
-SHEETS_PER_STACK = 28
-STACK = ["layout", "week", "low_tile", "high_tile"]
+SHEETS_PER_WEEK = 28
+STACK = ["layout", "low_tile", "high_tile"]
 PAIR = ["item_a", "item_b"]
 MOMENTS = ["mean_a", "mean_b", "squares_a", "squares_b", "products"]
 
+# What a stack's means lost when they were rounded to doubles. It matters where an item varies little about its level.
+REMAINDERS = ["rest_a", "rest_b"]
+
 # Sums of squares that cancel to less than this share are recomputed from the numbers themselves.
 CANCELLATION = 1e-4
 
@@ -47,11 +50,12 @@ def pair_moments(points: DataFrame, min_pairs: int, tile_items: int = TILE_ITEMS
         return (_stack_moments(stack) for _, stack in groupby(traces, itemgetter(*STACK)))
 
     tiles = _tiles(_traces(points), min_pairs, tile_items)
-    in_order = tiles.repartition(*STACK).sortWithinPartitions(*STACK, *SHEET, "item")
-    parts = map_to_rows(in_order, measure, dict.fromkeys(PAIR, "string") | dict.fromkeys(["n", *MOMENTS], "double"))
+    in_order = tiles.repartition(*STACK, "week").sortWithinPartitions(*STACK, *SHEET, "item")
+    figures = dict.fromkeys(["n", *MOMENTS, *REMAINDERS], "double")
+    parts = map_to_rows(in_order, measure, dict.fromkeys(PAIR, "string") | figures)
     ratio = F.try_divide(F.col("products"), F.sqrt("squares_a") * F.sqrt("squares_b"))
     correlation = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-    return _combine(parts).where(F.col("n_pairs") >= min_pairs).withColumn("correlation", correlation)
+    return _combine(materialize(parts)).where(F.col("n_pairs") >= min_pairs).withColumn("correlation", correlation)
 
 
 def _traces(points: DataFrame) -> DataFrame:
@@ -69,7 +73,7 @@ def _tiles(traces: DataFrame, min_points: int, tile_items: int) -> DataFrame:
     common = Lookup(rare_items, ["item"]).join(traces, F.col("period"), "left_anti")
     layout = F.concat_ws(" ", F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (0, 1)))
     sheets = common.groupBy(*SHEET).agg(F.ceil(F.count("*") / tile_items).alias("n_tiles"), layout.alias("layout"))
-    sheets = sheets.withColumn("week", F.floor(F.col("period") / SHEETS_PER_STACK))
+    sheets = sheets.withColumn("week", F.floor(F.col("period") / SHEETS_PER_WEEK))
     measured = Lookup(sheets, SHEET).join(common, salt("item"))
 
     n_tiles = F.col("n_tiles")
@@ -79,19 +83,26 @@ def _tiles(traces: DataFrame, min_points: int, tile_items: int) -> DataFrame:
 
 
 def _stack_moments(stack: Iterator[dict]) -> dict:
-    """The moments of sheets with the same items, merged by the pairwise update of Chan, Golub and LeVeque."""
-    totals = None
+    """The moments of sheets with the same items, merged by the pairwise update of Chan, Golub and LeVeque.
+
+    A pair's running means are kept relative to those of its first sheet, so that rounding doesn't add up.
+    """
+    totals = anchors = None
     for _, sheet in groupby(stack, itemgetter(*SHEET)):
         traces = list(sheet)
         if totals is None:
             totals = np.zeros((1 + len(MOMENTS), len(traces), len(traces)))
+            anchors = np.zeros_like(totals[1:3])
         a, b, n, moments = _tile_moments(traces)
         n_before, share = totals[0, a, b], n / (totals[0, a, b] + n)
-        shifts = moments[:2] - totals[1:3, a, b]
+        anchors[:, a, b] = np.where(n_before > 0, anchors[:, a, b], moments[:2])
+        shifts = moments[:2] - anchors[:, a, b] - totals[1:3, a, b]
         between = shifts[[0, 1, 0]] * (n_before * share) * shifts[[0, 1, 1]]
         totals[:, a, b] += np.vstack([n, shifts * share, moments[2:] + between])
     items, (a, b) = np.array([trace["item"] for trace in traces], dtype=object), np.nonzero(totals[0])
-    return dict(zip(["n", *MOMENTS], totals[:, a, b]), item_a=items[a], item_b=items[b])
+    means = anchors[:, a, b] + totals[1:3, a, b]
+    figures = [totals[0, a, b], *means, *totals[3:, a, b], *(anchors[:, a, b] - means + totals[1:3, a, b])]
+    return dict(zip(["n", *MOMENTS, *REMAINDERS], figures), item_a=items[a], item_b=items[b])
 
 
 def _tile_moments(traces: list[dict]) -> tuple[np.ndarray, ...]:
@@ -130,15 +141,16 @@ def _direct_moments(pair: np.ndarray) -> tuple[float, ...]:
 
 def _combine(parts: DataFrame) -> DataFrame:
     """Add up each pair's one row per stack. Means are taken relative to the largest part's, so sums barely cancel."""
-    largest = F.max_by(F.struct("mean_a", "mean_b"), "n").over(Window.partitionBy(*PAIR))
+    largest = parts.groupBy(*PAIR).agg(F.max_by(F.struct("mean_a", "mean_b"), "n").alias("origin"))
     n, origin = F.col("n"), F.col("origin")
-    a, b = F.col("mean_a") - origin["mean_a"], F.col("mean_b") - origin["mean_b"]
+    a, b = (F.col(f"mean_{side}") - origin[f"mean_{side}"] + F.col(f"rest_{side}") for side in "ab")
 
     def centred(within: str, x: Column, y: Column) -> Column:
         return (F.sum(within) + F.sum(n * x * y) - F.sum(n * x) * F.sum(n * y) / F.sum(n)).alias(within)
 
     return (
-        parts.withColumn("origin", largest)
+        Lookup(largest, PAIR)
+        .join(parts, salt("n", *MOMENTS))
         .groupBy(*PAIR)
         .agg(
             F.sum(n).cast("long").alias("n_pairs"),

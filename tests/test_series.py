@@ -123,18 +123,18 @@ def test_quantiles_at_any_share_are_exact(spark):
     assert_same_rows(found, [("a", len(numbers), *np.quantile(numbers, list(shares.values())))])
 
 
-@pytest.mark.parametrize("tile_items", [2, 128])
-def test_correlations_are_exact_across_tiles_and_for_badly_scaled_numbers(spark, tile_items):
+@pytest.mark.parametrize("tile_items, step", [(2, 500), (128, 500), (128, 50_000)])
+def test_correlations_are_exact_across_tiles_and_for_badly_scaled_numbers(spark, tile_items, step):
     chance = random.Random(3)
     noise = [chance.random() for _ in range(200)]
     all_series = {
-        "counter": every(500, [1e6 + value for value in noise]),
-        "huge": every(500, [-1e90 * value**2 for value in noise]),
-        "constant": every(500, [0.1] * 200),
-        "flat where sparse has points": every(500, [0.3 if n % 5 == 0 else 1e9 + n for n in range(200)]),
-        "tiny where sparse has points": every(500, [1e-6 * noise[n] if n % 5 == 0 else 1e9 for n in range(200)]),
-        "sparse": every(500, [value + chance.random() for value in noise])[::5],
-        "rare": every(500, noise[:29]),
+        "counter": every(step, [1e6 + value for value in noise]),
+        "huge": every(step, [-1e90 * value**2 for value in noise]),
+        "constant": every(step, [0.1] * 200),
+        "flat where sparse has points": every(step, [0.3 if n % 5 == 0 else 1e9 + n for n in range(200)]),
+        "tiny where sparse has points": every(step, [1e-6 * noise[n] if n % 5 == 0 else 1e9 for n in range(200)]),
+        "sparse": every(step, [value + chance.random() for value in noise])[::5],
+        "rare": every(step, noise[:29]),
     }
     wanted = []
     for a, b in combinations(sorted(all_series), 2):
@@ -143,7 +143,9 @@ def test_correlations_are_exact_across_tiles_and_for_badly_scaled_numbers(spark,
         xx, yy, xy = (len(x) * sum(i * j for i, j in zip(u, v)) - sum(u) * sum(v) for u, v in [(x, x), (y, y), (x, y)])
         correlation = (1 if xy > 0 else -1) * float(xy * xy / xx / yy) ** 0.5 if xx and yy else None
         wanted += [(a, b, len(x), correlation)] * (len(x) >= 30)
-    assert_same_rows(item_correlations(points_frame(spark, all_series), tile_items=tile_items), wanted)
+    found = item_correlations(points_frame(spark, all_series), tile_items=tile_items)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(found, wanted)
 
 
 def test_stretches_join_across_midnight_but_never_across_another_value(spark):
