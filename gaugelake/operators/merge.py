@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugelake.operators.lookup import Lookup
 from gaugelake.operators.months import during_months, months_of, with_month
 from gaugelake.schema import KEY, MONTH
 
@@ -84,15 +85,27 @@ def merge_for_filing(stored: DataFrame, new: DataFrame, precedence: Sequence[Col
     return rank_for_filing(pool(stored, new), merge_order(precedence)).drop("is_new")
 
 
+def near(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows that share a key with ``rows``, and few others, found without shuffling the store.
+
+    The scan drops other months. Other items and hours go too, if the list of the batch's fits a broadcast.
+    """
+    hour = (F.unix_date(F.to_date("reading_time")) * 24 + F.hour("reading_time")).alias("hour")
+    slot = F.xxhash64(hour, "item").alias("_slot")
+    touched = Lookup(rows.groupBy(slot, hour).agg(F.min("reading_time").alias("first_time")), ["_slot"])
+    scanned = stored.where(during_months(months_of(touched.facts, "first_time")))
+    return touched.join(scanned.select("*", slot), how="left_semi").drop("_slot") if touched.is_small else scanned
+
+
 def change_feed(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """What merging the first of each key's ``rows`` (by ``seq_no``) would do to the store.
 
     ``change`` is ``insert`` for a new key, ``stale`` if the stored row is newer, ``refresh`` if only the stamp would
-    change and ``update`` otherwise. One aggregation picks the row of both sides, so there is no join. Stored
-    rows outside the batch's months are dropped by the scan.
+    change and ``update`` otherwise. One aggregation picks the row of both sides, and only the stored rows that are
+    ``near`` the batch reach its shuffle.
     """
     is_new = F.col("is_new")
-    keys = pool(stored.where(during_months(months_of(rows))), rows).groupBy(*KEY)
+    keys = pool(near(stored, rows), rows).groupBy(*KEY)
     sides = keys.agg(
         F.max(F.when(~is_new, F.struct("created_at", "source_file", "reading_value"))).alias("old"),
         F.min(F.when(is_new, F.struct("seq_no", "created_at", "reading_value"))).alias("new"),

@@ -46,6 +46,18 @@ def frame(spark, rows, columns):
     return spark.createDataFrame(rows, columns)
 
 
+def shuffled_columns(rows):
+    """The names of the columns that pass through each shuffle in the plan of a DataFrame."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield list(node.schema().fieldNames())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    return list(below(rows._jdf.queryExecution().executedPlan().initialPlan()))
+
+
 def _sort_key(row):
     return [repr(value) for value in row if not isinstance(value, float)], [v for v in row if isinstance(v, float)]
 
