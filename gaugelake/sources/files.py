@@ -5,58 +5,67 @@ A DataFrame of files has ``file_path`` (within the folder) and ``modified_at``.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.cells import collect_placed, join_placed
 from gaugelake.operators.tasks import map_records
 from gaugelake.sources import raw
-from gaugelake.sources.location import Location, PathLike
-from gaugelake.workspace import checkpoint
+from gaugelake.sources.location import Entry, Location, PathLike
+from gaugelake.workspace import materialize, new_folder
 
 LISTING = "file_path string, modified_at timestamp_ntz, size long"
+ENTRIES = f"{LISTING}, is_folder boolean"
+ENTRIES_PER_PAGE = 50_000
 FOLDERS_PER_TASK = 32
 LINES_PER_CHUNK = 1024
 
 
-def _listing(entries: Iterable[tuple[str, FileInfo]], prefix: str = "") -> pa.Table:
-    files = [(path, info) for path, info in entries if info.is_file]
-    return pa.table(
-        {
-            "file_path": pa.array((prefix + path for path, _ in files), pa.string()),
-            "modified_at": pa.array((info.mtime_ns // 1000 for _, info in files), pa.timestamp("us")),
-            "size": pa.array((info.size for _, info in files), pa.int64()),
-        }
-    )
-
-
 def list_files(spark: SparkSession, input_dir: PathLike, recursive: bool = False) -> DataFrame:
     """The files now in a folder, without their content. ``modified_at`` is in UTC.
 
-    No file system can split the listing of one folder, so the top level is listed here. Tasks list the subfolders.
+    No file system can split the listing of one folder, so the top level is read here, a page at a time. Tasks list the
+    subfolders level by level, so a deep tree below one of them is shared out too.
     """
     folder = Location.of(input_dir)
-    top_level = list(raw.entries(folder))
-    files = spark.createDataFrame(_listing(top_level), LISTING)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["name"].to_pylist():
-                yield from _listing(raw.entries(folder / name, recursive=True), f"{name}/").to_batches()
-
-    if subfolders := [name for name, info in top_level if recursive and info.type == FileType.Directory]:
-        n_tasks = math.ceil(len(subfolders) / FOLDERS_PER_TASK)
-        names = spark.createDataFrame(pa.table({"name": subfolders})).repartition(n_tasks)
-        files = files.unionByName(checkpoint(names.mapInArrow(walk, files.schema)))
+    found = level = _paged(spark, raw.entries(folder) if folder.is_mounted else folder.entries())
+
+    def descend(parents: Iterator[dict]) -> Iterator[dict]:
+        for parent in map(itemgetter("file_path"), parents):
+            for entry in raw.entries(folder / parent):
+                yield {**entry._asdict(), "file_path": f"{parent}/{entry.name}"}
+
+    while recursive and (n_subfolders := level.where("is_folder").count()):
+        subfolders = level.where("is_folder").select("file_path")
+        shares = subfolders.repartition(math.ceil(n_subfolders / FOLDERS_PER_TASK))
+        level = materialize(map_records(shares, descend, ENTRIES))
+        found = found.unionByName(level)
+    files = found.where("NOT is_folder").drop("is_folder")
     return files.withColumn("location", F.concat(F.lit(f"{folder}/"), "file_path"))
 
 
+def _paged(spark: SparkSession, entries: Iterable[Entry]) -> DataFrame:
+    """``entries`` as a DataFrame. Every full page goes to a table in the shared folder before the next is read."""
+
+    def frame(page: Sequence[Entry]) -> DataFrame:
+        kinds = pa.string(), pa.timestamp("us"), pa.int64(), pa.bool_()
+        columns = [pa.array([entry[place] for entry in page], kind) for place, kind in enumerate(kinds)]
+        return spark.createDataFrame(pa.table(columns, names=["file_path", *Entry._fields[1:]]), ENTRIES)
+
+    table, rest = new_folder(spark, "listing"), ()
+    for page in batched(entries, ENTRIES_PER_PAGE):
+        if len(page) == ENTRIES_PER_PAGE:
+            frame(page).write.parquet(str(table), "append")
+        else:
+            rest = page
+    return frame(rest).unionByName(spark.read.schema(ENTRIES).parquet(str(table))) if table.exists() else frame(rest)
+
+
 def write_files(chunks: DataFrame, output_dir: PathLike) -> int:
     """Write the ``data`` of each ``file_path``, in ``chunk_no`` order, as one file, and count the files.
 

@@ -2,8 +2,9 @@
 
 import os
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +18,15 @@ def _hadoop(path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
+class Entry(NamedTuple):
+    """A file or subfolder of a folder. ``modified_at`` counts microseconds from 1970 in UTC."""
+
+    name: str
+    modified_at: int
+    size: int
+    is_folder: bool
+
+
 @dataclass(frozen=True)
 class Location:
     """A fully qualified path, such as ``file:/data/in`` or ``hdfs://name-node/data/in``.
@@ -46,6 +56,11 @@ class Location:
     def name(self) -> str:
         return self.url.rpartition("/")[2]
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system itself can open this path."""
+        return self.url.startswith("file:")
+
     def holds(self, uri: str) -> bool:
         """Whether a percent-encoded URI, as Spark reports its input files, lies below this folder."""
         return unquote(uri).replace(":///", ":/", 1).startswith(f"{self}/")
@@ -67,6 +82,15 @@ class Location:
         entries = filesystem.listStatus(path) if filesystem.exists(path) else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
+    def entries(self) -> Iterator[Entry]:
+        """What this folder holds directly. HDFS and object stores hand it over a page at a time."""
+        filesystem, path = _hadoop(self.url)
+        statuses = filesystem.listStatusIterator(path)
+        while statuses.hasNext():
+            found = statuses.next()
+            name, modified_at = found.getPath().getName(), found.getModificationTime() * 1000
+            yield Entry(name, modified_at, found.getLen(), found.isDirectory())
+
     def first_data_file(self) -> "Location | None":
         """Some file of this folder that Spark would read, found without listing them all."""
         filesystem, path = _hadoop(self.url)

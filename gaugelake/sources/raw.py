@@ -6,14 +6,16 @@ and they can neither seek in an archive nor read one above 2 GiB. Nor can its wr
 
 import errno
 import io
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 from pyarrow import fs
 
-from gaugelake.sources.location import Location
+from gaugelake.sources.location import Entry, Location
 
 URL_PATTERN = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
@@ -40,11 +42,22 @@ def _resolve(location: Location) -> tuple[fs.FileSystem, str]:
     return filesystem, prefix.rstrip("/") + path
 
 
-def entries(folder: Location, recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
-    """The files and folders in a folder, each with its relative path. A missing folder is an error."""
+def entries(folder: Location) -> Iterator[Entry]:
+    """The files and folders directly in a folder, following links. A missing folder is an error.
+
+    A mounted folder is read entry by entry, passing over files that are moved away meanwhile. PyArrow lists any other
+    folder in one go.
+    """
     filesystem, path = _resolve(folder)
-    for info in filesystem.get_file_info(fs.FileSelector(path, recursive=recursive)):
-        yield info.path.removeprefix(path).lstrip("/"), info
+    if not folder.is_mounted:
+        for info in filesystem.get_file_info(fs.FileSelector(path)):
+            yield Entry(info.base_name, (info.mtime_ns or 0) // 1000, info.size or 0, not info.is_file)
+        return
+    with os.scandir(path) as found:
+        for entry in found:
+            with suppress(FileNotFoundError):
+                if entry.is_file() or entry.is_dir():
+                    yield Entry(entry.name, entry.stat().st_mtime_ns // 1000, entry.stat().st_size, entry.is_dir())
 
 
 def make_folder(folder: Location) -> None:
