@@ -1,8 +1,8 @@
 """Turning export lines and stored rows into one row per key. Each month takes one of two routes to the same result.
 
 *By line.* Readings compete only if they have the same time, and all cells of a line share theirs. So whole lines are
-shuffled by ranges of time and unpivoted afterwards. A line is far smaller than its readings, and one shuffle and one
-sort both deduplicate and lay out the store's files. This suits the bulk of a first load or backfill.
+shuffled by ranges of time, without their item names, and unpivoted afterwards. A line is far smaller than its readings,
+and one shuffle and one sort both deduplicate and lay out the store's files. This suits a first load or backfill.
 
 *By cell.* Lines are unpivoted first, and copies of a key collapse before they are shuffled. This suits months in which
 ranges of lines would be uneven: where one time is crowded, or where there are stored rows. The survivors then share
@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.operators.lookup import Lookup
 from gaugelake.operators.merge import best_per_key, merge_for_filing, winners
 from gaugelake.operators.months import in_months, with_month
 from gaugelake.operators.reshape import read_order, unpivot
@@ -25,10 +26,14 @@ TIME = (*MONTH, "reading_time")
 
 
 class Routes(NamedTuple):
-    """The months of a load, by their route. A month with stored rows must go ``by_cell``."""
+    """The months of a load, by their route. A month with stored rows must go ``by_cell``.
+
+    Months can only go ``by_line`` with ``layouts``: the ``items`` of each ``items_digest``, small enough to broadcast.
+    """
 
     by_line: set[Month]
     by_cell: set[Month]
+    layouts: Lookup | None = None
 
 
 def readings_of(lines: DataFrame) -> DataFrame:
@@ -43,8 +48,8 @@ def merge_lines(stored: DataFrame, lines: DataFrame, precedence: Sequence[Column
     """
 
     def by_line(some: DataFrame) -> DataFrame:
-        order = [F.desc("created_at"), *precedence]
-        return best_per_key(readings_of(some.repartitionByRange(*TIME)), order, [*TIME, "item"])
+        ranged = routes.layouts.join(some.drop("items").repartitionByRange(*TIME), how="left")
+        return best_per_key(readings_of(ranged), [F.desc("created_at"), *precedence], [*TIME, "item"])
 
     def by_cell(some: DataFrame) -> DataFrame:
         return merge_for_filing(stored, winners(readings_of(some), precedence), precedence)

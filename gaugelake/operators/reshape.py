@@ -20,15 +20,16 @@ def export_width() -> Column:
 def with_layout(blocks: DataFrame, last_column: str = "drop") -> DataFrame:
     """Work out each decoded export's columns, once per block.
 
-    Adds ``width``, ``named_items`` (what the header names), ``body_items`` (the items of columns 2 to the width) and
-    ``items`` (those of them that ``last_column`` keeps).
+    Adds ``width``, ``named_items`` (what the header names), ``body_items`` (the items of columns 2 to the width),
+    ``items`` (those of them that ``last_column`` keeps) and ``items_digest``, which can stand in for those.
     """
     decoded, width = blocks.where(F.col("status") == DECODED), F.col("width")
     measured = decoded.withColumns({"named_items": header_items(header_pieces(F.col("head"))), "width": export_width()})
     named = measured.withColumn("body_items", column_items(F.col("named_items"), width))
     keeps_last = F.lit(last_column == "auto") & (width <= F.size("named_items") + 1)
     n_items = F.greatest(width - F.when(keeps_last, 1).otherwise(2), F.lit(0))
-    return named.withColumn("items", F.slice("body_items", 1, n_items))
+    kept = named.withColumn("items", F.slice("body_items", 1, n_items))
+    return kept.withColumn("items_digest", F.unhex(F.sha2(F.to_json("items"), 256)))
 
 
 def is_body_line() -> Column:

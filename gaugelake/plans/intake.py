@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.times import month_columns
 from gaugelake.operators.line_merge import Routes
-from gaugelake.operators.reshape import parse_blocks
+from gaugelake.operators.lookup import Lookup
+from gaugelake.operators.reshape import parse_blocks, with_layout
 from gaugelake.operators.verdicts import faults, is_file, verdicts
 from gaugelake.schema import DECODED, EXPORT, SOUND, UNDECODABLE, UNMATCHED, Month
 from gaugelake.settings import LoadSettings
@@ -70,9 +71,8 @@ class Intake:
     """
 
     def __init__(self, files: DataFrame, settings: LoadSettings, scratch: Scratch | None = None):
-        scratch = scratch or Scratch(files.sparkSession)
-        self.settings = settings
-        self.blocks = scratch.table(scan_exports(files, settings), **LONG_ROWS | {"compression": "snappy"})
+        self.settings, self._scratch = settings, scratch or Scratch(files.sparkSession)
+        self.blocks = self._scratch.table(scan_exports(files, settings), **LONG_ROWS | {"compression": "snappy"})
 
     def lines(self) -> DataFrame:
         """The checked body lines, each with its export's items."""
@@ -87,9 +87,10 @@ class Intake:
         crowded = {tuple(row.month) for row in self._tally if row.most_cells > CROWDED_CELLS}
         cells = {tuple(row.month): row.n_cells for row in self._tally if row.verdict == SOUND}
         by_line = cells.keys() - crowded - set(stored_months)
-        if sum(cells[month] for month in by_line) < BY_LINE_SHARE * sum(cells.values()):
-            by_line = set()
-        return Routes(by_line, (cells.keys() | crowded) - by_line)
+        carries_most = by_line and sum(cells[month] for month in by_line) >= BY_LINE_SHARE * sum(cells.values())
+        if carries_most and self._layouts.is_small:
+            return Routes(by_line, (cells.keys() | crowded) - by_line, self._layouts)
+        return Routes(set(), cells.keys() | crowded)
 
     def check(self, quarantine: SideTable = SideTable()) -> LoadReport:
         """Add all faults to ``quarantine``, and raise ``LoadRefused`` if the settings don't allow skipping them."""
@@ -111,6 +112,12 @@ class Intake:
         log.log(logging.WARNING if found else logging.INFO, "Read %s", report)
         return report
 
+    @cached_property
+    def _layouts(self) -> Lookup:
+        """The distinct lists of items. Only the headers are read for them."""
+        layouts = with_layout(self.blocks, self.settings.last_column).select("items_digest", "items")
+        return Lookup(layouts.distinct(), ["items_digest"], self._scratch)
+
     @cached_property
     def _tally(self) -> list[Row]:
         """One row per verdict and month."""

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import re
 from dataclasses import replace
 from datetime import datetime
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gaugelake import read_batch
+from gaugelake.operators.lookup import BROADCAST_LIMIT_SETTING
 from gaugelake.operators.reshape import body_lines, parse_blocks, unpivot
 from gaugelake.plans.export import export_wide, transcode
 from gaugelake.reports.exports import infer_column_types
@@ -21,12 +23,12 @@ from gaugelake.sources.archives import unpack_part
 from gaugelake.sources.exports import scan_exports
 from gaugelake.sources.files import list_files
 from gaugelake.sources.location import Location
-from gaugelake.sources.raw import open_file, write_file
+from gaugelake.sources.raw import entries, open_file, write_file
 from gaugelake.sources.side_table import SideTable
 from gaugelake.sources.snapshot import Snapshot, restore_folder
 from tests.support import plain
 from tests.support.handmade import ITEMS, archive, export, write_folder
-from tests.support.rows import assert_same_rows, readings_frame, rows_of, table_rows
+from tests.support.rows import assert_same_rows, readings_frame, rows_of, shuffled_columns, table_rows
 
 
 @given(st.text("ab\r\n", max_size=40).map(str.encode), st.integers(1, 9))
@@ -85,8 +87,36 @@ def test_lines_meet_their_header_without_a_join(spark, tmp_path):
 
 def test_a_sorted_batch_takes_one_shuffle_and_is_unpivoted_after_it(spark, tmp_path):
     batch = read_batch(spark, write_folder(tmp_path, {"a_USER.csv": export("2025/01/01 00:00:00,1,2,")}))
-    after, before = batch._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    after, before = re.split(r"\bExchange", batch._jdf.queryExecution().executedPlan().toString())
     assert "posexplode" in after and "Window" not in before
+    (shuffled,) = shuffled_columns(batch)
+    assert "cells" in shuffled and "items" not in shuffled
+
+
+def test_headers_too_many_to_broadcast_give_the_same_batch(spark, tmp_path, configure):
+    configure({BROADCAST_LIMIT_SETTING: "0"})
+    batch = read_batch(spark, write_folder(tmp_path, {"a_USER.csv": export("2025/01/01 00:00:00,1,2,")}))
+    assert_same_rows(batch.select("item", "reading_value"), list(zip(ITEMS, "12")))
+
+
+@pytest.mark.parametrize("page_size", [2, 3, 100])
+def test_a_listing_in_pages_and_levels_names_every_file_once(spark, tmp_path, monkeypatch, page_size):
+    monkeypatch.setattr("gaugelake.sources.files.ENTRIES_PER_PAGE", page_size)
+    files = {name: b"x" * size for size, name in enumerate(["_a", ".b.crc", "c: 記録%20+", "d/e", "d/f/g", "d/h/g"])}
+    folder = write_folder(tmp_path, files)
+    (tmp_path / "dangling").symlink_to("nowhere")
+    listed = list_files(spark, folder, recursive=True)
+    assert_same_rows(listed.select("file_path", "size"), [(name, len(data)) for name, data in files.items()])
+
+
+def test_every_kind_of_file_system_lists_a_folder_alike(spark, tmp_path, monkeypatch):
+    def facts(found):
+        return {(name, None if is_folder else (micros // 1000, size)) for name, micros, size, is_folder in found}
+
+    folder = Location.of(write_folder(tmp_path, {"_a.csv": b"", "b c.zip": b"12", "d/e.csv": b"1"}))
+    mounted = facts(entries(folder))
+    monkeypatch.setattr(Location, "is_mounted", False)
+    assert len(mounted) == 3 and mounted == facts(entries(folder)) == facts(folder.entries())
 
 
 def test_a_file_whose_writer_is_lost_does_not_appear_under_its_name(tmp_path):
