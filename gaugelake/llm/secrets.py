@@ -70,27 +70,29 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     Places count code points, and ``end`` is exclusive. A secret and an identifier or endpoint are linked if they share
     a scope, don't overlap and have at most ``reach`` characters between them. Repeated rows give their findings once.
     """
-    ddl = "scope int, kind string, role string, is_strong boolean, start int, end int"
-    scanned = explode_texts(texts_of(docs).drop("doc_id"), partial(_parts, detectors), ddl, SCAN_BYTES)
-    parts = materialize(scanned.distinct())
-
-    # The join goes by cells of text, so a part meets only its neighbours however many parts the document has.
-    def cells(margin: int) -> Column:
-        first, last = (F.floor(place / max(reach, 64)) for place in (F.col("start") - margin, F.col("end") + margin))
-        return F.explode(F.sequence(first, last)).alias("cell")
-
-    is_secret = F.col("role") == SECRET
-    seeking = parts.select("*", cells(reach), (~is_secret).alias("needs_secret"))
-    offered = parts.select(*DOCUMENT, "scope", cells(0), is_secret.alias("needs_secret"), F.struct("*").alias("other"))
-    distance = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
-    pairs = seeking.join(offered, [*DOCUMENT, "scope", "cell", "needs_secret"]).where(distance.between(0, reach))
-
-    linked = pairs.select(*parts.columns, F.lit(True).alias("is_linked"))
+    parts = _candidates(docs, detectors)
+    linked = _complements(parts, reach).select(*parts.columns, F.lit(True).alias("is_linked"))
     reported = parts.where("is_strong").withColumn("is_linked", F.lit(False)).unionByName(linked)
     findings = reported.groupBy(*DOCUMENT, "kind", "role", "start", "end").agg(F.max("is_linked").alias("is_linked"))
     return findings.select(doc_id(), "*")
 
 
+def link_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> DataFrame:
+    """One row per linked secret: ``doc_id``, the document's key, and the ``secret``, ``identifier`` and ``endpoint``.
+
+    This tells whose key to revoke, and where. Each part is a struct of ``start``, ``end`` and ``kind``, or null if none
+    is in reach. Of several the nearest is taken, and of two equally near the earlier. Repeated rows count once.
+    """
+
+    def nearest(role: str) -> Column:
+        ranked = F.struct("distance", F.struct("other.start", "other.end", "other.kind").alias("part"))
+        return F.min(F.when(F.col("other.role") == role, ranked))["part"].alias(role)
+
+    pairs = _complements(_candidates(docs, detectors), reach).where(F.col("role") == SECRET)
+    secrets = pairs.groupBy(*DOCUMENT, F.struct("start", "end", "kind").alias(SECRET))
+    return secrets.agg(nearest(IDENTIFIER), nearest(ENDPOINT)).select(doc_id(), "*")
+
+
 def scan_documents(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> DataFrame:
     """For each row: ``doc_id`` and its ``findings``, by start and then in the order of the detectors."""
     found = _by_document(find_secrets(docs, detectors, reach), detectors)
@@ -111,6 +113,30 @@ def redact_secrets(
     return edit_documents(docs, found, lambda text: edit_spans(text, F.col("findings"), masked))
 
 
+def _candidates(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    ddl = "scope int, kind string, role string, is_strong boolean, start int, end int"
+    scanned = explode_texts(texts_of(docs).drop("doc_id"), partial(_parts, detectors), ddl, SCAN_BYTES)
+    return materialize(scanned.distinct())
+
+
+def _complements(parts: DataFrame, reach: int) -> DataFrame:
+    """Each part with every ``other`` that complements it, at least once, and the ``distance`` between them.
+
+    The join goes by cells of text, so a part meets only its neighbours however many parts the document has.
+    """
+
+    def cells(margin: int) -> Column:
+        first, last = (F.floor(place / max(reach, 64)) for place in (F.col("start") - margin, F.col("end") + margin))
+        return F.explode(F.sequence(first, last)).alias("cell")
+
+    is_secret = F.col("role") == SECRET
+    seeking = parts.select("*", cells(reach), (~is_secret).alias("needs_secret"))
+    offered = parts.select(*DOCUMENT, "scope", cells(0), is_secret.alias("needs_secret"), F.struct("*").alias("other"))
+    distance = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
+    pairs = seeking.join(offered, [*DOCUMENT, "scope", "cell", "needs_secret"]).withColumn("distance", distance)
+    return pairs.where(F.col("distance").between(0, reach))
+
+
 def _by_document(findings: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     rank = F.array_position(F.lit([detector.kind for detector in detectors]), F.col("kind")).alias("rank")
     finding = F.struct("start", rank, "end", "kind", "role", "is_linked")

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from gaugelake.llm.secrets import REACH, redact_secrets, scan_documents
+from gaugelake.llm.secrets import REACH, link_credentials, redact_secrets, scan_documents
 from tests.llm.support import CLASHING, ODD_ROWS, bag, corpus, job
 
 # Every credential and host here is made up for the test.
@@ -25,6 +25,13 @@ CASES = [
     ("user=al pwd=abc " * 500, [("account", "al"), ("phrase", "abc")] * 500),
 ]
 ROWS = [*enumerate(text for text, _ in CASES), (0, CASES[0][0]), (None, ACCESS), *ODD_ROWS]
+CREDENTIALS = {
+    "sql://bob:tiger@db.example/x": [("tiger", "bob", "db.example/x")],
+    "user=al pwd=abc, and much later user=bo pwd=xyz": [("abc", "al", None), ("xyz", "bo", None)],
+    "user=al  pwd=abc user=bo": [("abc", "al", None)],
+    "user=al\n\nhost=db.example pwd=abc": [("abc", None, "db.example")],
+    f"a lone {HEX}": [],
+}
 
 
 @job
@@ -37,9 +44,15 @@ def redacted(spark):
     return redact_secrets(corpus(spark, ROWS), mask="#").collect()
 
 
+@job
+def linked(spark):
+    return link_credentials(corpus(spark, [*enumerate(CREDENTIALS), *enumerate(CREDENTIALS), *ODD_ROWS])).collect()
+
+
 @job
 def nothing_scanned(spark):
-    return scan_documents(corpus(spark, [])).collect()
+    empty = corpus(spark, [])
+    return [row for scan in (scan_documents, link_credentials, redact_secrets) for row in scan(empty).collect()]
 
 
 @pytest.mark.parametrize("number", range(len(CASES)))
@@ -54,6 +67,14 @@ def test_every_row_gets_its_own_findings(scanned):
     assert bag((row.doc_id, len(row.findings)) for row in scanned) == bag((n, counts.get(text, 0)) for n, text in ROWS)
 
 
+def test_a_secret_is_linked_to_its_nearest_identifier_and_endpoint(linked):
+    def parts_of(row):
+        text = list(CREDENTIALS)[row.doc_id]
+        return text, *(part and text[part.start : part.end] for part in (row.secret, row.identifier, row.endpoint))
+
+    assert bag(map(parts_of, linked)) == bag((text, *parts) for text, found in CREDENTIALS.items() for parts in found)
+
+
 def test_redaction_masks_the_findings_and_nothing_else(redacted):
     masked = {text: re.sub("|".join(re.escape(part) for _, part in found), "#", text) for text, found in CASES if found}
     masked[ACCESS] = "#"
