@@ -125,8 +125,3 @@ def change_feed(stored: DataFrame, rows: DataFrame) -> DataFrame:
         old["created_at"].alias("old_created_at"),
         new["created_at"].alias("new_created_at"),
     )
-
-
-def same_key(left: DataFrame, right: DataFrame) -> list[Column]:
-    """The join condition for equal time and item."""
-    return [left["reading_time"].eqNullSafe(right["reading_time"]), left["item"] == right["item"]]

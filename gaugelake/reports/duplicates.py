@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.operators.components import label_components
-from gaugelake.operators.merge import same_key
+from gaugelake.operators.hot_keys import HOT_KEY_ROWS, join_by_key
+from gaugelake.operators.lookup import salt
 from gaugelake.reports.store import values_disagree
 from gaugelake.schema import KEY
 from gaugelake.workspace import materialize
@@ -14,14 +15,13 @@ from gaugelake.workspace import materialize
 SMALL_SET_FILES = 32
 
 
-def duplicate_conflicts(rows: DataFrame) -> DataFrame:
+def duplicate_conflicts(rows: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The keys whose rows disagree on the value, with what keeping the first or the last row would store."""
     disputed = rows.groupBy(*KEY).agg(values_disagree().alias("is_disputed")).where("is_disputed")
-    keys = disputed.select(*(F.col(name).alias(name) for name in KEY))
     row = F.struct("seq_no", "reading_value", "source_file")
     first, last = F.min(row), F.max(row)
     return (
-        rows.join(keys, same_key(rows, keys), "left_semi")
+        join_by_key(rows, disputed, salt("seq_no"), "left_semi", hot_key_rows)
         .groupBy(*KEY)
         .agg(
             F.count("*").alias("n_rows"),

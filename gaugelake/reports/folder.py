@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.paths import base_name, folder_name, matches_any
+from gaugelake.operators.hot_keys import join_by_key
 from gaugelake.operators.lookup import Lookup, salt
-from gaugelake.operators.merge import current_rows, same_key
+from gaugelake.operators.merge import current_rows
 from gaugelake.operators.months import in_months
 from gaugelake.operators.ordering import number_rows
 from gaugelake.operators.reshape import export_order, unpivot
@@ -17,7 +18,7 @@ from gaugelake.settings import ALL_FOLDERS, EVERY_EXPORT, LoadSettings
 from gaugelake.sources.archives import corrupt_archives, scan_archives
 from gaugelake.sources.exports import is_in_reach, is_opening, scan_exports
 from gaugelake.sources.side_table import SideTable
-from gaugelake.workspace import materialize
+from gaugelake.workspace import Scratch, materialize
 
 LOOSE_FILES = ""
 
@@ -104,12 +105,14 @@ def reconcile(files: DataFrame, readings: DataFrame, settings: LoadSettings = Lo
 
     Only the months in which the exports fall are read from the store.
     """
-    intake = Intake(files, settings)
-    cells = unpivot(intake.lines()).where(F.col("reading_value").isNotNull()).select(*EXPORT, *KEY, "reading_value")
-    current = current_rows(readings.where(in_months(intake.months())))
-    stored = current.select(*KEY, F.col("reading_value").alias("stored_value"), F.lit(True).alias("is_found"))
-    is_found, is_same = F.col("is_found").isNotNull(), F.col("reading_value").eqNullSafe(F.col("stored_value"))
+    value = F.col("reading_value")
+    is_found, is_same = F.col("is_found").isNotNull(), value.eqNullSafe(F.col("stored_value"))
     outcomes = {"n_missing": ~is_found, "n_same": is_same, "n_different": is_found & ~is_same}
-    compared = cells.join(stored, same_key(cells, stored), "left")
-    counts = count_flags(EXPORT, (compared, outcomes), (intake.blocks.where(is_opening(DECODED)), {}))
-    return counts.withColumn("is_stored", (F.col("n_missing") == 0) & (F.col("n_different") == 0))
+    with Scratch(files.sparkSession) as scratch:
+        intake = Intake(files, settings, scratch)
+        cells = unpivot(intake.lines()).where(value.isNotNull())
+        current = current_rows(readings.where(in_months(intake.months())))
+        stored = current.select(*KEY, value.alias("stored_value"), F.lit(True).alias("is_found"))
+        compared = join_by_key(cells, stored, salt(*EXPORT, "line_no"), "left")
+        counts = count_flags(EXPORT, (compared, outcomes), (intake.blocks.where(is_opening(DECODED)), {}))
+        return materialize(counts.withColumn("is_stored", (F.col("n_missing") == 0) & (F.col("n_different") == 0)))

@@ -3,15 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugelake.operators.hot_keys import HOT_KEY_ROWS, hot_keys
 from gaugelake.operators.lookup import Lookup, salt
 from gaugelake.operators.merge import best_per_key, input_order, pool, stored_order
 from gaugelake.operators.ordering import number_rows
 from gaugelake.schema import KEY, READING
 
-HOT_KEY_ROWS = 200_000
-SAMPLED_PER_HOT_KEY = 20
-HASH_SLOTS = 1 << 16
-
 
 def reading_history(stored: DataFrame, rows: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row per version of each key, pooled from ``stored`` readings and parsed staged ``rows``.
@@ -21,24 +18,12 @@ def reading_history(stored: DataFrame, rows: DataFrame, hot_key_rows: int = HOT_
     without a time, is spread over tasks instead.
     """
     pooled = pool(stored.select(*READING), rows)
-    is_hot = _hot_keys(pooled, hot_key_rows)
+    is_hot = hot_keys(pooled, hot_key_rows)
     if is_hot is None:
         return _versions_by_window(pooled)
     return _versions_by_window(pooled.where(~is_hot)).unionByName(_versions_by_numbering(pooled.where(is_hot)))
 
 
-def _hot_keys(pooled: DataFrame, hot_key_rows: int) -> Column | None:
-    """A condition that holds for keys of about ``hot_key_rows`` rows or more, if there are any.
-
-    The sample only decides which of two exact methods a key gets. ``HASH_SLOTS`` bounds what is collected.
-    """
-    fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_key_rows)
-    slot = F.pmod(F.xxhash64(*KEY), F.lit(HASH_SLOTS))
-    frequent = pooled.sample(fraction, seed=0).groupBy(*KEY).count().where(F.col("count") >= fraction * hot_key_rows)
-    slots = [row[0] for row in frequent.select(slot).distinct().collect()]
-    return slot.isin(slots) if slots else None
-
-
 def _within_load() -> list[Column]:
     return [*input_order("seq_no"), *stored_order()]
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 
 from gaugelake.functions.times import time_literal
 from gaugelake.functions.values import typed_value
+from gaugelake.operators.hot_keys import hot_keys
 from gaugelake.operators.merge import current_order, current_rows, merge_for_filing, rank_for_filing, winners
 from gaugelake.operators.months import cluster_by_month, months_of
 from gaugelake.schema import KEY, MONTH, READING, Month
@@ -24,9 +25,6 @@ COLUMNS = "reading_time timestamp_ntz, item string, reading_value {}, source_fil
 # On disk, the store's columns are Time, Item, Value, source_file, created_at, year and month.
 FILE_NAMES = {"reading_time": "Time", "item": "Item", "reading_value": "Value"}
 
-# A key with more copies than this would make its task the slowest.
-CROWDED_ROWS = 200_000
-
 
 class ReadingStore(MonthlyTable):
     """Readings on disk. All rows of a key share a month, so an upsert only rewrites the months that it touches.
@@ -104,8 +102,7 @@ class ReadingStore(MonthlyTable):
 
         def collapse(stored: DataFrame) -> DataFrame:
             # Copies of a crowded key would meet in one range, so a sample looks for one to collapse beforehand.
-            copies = stored.select(*KEY).sample(100 / CROWDED_ROWS, seed=0).groupBy(*KEY).count()
-            rows = stored if copies.where(F.col("count") > 100).isEmpty() else current_rows(stored)
+            rows = stored if hot_keys(stored) is None else current_rows(stored)
             return rank_for_filing(rows, current_order())
 
         self.update(months, collapse)

@@ -3,21 +3,26 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.operators.components import label_components
-from gaugelake.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from gaugelake.operators.hot_keys import join_by_key
+from gaugelake.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, salt
 from gaugelake.operators.merge import current_rows
 from gaugelake.operators.ordering import number_rows
 from gaugelake.plans.staged import parse_staged
-from gaugelake.queries.merges import READING_HISTORY_SQL
-from gaugelake.reports.duplicates import overlapping_file_groups
+from gaugelake.queries.merges import DUPLICATE_CONFLICTS_SQL, READING_HISTORY_SQL
+from gaugelake.reports import folder
+from gaugelake.reports.duplicates import duplicate_conflicts, overlapping_file_groups
 from gaugelake.reports.history import reading_history
 from gaugelake.sources.snapshot import Snapshot
 from tests.support.rows import assert_matches_sql, assert_same_rows, frame, readings_frame, rows_of
 
+KEY_COLUMNS = "reading_time timestamp_ntz, item string"
+
 
 @pytest.fixture(autouse=True)
 def many_tasks(configure):
@@ -76,3 +81,29 @@ def test_the_history_of_hot_keys_equals_that_of_ordinary_ones(spark, handmade_si
     history = reading_history(site.stored(), parse_staged(site.staged()), hot_key_rows=4)
     assert "Join" in plan_of(history)
     assert_matches_sql(history, handmade_site, READING_HISTORY_SQL)
+
+
+@pytest.mark.parametrize(("hot_key_rows", "n_tasks"), [(100, 8), (10**6, 1)])
+def test_a_join_shares_a_key_with_a_third_of_all_rows_among_the_tasks(spark, configure, hot_key_rows, n_tasks):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    times = [datetime(2025, 1, 1) + timedelta(n) if n % 3 else None for n in range(900)]
+    known = {time: n for n, time in enumerate(times[:450])}
+    rows = frame(spark, [(time, "a", n) for n, time in enumerate(times)], f"{KEY_COLUMNS}, n long")
+    facts = frame(spark, [(time, "a", fact) for time, fact in known.items()], f"{KEY_COLUMNS}, fact long")
+    joined = join_by_key(rows, facts, salt("n"), "left", hot_key_rows)
+    placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in placed) == {(time, "a", n, known.get(time)): 1 for n, time in enumerate(times)}
+    assert len({row[-1] for row in placed if row[0] is None}) == n_tasks
+
+
+def test_the_conflicts_of_hot_keys_equal_those_of_ordinary_ones(spark, handmade_site):
+    conflicts = duplicate_conflicts(parse_staged(Snapshot(spark, handmade_site).staged()), hot_key_rows=3)
+    assert "Union" in plan_of(conflicts)
+    assert_matches_sql(conflicts, handmade_site, DUPLICATE_CONFLICTS_SQL)
+
+
+def test_hot_keys_are_reconciled_like_ordinary_ones(spark, handmade_site, monkeypatch):
+    site = Snapshot(spark, handmade_site)
+    ordinary = rows_of(folder.reconcile(site.inbox(), site.stored()))
+    monkeypatch.setattr(folder, "join_by_key", partial(join_by_key, hot_key_rows=1))
+    assert_same_rows(folder.reconcile(site.inbox(), site.stored()), ordinary)
