@@ -133,8 +133,9 @@ def _weigh(nodes: DataFrame) -> DataFrame:
 
 
 def _inherit(nodes: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Always by shuffle: a level that is small on disk can have too many nodes for the driver to broadcast."""
     handed_down = mixed.select(F.col("node").alias("parent"), "p_zero", "p_one", "deferred")
-    return nodes.select("*", _parent()).join(handed_down, "parent")
+    return nodes.select("*", _parent()).join(handed_down.hint("merge"), "parent")
 
 
 def _mix(nodes: DataFrame) -> DataFrame:

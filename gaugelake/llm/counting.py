@@ -1,22 +1,26 @@
 """Counting keys, such as words, over a corpus, and bringing facts about each key back to where it occurs.
 
-Key frequencies in text are extremely uneven. A bounded number of the most frequent keys is therefore broadcast, and
-only the others are joined by a shuffle. That is exact for any number of keys, and no shuffled key is hot.
+Key frequencies in text are extremely uneven. A bounded number of the most frequent keys therefore goes to every task,
+and only the others are joined by a shuffle. That is exact for any number of keys, and no shuffled key is hot.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm.batches import Arrays, explode_texts, map_batches, slices
 from gaugelake.llm.documents import DOCUMENT
 from gaugelake.llm.text import mix, owners_of
+from gaugelake.sources import raw
+from gaugelake.workspace import PLAIN, materialize, new_folder
 
 KEYS_PER_TALLY = 1 << 22
 MAX_BROADCAST_KEYS = 1 << 20
@@ -80,6 +84,26 @@ def join_counted(rows: DataFrame, facts: DataFrame, on: Sequence[str], max_keys:
     return rows.join(F.broadcast(hot), on).unionByName(others.join(facts.where(~is_hot), on))
 
 
+class _TaskTable:
+    """A bounded table of doubles by ``key``. Each task reads it from the shared folder, so no driver holds it."""
+
+    def __init__(self, facts: DataFrame):
+        folder = new_folder(facts.sparkSession, "table")
+        materialize(facts.hint("rebalance"), folder, **PLAIN)
+        self.files = [file for file in folder.children() if file.name.endswith(".parquet")]
+
+    @cached_property
+    def loaded(self) -> tuple[pd.Index, list[np.ndarray]]:
+        """The mixed keys and the other columns. The zero after each is what -1, the place of no key, looks up."""
+        parts = []
+        for file in self.files:
+            with raw.open_file(file) as stream:
+                parts.append(pq.ParquetFile(stream).read(use_threads=False))
+        table = pa.concat_tables(parts)
+        columns = [np.append(column.to_numpy(), 0) for column in table.drop_columns("key").columns]
+        return pd.Index(mix(table["key"].to_numpy())), columns
+
+
 def sum_by_document(
     texts: DataFrame, keys_of: KeysOf, facts: DataFrame, max_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
@@ -89,15 +113,11 @@ def sum_by_document(
     """
     names = facts.drop("key", "n").columns
     frequent = is_frequent(facts, max_keys)
-    head = facts.where(frequent).drop("n").toArrow()
-    # The zero after each column is what the place -1, that of a rare key, looks up.
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (pd.Index(mix(head["key"].to_numpy())), [np.append(head[name].to_numpy(), 0) for name in names])
-    )
+    head = _TaskTable(facts.where(frequent).drop("n"))
 
     def sum_frequent(some: pa.Array) -> tuple[np.ndarray, Arrays]:
         """A row of sums for each text, then a row for each occurrence of a rare key."""
-        index, columns = shared.value
+        index, columns = head.loaded
         keys, counts = keys_of(some)
         owners, places = owners_of(counts), index.get_indexer(mix(keys))
         rare = np.flatnonzero(places < 0)
@@ -113,6 +133,7 @@ def sum_by_document(
     parts = parts.withColumn("key", F.when(F.col("copies") == 0, F.col("key")).otherwise(F.xxhash64(*DOCUMENT)))
     tail = facts.where(~frequent).select("key", F.lit(0).alias("copies"), F.struct(*names).alias("rare"))
     values = {name: F.coalesce(F.col("rare")[name], name) for name in names} | {"n_keys": F.col("n_keys")}
-    documents = parts.join(tail, ["key", "copies"], "left").groupBy(*DOCUMENT)
+    # Facts of rare keys compress so well that Spark would take millions of them for small enough to broadcast.
+    documents = parts.join(tail.hint("merge"), ["key", "copies"], "left").groupBy(*DOCUMENT)
     summed = documents.agg(*((F.sum(value) / F.sum("copies")).alias(name) for name, value in values.items()))
     return summed.withColumn("n_keys", F.col("n_keys").cast("long"))

@@ -91,7 +91,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     words = score_unigrams(docs, ~held_out).withColumnRenamed("log10_probability", "base_score")
     tree = score_context_tree(docs, ~held_out).withColumnRenamed("log10_probability", "score")
     figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
-    return words.join(tree.drop("doc_id"), DOCUMENT).select("doc_id", held_out.alias("held_out"), *figures)
+    both = words.join(tree.drop("doc_id").hint("merge"), DOCUMENT)
+    return both.select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from gaugelake.llm import context_tree
 from gaugelake.llm.context_tree import score_context_tree
 from gaugelake.llm.unigram import score_unigrams
+from gaugelake.workspace import materialize
 from tests.llm.support import ODD_ROWS, corpus, job, prose
+from tests.support.rows import plan_of
 
 DEPTH = 2
 ROWS = [(0, "abab ABAB cab"), (1, "abc é abc"), (1, "abc é abc"), (2, ""), (10, "abca"), (11, "zé"), (None, None)]
@@ -92,5 +95,17 @@ def test_unigram_scores_match_plain_counting(unigram_scores):
     assert found == [(*row[:-1], pytest.approx(row[-1])) for row in in_order(expected)]
 
 
+def test_the_model_is_neither_collected_nor_broadcast(spark, monkeypatch, tree_scores):
+    docs, plans, collected = corpus(spark.newSession(), ROWS), [], []
+    to_arrow = type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda rows: collected.append(rows.sparkSession) or to_arrow(rows))
+    monkeypatch.setattr(context_tree, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    scores = score_context_tree(docs, F.col("doc_id") < 10, DEPTH, max_broadcast_keys=20)
+    assert docs.sparkSession not in collected
+    assert plans and not any("Broadcast" in plan for plan in [*plans, plan_of(scores)])
+    expected = {row.doc_id: row.bits for row in tree_scores}
+    assert {row.doc_id: row.bits for row in scores.collect()} == pytest.approx(expected)
+
+
 def test_empty_table(no_model_scores):
     assert no_model_scores == []

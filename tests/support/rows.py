@@ -46,6 +46,10 @@ def frame(spark, rows, columns):
     return spark.createDataFrame(rows, columns)
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def shuffled_columns(rows):
     """The names of the columns that pass through each shuffle in the plan of a DataFrame."""
 
