@@ -22,6 +22,7 @@ from gaugelake.llm.documents import DOCUMENT, doc_id, edit_documents, texts_of
 from gaugelake.workspace import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
+MATCH = ("match_start", "match_end")
 REACH = 200
 SCAN_BYTES = 8 << 20
 
@@ -69,12 +70,13 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
 
     Places count code points, and ``end`` is exclusive. A secret and an identifier or endpoint are linked if they share
     a scope, don't overlap and have at most ``reach`` characters between them. Repeated rows give their findings once.
+    ``match_start`` and ``match_end`` enclose the whole match, such as an assignment with its name.
     """
     parts = _candidates(docs, detectors)
     linked = _complements(parts, reach).select(*parts.columns, F.lit(True).alias("is_linked"))
     reported = parts.where("is_strong").withColumn("is_linked", F.lit(False)).unionByName(linked)
-    findings = reported.groupBy(*DOCUMENT, "kind", "role", "start", "end").agg(F.max("is_linked").alias("is_linked"))
-    return findings.select(doc_id(), "*")
+    findings = reported.groupBy(*DOCUMENT, "kind", "role", "start", "end")
+    return findings.agg(*(F.max(name).alias(name) for name in ("is_linked", *MATCH))).select(doc_id(), "*")
 
 
 def link_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> DataFrame:
@@ -114,7 +116,7 @@ def redact_secrets(
 
 
 def _candidates(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    ddl = "scope int, kind string, role string, is_strong boolean, start int, end int"
+    ddl = "scope int, kind string, role string, is_strong boolean, start int, end int, match_start int, match_end int"
     scanned = explode_texts(texts_of(docs).drop("doc_id"), partial(_parts, detectors), ddl, SCAN_BYTES)
     return materialize(scanned.distinct())
 
@@ -139,7 +141,7 @@ def _complements(parts: DataFrame, reach: int) -> DataFrame:
 
 def _by_document(findings: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     rank = F.array_position(F.lit([detector.kind for detector in detectors]), F.col("kind")).alias("rank")
-    finding = F.struct("start", rank, "end", "kind", "role", "is_linked")
+    finding = F.struct("start", rank, "end", "kind", "role", "is_linked", *MATCH)
     return findings.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(finding)).alias("findings"))
 
 
@@ -157,8 +159,9 @@ def _parts(detectors: Sequence[Detector], texts: pa.Array) -> tuple[np.ndarray,
                 start, end = match.span(match.re.groups)
                 # A weak candidate inside a strong one is the same part, seen twice.
                 if end - start >= min_length and (is_strong or not all(taken[start:end])):
-                    rows.append((place, bisect_right(breaks, start), kind, role, is_strong, start, end))
+                    rows.append((place, bisect_right(breaks, start), kind, role, is_strong, start, end, *match.span()))
                     if is_strong:
                         taken[start:end] = b"\1" * (end - start)
     owners, *columns = zip(*rows) if rows else [()]
-    return np.array(owners, np.int64), dict(zip(("scope", "kind", "role", "is_strong", "start", "end"), columns))
+    names = ("scope", "kind", "role", "is_strong", "start", "end", *MATCH)
+    return np.array(owners, np.int64), dict(zip(names, columns))

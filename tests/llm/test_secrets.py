@@ -1,7 +1,10 @@
+import hashlib
+import random
 import re
 
 import pytest
 
+from gaugelake.llm.queries import secret_findings
 from gaugelake.llm.secrets import REACH, link_credentials, redact_secrets, scan_documents
 from tests.llm.support import CLASHING, ODD_ROWS, bag, corpus, job
 
@@ -82,5 +85,30 @@ def test_redaction_masks_the_findings_and_nothing_else(redacted):
     assert redacted[0].__fields__ == ["doc_id", "text", *CLASHING]
 
 
+def test_the_digest_lists_whole_matches_by_start_and_kind(spark, tmp_path):
+    kinds = [
+        ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        ("access", r"AKIA[A-Z0-9]+", 20),
+        ("hex", r"[0-9a-f]+", 24),
+    ]
+    pieces = [ACCESS, HEX, HEX[:12], "AKIA", "token=", "API_key' : '", "ſecret=", "passwd", "user=", *"=é😀 \n\0x"]
+    chance = random.Random(0)
+    texts = [None, f"{HEX}apikey={HEX}", *("".join(chance.choices(pieces, k=12)) for _ in range(300))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = secret_findings(spark, str(tmp_path)).collect()
+    for row, text in zip(sorted(rows), texts, strict=True):
+        matches = sorted(
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+            for rank, (kind, pattern, min_length) in enumerate(kinds)
+            for match in re.finditer(pattern, text or "", re.ASCII)
+            if len(match[match.re.groups]) >= min_length
+        )
+        ranks, spans = [rank for _, rank, _ in matches], [span for _, _, span in matches]
+        assert [row.n_assign, row.n_access, row.n_hex] == [ranks.count(rank) for rank in range(len(kinds))]
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span in spans] == spans
+
+
 def test_empty_table(nothing_scanned):
     assert nothing_scanned == []
