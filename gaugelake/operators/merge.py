@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugelake.operators.hot_keys import HOT_KEY_ROWS, hot_keys
 from gaugelake.operators.lookup import Lookup
 from gaugelake.operators.months import during_months, months_of, with_month
+from gaugelake.operators.sizing import n_tasks
 from gaugelake.schema import KEY, MONTH
 
 # The month adds nothing to the key, but it tells Spark that rows sorted by this are sorted for the store's folders.
@@ -23,6 +25,29 @@ def best_per_key(rows: DataFrame, order: Sequence[Column], key: Sequence[str] =
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def best_per_reading(rows: DataFrame, order: Sequence[Column], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``best_per_key`` for readings that are cheap to scan, with a bounded number of them in each task's sort.
+
+    The group limit before the shuffle sorts all that a task has scanned. In a large input only crowded keys go that
+    way. The others are shuffled unsorted, an item's hour at a time, which also keeps like rows together.
+    """
+    if not (needed := n_tasks(rows)):
+        return best_per_key(rows, order)
+    is_hot = hot_keys(rows, hot_key_rows)
+    usual = rows if is_hot is None else rows.where(~is_hot)
+    slotted = usual.select("*", _slot()).repartition(needed, "_slot")
+    best = best_per_key(slotted, order, ["_slot", *KEY]).drop("_slot")
+    return best if is_hot is None else best.unionByName(best_per_key(rows.where(is_hot), order))
+
+
+def _hour() -> Column:
+    return F.unix_date(F.to_date("reading_time")) * 24 + F.hour("reading_time")
+
+
+def _slot() -> Column:
+    return F.xxhash64(_hour(), "item").alias("_slot")
+
+
 def input_order(column: str, keep: str = "first") -> list[Column]:
     """The order that puts the ``first`` or ``last`` row by ``column`` on top, and rows without that column below."""
     return [{"first": F.asc_nulls_last, "last": F.desc_nulls_last}[keep](column)]
@@ -44,7 +69,7 @@ def current_order() -> list[Column]:
 
 def current_rows(readings: DataFrame) -> DataFrame:
     """The row of the newest load for each key."""
-    return best_per_key(readings, current_order())
+    return best_per_reading(readings, current_order())
 
 
 def winners(batch: DataFrame, precedence: Sequence[Column] = ()) -> DataFrame:
@@ -90,8 +115,7 @@ def near(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
     The scan drops other months. Other items and hours go too, if the list of the batch's fits a broadcast.
     """
-    hour = (F.unix_date(F.to_date("reading_time")) * 24 + F.hour("reading_time")).alias("hour")
-    slot = F.xxhash64(hour, "item").alias("_slot")
+    hour, slot = _hour().alias("hour"), _slot()
     touched = Lookup(rows.groupBy(slot, hour).agg(F.min("reading_time").alias("first_time")), ["_slot"])
     scanned = stored.where(during_months(months_of(touched.facts, "first_time")))
     return touched.join(scanned.select("*", slot), how="left_semi").drop("_slot") if touched.is_small else scanned
