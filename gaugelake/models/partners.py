@@ -12,15 +12,18 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import time_literal
+from gaugelake.functions.times import HOUR, period_number, time_literal
 from gaugelake.functions.values import to_number
 from gaugelake.operators.lookup import Lookup
+from gaugelake.operators.sizing import spread, tasks_sized_for
 from gaugelake.series.correlation import pair_moments
-from gaugelake.series.points import day, timed_current_rows
+from gaugelake.series.points import day, second, timed_current_rows
 from gaugelake.series.quantiles import exact_quantiles
 from gaugelake.workspace import materialize
 
 MOMENT = ["source_file", "reading_time"]
+FILE_HOUR = ["source_file", "hour"]
+LINE = ["target", "slope", "intercept", "weight", "uncertainty", "low", "high"]
 N_PREDICTORS = 6
 MIN_SHARED_POINTS = 20
 MIN_CORRELATION = 0.5
@@ -55,7 +58,10 @@ class PartnerModel:
         rank = F.row_number().over(Window.partitionBy("target").orderBy(F.desc("weight"), "item"))
         ranked = lines.withColumn("is_best", rank <= n_predictors)
         ranked = materialize(ranked.join(ranges.facts.select("item", "low", "high"), "item"))
-        return cls(ranges, Lookup(ranked.where("is_best"), ["item"]), Lookup(ranked.where("NOT is_best"), ["target"]))
+        best = ranked.where("is_best").groupBy("item").agg(F.collect_list(F.struct(*LINE)).alias("lines"))
+        reserves = ranked.where("NOT is_best")
+        backed = reserves.select(F.col("target").alias("item"), F.lit(True).alias("has_reserves")).distinct()
+        return cls(ranges, Lookup(best.join(backed, "item", "full"), ["item"]), Lookup(reserves, ["target"]))
 
     def estimate(self, rows: DataFrame) -> DataFrame:
         """``actual`` and ``estimate`` for current rows with a ``reading_number``, from the other rows of their moment.
@@ -63,28 +69,45 @@ class PartnerModel:
         ``uncertainty`` is the typical error of the fits that took part. It is null, like the estimate, where no
         predictor has a plausible point.
         """
-        vote = F.col("intercept") + F.col("slope") * F.col("reading_number")
-        # With the rows of a moment in one task, their votes are added up before they are shuffled.
-        voters = self.lines.join(rows.hint("rebalance", *MOMENT), day()).where(_is_plausible())
-        votes = voters.select(F.col("target").alias("item"), *MOMENT, "weight", "uncertainty", vote.alias("estimate"))
-        asked = rows.select("item", *MOMENT, "reading_number", F.lit(True).alias("is_asked"))
-        ballots = asked.unionByName(votes, allowMissingColumns=True)
-        tallied = ballots.groupBy("item", *MOMENT).agg(
-            F.max("reading_number").alias("actual"),
+        is_open = F.col("is_open")
+        is_needed = F.bool_or(is_open).over(Window.partitionBy("reading_time", *FILE_HOUR))
+        first = materialize(self._tally(rows).withColumn("is_needed", is_needed).drop("hour"))
+
+        # Only the rows that are still open go through their remaining predictors, and only their moments are shuffled.
+        still_open = first.where(is_open).select(F.col("item").alias("target"), *MOMENT, "actual")
+        present = first.where("is_needed").select("item", *MOMENT, F.col("actual").alias("reading_number"))
+        offers = self.reserves.join(still_open, day()).join(present, ["item", *MOMENT], "left")
+        offers = offers.withColumns({"estimate": _vote(), "weight": F.when(_is_plausible(), F.col("weight"))})
+        rest = offers.groupBy(F.col("target").alias("item"), *MOMENT, "actual")
+        rest = materialize(rest.agg(_weighted_mean("estimate"), _weighted_mean("uncertainty")))
+        return first.where(~is_open).select(*rest.columns).unionByName(rest)
+
+    def _tally(self, rows: DataFrame) -> DataFrame:
+        """Each row's estimate by its best predictors. It ``is_open`` if none of them votes and it has others.
+
+        An item's hour travels as one row, together with its fits. The votes unfold from that in the task that has all
+        rows of their moment, so none of them is shuffled.
+        """
+        hours = rows.withColumn("hour", period_number(second(), HOUR)).groupBy("hour", "source_file", "item")
+        traces = hours.agg(F.collect_list(F.struct("reading_time", "reading_number")).alias("points"))
+        together = spread(self.lines.join(traces, F.col("hour"), "left"), *FILE_HOUR)
+        # The null among an item's fits stands for its own row.
+        by_line = together.withColumn("line", F.explode_outer(F.array_append("lines", F.lit(None))))
+        ballots = by_line.select(*FILE_HOUR, "item", "has_reserves", "line.*", F.inline("points"))
+        is_own = F.col("target").isNull()
+        valid = ballots.where(is_own | _is_plausible()).withColumn("estimate", _vote())
+        tallied = valid.groupBy(F.coalesce("target", "item").alias("item"), *MOMENT, "hour").agg(
+            F.max(F.when(is_own, F.col("reading_number"))).alias("actual"),
             _weighted_mean("estimate"),
             _weighted_mean("uncertainty"),
-            F.bool_or("is_asked").alias("is_asked"),
+            F.bool_or(F.when(is_own, F.col("has_reserves").isNotNull())).alias("has_reserves"),
         )
-        first = materialize(tallied.where("is_asked").drop("is_asked"))
+        asked = tallied.where(F.col("has_reserves").isNotNull())
+        return asked.withColumn("is_open", F.col("estimate").isNull() & F.col("has_reserves")).drop("has_reserves")
+
 
-        # Only the rows that are still open go through their remaining predictors.
-        still_open = first.where(F.col("estimate").isNull()).select(F.col("item").alias("target"), *MOMENT, "actual")
-        present = first.select("item", *MOMENT, F.col("actual").alias("reading_number"))
-        offers = self.reserves.join(still_open, day(), "left").join(present, ["item", *MOMENT], "left")
-        offers = offers.withColumns({"estimate": vote, "weight": F.when(_is_plausible(), F.col("weight"))})
-        second = offers.groupBy(F.col("target").alias("item"), *MOMENT, "actual")
-        second = second.agg(_weighted_mean("estimate"), _weighted_mean("uncertainty"))
-        return first.where(F.col("estimate").isNotNull()).unionByName(second)
+def _vote() -> Column:
+    return F.col("intercept") + F.col("slope") * F.col("reading_number")
 
 
 def _weighted_mean(name: str) -> Column:
@@ -117,8 +140,9 @@ def impute(readings: DataFrame, start: datetime, min_points: int = 50, n_predict
     number = to_number(F.col("reading_value")).alias("reading_number")
     rows = materialize(timed_current_rows(readings).select("item", *MOMENT, number))
     is_training = F.col("reading_time") < time_literal(start)
-    model = PartnerModel.fit(rows.where(is_training & F.col("reading_number").isNotNull()), n_predictors)
-    estimated = model.ranges.join(model.estimate(rows.where(~is_training)), day())
+    with tasks_sized_for(readings):
+        model = PartnerModel.fit(rows.where(is_training & F.col("reading_number").isNotNull()), n_predictors)
+        estimated = model.ranges.join(model.estimate(rows.where(~is_training)), day())
     learned = estimated.where(F.col("n_points") >= min_points)
     return learned.select("item", "reading_time", "actual", F.coalesce("estimate", "median").alias("estimate"))
 
@@ -131,18 +155,21 @@ def score_moments(points: DataFrame, limit: float = 8.0, n_predictors: int = N_P
     ``limit``. An item with no plausible predictor at hand is held against its own median and spread, so every moment
     with two or more points is scored.
     """
-    points = materialize(points)
-    model = PartnerModel.fit(points, n_predictors)
-    estimated = model.ranges.join(model.estimate(points), day())
+    with tasks_sized_for(points):
+        points = materialize(points)
+        model = PartnerModel.fit(points, n_predictors)
+        return materialize(_score(model.estimate(points), model.ranges, limit))
+
+
+def _score(estimated: DataFrame, ranges: Lookup, limit: float) -> DataFrame:
+    has_partner, miss = F.col("uncertainty").isNotNull(), F.col("actual") - F.col("estimate")
+    usual_errors = exact_quantiles(estimated.where(has_partner), F.abs(miss / F.col("uncertainty")), {"p90": 0.9})
+
     # An item that hardly ever moves has no spread to go by, and is measured by its own size.
-    spread = (F.col("high") - F.col("low")) / (1 + 2 * PLAUSIBLE_REACH) / (2 * NORMAL_P90)
-    unit = F.coalesce("uncertainty", F.nullifzero(spread), F.greatest(F.abs("median"), F.lit(1)))
-    filled = estimated.withColumn("estimate", F.coalesce("estimate", "median"))
-    errors = filled.withColumn("error", (F.col("actual") - F.col("estimate")) / unit)
-    errors = materialize(errors.select("item", *MOMENT, "actual", "estimate", "uncertainty", "error"))
-
-    has_partner = F.col("uncertainty").isNotNull()
-    usual_errors = exact_quantiles(errors.where(has_partner), F.abs("error"), {"p90": 0.9})
+    own_spread = (F.col("high") - F.col("low")) / (1 + 2 * PLAUSIBLE_REACH) / (2 * NORMAL_P90)
+    unit = F.coalesce("uncertainty", F.nullifzero(own_spread), F.greatest(F.abs("median"), F.lit(1)))
+    filled = ranges.join(estimated, day()).withColumn("estimate", F.coalesce("estimate", "median"))
+    errors = filled.withColumn("error", miss / unit)
     scaled = Lookup(usual_errors, ["item"]).join(errors, day(), "left")
     usual = F.when(has_partner, F.greatest(F.col("p90") / NORMAL_P90, F.lit(MIN_USUAL_ERROR))).otherwise(1)
     deviation = F.col("error") / usual

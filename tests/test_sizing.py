@@ -83,5 +83,18 @@ def test_sizing_yields_to_the_session_and_leaves_it_as_it_was(large):
     assert conf.getAll == before
 
 
+def test_votes_are_not_shuffled_even_if_the_fits_are_too_many_to_broadcast(large, monkeypatch):
+    large.sparkSession.conf.unset(TASK_BYTES_SETTING)
+    large.sparkSession.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    large.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    points, steps = materialize(points_of(large)), []
+    model = partners.PartnerModel.fit(points, n_predictors=1)
+    monkeypatch.setattr(partners, "materialize", lambda rows: steps.append(shuffled_columns(rows)) or materialize(rows))
+    estimated = rows_of(model.estimate(points).select("actual", "estimate"))
+    assert steps[0] and not any("reading_time" in columns for columns in steps[0])
+    assert len(estimated) == points.count()
+    assert all(estimate == pytest.approx(actual, abs=1e-9) for actual, estimate in estimated)
+
+
 def test_current_rows_are_split_finely(small, large):
     assert_split_finely(current_rows, small, large, n_shuffles=1)
