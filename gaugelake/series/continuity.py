@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.times import DAY, MINUTE, from_epoch_seconds, period_number
 from gaugelake.operators.lookup import Lookup
 from gaugelake.operators.ordering import carry_forward
+from gaugelake.operators.sizing import spread
 from gaugelake.series.points import day, second, timed_current_rows
 from gaugelake.workspace import LONG_ROWS, materialize
 
@@ -66,7 +67,7 @@ def constant_stretches(readings: DataFrame, min_rows: int = 10, max_step: int =
     rows = timed_current_rows(readings).select("item", day().alias("day"), second().alias("start"), "reading_value")
     in_day = Window.partitionBy("item", "day").orderBy("start")
     is_edge = F.lag(start).over(in_day).isNull() | F.lead(start).over(in_day).isNull()
-    singles = rows.withColumns({"end": start, "n_rows": F.lit(1), "is_edge": is_edge})
+    singles = spread(rows, "item", "day").withColumns({"end": start, "n_rows": F.lit(1), "is_edge": is_edge})
     pieces = _join_neighbours(singles, "day", is_near).where(F.col("is_edge") | is_long)
 
     crosses_midnight = period_number(previous_end, DAY) < period_number(start, DAY)

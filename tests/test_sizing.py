@@ -96,5 +96,9 @@ def test_votes_are_not_shuffled_even_if_the_fits_are_too_many_to_broadcast(large
     assert all(estimate == pytest.approx(actual, abs=1e-9) for actual, estimate in estimated)
 
 
+def test_constant_stretches_are_split_finely(small, large):
+    assert_split_finely(constant_stretches, small, large, n_shuffles=2)
+
+
 def test_current_rows_are_split_finely(small, large):
     assert_split_finely(current_rows, small, large, n_shuffles=1)
