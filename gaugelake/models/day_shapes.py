@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugelake.operators.sizing import spread
 from gaugelake.workspace import checkpoint
 
 FEATURES = ["level", "spread", "roughness"]
@@ -18,7 +19,8 @@ def day_shapes(points: DataFrame, min_points: int = 20) -> DataFrame:
     """
     number = F.col("reading_number")
     step = F.abs(number - F.lag(number).over(Window.partitionBy("item", "reading_date").orderBy("reading_time")))
-    stepped = points.withColumn("reading_date", F.to_date("reading_time")).withColumn("step", step)
+    dated = points.withColumn("reading_date", F.to_date("reading_time"))
+    stepped = spread(dated, "item", "reading_date").withColumn("step", step)
     days = stepped.groupBy("item", "reading_date").agg(
         F.count("*").alias("n_points"),
         (F.max(number) - F.min(number)).alias("range"),

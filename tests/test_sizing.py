@@ -100,5 +100,9 @@ def test_constant_stretches_are_split_finely(small, large):
     assert_split_finely(constant_stretches, small, large, n_shuffles=2)
 
 
+def test_day_shapes_are_split_finely(small, large):
+    assert_split_finely(lambda rows: day_shapes(points_of(rows)), small, large, n_shuffles=2)
+
+
 def test_current_rows_are_split_finely(small, large):
     assert_split_finely(current_rows, small, large, n_shuffles=1)
