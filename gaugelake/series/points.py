@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.times import DAY, epoch_seconds, period_number
 from gaugelake.functions.values import is_numeric
 from gaugelake.operators.merge import current_rows
+from gaugelake.operators.sizing import spread
 from gaugelake.schema import READING
 
 DAY_SERIES = ("item", "day", "seconds", "numbers")
@@ -47,6 +48,6 @@ def day_series(points: DataFrame, look_back: int = 0) -> DataFrame:
 
     The arrays start ``look_back`` seconds before the day does.
     """
-    grouped = overlapping_days(points, look_back).repartition("day", "item").groupBy("day", "item")
+    grouped = spread(overlapping_days(points, look_back), "day", "item").groupBy("day", "item")
     days = grouped.agg(F.sort_array(F.collect_list(F.struct("second", "reading_number"))).alias("points"))
     return days.select("item", "day", "points.second", "points.reading_number").toDF(*DAY_SERIES)

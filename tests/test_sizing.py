@@ -106,3 +106,7 @@ def test_day_shapes_are_split_finely(small, large):
 
 def test_current_rows_are_split_finely(small, large):
     assert_split_finely(current_rows, small, large, n_shuffles=1)
+
+
+def test_day_series_are_split_finely(small, large):
+    assert_split_finely(lambda rows: day_series(points_of(rows)), small, large, n_shuffles=2)
