@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.times import time_literal
 from gaugelake.operators.lookup import Lookup
+from gaugelake.operators.sizing import spread
 from gaugelake.operators.tasks import map_records
 from gaugelake.series.points import day
 from gaugelake.workspace import materialize
@@ -44,7 +45,7 @@ def with_lags(points: DataFrame) -> DataFrame:
     number, n_lags = F.col("reading_number"), len(LAGS)
     daily = points.select("item", day().alias("day"), "reading_time", number)
     # With this filter stated, the join infers none for just one of its sides, and both can share the shuffle.
-    daily = daily.where(F.col("item").isNotNull() & F.col("day").isNotNull()).repartition("item", "day")
+    daily = spread(daily.where(F.col("item").isNotNull() & F.col("day").isNotNull()), "item", "day")
     in_day = Window.partitionBy("item", "day").orderBy("reading_time")
     recent = F.array_compact(F.array(*(F.lag(number, steps + 1).over(in_day) for steps in range(n_lags))))
     local = daily.withColumns({"recent": recent, "is_last": F.lead("reading_time").over(in_day).isNull()})

@@ -110,3 +110,7 @@ def test_current_rows_are_split_finely(small, large):
 
 def test_day_series_are_split_finely(small, large):
     assert_split_finely(lambda rows: day_series(points_of(rows)), small, large, n_shuffles=2)
+
+
+def test_lags_are_split_finely(small, large):
+    assert_split_finely(lambda rows: with_lags(points_of(rows)), small, large, n_shuffles=2)
