@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import DAY, HOUR, MINUTE, from_epoch_seconds, period_number, period_start
+from gaugelake.operators.sizing import spread
 from gaugelake.operators.tasks import map_to_rows
 from gaugelake.series.points import day_series, overlapping_days, second
 
@@ -52,7 +53,8 @@ def _with_next(points: DataFrame, within: int) -> DataFrame:
         "step": F.lead("second").over(in_order) - F.col("second"),
         "next_number": F.lead("reading_number").over(in_order),
     }
-    paired = overlapping_days(points, look_ahead=within).withColumns(following).where("is_own")
+    days = spread(overlapping_days(points, look_ahead=within), "item", "day")
+    paired = days.withColumns(following).where("is_own")
     return paired.withColumn("step", F.when(F.col("step") <= within, F.col("step")))
 
 

@@ -114,3 +114,7 @@ def test_day_series_are_split_finely(small, large):
 
 def test_lags_are_split_finely(small, large):
     assert_split_finely(lambda rows: with_lags(points_of(rows)), small, large, n_shuffles=2)
+
+
+def test_interpolation_is_split_finely(small, large):
+    assert_split_finely(lambda rows: interpolate_grid(points_of(rows)), small, large, n_shuffles=2)
