@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.times import HOUR, period_number
 from gaugelake.operators.lookup import Lookup, salt
+from gaugelake.operators.sizing import spread
 from gaugelake.operators.tasks import map_to_rows
 from gaugelake.series.points import second
 from gaugelake.workspace import LONG_ROWS, materialize
@@ -61,7 +62,7 @@ def pair_moments(points: DataFrame, min_pairs: int, tile_items: int = TILE_ITEMS
 def _traces(points: DataFrame) -> DataFrame:
     """One row per sheet and item, with the item's ``n`` points as arrays."""
     timed = points.withColumns({"second": second(), "period": period_number(second(), SHEET_SECONDS)})
-    grouped = timed.repartition(*SHEET, "item").groupBy(*SHEET, "item")
+    grouped = spread(timed, *SHEET, "item").groupBy(*SHEET, "item")
     packed = grouped.agg(F.collect_list(F.struct("second", "reading_number")).alias("points"))
     arrays = {"seconds": F.col("points.second"), "numbers": F.col("points.reading_number"), "n": F.size("points")}
     return materialize(packed.withColumns(arrays).drop("points"), **LONG_ROWS)
