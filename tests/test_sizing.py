@@ -123,3 +123,7 @@ def test_interpolation_is_split_finely(small, large):
 def test_correlation_traces_are_split_finely(small, large, monkeypatch):
     monkeypatch.setattr(correlation, "materialize", lambda rows, **_: rows.select("item", F.explode("seconds")))
     assert_split_finely(lambda rows: correlation._traces(points_of(rows)), small, large, n_shuffles=2)
+
+
+def test_segments_are_split_finely(small, large):
+    assert_split_finely(lambda rows: level_segments(points_of(rows)), small, large, n_shuffles=2)
