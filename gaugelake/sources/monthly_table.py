@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugelake.operators.months import cluster_by_month
+from gaugelake.operators.sizing import tasks_sized_for
 from gaugelake.schema import MONTH, Month
 from gaugelake.sources.location import Location, PathLike
 
@@ -74,13 +75,15 @@ class MonthlyTable:
         """Write the first rows of a table that doesn't exist yet."""
         if self.months():
             raise FileExistsError(f"{self.folder} already holds a table")
-        self._write(self._clustered(rows))
+        with tasks_sized_for(rows):
+            self._write(self._clustered(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` all that the folder holds. They must not come from the folder itself."""
         if self.folder.exists() and any(map(self.folder.holds, rows.inputFiles())):
             raise ValueError(f"Replacing {self.folder} would destroy the rows being read from it")
-        self._save(self._clustered(rows), self.folder, "static")
+        with tasks_sized_for(rows):
+            self._save(self._clustered(rows), self.folder, "static")
 
     def rewrite_months(self, rows: DataFrame) -> None:
         """Replace each month in which ``rows`` fall with those rows, which may come from this table.
