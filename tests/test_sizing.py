@@ -134,3 +134,7 @@ def test_a_large_month_is_written_by_several_tasks(large, tmp_path):
     store.create(current_rows(large))
     assert len(list(tmp_path.glob("store/year=2025/month=1/*.parquet"))) > 1
     assert_same_rows(store.read().select(*READING), [row[:5] for row in plain.current_rows(ROWS)])
+
+
+def test_rolling_statistics_are_split_finely(small, large):
+    assert_split_finely(lambda rows: rolling_stats(points_of(rows)), small, large, n_shuffles=2)
