@@ -138,3 +138,7 @@ def test_a_large_month_is_written_by_several_tasks(large, tmp_path):
 
 def test_rolling_statistics_are_split_finely(small, large):
     assert_split_finely(lambda rows: rolling_stats(points_of(rows)), small, large, n_shuffles=2)
+
+
+def test_hourly_statistics_are_split_finely(small, large):
+    assert_split_finely(lambda rows: resample_hourly(points_of(rows)), small, large, n_shuffles=1)
