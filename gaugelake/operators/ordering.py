@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugelake.operators.sizing import spread
 from gaugelake.workspace import checkpoint
 
 
@@ -34,7 +35,7 @@ def carry_forward(rows: DataFrame, series: str, bucket: str, order: str, value:
         return F.last(column, ignorenulls=True).over(earlier)
 
     # With this filter stated, the join infers none for just one of its sides, and both can share the shuffle.
-    pieces = rows.where(F.col(series).isNotNull() & F.col(bucket).isNotNull()).repartition(series, bucket)
+    pieces = spread(rows.where(F.col(series).isNotNull() & F.col(bucket).isNotNull()), series, bucket)
     ends = pieces.groupBy(series, bucket).agg(F.max_by(value, F.when(value.isNotNull(), F.col(order))).alias("_end"))
     inherited = ends.select(series, bucket, last_before(F.col("_end"), [series], bucket).alias("_inherited"))
     local = pieces.withColumn(name, last_before(value, [series, bucket], order))

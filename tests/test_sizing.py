@@ -142,3 +142,7 @@ def test_rolling_statistics_are_split_finely(small, large):
 
 def test_hourly_statistics_are_split_finely(small, large):
     assert_split_finely(lambda rows: resample_hourly(points_of(rows)), small, large, n_shuffles=1)
+
+
+def test_filling_is_split_finely(small, large):
+    assert_split_finely(forward_fill, small, large, n_shuffles=2)
