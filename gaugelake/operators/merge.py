@@ -102,7 +102,7 @@ def merge_latest(stored: DataFrame, new: DataFrame, precedence: Sequence[Column]
     Equal stamps are settled by ``precedence``, and then in favour of the new row. A batch with one stamp therefore
     needs no deduplication of its own: pass its input order and one shuffle does both.
     """
-    return best_per_key(pool(stored, new), merge_order(precedence)).drop("is_new")
+    return best_per_reading(pool(stored, new), merge_order(precedence)).drop("is_new")
 
 
 def merge_for_filing(stored: DataFrame, new: DataFrame, precedence: Sequence[Column] = ()) -> DataFrame:

@@ -146,3 +146,10 @@ def test_hourly_statistics_are_split_finely(small, large):
 
 def test_filling_is_split_finely(small, large):
     assert_split_finely(forward_fill, small, large, n_shuffles=2)
+
+
+def test_a_merge_is_split_finely(small, large):
+    def merged(rows):
+        return merge_latest(rows, rows.where("item = 'c'").withColumn("reading_value", F.lit("new")))
+
+    assert_split_finely(merged, small, large, n_shuffles=1)
