@@ -34,7 +34,8 @@ def value_text(value: Column, value_type: str) -> Column:
     text = value.cast("string")
     if value_type != "double":
         return text
-    exponent = F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int")
+    # A cast that fails costs an exception, and most numbers have no exponent.
+    exponent = F.when(text.contains("E"), F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int"))
     sign, digits = F.when(value < 0, "-").otherwise(""), F.translate(F.substring_index(text, "E", 1), "-.", "")
     fraction = F.coalesce(F.nullif(F.substr(digits, exponent - 97), F.lit("")), F.lit("0"))
     huge = F.concat(sign, F.rpad(digits, exponent - 98, "0"), F.lit("."), fraction, F.lit("E99"))

@@ -5,10 +5,11 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.cells import collect_placed, join_placed, write_cell
+from gaugelake.functions.cells import collect_placed, write_cell
 from gaugelake.functions.items import split_item
 from gaugelake.functions.paths import output_name
 from gaugelake.functions.times import HOUR, epoch_seconds, format_time, period_number
@@ -16,15 +17,17 @@ from gaugelake.functions.values import value_text
 from gaugelake.operators.lookup import Lookup, salt
 from gaugelake.operators.merge import current_rows
 from gaugelake.operators.reshape import export_order
-from gaugelake.operators.tasks import map_records
+from gaugelake.operators.sizing import tasks_sized_for
+from gaugelake.operators.tasks import map_records, map_to_rows
 from gaugelake.plans.intake import Intake
 from gaugelake.schema import EXPORT, HEADER_LINES, READING
 from gaugelake.settings import EVERY_EXPORT, LoadSettings
 from gaugelake.sources.files import write_files, write_lines
 from gaugelake.sources.location import PathLike
-from gaugelake.workspace import Scratch, materialize
+from gaugelake.workspace import LONG_ROWS, Scratch, materialize
 
 LOAD = ["source_file", "created_at"]
+LOAD_HOUR = [*LOAD, "hour"]
 
 
 def export_wide(readings: DataFrame, output_dir: PathLike) -> DataFrame:
@@ -33,20 +36,31 @@ def export_wide(readings: DataFrame, output_dir: PathLike) -> DataFrame:
     Returns the lines written. Each file's name starts with a digest of its source file and stamp, which keeps exports
     of the same name apart. Body lines end in a comma, so dropping the last column loses nothing.
     """
-    with Scratch(readings.sparkSession) as scratch:
+    with Scratch(readings.sparkSession) as scratch, tasks_sized_for(readings):
         current = current_rows(readings.select(*READING).where(F.col("reading_time").isNotNull()))
         text = value_text(F.col("reading_value"), dict(readings.dtypes)["reading_value"])
-        rows = scratch.table(current.withColumn("reading_value", text))
+        traces = scratch.table(_traces(current.withColumn("reading_value", text)), **LONG_ROWS)
         column_no = F.row_number().over(Window.partitionBy(*LOAD).orderBy("item"))
         n_columns = F.count("*").over(Window.partitionBy(*LOAD))
-        layout = rows.select(*LOAD, "item").distinct().withColumns({"column_no": column_no, "n_columns": n_columns})
+        layout = traces.select(*LOAD, "item").distinct().withColumns({"column_no": column_no, "n_columns": n_columns})
         columns = Lookup(layout, [*LOAD, "item"], scratch)
-        hour = period_number(epoch_seconds(F.col("reading_time")), HOUR)
-        body = scratch.table(_hourly_lines(columns.join(rows, hour).withColumn("hour", hour)))
+        body = scratch.table(_hourly_lines(columns.join(traces, F.col("hour"))))
         lines = materialize(_header_lines(columns.facts).unionByName(_number_across_hours(body)))
-    name = output_name(F.col("source_file"), F.sha2(F.to_json(F.struct(*LOAD)), 256))
-    write_lines(lines.withColumn("file_path", name), output_dir)
-    return lines
+        write_lines(lines, output_dir)
+    return lines.drop("file_path")
+
+
+def _file_path() -> Column:
+    return output_name(F.col("source_file"), F.sha2(F.to_json(F.struct(*LOAD)), 256)).alias("file_path")
+
+
+def _traces(rows: DataFrame) -> DataFrame:
+    """One row per export, hour and item, with its ``times`` and ``cells``, so that later steps move few rows."""
+    hour = period_number(epoch_seconds(F.col("reading_time")), HOUR).alias("hour")
+    reading = F.struct("reading_time", write_cell(F.col("reading_value")).cast("binary").alias("cell"))
+    hours = rows.withColumn("reading", reading).groupBy(hour, "item", *LOAD)
+    packed = hours.agg(F.collect_list("reading").alias("all"))
+    return packed.withColumns({"times": F.col("all.reading_time"), "cells": F.col("all.cell")}).drop("all")
 
 
 def _header_lines(columns: DataFrame) -> DataFrame:
@@ -56,31 +70,35 @@ def _header_lines(columns: DataFrame) -> DataFrame:
 
     headers = columns.groupBy(*LOAD).agg(F.array(*map(line, range(HEADER_LINES))).alias("lines"))
     lines = headers.select(*LOAD, F.posexplode("lines").alias("offset", "line_text"))
-    return lines.select(*LOAD, (F.col("offset") + 1).cast("long").alias("line_no"), "line_text")
+    return lines.select(*LOAD, (F.col("offset") + 1).cast("long").alias("line_no"), "line_text", _file_path())
 
 
-def _hourly_lines(cells: DataFrame) -> DataFrame:
+def _hourly_lines(traces: DataFrame) -> DataFrame:
     """Body lines, numbered within their hour, so that a long export is shared among tasks."""
-    hour = [*LOAD, "hour"]
-    grouped = cells.repartition(*hour).groupBy("reading_time", *hour)
-    moments = grouped.agg(
-        collect_placed(F.col("column_no"), write_cell(F.col("reading_value"))).alias("cells"),
-        F.min(F.col("n_columns") - F.col("column_no") + 1).cast("int").alias("n_closing_commas"),
-    )
-    text = F.concat(
-        format_time(F.col("reading_time")),
-        join_placed(F.col("cells"), ",", origin=F.lit(0)),
-        F.repeat(F.lit(","), F.col("n_closing_commas")),
-    )
-    place = F.row_number().over(Window.partitionBy("hour", *LOAD).orderBy("reading_time"))
-    return moments.withColumn("line_text", text).select(*hour, place.alias("place"), "line_text")
+
+    def transpose(records: Iterator[dict]) -> Iterator[dict]:
+        for key, group in groupby(records, itemgetter(*LOAD_HOUR)):
+            columns = list(group)
+            times = np.unique(np.concatenate([column["times"] for column in columns]))
+            # The empty cell at each end gives the comma after the time, and the closing one.
+            grid = np.full((len(times), columns[0]["n_columns"] + 2), b"", object)
+            for column in columns:
+                grid[np.searchsorted(times, column["times"]), column["column_no"]] = column["cells"]
+            cells = [b",".join(row) for row in grid.tolist()]
+            yield dict(zip(LOAD_HOUR, key), time=times, place=np.arange(1, len(times) + 1), cells=cells)
+
+    in_order = traces.drop("item").repartition(*LOAD_HOUR).sortWithinPartitions(*LOAD_HOUR)
+    fields = {"time": "timestamp_ntz", "place": "long", "cells": "binary"}
+    lines = map_to_rows(in_order, transpose, fields, shared="source_file string, created_at string, hour long")
+    text = F.concat(format_time(F.col("time")), F.col("cells").cast("string"))
+    return lines.select(*LOAD_HOUR, "place", text.alias("line_text"))
 
 
 def _number_across_hours(lines: DataFrame) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy(*LOAD).orderBy("hour")) - F.col("count")
-    offsets = lines.groupBy(*LOAD, "hour").count().select(*LOAD, "hour", (earlier + HEADER_LINES).alias("offset"))
-    numbered = lines.join(offsets, [*LOAD, "hour"])
-    return numbered.select(*LOAD, (F.col("offset") + F.col("place")).alias("line_no"), "line_text")
+    offsets = lines.groupBy(*LOAD_HOUR).count().select(*LOAD_HOUR, (earlier + HEADER_LINES).alias("offset"))
+    numbered = lines.join(offsets.select("*", _file_path()), LOAD_HOUR)
+    return numbered.select(*LOAD, (F.col("offset") + F.col("place")).alias("line_no"), "line_text", "file_path")
 
 
 def transcode(files: DataFrame, output_dir: PathLike, settings: LoadSettings = EVERY_EXPORT) -> DataFrame:

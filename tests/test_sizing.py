@@ -96,6 +96,21 @@ def test_votes_are_not_shuffled_even_if_the_fits_are_too_many_to_broadcast(large
     assert all(estimate == pytest.approx(actual, abs=1e-9) for actual, estimate in estimated)
 
 
+def test_an_export_shuffles_single_cells_only_to_rank_them(large, monkeypatch, tmp_path):
+    shuffles, write = [], Scratch.table
+
+    def record(scratch, rows, **options):
+        shuffles.extend(shuffled_columns(rows))
+        return write(scratch, rows, **options)
+
+    monkeypatch.setattr(Scratch, "table", record)
+    export_wide(large, tmp_path)
+    assert sum("reading_time" in columns for columns in shuffles) == 1
+    cells = (f"{n // 12},{n // 12 * 2 if n % 50 else ''},{n // 12 * 3}" for n in range(len(TIMES)))
+    body = [f"{time:%Y/%m/%d %H:%M:%S},{line}," for time, line in zip(TIMES, cells)]
+    assert next(tmp_path.glob("*_a.csv")).read_text().splitlines() == [",a,b,c", ",,,", ",,,", *body]
+
+
 def test_constant_stretches_are_split_finely(small, large):
     assert_split_finely(constant_stretches, small, large, n_shuffles=2)
 
