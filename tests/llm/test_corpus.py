@@ -100,7 +100,7 @@ def test_secret_digests_match_plain_patterns(sample_results):
     for row in rows:
         text = texts[row.doc_id]
         matches = ((kind, it, least) for kind, pattern, least in patterns for it in re.finditer(pattern, text))
-        spans = sorted(((kind, *it.span(1)) for kind, it, least in matches if len(it[1]) >= least), key=itemgetter(1))
+        spans = sorted(((kind, *it.span()) for kind, it, least in matches if len(it[1]) >= least), key=itemgetter(1))
         listed = ["{}:{}:{}".format(*span) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans) and set(listed) <= set(row.spans.split(","))
