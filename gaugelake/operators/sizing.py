@@ -5,11 +5,12 @@ hands one task gigabytes of readings. Sizes only decide how work is split, so no
 """
 
 import math
+from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from statistics import fmean
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.session import configured
 from gaugelake.sources.location import Location
@@ -17,6 +18,7 @@ from gaugelake.sources.location import Location
 TASK_BYTES_SETTING = "spark.gaugelake.readings.taskBytes"
 DEFAULT_TASK_BYTES = 4 << 20
 MEASURED_FILES = 32
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 # A shuffled reading is about this many times as large as a stored one.
 SHUFFLE_GROWTH = 4
@@ -39,6 +41,24 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(needed, *columns) if needed else rows.repartition(*columns)
 
 
+def sized_scan(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The files that ``read`` opens, scanned by a number of tasks that grows with them, whenever that happens.
+
+    A task that shuffles to more than 200 others holds all that it has scanned. Files are split by the settings of the
+    session that opened them, so large ones are opened in a copy of ``spark``, and no other scan is affected.
+    """
+    rows = read(spark)
+    if not (needed := n_tasks(rows)):
+        return rows
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if not name.startswith("spark.") or spark.conf.isModifiable(name):
+            copy.conf.set(name, value)
+    copy.conf.set(SPLITS_SETTING, max(needed, int(spark.conf.get(SPLITS_SETTING, None) or 0)))
+    # A union belongs to the session of its left side, which is empty and so is never scanned.
+    return rows.limit(0).union(read(copy))
+
+
 def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
     """Split the scans and shuffles of the actions in this context as ``rows`` need, unless the session says how."""
     spark, needed = rows.sparkSession, n_tasks(rows)
@@ -46,7 +66,7 @@ def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
         return nullcontext()
     n_partitions = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     settings = {
-        "spark.sql.files.minPartitionNum": needed,
+        SPLITS_SETTING: needed,
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": n_partitions,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_GROWTH * _task_bytes(rows),
     }

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import month_columns
+from gaugelake.operators.sizing import sized_scan
 from gaugelake.sources.files import write_files, write_lines
 from gaugelake.sources.location import Location
 from gaugelake.sources.store import ReadingStore
@@ -40,11 +41,14 @@ class Snapshot:
 
     def staged(self) -> DataFrame:
         """Exports that are already long, but not yet parsed, deduplicated or merged."""
-        return self._read("staged_readings", STAGED)
+        return self._readings("staged_readings", STAGED)
 
     def stored(self) -> DataFrame:
         """The store's rows, repeats included. Year and month are derived from the time, never trusted."""
-        return self._read("stored_readings", STORED).select("*", *month_columns())
+        return self._readings("stored_readings", STORED).select("*", *month_columns())
+
+    def _readings(self, table: str, schema: str) -> DataFrame:
+        return sized_scan(self.spark, lambda session: Snapshot(session, self.folder)._read(table, schema))
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from gaugelake.models.partners import impute
 from gaugelake.operators.sizing import TASK_BYTES_SETTING
 from gaugelake.schema import READING
+from gaugelake.series.points import points_of
+from gaugelake.series.segments import level_segments
 from gaugelake.sources.location import Location
-from tests.support.rows import assert_same_rows, readings_frame
+from gaugelake.sources.snapshot import Snapshot
+from tests.support.rows import assert_same_rows, plan_of, readings_frame
 
 ROWS_PER_FILE = 24
 TIMES = [datetime(2025, 1, 1) + timedelta(minutes=20 * n) for n in range(160)]
@@ -52,3 +55,17 @@ def bounded(rows):
 
 def test_imputation_scans_in_bounded_tasks(session, table, small):
     assert_same_rows(impute(bounded(session.read.parquet(str(table))), TIMES[100]), impute(small, TIMES[100]))
+
+
+def test_segments_scan_a_snapshot_in_bounded_tasks(session, table, small):
+    stored = Snapshot(session, str(table.parent)).stored()
+    assert_same_rows(level_segments(points_of(bounded(stored))), level_segments(points_of(small)))
+
+
+def test_a_large_snapshot_is_scanned_once_and_leaves_its_session_as_it_was(session, table):
+    before = session.conf.getAll
+    stored = Snapshot(session, str(table.parent)).stored()
+    assert stored.sparkSession is session and session.conf.getAll == before
+    plan = plan_of(stored.where("item = 'x'"))
+    assert plan.count("FileScan") == 1 and "EqualTo(item,x)" in plan
+    assert_same_rows(stored.select(*READING), ROWS)
