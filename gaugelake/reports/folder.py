@@ -10,6 +10,7 @@ from gaugelake.operators.merge import current_rows
 from gaugelake.operators.months import in_months
 from gaugelake.operators.ordering import number_rows
 from gaugelake.operators.reshape import export_order, unpivot
+from gaugelake.operators.sizing import tasks_sized_for
 from gaugelake.operators.tally import count_flags
 from gaugelake.operators.verdicts import faults, is_file, verdicts
 from gaugelake.plans.intake import Intake
@@ -115,4 +116,5 @@ def reconcile(files: DataFrame, readings: DataFrame, settings: LoadSettings = Lo
         stored = current.select(*KEY, value.alias("stored_value"), F.lit(True).alias("is_found"))
         compared = join_by_key(cells, stored, salt(*EXPORT, "line_no"), "left")
         counts = count_flags(EXPORT, (compared, outcomes), (intake.blocks.where(is_opening(DECODED)), {}))
-        return materialize(counts.withColumn("is_stored", (F.col("n_missing") == 0) & (F.col("n_different") == 0)))
+        with tasks_sized_for(counts):
+            return materialize(counts.withColumn("is_stored", (F.col("n_missing") == 0) & (F.col("n_different") == 0)))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from gaugelake.models.partners import impute
 from gaugelake.operators.sizing import TASK_BYTES_SETTING
+from gaugelake.reports import folder
 from gaugelake.schema import READING
 from gaugelake.series.points import points_of
 from gaugelake.series.segments import level_segments
 from gaugelake.sources.location import Location
-from gaugelake.sources.snapshot import Snapshot
-from tests.support.rows import assert_same_rows, plan_of, readings_frame
+from gaugelake.sources.snapshot import FILES, Snapshot
+from tests.support.rows import assert_same_rows, frame, plan_of, readings_frame
 
 ROWS_PER_FILE = 24
 TIMES = [datetime(2025, 1, 1) + timedelta(minutes=20 * n) for n in range(160)]
@@ -69,3 +70,13 @@ def test_a_large_snapshot_is_scanned_once_and_leaves_its_session_as_it_was(sessi
     plan = plan_of(stored.where("item = 'x'"))
     assert plan.count("FileScan") == 1 and "EqualTo(item,x)" in plan
     assert_same_rows(stored.select(*READING), ROWS)
+
+
+def test_reconciliation_joins_in_bounded_tasks(session, table, monkeypatch):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    join = folder.join_by_key
+    monkeypatch.setattr(folder, "join_by_key", lambda *arguments: bounded(join(*arguments)))
+    lines = [",1,2,3", ",level,level,level", ",m,m,m", *(f"{time:%Y/%m/%d %H:%M:%S},0,0,0," for time in TIMES)]
+    files = frame(session, [("a_USER.csv", TIMES[-1], "\n".join(lines).encode())], FILES)
+    counts = folder.reconcile(files, Snapshot(session, str(table.parent)).stored())
+    assert_same_rows(counts, [("a_USER.csv", 0, 0, 36, len(ROWS) - 36, False)])
