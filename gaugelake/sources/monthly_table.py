@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugelake.operators.months import cluster_by_month
-from gaugelake.operators.sizing import tasks_sized_for
+from gaugelake.operators.sizing import sized_scan, tasks_sized_for
 from gaugelake.schema import MONTH, Month
 from gaugelake.sources.location import Location, PathLike
 
@@ -127,8 +127,8 @@ class MonthlyTable:
             taken.update(by_root[root])
         return by_root
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    def _reader(self, session: SparkSession | None = None) -> DataFrameReader:
+        return (session or self.spark).read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
     def _read(self, months: Collection[Month] | None, schema: StructType) -> DataFrame:
         by_root, rows = self._months_by_root(), None
@@ -143,7 +143,11 @@ class MonthlyTable:
         types = {field.name: field.dataType.simpleString() for field in schema} | dict.fromkeys(MONTH, "int")
         columns = ", ".join(f"`{self._on_disk.get(name, name)}` {kind}" for name, kind in types.items())
         options = {"basePath": str(root)} if paths else {}
-        return self._reader().schema(columns).options(**options).parquet(*map(str, paths)).toDF(*types)
+
+        def read(session: SparkSession) -> DataFrame:
+            return self._reader(session).schema(columns).options(**options).parquet(*map(str, paths))
+
+        return sized_scan(self.spark, read).toDF(*types)
 
     def _write(self, clustered: DataFrame) -> None:
         """Replace the months of rows that come clustered by month.

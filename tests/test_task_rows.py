@@ -10,9 +10,11 @@ from gaugelake.operators.sizing import TASK_BYTES_SETTING
 from gaugelake.reports import folder
 from gaugelake.schema import READING
 from gaugelake.series.points import points_of
+from gaugelake.series.resample import rolling_stats
 from gaugelake.series.segments import level_segments
 from gaugelake.sources.location import Location
 from gaugelake.sources.snapshot import FILES, Snapshot
+from gaugelake.sources.store import ReadingStore
 from tests.support.rows import assert_same_rows, frame, plan_of, readings_frame
 
 ROWS_PER_FILE = 24
@@ -80,3 +82,9 @@ def test_reconciliation_joins_in_bounded_tasks(session, table, monkeypatch):
     files = frame(session, [("a_USER.csv", TIMES[-1], "\n".join(lines).encode())], FILES)
     counts = folder.reconcile(files, Snapshot(session, str(table.parent)).stored())
     assert_same_rows(counts, [("a_USER.csv", 0, 0, 36, len(ROWS) - 36, False)])
+
+
+def test_rolling_statistics_scan_a_store_in_bounded_tasks(session, table, small, tmp_path):
+    store = ReadingStore(session, tmp_path / "store")
+    store.create(session.read.parquet(str(table)))
+    assert_same_rows(rolling_stats(points_of(bounded(store.read())), 3600), rolling_stats(points_of(small), 3600))
