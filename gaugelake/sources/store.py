@@ -14,6 +14,7 @@ from gaugelake.functions.values import typed_value
 from gaugelake.operators.hot_keys import hot_keys
 from gaugelake.operators.merge import current_order, current_rows, merge_for_filing, rank_for_filing, winners
 from gaugelake.operators.months import cluster_by_month, months_of
+from gaugelake.operators.sizing import tasks_sized_for
 from gaugelake.schema import KEY, MONTH, READING, Month
 from gaugelake.sources.location import Location, OwnFolder, PathLike
 from gaugelake.sources.monthly_table import COMPLETE, PUBLISHED, MonthlyTable
@@ -85,7 +86,9 @@ class ReadingStore(MonthlyTable):
         new, value = winners(rows, precedence), F.col("reading_value")
         with Scratch(self.spark) as scratch:
             if dict(rows.dtypes)["reading_value"] != self.value_type:
-                new, typed = scratch.table(new), typed_value(value.cast("string"), self.value_type)
+                with tasks_sized_for(rows):
+                    new = scratch.table(new)
+                typed = typed_value(value.cast("string"), self.value_type)
                 fits = value.isNull() | typed.isNotNull()
                 misfits.add(new.where(~fits).select(*READING), f"values that aren't of type {self.value_type}")
                 new = new.where(fits).withColumn("reading_value", typed)
@@ -93,9 +96,9 @@ class ReadingStore(MonthlyTable):
 
     def update(self, months: Collection[Month] | None, change: Callable[[DataFrame], DataFrame]) -> None:
         """Write what ``change`` makes of the stored rows of ``months``. Its result must come clustered by month."""
-        self.recover()
-        stored = self._read_for_rewrite(months)
-        self._write(change(stored).select(*(f"`{name}`" for name in stored.columns)))
+        changed = self._changed(months, change)
+        with tasks_sized_for(changed):
+            self._write(changed)
 
     def compact(self, months: Collection[Month] | None = None) -> None:
         """Rewrite all months, or the given ones, as few sorted files with one row per key."""
@@ -105,7 +108,7 @@ class ReadingStore(MonthlyTable):
             rows = stored if hot_keys(stored) is None else current_rows(stored)
             return rank_for_filing(rows, current_order())
 
-        self.update(months, collapse)
+        self._write(self._changed(months, collapse))
 
     def move_rows(self, month: Month, cutoff: datetime, archive: "ReadingStore") -> None:
         """Move the rows from before ``cutoff`` of a month that also has later ones.
@@ -126,6 +129,11 @@ class ReadingStore(MonthlyTable):
         (depot / COMPLETE).rename(depot / PUBLISHED)
         own.remove()
 
+    def _changed(self, months: Collection[Month] | None, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        self.recover()
+        stored = self._read_for_rewrite(months)
+        return change(stored).select(*(f"`{name}`" for name in stored.columns))
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         if (given := dict(rows.dtypes)["reading_value"]) != self.value_type:
             raise ValueError(f"{self.folder} takes {self.value_type} values, not {given}")

@@ -88,3 +88,11 @@ def test_rolling_statistics_scan_a_store_in_bounded_tasks(session, table, small,
     store = ReadingStore(session, tmp_path / "store")
     store.create(session.read.parquet(str(table)))
     assert_same_rows(rolling_stats(points_of(bounded(store.read())), 3600), rolling_stats(points_of(small), 3600))
+
+
+def test_a_typed_upsert_ranks_and_merges_in_bounded_tasks(session, table, tmp_path, monkeypatch):
+    store = ReadingStore(session, tmp_path / "store", "double")
+    write = store._write
+    monkeypatch.setattr(store, "_write", lambda rows: write(bounded(rows)))
+    store.upsert(bounded(session.read.parquet(str(table))), months={(2025, 1)})
+    assert_same_rows(store.read().select(*READING), [(*row[:2], float(row[2]), *row[3:]) for row in ROWS])
