@@ -10,7 +10,7 @@ from gaugelake.operators.sizing import TASK_BYTES_SETTING
 from gaugelake.reports import folder
 from gaugelake.schema import READING
 from gaugelake.series.points import points_of
-from gaugelake.series.resample import rolling_stats
+from gaugelake.series.resample import resample_hourly, rolling_stats
 from gaugelake.series.segments import level_segments
 from gaugelake.sources.location import Location
 from gaugelake.sources.snapshot import FILES, Snapshot
@@ -96,3 +96,8 @@ def test_a_typed_upsert_ranks_and_merges_in_bounded_tasks(session, table, tmp_pa
     monkeypatch.setattr(store, "_write", lambda rows: write(bounded(rows)))
     store.upsert(bounded(session.read.parquet(str(table))), months={(2025, 1)})
     assert_same_rows(store.read().select(*READING), [(*row[:2], float(row[2]), *row[3:]) for row in ROWS])
+
+
+def test_hourly_statistics_scan_a_snapshot_in_bounded_tasks(session, table, small):
+    stored = Snapshot(session, str(table.parent)).stored()
+    assert_same_rows(resample_hourly(points_of(bounded(stored))), resample_hourly(points_of(small)))
