@@ -9,6 +9,7 @@ from gaugelake.models.partners import impute
 from gaugelake.operators.sizing import TASK_BYTES_SETTING
 from gaugelake.reports import folder
 from gaugelake.schema import READING
+from gaugelake.series import outliers
 from gaugelake.series.points import points_of
 from gaugelake.series.resample import resample_hourly, rolling_stats
 from gaugelake.series.segments import level_segments
@@ -101,3 +102,10 @@ def test_a_typed_upsert_ranks_and_merges_in_bounded_tasks(session, table, tmp_pa
 def test_hourly_statistics_scan_a_snapshot_in_bounded_tasks(session, table, small):
     stored = Snapshot(session, str(table.parent)).stored()
     assert_same_rows(resample_hourly(points_of(bounded(stored))), resample_hourly(points_of(small)))
+
+
+def test_medians_for_outliers_are_taken_in_bounded_tasks(session, table, monkeypatch):
+    quantiles = outliers.exact_quantiles
+    monkeypatch.setattr(outliers, "exact_quantiles", lambda points, *rest: quantiles(bounded(points), *rest))
+    found = outliers.robust_outliers(points_of(session.read.parquet(str(table))))
+    assert_same_rows(found.select("reading_time", "reading_number"), [(TIMES[150], 500.0 * k) for k in (1, 2, 3)])
