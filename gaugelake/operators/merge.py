@@ -35,17 +35,20 @@ def best_per_reading(rows: DataFrame, order: Sequence[Column], hot_key_rows: int
         return best_per_key(rows, order)
     is_hot = hot_keys(rows, hot_key_rows)
     usual = rows if is_hot is None else rows.where(~is_hot)
-    slotted = usual.select("*", _slot()).repartition(needed, "_slot")
+    # Partitioned by the expression, not by its column, so Spark still knows the layout once the column is dropped.
+    slotted = usual.repartition(needed, hour_slot()).select("*", hour_slot())
     best = best_per_key(slotted, order, ["_slot", *KEY]).drop("_slot")
     return best if is_hot is None else best.unionByName(best_per_key(rows.where(is_hot), order))
 
 
-def _hour() -> Column:
+def clock_hour() -> Column:
+    """Which hour, counted from 1970, holds a reading."""
     return F.unix_date(F.to_date("reading_time")) * 24 + F.hour("reading_time")
 
 
-def _slot() -> Column:
-    return F.xxhash64(_hour(), "item").alias("_slot")
+def hour_slot() -> Column:
+    """``_slot``, which all readings of an item's hour share."""
+    return F.xxhash64(clock_hour(), "item").alias("_slot")
 
 
 def input_order(column: str, keep: str = "first") -> list[Column]:
@@ -115,7 +118,7 @@ def near(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
     The scan drops other months. Other items and hours go too, if the list of the batch's fits a broadcast.
     """
-    hour, slot = _hour().alias("hour"), _slot()
+    hour, slot = clock_hour().alias("hour"), hour_slot()
     touched = Lookup(rows.groupBy(slot, hour).agg(F.min("reading_time").alias("first_time")), ["_slot"])
     scanned = stored.where(during_months(months_of(touched.facts, "first_time")))
     return touched.join(scanned.select("*", slot), how="left_semi").drop("_slot") if touched.is_small else scanned

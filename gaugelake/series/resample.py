@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.times import DAY, HOUR, MINUTE, from_epoch_seconds, period_number, period_start
-from gaugelake.operators.sizing import spread
+from gaugelake.functions.times import DAY, HOUR, MINUTE, from_epoch_seconds, period_number
+from gaugelake.operators.merge import clock_hour, hour_slot
+from gaugelake.operators.sizing import n_tasks, spread
 from gaugelake.operators.tasks import map_to_rows
 from gaugelake.series.points import day_series, overlapping_days, second
 
@@ -15,8 +16,15 @@ ROLLING = {"second": "long", "n_points": "long", "mean_value": "double", "min_va
 
 
 def resample_hourly(points: DataFrame) -> DataFrame:
-    """Count, first, last, least, greatest and mean number per item and clock hour."""
-    return points.groupBy("item", period_start(F.col("reading_time"), HOUR).alias("hour_start")).agg(
+    """Count, first, last, least, greatest and mean number per item and clock hour.
+
+    A slow logger has about as many hours as points, so a large input is summed in a number of tasks that grows with
+    it. Spark skips that shuffle for points that still lie where their current rows were chosen.
+    """
+    if needed := n_tasks(points):
+        points = points.repartition(needed, hour_slot())
+    hour_start = from_epoch_seconds(clock_hour().cast("long") * HOUR)
+    hours = points.groupBy(hour_slot(), "item", hour_start.alias("hour_start")).agg(
         F.count("*").alias("n_points"),
         F.min_by("reading_number", "reading_time").alias("open_value"),
         F.max_by("reading_number", "reading_time").alias("close_value"),
@@ -24,6 +32,7 @@ def resample_hourly(points: DataFrame) -> DataFrame:
         F.max("reading_number").alias("max_value"),
         F.avg("reading_number").alias("mean_value"),
     )
+    return hours.drop("_slot")
 
 
 def rolling_stats(points: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:

@@ -159,6 +159,10 @@ def test_hourly_statistics_are_split_finely(small, large):
     assert_split_finely(lambda rows: resample_hourly(points_of(rows)), small, large, n_shuffles=1)
 
 
+def test_hours_are_summed_where_their_current_rows_were_chosen(large):
+    assert shuffled_columns(resample_hourly(points_of(large))) == [list(READING)]
+
+
 def test_filling_is_split_finely(small, large):
     assert_split_finely(forward_fill, small, large, n_shuffles=2)
 

@@ -104,6 +104,15 @@ def test_hourly_statistics_scan_a_snapshot_in_bounded_tasks(session, table, smal
     assert_same_rows(resample_hourly(points_of(bounded(stored))), resample_hourly(points_of(small)))
 
 
+@pytest.mark.parametrize("is_gathered", [False, True])
+def test_the_hours_of_slow_loggers_are_summed_in_bounded_tasks(session, table, is_gathered):
+    once_an_hour = session.read.parquet(str(table)).withColumn("item", F.concat(F.minute("reading_time"), "item"))
+    points = points_of(once_an_hour)
+    hours = resample_hourly(points.repartition(1) if is_gathered else points)
+    wanted = [(f"{time.minute}{item}", time.replace(minute=0), 1, *[float(cell)] * 5) for time, item, cell, *_ in ROWS]
+    assert_same_rows(bounded(hours), wanted)
+
+
 def test_medians_for_outliers_are_taken_in_bounded_tasks(session, table, monkeypatch):
     quantiles = outliers.exact_quantiles
     monkeypatch.setattr(outliers, "exact_quantiles", lambda points, *rest: quantiles(bounded(points), *rest))
