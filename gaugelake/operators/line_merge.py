Shuffle less when a folder is loaded into stored months

Symptom: rerun_grown_folder wrote 334 MB of shuffle and read 434 MB for 14 MB of input files.
Evidence: The second load shuffled every cell with its file path and position to find duplicates (101 MB, read twice) and again to merge (108 MB). Comparing the two stores shuffled 87 MB of partial sums that merged no rows.
Fix: Find duplicates by shuffling whole lines, in tasks sized to their cells, and drop the position from the winners unless the store or a rank needs it. Crowded times, and headers too many to broadcast, still go cell by cell. Compare stores as plain rows, an item's hour at a time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 888 -> 820 s, shuffle 5.25 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.70 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3569 -> 3305 s, shuffle 33.91 -> 16.21 GB, spill 0.33 -> 0.29 GB, read 9.96 -> 10.56 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 877 -> 940 s, shuffle 5.25 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.70 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,34 +6,48 @@ and one shuffle and one sort both deduplicate and lay out the store's files. Thi
 
 *By cell.* Lines are unpivoted first, and copies of a key collapse before they are shuffled. This suits months in which
 ranges of lines would be uneven: where one time is crowded, or where there are stored rows. The survivors then share
-one shuffle with the stored rows.
+one shuffle with the stored rows. Where no time is crowded, the copies are brought together as whole lines, so only the
+survivors ever travel as readings.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.functions.times import epoch_seconds, period_number
 from gaugelake.operators.lookup import Lookup
 from gaugelake.operators.merge import best_per_key, merge_for_filing, winners
 from gaugelake.operators.months import in_months, with_month
 from gaugelake.operators.reshape import read_order, unpivot
-from gaugelake.schema import MONTH, READING, Month
+from gaugelake.schema import KEY, MONTH, READING, Month
 
 # The month adds nothing to the order of times, but it tells Spark that the rows are sorted for the store's folders.
 TIME = (*MONTH, "reading_time")
 
+Route = Callable[[DataFrame], DataFrame]
+
+
+class Gathering(NamedTuple):
+    """The ``months`` by cell whose lines are first dealt out whole, to ``n_tasks`` tasks in periods of ``seconds``."""
+
+    months: set[Month]
+    n_tasks: int
+    seconds: int
+
 
 class Routes(NamedTuple):
     """The months of a load, by their route. A month with stored rows must go ``by_cell``.
 
     Months can only go ``by_line`` with ``layouts``: the ``items`` of each ``items_digest``, small enough to broadcast.
+    A ``gathering`` needs them too.
     """
 
     by_line: set[Month]
     by_cell: set[Month]
     layouts: Lookup | None = None
+    gathering: Gathering | None = None
 
 
 def readings_of(lines: DataFrame) -> DataFrame:
@@ -41,23 +55,43 @@ def readings_of(lines: DataFrame) -> DataFrame:
     return unpivot(lines).select(*READING, *MONTH, read_order().alias("read_order"))
 
 
-def merge_lines(stored: DataFrame, lines: DataFrame, precedence: Sequence[Column], routes: Routes) -> DataFrame:
-    """``merge_latest`` for checked ``lines`` that have a ``created_at``. ``precedence`` may use ``read_order``.
+def merge_lines(
+    stored: DataFrame, lines: DataFrame, in_order: Sequence[Column], routes: Routes, ranks: Sequence[Column] = ()
+) -> DataFrame:
+    """``merge_latest`` for checked ``lines`` that have a ``created_at``. The result comes clustered by month.
 
-    The result comes clustered by month.
+    Equal stamps are settled by ``ranks``, and then by ``in_order``: an ``input_order`` of ``read_order``.
     """
+    precedence, gathering = [*ranks, *in_order], routes.gathering
 
     def by_line(some: DataFrame) -> DataFrame:
         ranged = routes.layouts.join(some.drop("items").repartitionByRange(*TIME), how="left")
         return best_per_key(readings_of(ranged), [F.desc("created_at"), *precedence], [*TIME, "item"])
 
+    def rank_gathered(some: DataFrame) -> DataFrame:
+        period = period_number(epoch_seconds(F.col("reading_time")), gathering.seconds).alias("_period")
+        gathered = routes.layouts.join(some.drop("items").repartition(gathering.n_tasks, period), how="left")
+        return winners(readings_of(gathered).select("*", period), precedence, [*KEY, "_period"]).drop("_period")
+
+    def rank_cells(some: DataFrame) -> DataFrame:
+        return winners(readings_of(some), precedence)
+
     def by_cell(some: DataFrame) -> DataFrame:
-        return merge_for_filing(stored, winners(readings_of(some), precedence), precedence)
-
-    dated = with_month(lines)
-    if not routes.by_line:
-        return by_cell(dated)
-    if not routes.by_cell:
-        return by_line(dated)
-    goes_by_line = in_months(routes.by_line)
-    return by_line(dated.where(goes_by_line)).unionByName(by_cell(dated.where(~goes_by_line)), allowMissingColumns=True)
+        gathered = gathering.months if gathering else set()
+        new = _routed(some, gathered, rank_gathered, routes.by_cell - gathered, rank_cells)
+        if ranks or "read_order" in stored.columns:
+            return merge_for_filing(stored, new, precedence)
+        # A stored row without a read order loses a tie anyway, so the winners need not carry theirs any further.
+        return merge_for_filing(stored, new.drop("read_order"))
+
+    return _routed(with_month(lines), routes.by_line, by_line, routes.by_cell, by_cell)
+
+
+def _routed(lines: DataFrame, months: set[Month], route: Route, others: set[Month], other_route: Route) -> DataFrame:
+    """Send the lines of ``months`` along ``route``, and all the rest along ``other_route``."""
+    if not months:
+        return other_route(lines)
+    if not others:
+        return route(lines)
+    is_taken = in_months(months)
+    return route(lines.where(is_taken)).unionByName(other_route(lines.where(~is_taken)), allowMissingColumns=True)

@@ -75,9 +75,9 @@ def current_rows(readings: DataFrame) -> DataFrame:
     return best_per_reading(readings, current_order())
 
 
-def winners(batch: DataFrame, precedence: Sequence[Column] = ()) -> DataFrame:
+def winners(batch: DataFrame, precedence: Sequence[Column] = (), key: Sequence[str] = KEY) -> DataFrame:
     """The one row of each key of a batch that can win a merge."""
-    return best_per_key(batch, [F.desc("created_at"), *precedence, *stored_order()])
+    return best_per_key(batch, [F.desc("created_at"), *precedence, *stored_order()], key)
 
 
 def rank_for_filing(rows: DataFrame, order: Sequence[Column]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The first half of every load: read the files once, check every line, and say what was found."""
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugelake.functions.times import month_columns
-from gaugelake.operators.line_merge import Routes
+from gaugelake.operators.line_merge import Gathering, Routes
 from gaugelake.operators.lookup import Lookup
 from gaugelake.operators.reshape import parse_blocks, with_layout
 from gaugelake.operators.verdicts import faults, is_file, verdicts
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 CROWDED_CELLS = 200_000
 BY_LINE_SHARE = 0.6
 
+# Periods of time are dealt out by their hash, so it takes several of them a task to make the tasks even.
+PERIODS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class FaultCount:
@@ -86,11 +90,17 @@ class Intake:
         """How to merge each month. A second route means more passes over the lines, so it must carry most cells."""
         crowded = {tuple(row.month) for row in self._tally if row.most_cells > CROWDED_CELLS}
         cells = {tuple(row.month): row.n_cells for row in self._tally if row.verdict == SOUND}
-        by_line = cells.keys() - crowded - set(stored_months)
-        carries_most = by_line and sum(cells[month] for month in by_line) >= BY_LINE_SHARE * sum(cells.values())
-        if carries_most and self._layouts.is_small:
-            return Routes(by_line, (cells.keys() | crowded) - by_line, self._layouts)
-        return Routes(set(), cells.keys() | crowded)
+        months, uncrowded = cells.keys() | crowded, cells.keys() - crowded
+
+        def suit_lines(some: set[Month]) -> bool:
+            carries_most = sum(cells[month] for month in some) >= BY_LINE_SHARE * sum(cells.values())
+            return bool(some) and carries_most and self._layouts.is_small
+
+        if suit_lines(by_line := uncrowded - set(stored_months)):
+            return Routes(by_line, months - by_line, self._layouts)
+        if suit_lines(uncrowded):
+            return Routes(set(), months, self._layouts, self._gathering(uncrowded))
+        return Routes(set(), months)
 
     def check(self, quarantine: SideTable = SideTable()) -> LoadReport:
         """Add all faults to ``quarantine``, and raise ``LoadRefused`` if the settings don't allow skipping them."""
@@ -112,6 +122,13 @@ class Intake:
         log.log(logging.WARNING if found else logging.INFO, "Read %s", report)
         return report
 
+    def _gathering(self, months: set[Month]) -> Gathering:
+        """Times are whole seconds, so the cells of the busiest time bound those of a period."""
+        sound = [row for row in self._tally if row.verdict == SOUND and tuple(row.month) in months]
+        busiest = max((row.most_cells for row in sound if None not in row.month), default=1)
+        n_tasks = math.ceil(sum(row.n_cells for row in sound) / CROWDED_CELLS)
+        return Gathering(months, n_tasks, seconds=max(1, CROWDED_CELLS // (PERIODS_PER_TASK * busiest)))
+
     @cached_property
     def _layouts(self) -> Lookup:
         """The distinct lists of items. Only the headers are read for them."""

@@ -80,12 +80,12 @@ def upsert_lines(
 ) -> None:
     """Upsert all or some ``lines`` of an intake. Among equal stamps, ``ranks`` come before the reading order."""
     stamped = lines.withColumn("created_at", load_stamp(created_at))
-    precedence = [*ranks, *input_order("read_order", intake.settings.keep)]
+    in_order = input_order("read_order", intake.settings.keep)
     if store.value_type == "string":
         routes = intake.routes(store.months())
-        store.update(intake.months(), lambda stored: merge_lines(stored, stamped, precedence, routes))
+        store.update(intake.months(), lambda stored: merge_lines(stored, stamped, in_order, routes, ranks))
     else:
-        store.upsert(readings_of(with_month(stamped)), precedence, intake.months(), misfits)
+        store.upsert(readings_of(with_month(stamped)), [*ranks, *in_order], intake.months(), misfits)
 
 
 def backfill(files: DataFrame, store: ReadingStore, settings: LoadSettings = SKIP_FAULTS) -> LoadReport:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from gaugelake.functions.items import is_spacer
 from gaugelake.functions.times import DAY, epoch_seconds, month_columns, parse_stamp
 from gaugelake.functions.values import is_numeric
-from gaugelake.operators.merge import pool
+from gaugelake.operators.merge import hour_slot, pool
+from gaugelake.operators.sizing import n_tasks
 from gaugelake.schema import KEY, MONTH
 
 
@@ -77,7 +78,17 @@ def load_lateness(readings: DataFrame, late_after: int = DAY) -> DataFrame:
 
 
 def compare_stores(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per month, the keys of two states of a store, and how many shared keys changed their value or source file."""
+    """Per month, the keys of two states of a store, and how many shared keys changed their value or source file.
+
+    A store has one row per key, so summing before the shuffle would save nothing. The rows are shuffled as they are,
+    an item's hour at a time, in which form they compress well.
+    """
+    pooled = pool(before, after)
+    if needed := n_tasks(pooled):
+        n_partitions = max(needed, int(pooled.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        slotted = pooled.repartition(n_partitions, hour_slot())
+    else:
+        slotted = pooled.repartition(hour_slot())
     row, is_after = F.struct("reading_value", "source_file"), F.col("is_new")
     sides = (F.max(F.when(~is_after, row)).alias("old"), F.max(F.when(is_after, row)).alias("new"))
     old, new = F.col("old"), F.col("new")
@@ -86,8 +97,7 @@ def compare_stores(before: DataFrame, after: DataFrame) -> DataFrame:
         return F.count_if(old.isNotNull() & new.isNotNull() & ~old[field].eqNullSafe(new[field]))
 
     return (
-        pool(before, after)
-        .groupBy(*KEY)
+        slotted.groupBy(*KEY, hour_slot())
         .agg(*sides)
         .groupBy(*month_columns())
         .agg(
