@@ -25,15 +25,16 @@ def best_per_key(rows: DataFrame, order: Sequence[Column], key: Sequence[str] =
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def best_per_reading(rows: DataFrame, order: Sequence[Column], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def best_per_reading(rows: DataFrame, order: Sequence[Column], hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """``best_per_key`` for readings that are cheap to scan, with a bounded number of them in each task's sort.
 
     The group limit before the shuffle sorts all that a task has scanned. In a large input only crowded keys go that
     way. The others are shuffled unsorted, an item's hour at a time, which also keeps like rows together.
+    Finding the crowded keys takes a scan, which ``hot_key_rows=None`` saves where there are known to be none.
     """
     if not (needed := n_tasks(rows)):
         return best_per_key(rows, order)
-    is_hot = hot_keys(rows, hot_key_rows)
+    is_hot = None if hot_key_rows is None else hot_keys(rows, hot_key_rows)
     usual = rows if is_hot is None else rows.where(~is_hot)
     # Partitioned by the expression, not by its column, so Spark still knows the layout once the column is dropped.
     slotted = usual.repartition(needed, hour_slot()).select("*", hour_slot())
@@ -70,9 +71,9 @@ def current_order() -> list[Column]:
     return [F.desc("created_at"), *stored_order()]
 
 
-def current_rows(readings: DataFrame) -> DataFrame:
+def current_rows(readings: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """The row of the newest load for each key."""
-    return best_per_reading(readings, current_order())
+    return best_per_reading(readings, current_order(), hot_key_rows)
 
 
 def winners(batch: DataFrame, precedence: Sequence[Column] = (), key: Sequence[str] = KEY) -> DataFrame:

@@ -14,8 +14,9 @@ from gaugelake.functions.items import split_item
 from gaugelake.functions.paths import output_name
 from gaugelake.functions.times import HOUR, epoch_seconds, format_time, period_number
 from gaugelake.functions.values import value_text
+from gaugelake.operators.hot_keys import HOT_KEY_ROWS
 from gaugelake.operators.lookup import Lookup, salt
-from gaugelake.operators.merge import current_rows
+from gaugelake.operators.merge import current_rows, hour_slot
 from gaugelake.operators.reshape import export_order
 from gaugelake.operators.sizing import tasks_sized_for
 from gaugelake.operators.tasks import map_records, map_to_rows
@@ -30,14 +31,16 @@ LOAD = ["source_file", "created_at"]
 LOAD_HOUR = [*LOAD, "hour"]
 
 
-def export_wide(readings: DataFrame, output_dir: PathLike) -> DataFrame:
+def export_wide(readings: DataFrame, output_dir: PathLike, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Write the current rows back as wide exports that a load can read, one per source file and stamp.
 
     Returns the lines written. Each file's name starts with a digest of its source file and stamp, which keeps exports
     of the same name apart. Body lines end in a comma, so dropping the last column loses nothing.
+
+    For a compacted store, ``hot_key_rows=None`` saves the scan that looks for keys with very many copies.
     """
     with Scratch(readings.sparkSession) as scratch, tasks_sized_for(readings):
-        current = current_rows(readings.select(*READING).where(F.col("reading_time").isNotNull()))
+        current = current_rows(readings.select(*READING).where(F.col("reading_time").isNotNull()), hot_key_rows)
         text = value_text(F.col("reading_value"), dict(readings.dtypes)["reading_value"])
         traces = scratch.table(_traces(current.withColumn("reading_value", text)), **LONG_ROWS)
         column_no = F.row_number().over(Window.partitionBy(*LOAD).orderBy("item"))
@@ -55,12 +58,15 @@ def _file_path() -> Column:
 
 
 def _traces(rows: DataFrame) -> DataFrame:
-    """One row per export, hour and item, with its ``times`` and ``cells``, so that later steps move few rows."""
+    """One row per export, hour and item, with its ``times`` and ``cells``, so that later steps move few rows.
+
+    The slot adds nothing to the groups, but it lets Spark form them in the tasks that chose the current rows.
+    """
     hour = period_number(epoch_seconds(F.col("reading_time")), HOUR).alias("hour")
     reading = F.struct("reading_time", write_cell(F.col("reading_value")).cast("binary").alias("cell"))
-    hours = rows.withColumn("reading", reading).groupBy(hour, "item", *LOAD)
+    hours = rows.withColumn("reading", reading).groupBy(hour, hour_slot(), "item", *LOAD)
     packed = hours.agg(F.collect_list("reading").alias("all"))
-    return packed.withColumns({"times": F.col("all.reading_time"), "cells": F.col("all.cell")}).drop("all")
+    return packed.withColumns({"times": F.col("all.reading_time"), "cells": F.col("all.cell")}).drop("all", "_slot")
 
 
 def _header_lines(columns: DataFrame) -> DataFrame:

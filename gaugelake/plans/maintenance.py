@@ -54,7 +54,8 @@ def maintain(store: ReadingStore, archive: ReadingStore, cutoff: datetime, expor
     """Compact a store of any value type, archive its readings from before ``cutoff``, and export the rest."""
     store.compact()
     expire(store, archive, cutoff)
-    export_wide(store.read(), export_dir)
+    # Compaction has left one row per key, so the export need not look for crowded ones.
+    export_wide(store.read(), export_dir, hot_key_rows=None)
 
 
 def convert_to_numbers(readings: DataFrame, store_dir: PathLike, texts: SideTable = SideTable()) -> ReadingStore:
