@@ -86,12 +86,11 @@ class ReadingStore(MonthlyTable):
         new, value = winners(rows, precedence), F.col("reading_value")
         with Scratch(self.spark) as scratch:
             if dict(rows.dtypes)["reading_value"] != self.value_type:
+                converted = new.withColumn("_typed", typed_value(value.cast("string"), self.value_type))
                 with tasks_sized_for(rows):
-                    new = scratch.table(new)
-                typed = typed_value(value.cast("string"), self.value_type)
-                fits = value.isNull() | typed.isNotNull()
-                misfits.add(new.where(~fits).select(*READING), f"values that aren't of type {self.value_type}")
-                new = new.where(fits).withColumn("reading_value", typed)
+                    fitting, others = scratch.split(converted, value.isNull() | F.col("_typed").isNotNull())
+                misfits.add(others.select(*READING), f"values that aren't of type {self.value_type}")
+                new = fitting.withColumn("reading_value", F.col("_typed")).drop("_typed")
             self.update(months, lambda stored: merge_for_filing(stored, new, precedence))
 
     def update(self, months: Collection[Month] | None, change: Callable[[DataFrame], DataFrame]) -> None:

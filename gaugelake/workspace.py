@@ -4,8 +4,10 @@ import tempfile
 import uuid
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugelake.session import configured
 from gaugelake.sources.location import Location, OwnFolder
 
 # Parquet options under which a table's size on disk is close to its size in memory.
@@ -59,6 +61,16 @@ class Scratch(OwnFolder):
     def table(self, rows: DataFrame, **parquet_options: str) -> DataFrame:
         return materialize(rows, self.new_folder(), **parquet_options)
 
+    def split(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+        """Compute ``rows`` once into two tables that are read apart: those that meet ``condition``, and the others."""
+        spark, path = rows.sparkSession, str(self.new_folder())
+        marked = rows.withColumn("_meets", F.when(condition, 1).otherwise(0))
+        # Unless a task may open more files than it needs, Spark sorts its rows by their folder.
+        with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+            marked.write.parquet(path, partitionBy="_meets")
+        both = spark.read.schema(marked.schema).parquet(path)
+        return both.where("_meets = 1").drop("_meets"), both.where("_meets = 0").drop("_meets")
+
     def __enter__(self) -> Self:
         return self
 
